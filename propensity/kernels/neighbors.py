@@ -1,0 +1,172 @@
+"""Geometry for nearest-neighbour search on compact feature rows.
+
+A row has ``numeric`` coordinates followed by category codes. Code ``c > 0`` stands for a 1 in the
+``c``-th indicator of its predictor and code 0 for none, so two different codes add 2 to a squared
+distance, or 1 if either is 0. All distances here are squared.
+"""
+
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+
+import numpy as np
+
+# Distances within this factor of the k-th nearest tie with it.
+TIE = 1 + 1e-9
+
+_POINTS_PER_BOX = 96
+
+
+def squared_distances(queries: np.ndarray, points: np.ndarray, numeric: int) -> np.ndarray:
+    """A (query, point) matrix, summed from differences so that equal rows are at exactly 0."""
+    total, step = np.zeros((len(queries), len(points))), np.empty((len(queries), len(points)))
+    for ours, theirs in zip(queries.T[:numeric], np.ascontiguousarray(points.T[:numeric])):
+        np.subtract(ours[:, None], theirs, out=step)
+        total += np.square(step, out=step)
+    unlike = np.zeros(total.shape, dtype=np.int16)
+    for ours, theirs in zip(queries.T[numeric:, :, None].astype(np.int16), points.T[numeric:].astype(np.int16, order="C")):
+        unlike += (ours != theirs) * (np.sign(ours) + np.sign(theirs))
+    return np.add(total, unlike, out=total)
+
+
+def squared_gaps(low: np.ndarray, high: np.ndarray, box_low: np.ndarray, box_high: np.ndarray, numeric: int) -> np.ndarray:
+    """A lower bound on the distance between anything in one set of boxes and anything in another."""
+    gap = np.maximum(np.maximum(box_low - high[:, None], low[:, None] - box_high), 0)
+    unlike = (gap[..., numeric:] > 0) * (np.sign(low[:, None, numeric:]) + np.sign(box_low[:, numeric:]))
+    return np.einsum("qbd,qbd->qb", gap[..., :numeric], gap[..., :numeric]) + unlike.sum(axis=-1)
+
+
+@dataclass(frozen=True)
+class KdTree:
+    """Cuts space into cells. Node ``i`` sends values below ``cut[i]`` to ``child[i]`` and others to the next node.
+
+    A leaf has child 0, and its node index names its cell.
+    """
+
+    axis: np.ndarray
+    cut: np.ndarray
+    child: np.ndarray
+
+    @classmethod
+    def build(cls, points: np.ndarray, numeric: int, capacity: int) -> "KdTree":
+        """Halve cells across their widest axis until they hold at most ``capacity`` points or cannot be cut."""
+        members, nodes = [np.arange(len(points))], []
+        for rows in members:
+            split = _widest_cut(points[rows], numeric, max(1, capacity // 4)) if len(rows) > capacity else None
+            nodes.append((*split, len(members)) if split else (0, 0.0, 0))
+            if split:
+                below = points[rows, split[0]] < split[1]
+                members += [rows[below], rows[~below]]
+        axis, cut, child = zip(*nodes)
+        return cls(np.array(axis, dtype=np.int16), np.array(cut), np.array(child, dtype=np.int32))
+
+    def grafted(self, subtrees: Mapping[int, "KdTree"]) -> "KdTree":
+        """This tree with some cells cut further."""
+        parts, size = [(self.axis.copy(), self.cut.copy(), self.child.copy())], len(self.child)
+        for cell, subtree in subtrees.items():
+            arrays = subtree.axis, subtree.cut, np.where(subtree.child > 0, subtree.child + size - 1, 0)
+            for own, new in zip(parts[0], arrays):
+                own[cell] = new[0]
+            parts.append(tuple(new[1:] for new in arrays))
+            size += len(subtree.child) - 1
+        return KdTree(*map(np.concatenate, zip(*parts)))
+
+    def locate(self, points: np.ndarray) -> np.ndarray:
+        """The cell of each point."""
+        cell, rows = np.zeros(len(points), dtype=np.int32), np.arange(len(points))
+        while (rows := rows[self.child[cell[rows]] > 0]).size:
+            node = cell[rows]
+            cell[rows] = self.child[node] + (points[rows, self.axis[node]] >= self.cut[node])
+        return cell
+
+    def within(self, points: np.ndarray, radii: np.ndarray, numeric: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs (row, cell), by row, for which the cell may hold something within the row's radius."""
+        rows, node, gaps = np.arange(len(points)), np.zeros(len(points), dtype=np.int32), np.zeros(points.shape)
+        found = [(rows[:0], node[:0])]
+        while rows.size:
+            is_cell = self.child[node] == 0
+            found.append((rows[is_cell], node[is_cell]))
+            rows, node, gaps = rows[~is_cell], node[~is_cell], gaps[~is_cell]
+            axis, cut, child = self.axis[node], self.cut[node], self.child[node]
+            value = points[rows, axis]
+            is_right = value >= cut
+            far_gaps, entry = gaps.copy(), (np.arange(len(rows)), axis)
+            crossing = np.where(axis < numeric, (value - cut) ** 2, np.sign(value) + ~is_right)
+            far_gaps[entry] = np.maximum(far_gaps[entry], crossing)
+            crosses = far_gaps.sum(axis=1) <= radii[rows]
+            rows, gaps = np.concatenate([rows, rows[crosses]]), np.concatenate([gaps, far_gaps[crosses]])
+            node = np.concatenate([child + is_right, (child + ~is_right)[crosses]])
+        rows, cells = map(np.concatenate, zip(*found))
+        order = np.argsort(rows, kind="stable")
+        return rows[order], cells[order]
+
+
+def _widest_cut(points: np.ndarray, numeric: int, min_side: int) -> tuple[int, float] | None:
+    """The most even cut of the widest axis among those that leave ``min_side`` points on both sides."""
+    size, ordered = len(points), np.sort(points.T)
+    median = ordered[:, size // 2, None]
+    below, through = (ordered < median).sum(axis=1), (ordered <= median).sum(axis=1)
+    n_left = np.where(size - 2 * below <= 2 * through - size, below, through)
+    smaller = np.minimum(n_left, size - n_left)
+    width = np.concatenate([np.abs(ordered - median)[:numeric].mean(axis=1), smaller[numeric:] / size])
+    axis = int(np.where(smaller >= min_side, width, -1).argmax())
+    return (axis, float(ordered[axis, n_left[axis]])) if smaller[axis] >= min_side else None
+
+
+class CellSearch:
+    """The points of one cell, grouped into small boxes so that a query looks only at those near it."""
+
+    def __init__(self, points: np.ndarray, folds: np.ndarray, numeric: int):
+        self._points, self._folds, self._numeric = points, folds, numeric
+        self.tree = KdTree.build(points, numeric, _POINTS_PER_BOX)
+        box = self.tree.locate(points)
+        order = np.argsort(box, kind="stable")
+        _, starts, self._sizes = np.unique(box[order], return_index=True, return_counts=True)
+        self._members = np.split(order, starts[1:])
+        self._low, self._high = np.minimum.reduceat(points[order], starts), np.maximum.reduceat(points[order], starts)
+
+    def nearest(
+        self, queries: np.ndarray, folds: np.ndarray, radii: np.ndarray, k: int, reach: float
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each query's ``k`` nearest points of other folds within its radius, and those that tie with the last.
+
+        Returns the number found per query, then all distances and point indexes, nearest first. Queries
+        should come ordered by ``tree.locate``. A ``reach`` below 1 skips boxes near the edge of the ball.
+        """
+        results = [self._search(queries[run], folds[run], radii[run], k, reach) for run in self._runs(queries)]
+        return tuple(map(np.concatenate, zip(*results)))
+
+    def _runs(self, queries: np.ndarray) -> Iterator[slice]:
+        starts = np.flatnonzero(np.diff(self.tree.locate(queries), prepend=-1))
+        for start, stop in zip(starts, [*starts[1:], len(queries)]):
+            yield from (slice(first, min(first + _POINTS_PER_BOX, stop)) for first in range(start, stop, _POINTS_PER_BOX))
+
+    def _search(
+        self, queries: np.ndarray, folds: np.ndarray, radii: np.ndarray, k: int, reach: float
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Visit boxes from near to far in growing batches; each batch shrinks the radii and so rules out more."""
+        corners = np.stack([queries.min(axis=0), queries.mean(axis=0), queries.max(axis=0)])
+        from_any, from_centre = squared_gaps(corners[:2], corners[:0:-1], self._low, self._high, self._numeric)
+        waiting, budget = np.argsort(from_centre), 3 * k + _POINTS_PER_BOX
+        distances, members = np.empty((len(queries), 0)), np.empty((len(queries), 0), dtype=np.intp)
+        while (waiting := waiting[from_any[waiting] <= reach * radii.max()]).size:
+            boxes, waiting = np.split(waiting, [np.searchsorted(self._sizes[waiting].cumsum(), budget) + 1])
+            budget = min(8 * budget, 100 * _POINTS_PER_BOX + k)
+            gaps = squared_gaps(queries, queries, self._low[boxes], self._high[boxes], self._numeric)
+            if not (boxes := boxes[(gaps <= reach * radii[:, None]).any(axis=0)]).size:
+                continue
+            points = np.concatenate([self._members[box] for box in boxes])
+            fresh = squared_distances(queries, self._points[points], self._numeric)
+            np.putmask(fresh, folds[:, None] == self._folds[points], np.inf)
+            distances, members = np.hstack([distances, fresh]), np.hstack([members, np.broadcast_to(points, fresh.shape)])
+            if distances.shape[1] >= k:
+                radii = np.minimum(radii, np.partition(distances, k - 1)[:, k - 1] * TIE)
+                width = max(1, (distances <= radii[:, None]).sum(axis=1).max())
+                distances, members = _take_columns(np.argpartition(distances, width - 1)[:, :width], distances, members)
+        distances, members = _take_columns(np.argsort(distances), distances, members)
+        inside = (distances <= radii[:, None]) & (self._folds[members] != folds[:, None])
+        return inside.sum(axis=1), distances[inside], members[inside]
+
+
+def _take_columns(columns: np.ndarray, *matrices: np.ndarray) -> list[np.ndarray]:
+    cells = columns + matrices[0].shape[1] * np.arange(len(columns))[:, None]
+    return [matrix.take(cells) for matrix in matrices]

@@ -1,0 +1,40 @@
+"""The prepared CSV layout, which hands sessions from preparation to the model jobs without loss."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from propensity.functions.values import sql_name
+from propensity.schema import NULL_MARK, PREPARED_FIELDS, SESSIONS
+from propensity.sources.folders import Folder
+
+_DIALECT = {
+    "header": True,
+    "nullValue": NULL_MARK,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+# Text may hold line breaks, so one task has to read each file; this keeps files near 100 MB.
+_ROWS_PER_FILE = 1_000_000
+
+
+def write_prepared(sessions: DataFrame, folder: Folder, name: str = "prepared") -> DataFrame:
+    """Write sessions as the CSV folder ``name``, replacing an earlier one, and return them as read back.
+
+    Every file has a header. Booleans become 1 and 0; missing values and empty text become the null mark.
+    """
+
+    def cell(column: str, kind: str) -> str:
+        value = f"nullif({sql_name(column)}, '')" if kind == "string" else f"CAST({sql_name(column)} AS {kind})"
+        return f"if({SESSIONS.sql_is_present(column)}, {value}, NULL) AS {sql_name(column)}"
+
+    rows = sessions.selectExpr(*[cell(column, kind) for column, kind in PREPARED_FIELDS.items()])
+    folder.writer(name, rows).format("csv").options(maxRecordsPerFile=_ROWS_PER_FILE, **_DIALECT).save()
+    return read_prepared(sessions.sparkSession, folder.path(name))
+
+
+def read_prepared(spark: SparkSession, path: str) -> DataFrame:
+    """Read prepared CSV files; a header or value that does not match the layout fails the job."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in PREPARED_FIELDS.items())
+    return spark.read.options(multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT).csv(path, schema)
