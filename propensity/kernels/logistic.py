@@ -4,11 +4,16 @@ Coefficient arrays have the axes (penalty, subset, feature). A *subset* is a wei
 such as all of them or all but one fold; subset 0 is always the whole. Feature 0 is the intercept.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 _MAX_EXPONENT = 700.0
 _MAX_INNER_STEPS = 2_000
 
+# Keeps the Newton system solvable when features are collinear.
+_DAMPING = 1e-11
+
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
@@ -23,27 +28,58 @@ def whitener(matrix: np.ndarray) -> np.ndarray:
     return vectors[:, kept] / np.sqrt(values[kept]) / scale[:, None]
 
 
-def loss_sums(x: np.ndarray, y: np.ndarray, weights: np.ndarray, coefficients: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each model's log-loss, gradient and curvature on one block.
+def loss_sums(
+    x: np.ndarray, y: np.ndarray, weights: np.ndarray, trials: Iterable[np.ndarray], numeric: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each array of trial coefficients: every model's log-loss, gradient and curvature on one block.
 
-    The full Hessian, by far the dearest part, is taken once per penalty, for subset 0. Every subset
-    gets its own first row and diagonal of it.
+    Each model gets the first row and the diagonal of its Hessian. The whole matrix, by far the dearest
+    part, is taken only for subset 0 and, once a penalty has features in use, only for those. The intercept
+    and ``numeric`` columns come first in ``x``; the rest are indicators, which are their own squares.
     """
-    shape = coefficients.shape
-    signed = x * (1 - 2 * y)[:, None]
-    against = (coefficients.reshape(-1, shape[2]) @ signed.T).reshape(*shape[:2], -1)
-    bounded = np.minimum(against, _MAX_EXPONENT)
-    odds = np.exp(bounded)
-    one_plus_odds = 1 + odds
-    loss = np.einsum("psn,sn->ps", np.log(one_plus_odds) + (against - bounded), weights)
-    residual = odds / one_plus_odds * weights
-    curvature = residual / one_plus_odds
+    signed = np.ascontiguousarray(x.T * (1 - 2 * y))
+    with_squares = np.hstack([x, x[:, : 1 + numeric] ** 2])
+    for coefficients in trials:
+        models, size = coefficients.shape[:2], coefficients.shape[2]
+        in_use = coefficients.any(axis=1)
+        in_use[:, 0] = True
+        needed = in_use.any(axis=0)
+        against = (coefficients.reshape(-1, size)[:, needed] @ signed[needed]).reshape(*models, -1)
+        loss = np.zeros(models)
+        if against.max() > _MAX_EXPONENT:
+            loss = np.vecdot(np.maximum(against - _MAX_EXPONENT, 0), weights)
+            np.minimum(against, _MAX_EXPONENT, out=against)
+        odds = np.exp(against, out=against)
+        right = np.reciprocal(1 + odds)
+        loss -= np.vecdot(np.log(right), weights)
+        residual = np.multiply(odds, right * weights, out=odds)
+        curvature = np.multiply(residual, right, out=right)
+
+        gradient = (residual.reshape(-1, len(x)) @ signed.T).reshape(*models, -1)
+        moments = (curvature.reshape(-1, len(x)) @ with_squares).reshape(*models, -1)
+        diagonal = np.concatenate([moments[..., size:], moments[..., 1 + numeric : size]], axis=-1)
+        hessians = np.zeros((models[0], size, size))
+        for hessian, used, root in zip(hessians, in_use, np.sqrt(curvature[:, 0])):
+            features = np.flatnonzero(used) if used[1:].any() else np.arange(size)
+            scaled = signed[features]
+            scaled *= root
+            hessian[features[:, None], features] = scaled @ scaled.T
+        yield loss, gradient, moments[..., :size], diagonal, hessians
+
+
+def _centred(first_row: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's curvature-weighted mean, and its spread around that; 0 if the spread is only noise."""
+    centre = first_row / np.maximum(first_row[..., :1], np.finfo(float).tiny)
+    variance = diagonal - first_row * centre
+    return centre, np.sqrt(np.where((variance > 1e-13 * diagonal) & (variance > 1e-200), variance, 0))
 
-    def total(factor: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        return (factor.reshape(-1, len(x)) @ columns).reshape(shape)
 
-    hessians = np.stack([rows.T @ rows for rows in (x * root[:, None] for root in np.sqrt(curvature[:, 0]))])
-    return loss, total(residual, signed), total(curvature, x), total(curvature, x * x), hessians
+def _correlations(hessians: np.ndarray) -> np.ndarray:
+    centre, spread = _centred(hessians[:, 0], np.einsum("pjj->pj", hessians))
+    shrink = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
+    correlations = (hessians - hessians[:, 0, :, None] * centre[:, None]) * shrink[:, :, None] * shrink[:, None]
+    np.einsum("pjj->pj", correlations)[:] = 1 + _DAMPING
+    return correlations
 
 
 def penalty_of(coefficients: np.ndarray, lasso: np.ndarray, ridge: np.ndarray) -> np.ndarray:
@@ -52,7 +88,11 @@ def penalty_of(coefficients: np.ndarray, lasso: np.ndarray, ridge: np.ndarray) -
 
 
 def newton_step(
-    coefficients: np.ndarray, sums: tuple[np.ndarray, ...], lasso: np.ndarray, ridge: np.ndarray, varies: np.ndarray
+    coefficients: np.ndarray,
+    sums: tuple[np.ndarray, ...],
+    lasso: np.ndarray,
+    ridge: np.ndarray,
+    varies: np.ndarray,
 ) -> np.ndarray:
     """The coefficients that minimise the penalty plus a quadratic model of the loss.
 
@@ -61,16 +101,9 @@ def newton_step(
     only the speed of convergence: the gradients, and so the solutions, are each subset's own.
     """
     _, gradient, first_row, diagonal, hessians = sums
-    mass = np.maximum(first_row[..., :1], np.finfo(float).tiny)
-    centre = first_row / mass
-    variance = diagonal - first_row * centre
-    free = varies & (variance > 1e-13 * diagonal) & (variance > 1e-200)
-    unit = np.sqrt(np.where(free, variance, 1))
-
-    covariance = hessians - first_row[:, 0, :, None] * centre[:, 0, None, :]
-    shrink = free[:, 0] / unit[:, 0]
-    correlation = covariance * shrink[:, :, None] * shrink[:, None, :]
-    np.einsum("pjj->pj", correlation)[:] = 1 + 1e-11
+    centre, spread = _centred(first_row, diagonal)
+    free = varies & (spread > 0)
+    unit, correlation = np.where(free, spread, 1), _correlations(hessians)
 
     start, slope = coefficients * unit, free * (gradient - gradient[..., :1] * centre) / unit
     if lasso.any() or ridge.any():
@@ -78,7 +111,8 @@ def newton_step(
     else:
         end = start - np.linalg.solve(correlation, slope.mT).mT
     moved = np.where(free, end / unit, coefficients)
-    moved[..., 0] -= gradient[..., 0] / mass[..., 0] + (centre * (moved - coefficients)).sum(-1)
+    mass = np.maximum(first_row[..., 0], np.finfo(float).tiny)
+    moved[..., 0] -= gradient[..., 0] / mass + (centre * (moved - coefficients)).sum(-1)
     return moved
 
 

@@ -5,7 +5,7 @@ A row has ``numeric`` coordinates followed by category codes. Code ``c > 0`` sta
 distance, or 1 if either is 0. All distances here are squared.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,26 +13,11 @@ import numpy as np
 # Distances within this factor of the k-th nearest tie with it.
 TIE = 1 + 1e-9
 
-_POINTS_PER_BOX = 96
+_POINTS_PER_BOX = 128
+_POINTS_PER_BATCH = 4_000
 
-
-def squared_distances(queries: np.ndarray, points: np.ndarray, numeric: int) -> np.ndarray:
-    """A (query, point) matrix, summed from differences so that equal rows are at exactly 0."""
-    total, step = np.zeros((len(queries), len(points))), np.empty((len(queries), len(points)))
-    for ours, theirs in zip(queries.T[:numeric], np.ascontiguousarray(points.T[:numeric])):
-        np.subtract(ours[:, None], theirs, out=step)
-        total += np.square(step, out=step)
-    unlike = np.zeros(total.shape, dtype=np.int16)
-    for ours, theirs in zip(queries.T[numeric:, :, None].astype(np.int16), points.T[numeric:].astype(np.int16, order="C")):
-        unlike += (ours != theirs) * (np.sign(ours) + np.sign(theirs))
-    return np.add(total, unlike, out=total)
-
-
-def squared_gaps(low: np.ndarray, high: np.ndarray, box_low: np.ndarray, box_high: np.ndarray, numeric: int) -> np.ndarray:
-    """A lower bound on the distance between anything in one set of boxes and anything in another."""
-    gap = np.maximum(np.maximum(box_low - high[:, None], low[:, None] - box_high), 0)
-    unlike = (gap[..., numeric:] > 0) * (np.sign(low[:, None, numeric:]) + np.sign(box_low[:, numeric:]))
-    return np.einsum("qbd,qbd->qb", gap[..., :numeric], gap[..., :numeric]) + unlike.sum(axis=-1)
+# Per term of a single-precision dot product, an ample bound on its relative rounding error.
+_ROUNDING = 2.0**-22
 
 
 @dataclass(frozen=True)
@@ -107,66 +92,101 @@ def _widest_cut(points: np.ndarray, numeric: int, min_side: int) -> tuple[int, f
     below, through = (ordered < median).sum(axis=1), (ordered <= median).sum(axis=1)
     n_left = np.where(size - 2 * below <= 2 * through - size, below, through)
     smaller = np.minimum(n_left, size - n_left)
-    width = np.concatenate([np.abs(ordered - median)[:numeric].mean(axis=1), smaller[numeric:] / size])
+    width = np.concatenate([ordered[:numeric].std(axis=1), smaller[numeric:] / size])
     axis = int(np.where(smaller >= min_side, width, -1).argmax())
     return (axis, float(ordered[axis, n_left[axis]])) if smaller[axis] >= min_side else None
 
 
 class CellSearch:
-    """The points of one cell, grouped into small boxes so that a query looks only at those near it."""
+    """The points of one cell, grouped into small boxes so that a query looks only at those near it.
+
+    Candidates are screened by a fast single-precision product, with a margin that covers its rounding.
+    The survivors are measured from their differences, so equal rows are at a distance of exactly 0.
+    """
 
-    def __init__(self, points: np.ndarray, folds: np.ndarray, numeric: int):
-        self._points, self._folds, self._numeric = points, folds, numeric
-        self.tree = KdTree.build(points, numeric, _POINTS_PER_BOX)
+    def __init__(self, points: np.ndarray, folds: np.ndarray, widths: Sequence[int]):
+        self._widths, self._numeric, self._folds = widths, points.shape[1] - len(widths), folds
+        self._numbers, self._bits = self._unpack(points)
+        self.tree = KdTree.build(points, self._numeric, _POINTS_PER_BOX)
         box = self.tree.locate(points)
         order = np.argsort(box, kind="stable")
         _, starts, self._sizes = np.unique(box[order], return_index=True, return_counts=True)
         self._members = np.split(order, starts[1:])
-        self._low, self._high = np.minimum.reduceat(points[order], starts), np.maximum.reduceat(points[order], starts)
+        self._low, self._high = (bound.reduceat(points[order], starts).T.copy() for bound in (np.minimum, np.maximum))
 
     def nearest(
         self, queries: np.ndarray, folds: np.ndarray, radii: np.ndarray, k: int, reach: float
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each query's ``k`` nearest points of other folds within its radius, and those that tie with the last.
+        """At least each query's ``k`` nearest points of other folds within its radius, and all that tie with the last.
 
         Returns the number found per query, then all distances and point indexes, nearest first. Queries
         should come ordered by ``tree.locate``. A ``reach`` below 1 skips boxes near the edge of the ball.
         """
-        results = [self._search(queries[run], folds[run], radii[run], k, reach) for run in self._runs(queries)]
+        results = []
+        with np.errstate(over="ignore", invalid="ignore"):
+            for run in self._runs(queries):
+                numbers, bits = self._unpack(queries[run])
+                owner, point = self._screen(queries[run], folds[run], radii[run], k, reach)
+                step = self._numbers.take(point, axis=0, mode="clip") - numbers.take(owner, axis=0, mode="clip")
+                unlike = sum(np.bitwise_count(ours[owner] ^ theirs[point]).astype(float) for ours, theirs in zip(bits, self._bits))
+                distance = np.square(step, out=step).sum(axis=1) + unlike
+                order = np.argsort(distance)
+                order = order[distance[order] <= radii[run][owner[order]]]
+                order = order[np.argsort(owner[order].astype(np.uint16), kind="stable")]
+                results.append((np.bincount(owner[order], minlength=len(numbers)), distance[order], point[order]))
         return tuple(map(np.concatenate, zip(*results)))
 
+    def _unpack(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numeric coordinates, and the indicators as (word, row) bit sets."""
+        codes, starts = rows[:, self._numeric :].astype(np.intp), np.cumsum((0, *self._widths))
+        indicators = np.zeros((len(rows), 64 * (starts[-1] // 64 + 1)), dtype=bool)
+        np.put_along_axis(indicators, np.where(codes > 0, codes + starts[:-1], 0), codes > 0, axis=1)
+        return rows[:, : self._numeric].copy(), np.packbits(indicators, axis=1).view(np.uint64).T.copy()
+
     def _runs(self, queries: np.ndarray) -> Iterator[slice]:
+        """Short runs of queries that fall in the same box."""
         starts = np.flatnonzero(np.diff(self.tree.locate(queries), prepend=-1))
         for start, stop in zip(starts, [*starts[1:], len(queries)]):
             yield from (slice(first, min(first + _POINTS_PER_BOX, stop)) for first in range(start, stop, _POINTS_PER_BOX))
 
-    def _search(
-        self, queries: np.ndarray, folds: np.ndarray, radii: np.ndarray, k: int, reach: float
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Visit boxes from near to far in growing batches; each batch shrinks the radii and so rules out more."""
-        corners = np.stack([queries.min(axis=0), queries.mean(axis=0), queries.max(axis=0)])
-        from_any, from_centre = squared_gaps(corners[:2], corners[:0:-1], self._low, self._high, self._numeric)
-        waiting, budget = np.argsort(from_centre), 3 * k + _POINTS_PER_BOX
-        distances, members = np.empty((len(queries), 0)), np.empty((len(queries), 0), dtype=np.intp)
+    def _gaps(self, low: np.ndarray, high: np.ndarray, boxes: np.ndarray | slice) -> np.ndarray:
+        """A lower bound on the distance from anything between the rows of ``low`` and ``high`` to each box."""
+        low, high, box_low, box_high = low.T[..., None], high.T[..., None], self._low[:, None, boxes], self._high[:, None, boxes]
+        gap, numeric = np.maximum(np.maximum(box_low - high, low - box_high), 0), self._numeric
+        unlike = (gap[numeric:] > 0) * (np.sign(low[numeric:]) + np.sign(box_low[numeric:]))
+        return np.square(gap[:numeric]).sum(axis=0) + unlike.sum(axis=0)
+
+    def _screen(self, queries: np.ndarray, folds: np.ndarray, radii: np.ndarray, k: int, reach: float) -> list[np.ndarray]:
+        """The (query, point) pairs that may be neighbours. Boxes go from near to far, shrinking the radii."""
+        middle = queries.mean(axis=0, keepdims=True)
+        centre, (numbers, bits) = middle[:, : self._numeric], self._unpack(queries)
+        norms = np.square(numbers - centre).sum(axis=1)
+        ours = np.column_stack([-2 * (numbers - centre), norms, np.ones(len(norms))]).astype(np.float32)
+
+        def with_margin(distances: np.ndarray) -> np.ndarray:
+            return distances + _ROUNDING * (self._numeric + 4) * (8 * norms + 2 * distances) + np.finfo(np.float32).tiny
+
+        (from_any,) = self._gaps(queries.min(axis=0, keepdims=True), queries.max(axis=0, keepdims=True), slice(None))
+        waiting, budget = np.argsort(self._gaps(middle, middle, slice(None))[0]), 4 * k + _POINTS_PER_BOX
+        best = np.full((len(queries), k), np.inf, dtype=np.float32)
+        found = [(np.empty(0, dtype=np.intp), np.empty(0, dtype=np.intp), np.empty(0))]
         while (waiting := waiting[from_any[waiting] <= reach * radii.max()]).size:
             boxes, waiting = np.split(waiting, [np.searchsorted(self._sizes[waiting].cumsum(), budget) + 1])
-            budget = min(8 * budget, 100 * _POINTS_PER_BOX + k)
-            gaps = squared_gaps(queries, queries, self._low[boxes], self._high[boxes], self._numeric)
-            if not (boxes := boxes[(gaps <= reach * radii[:, None]).any(axis=0)]).size:
+            budget = max(budget, min(2 * budget, _POINTS_PER_BATCH))
+            is_near = self._gaps(queries, queries, boxes) <= reach * radii[:, None]
+            if not (asking := np.flatnonzero(is_near.any(axis=1))).size:
                 continue
-            points = np.concatenate([self._members[box] for box in boxes])
-            fresh = squared_distances(queries, self._points[points], self._numeric)
-            np.putmask(fresh, folds[:, None] == self._folds[points], np.inf)
-            distances, members = np.hstack([distances, fresh]), np.hstack([members, np.broadcast_to(points, fresh.shape)])
-            if distances.shape[1] >= k:
-                radii = np.minimum(radii, np.partition(distances, k - 1)[:, k - 1] * TIE)
-                width = max(1, (distances <= radii[:, None]).sum(axis=1).max())
-                distances, members = _take_columns(np.argpartition(distances, width - 1)[:, :width], distances, members)
-        distances, members = _take_columns(np.argsort(distances), distances, members)
-        inside = (distances <= radii[:, None]) & (self._folds[members] != folds[:, None])
-        return inside.sum(axis=1), distances[inside], members[inside]
-
-
-def _take_columns(columns: np.ndarray, *matrices: np.ndarray) -> list[np.ndarray]:
-    cells = columns + matrices[0].shape[1] * np.arange(len(columns))[:, None]
-    return [matrix.take(cells) for matrix in matrices]
+            points = np.concatenate([self._members[box] for box in boxes[is_near.any(axis=0)]])
+            offsets = self._numbers[points] - centre
+            rough = ours[asking] @ np.vstack([offsets.T, np.ones(len(points)), np.vecdot(offsets, offsets)], dtype=np.float32)
+            for our_word, their_word in zip(bits, self._bits):
+                rough += np.bitwise_count(our_word[asking, None] ^ their_word[points])
+            np.putmask(rough, folds[asking, None] == self._folds[points], np.inf)
+            best[asking] = np.partition(np.hstack([best[asking], rough]), k - 1)[:, :k]
+            radii = np.fmin(radii, with_margin(best[:, -1].astype(float)) * TIE)
+            cells = np.flatnonzero(~(rough > with_margin(radii).astype(np.float32)[asking, None]))
+            row = cells // len(points)
+            found.append((asking[row], points[cells - row * len(points)], rough.ravel()[cells]))
+        owner, point, rough = map(np.concatenate, zip(*found))
+        kept = np.flatnonzero(~(rough > with_margin(radii)[owner]) & (folds[owner] != self._folds[point]))
+        return [owner[kept], point[kept]]

@@ -53,6 +53,11 @@ class Tree:
         """Whether each node holds a test."""
         return self.feature != LEAF
 
+    @property
+    def depth(self) -> int:
+        """The number of levels below the root."""
+        return int(self.node_no[-1]).bit_length() - 1
+
     @property
     def n_leaves(self) -> int:
         """The number of leaves."""

@@ -124,6 +124,11 @@ class Design:
         """The levels that have an indicator, per categorical predictor."""
         return {name: self.levels[name][min(index, 1) :] for index, name in enumerate(self.layout.categorical)}
 
+    @property
+    def widths(self) -> tuple[int, ...]:
+        """The number of indicators of each categorical predictor."""
+        return tuple(map(len, self.indicators.values()))
+
     @property
     def names(self) -> list[str]:
         """The feature names in order: a predictor's name, or ``predictor=level``."""

@@ -6,6 +6,7 @@ Spark merges the sets in a tree of shuffles. What moves depends on the size of t
 number of rows or on how they are skewed.
 """
 
+import logging
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
@@ -19,12 +20,15 @@ from pyspark.sql import DataFrame
 
 from propensity.runtime import cached
 
-Sums = tuple[np.ndarray, ...]
+log = logging.getLogger(__name__)
+
+# Parts that are merged with +: arrays add up, and lists, whose total size the caller must bound, are joined.
+Sums = tuple[np.ndarray | list, ...]
 
 # Maps a block of rows, as one matrix, to keyed sums. A key's arrays must always have the same shapes.
 Summariser = Callable[[np.ndarray], Iterable[tuple[int, Sums]]]
 
-# Reduces a key's complete sums to the small result that is collected.
+# Reduces a key's complete sums to the small result, made of arrays and built-in types, that is collected.
 Finisher = Callable[[int, Sums], Any]
 
 _SCHEMA = "key int, writer int, payload binary"
@@ -51,20 +55,24 @@ def blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[np.ndarray]
         yield as_matrix(pa.Table.from_batches(pending).columns)
 
 
-def _narrow(array: np.ndarray) -> np.ndarray:
+def _is_counts(part: np.ndarray | list) -> bool:
+    return isinstance(part, np.ndarray) and part.dtype.kind in "iu"
+
+
+def _narrow(part: np.ndarray | list) -> np.ndarray | list:
     """Counts in the smallest type that holds them, which shrinks sparse histograms severalfold."""
-    return array.astype(np.min_scalar_type(array.max(initial=0))) if array.dtype.kind in "iu" else array
+    return part.astype(np.min_scalar_type(part.max(initial=0)), copy=False) if _is_counts(part) else part
 
 
-def _widen(array: np.ndarray) -> np.ndarray:
-    return array.astype(np.int64) if array.dtype.kind == "u" else array
+def _widen(part: np.ndarray | list) -> np.ndarray | list:
+    return part.astype(np.int64, copy=False) if _is_counts(part) else part
 
 
 def _add_up(parts: Iterable[tuple[int, Sums]]) -> dict[int, Sums]:
     totals: dict[int, Sums] = {}
     for key, sums in parts:
         if key in totals:
-            sums = tuple(_widen(total) + _widen(part) for total, part in zip(totals[key], sums))
+            sums = tuple(_widen(total) + part for total, part in zip(totals[key], sums))
         totals[key] = tuple(map(_narrow, sums))
     return totals
 
@@ -129,6 +137,7 @@ class RowPasses:
         is_small = writers * cells <= _MAX_COLLECTED_CELLS
         if not is_small:
             parts = parts.repartitionById(min(keys, self.cores), "key").mapInArrow(merge_and_finish, _SCHEMA)
+        log.debug("pass over %d partitions for %d keys and %d cells", self._partitions, keys, cells)
         collected = [(row.key, pickle.loads(row.payload)) for row in parts.collect()]
         return dict(_finished(collected, finish) if is_small else collected)
 

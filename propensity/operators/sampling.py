@@ -165,4 +165,7 @@ def fold_column(df: DataFrame, id_column: str, folds: int = 10, seed: int = DEFA
         raise ValueError("cross-validation needs at least two folds")
     order = _HashOrder(id_column, seed, "shuffle")
     borders = order.borders(df, lambda n: [fold * (n - 1) // folds + 1 for fold in range(1, folds)])
-    return sum((order.is_after(border).cast("int") for border in borders), F.lit(1))
+    if borders[0] is None:
+        return F.lit(1)
+    # Binding the key to a lambda's argument computes the digest once rather than once per border.
+    return F.transform(F.array(order.key()), lambda key: 1 + F.size(F.filter(F.array(*borders), lambda border: key > border)))[0]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from propensity.functions import metrics
 from propensity.functions.values import above
-from propensity.models.linear import linear_models_from_table, score_linear_models
+from propensity.models.linear import score_linear_models
 from propensity.models.trees import MAJORITY
 from propensity.operators import roc
 from propensity.operators.encoding import Design
@@ -19,10 +19,10 @@ from propensity.operators.sampling import TEST, TRAIN
 from propensity.operators.thresholds import decide
 from propensity.operators.training import VERDICT_COLUMNS, train_logistic
 from propensity.operators.tree_scoring import score_forest, score_tree
-from propensity.plans.trees import STORED_FOREST, STORED_TREE, read_stored_trees
+from propensity.plans.trees import STORED_FOREST, STORED_TREE
 from propensity.runtime import concurrently, local_table
 from propensity.schema import ROBUST_PREDICTORS, SESSIONS, THRESHOLD_FLAGS
-from propensity.sources.tables import read_complete_sessions, read_sessions, read_table
+from propensity.sources.tables import read_complete_sessions, read_linear_models, read_sessions, read_stored_trees
 
 
 def _baseline_verdicts(spark: SparkSession, variants: Mapping[str, Holdout]) -> dict[str, dict]:
@@ -66,7 +66,7 @@ def stored_model_backtest(spark: SparkSession, source: str) -> DataFrame:
     complete, by = read_complete_sessions(spark, source), ["model_name", "month_name"]
     linear_models, tree, forest = concurrently(
         spark,
-        lambda: linear_models_from_table(read_table(spark, source, "linear_terms")),
+        partial(read_linear_models, spark, source),
         *[partial(read_stored_trees, spark, source, name) for name in (STORED_TREE, STORED_FOREST)],
     )
     # Nine decimals let scores that differ only by floating-point noise tie.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.functions.values import is_finite
-from propensity.models.linear import LinearModel, linear_models_from_table, linear_models_to_table, score_linear_models
+from propensity.models.linear import LinearModel, linear_models_to_table, score_linear_models
 from propensity.operators import elastic_net
 from propensity.operators.encoding import Design
 from propensity.operators.holdout import holdout
@@ -17,7 +17,7 @@ from propensity.runtime import local_table
 from propensity.schema import ROBUST_PREDICTORS, SESSIONS
 from propensity.sources.folders import output_folder
 from propensity.sources.progress import Progress
-from propensity.sources.tables import read_complete_sessions, read_sessions, read_table
+from propensity.sources.tables import read_complete_sessions, read_linear_models, read_sessions
 
 DEFAULT_ALPHA_TENTHS = 4
 
@@ -64,7 +64,7 @@ def coefficient_path(spark: SparkSession, source: str, alpha_tenths: int = DEFAU
 
 def linear_score(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Score every session with each stored logistic model; each model's scores are a partition of ``scores``."""
-    models = linear_models_from_table(read_table(spark, source, "linear_terms"))
+    models = read_linear_models(spark, source)
     scored = score_linear_models(read_sessions(spark, source), SESSIONS, models).select("model_name", SESSIONS.id, "status", "score")
     return output_folder(spark, output, "linear_score").write("scores", scored, ["model_name"])
 

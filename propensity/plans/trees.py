@@ -12,18 +12,13 @@ from propensity.runtime import local_table
 from propensity.schema import SESSIONS
 from propensity.sources.folders import output_folder
 from propensity.sources.progress import Progress
-from propensity.sources.tables import read_complete_sessions, read_sessions, read_table
+from propensity.sources.tables import read_complete_sessions, read_sessions, read_stored_trees
 
 STORED_TREE, STORED_FOREST = "single_tree", "voting_forest"
 
 _TEST_COLUMNS = ("node_no", "feature", "cut", "left_levels")
 
 
-def read_stored_trees(spark: SparkSession, source: str, model_name: str) -> Forest:
-    """One model of the source's node table."""
-    return Forest.from_table(read_table(spark, source, "tree_nodes"), SESSIONS, model_name)
-
-
 def _counted(spark: SparkSession, source: str, model_name: str) -> Forest:
     return tree_scoring.recount(read_complete_sessions(spark, source), read_stored_trees(spark, source, model_name))
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.models.linear import LinearModel, linear_models_from_table
+from propensity.models.trees import Forest
 from propensity.schema import SESSIONS
 from propensity.sources.exports import read_csv_lines
 from propensity.sources.folders import Folder
@@ -40,5 +42,15 @@ def read_export_lines(spark: SparkSession, source: str) -> DataFrame:
     return read_csv_lines(spark, source) if _holds_csv(folder) else spark.read.parquet(source)
 
 
+def read_linear_models(spark: SparkSession, source: str) -> dict[str, LinearModel]:
+    """All models of the source's term table."""
+    return linear_models_from_table(read_table(spark, source, "linear_terms"))
+
+
+def read_stored_trees(spark: SparkSession, source: str, model_name: str) -> Forest:
+    """One model of the source's node table."""
+    return Forest.from_table(read_table(spark, source, "tree_nodes"), SESSIONS, model_name)
+
+
 def _holds_csv(folder: Folder) -> bool:
     return folder.root.lower().endswith((".csv", ".csv.gz")) or folder.count("*.{csv,CSV,csv.gz}") > 0

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from propensity.models.linear import SCORED, LinearModel, linear_models_from_table
+from propensity.models.linear import SCORED, LinearModel
 from propensity.operators.thresholds import decide
 from propensity.schema import SESSIONS
 from propensity.sources.folders import Folder, output_folder
-from propensity.sources.tables import read_table
+from propensity.sources.tables import read_linear_models
 from propensity.streaming.feeds import start_stream, table_stream
 
 # The stored model that scores arriving sessions, and the threshold that was tuned for it.
@@ -43,7 +43,7 @@ def stream_score_sessions(
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
     """Score, batch by batch, the sessions that ``output`` has not seen yet, and return all scores so far."""
-    models = linear_models_from_table(read_table(spark, source, "linear_terms"))
+    models = read_linear_models(spark, source)
     if model_name not in models:
         raise ValueError(f"there is no stored model named {model_name!r}")
     folder = output_folder(spark, output, "stream_score_sessions")
