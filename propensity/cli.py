@@ -44,8 +44,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="the folder for the table 'result' and the job's other files")
         command.add_argument("--master", help="a Spark master such as local[*], when not run through spark-submit")
         for option in _options(job):
-            kind = {"action": "store_true"} if option.annotation is bool else {"type": option.annotation}
-            command.add_argument(f"--{option.name.replace('_', '-')}", default=option.default, help="default: %(default)s", **kind)
+            flag, kind = f"--{option.name.replace('_', '-')}", str if option.default is None else type(option.default)
+            parsing = {"action": "store_true"} if kind is bool else {"type": kind}
+            command.add_argument(flag, default=option.default, help="default: %(default)s", **parsing)
     return parser
 
 

@@ -31,6 +31,15 @@ def sql_is_finite(name: str) -> str:
     return f"({sql_name(name)} > double('-inf') AND {sql_name(name)} < double('inf'))"
 
 
+def sql_uncompiled(expression: str) -> str:
+    """Keep a very large expression out of generated code by making it the body of a lambda.
+
+    The JVM never compiles a method of more than 8,000 bytes, so generating one would slow down the
+    whole stage, scan included, far more than evaluating the expression node by node does.
+    """
+    return f"transform(array(0), _ -> {expression})[0]"
+
+
 def is_finite(name: str) -> Column:
     """True for a number that is neither NaN nor infinite; null for null."""
     return F.expr(sql_is_finite(name))

@@ -89,7 +89,7 @@ def penalty_of(coefficients: np.ndarray, lasso: np.ndarray, ridge: np.ndarray) -
 
 def newton_step(
     coefficients: np.ndarray,
-    sums: tuple[np.ndarray, ...],
+    derivatives: tuple[np.ndarray, ...],
     lasso: np.ndarray,
     ridge: np.ndarray,
     varies: np.ndarray,
@@ -100,7 +100,7 @@ def newton_step(
     is a correlation matrix, which hardly differs between subsets and is shared by them. That affects
     only the speed of convergence: the gradients, and so the solutions, are each subset's own.
     """
-    _, gradient, first_row, diagonal, hessians = sums
+    gradient, first_row, diagonal, hessians = derivatives
     centre, spread = _centred(first_row, diagonal)
     free = varies & (spread > 0)
     unit, correlation = np.where(free, spread, 1), _correlations(hessians)
@@ -133,12 +133,3 @@ def _minimise_penalised(
         streak = np.where((correction * progress).sum(-1, keepdims=True) < 0, 0, streak + 1)
         point, ahead = following, following + streak / (streak + 3) * progress
     return point
-
-
-def binned_auc(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The AUC from (model, ascending bin, class) weights, and the most that binning can have moved it."""
-    negative, positive = counts[..., 0].astype(float), counts[..., 1].astype(float)
-    pairs = negative.sum(-1) * positive.sum(-1)
-    pairs[pairs == 0] = np.nan
-    doubt = (negative * positive).sum(-1) / 2 / pairs
-    return (positive * negative.cumsum(-1)).sum(-1) / pairs - doubt, doubt

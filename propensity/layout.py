@@ -98,6 +98,10 @@ class Layout:
         """True for rows that a model can learn from."""
         return self.all_present(*self.predictors, self.label)
 
+    def unlabelled(self) -> Column:
+        """True for scorable rows whose label is not known."""
+        return self.scorable() & F.col(self.label).isNull()
+
     def outcome(self) -> Column:
         """The label as 1 or 0."""
         return flag(self.label)

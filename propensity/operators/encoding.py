@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegralType
 
-from propensity.functions.values import position_in, sql_name, stack
+from propensity.functions.values import double_array, position_in, sql_name, stack
 from propensity.layout import Layout, Levels
 from propensity.operators.ranking import row_numbers
 from propensity.operators.rows import join_group_figures
@@ -144,9 +144,11 @@ class Design:
 
     def matrix(self, df: DataFrame) -> DataFrame:
         """The id, the full ``features`` array and the 0/1 ``label`` of scorable rows."""
-        cells = [sql_name(name) for name in self.layout.numeric]
-        for name, levels in self.indicators.items():
-            cells += [f"if({sql_name(name)} = {code}, 1D, 0D)" for code in range(1, len(levels) + 1)]
+        # A predictor's indicators are a window onto a single 1 between zeros, moved along by its code.
+        indicators = [
+            F.slice(double_array([0] * width + [1] + [0] * width), width + 2 - F.col(name), width)
+            for name, width in zip(self.layout.categorical, self.widths)
+        ]
         compact = df.select(self.layout.id, self.layout.label, *self.compact())
-        features = F.expr(f"array({', '.join(cells)})")
+        features = F.concat(F.array(*self.layout.numeric), *indicators)
         return compact.select(self.layout.id, features.alias("features"), self.layout.outcome().alias("label"))

@@ -107,9 +107,10 @@ class RowPasses:
 
     def __init__(self, df: DataFrame, fan_in: int = _FAN_IN):
         self.df = df
+        self.count = 0
         self._fan_in = fan_in
         self._partitions = df.rdd.getNumPartitions()
-        self.cores = df.sparkSession.sparkContext.defaultParallelism
+        self._cores = df.sparkSession.sparkContext.defaultParallelism
 
     def run(
         self, summarise: Summariser, block_rows: int, finish: Finisher | None = None, keys: int = 1, cells: int = 0
@@ -136,8 +137,9 @@ class RowPasses:
             parts = parts.repartitionById(writers, "writer").mapInArrow(merge, _SCHEMA)
         is_small = writers * cells <= _MAX_COLLECTED_CELLS
         if not is_small:
-            parts = parts.repartitionById(min(keys, self.cores), "key").mapInArrow(merge_and_finish, _SCHEMA)
-        log.debug("pass over %d partitions for %d keys and %d cells", self._partitions, keys, cells)
+            parts = parts.repartitionById(min(keys, self._cores), "key").mapInArrow(merge_and_finish, _SCHEMA)
+        self.count += 1
+        log.debug("pass %d over %d partitions for %d keys and %d cells", self.count, self._partitions, keys, cells)
         collected = [(row.key, pickle.loads(row.payload)) for row in parts.collect()]
         return dict(_finished(collected, finish) if is_small else collected)
 

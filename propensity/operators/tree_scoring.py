@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.functions.values import double_array, sql_double, sql_name, sql_text
+from propensity.functions.values import double_array, sql_double, sql_name, sql_text, sql_uncompiled
 from propensity.kernels.trees import VoteCounter, leaves
 from propensity.models.trees import MAJORITY, Forest, Tree
 from propensity.operators.encoding import coded_predictors
@@ -36,7 +36,7 @@ def leaf_index(model: Forest) -> Column:
             test = "false" if cut is None else f"{sql_name(name)} < {sql_double(cut)}"
         return f"if({test}, {below(tree.left[index])}, {below(tree.left[index] + 1)})"
 
-    return F.when(layout.scorable(), F.expr(below(0)))
+    return F.when(layout.scorable(), F.expr(sql_uncompiled(below(0))))
 
 
 def score_tree(df: DataFrame, model: Forest) -> DataFrame:

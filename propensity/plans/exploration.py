@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propensity.functions.values import stack
+from propensity.functions.values import finite, stack
 from propensity.operators import cleaning, distributions, profiling, quantiles
 from propensity.operators.encoding import level_table
 from propensity.runtime import local_table
-from propensity.schema import LONG_TAILED, SESSIONS
+from propensity.schema import LOGGED_COLUMN, LONG_TAILED, SESSIONS, THRESHOLD_FLAGS
 from propensity.sources.folders import output_folder
 from propensity.sources.tables import read_sessions
 
@@ -121,7 +121,7 @@ def capping_boxplots(spark: SparkSession, source: str) -> DataFrame:
     values = quantiles.sorted_columns(read_sessions(spark, source), LONG_TAILED)
     after = cleaning.capped(F.col("value"), cleaning.cap_of_column(cleaning.exact_caps(values)))
     stages = stack([{"stage": "before", "staged": F.col("value")}, {"stage": "after", "staged": after}])
-    is_logged = F.col("column_name") == "administrative_duration"
+    is_logged = F.col("column_name") == LOGGED_COLUMN
     counts = (
         values.counts.select("column_name", "n", stages)
         .groupBy(
@@ -134,6 +134,46 @@ def capping_boxplots(spark: SparkSession, source: str) -> DataFrame:
     return quantiles.SortedValues(counts.dropna(subset="value"), ["series_name", "stage"]).boxes()
 
 
+def nonzero_duration_boxplot(spark: SparkSession, source: str) -> DataFrame:
+    """Compute the box plot of log administrative time among the sessions that spent any, free of the pile at zero."""
+    logged = cleaning.log_transform(read_sessions(spark, source), LOGGED_COLUMN, "log_duration", drop_zeros=True)
+    return quantiles.sorted_columns(logged, ["log_duration"]).boxes()
+
+
+def _capped_sessions(spark: SparkSession, source: str) -> DataFrame:
+    sessions = read_sessions(spark, source)
+    caps = cleaning.exact_caps(quantiles.sorted_columns(sessions, LONG_TAILED))
+    return cleaning.winsorize_upper(sessions, LONG_TAILED, caps)
+
+
+def capped_histogram_bins(spark: SparkSession, source: str) -> DataFrame:
+    """Count the histograms after capping, so that a few huge values do not squeeze all others into one bin."""
+    return distributions.histograms(_capped_sessions(spark, source), HISTOGRAM_COLUMNS)
+
+
+def capped_scatter_grid(spark: SparkSession, source: str) -> DataFrame:
+    """Count the scatter grids after capping, so that their cells resolve the bulk of the sessions."""
+    return distributions.scatter_counts(_capped_sessions(spark, source), SESSIONS, SCATTER_PAIRS)
+
+
+def flag_cut_profile(spark: SparkSession, source: str) -> DataFrame:
+    """Set each hand-made flag's cut beside its column's mean and upper quartile, with the purchase rates around it."""
+    sessions, columns = read_sessions(spark, source), [column for column, _ in THRESHOLD_FLAGS.values()]
+    flags = stack(
+        {"flag": name, "column_name": column, "cut": cut, "value": finite(column).cast("double")}
+        for name, (column, cut) in THRESHOLD_FLAGS.items()
+    )
+    figures = (
+        "avg(value) AS mean",
+        "avg(int(value > cut)) AS share_above",
+        "avg(if(value > cut, label, NULL)) AS purchase_rate_above",
+        "avg(if(value <= cut, label, NULL)) AS purchase_rate_below",
+    )
+    cells = sessions.select(SESSIONS.outcome().alias("label"), flags)
+    profile = cells.groupBy("flag", "column_name", "cut").agg(*map(F.expr, figures))
+    return profile.join(quantiles.sorted_columns(sessions, columns).quantiles({"p75": 0.75}), "column_name")
+
+
 def explore_sessions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the table behind every exploratory chart, and return a summary of each column."""
     sessions = read_sessions(spark, source)

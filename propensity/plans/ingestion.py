@@ -8,8 +8,8 @@ from propensity.operators.rows import append_rows, latest_rows, upsert
 from propensity.runtime import cached, concurrently, spread
 from propensity.schema import EXPORT_FIELDS, PREPARED_FIELDS, ROBUST_PREDICTORS, SESSIONS
 from propensity.sources import exports
+from propensity.sources.csv_files import write_prepared
 from propensity.sources.folders import output_folder
-from propensity.sources.prepared import write_prepared
 from propensity.sources.tables import read_export_lines, read_sessions
 from propensity.sources.versions import VersionedTable
 

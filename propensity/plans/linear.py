@@ -62,11 +62,14 @@ def coefficient_path(spark: SparkSession, source: str, alpha_tenths: int = DEFAU
     return elastic_net.coefficient_path(sessions.where(SESSIONS.complete()), Design.fit(sessions, SESSIONS), alpha_tenths / 10)
 
 
-def linear_score(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Score every session with each stored logistic model; each model's scores are a partition of ``scores``."""
-    models = read_linear_models(spark, source)
-    scored = score_linear_models(read_sessions(spark, source), SESSIONS, models).select("model_name", SESSIONS.id, "status", "score")
-    return output_folder(spark, output, "linear_score").write("scores", scored, ["model_name"])
+def linear_score(spark: SparkSession, source: str, output: str | None = None, models: str | None = None) -> DataFrame:
+    """Score every session with each stored logistic model; each model's scores are a partition of ``scores``.
+
+    The models come from the source's term table, or from a saved ``model`` at the path ``models``.
+    """
+    scored = score_linear_models(read_sessions(spark, source), SESSIONS, read_linear_models(spark, source, models))
+    scores = scored.select("model_name", SESSIONS.id, "status", "score")
+    return output_folder(spark, output, "linear_score").write("scores", scores, ["model_name"])
 
 
 def elastic_net_cv(spark: SparkSession, source: str, alpha_tenths: int = DEFAULT_ALPHA_TENTHS) -> DataFrame:

@@ -9,8 +9,7 @@ from propensity.operators import cleaning
 from propensity.operators.encoding import Design, encode_levels, level_counts, level_table
 from propensity.operators.quantiles import sorted_columns
 from propensity.operators.rows import extreme_rows
-from propensity.runtime import local_table
-from propensity.schema import LONG_TAILED, SESSIONS, THRESHOLD_FLAGS
+from propensity.schema import LOGGED_COLUMN, LONG_TAILED, SESSIONS, THRESHOLD_FLAGS
 from propensity.sources.folders import output_folder
 from propensity.sources.tables import read_sessions, read_table
 
@@ -35,7 +34,7 @@ def unknown_levels(spark: SparkSession, source: str) -> DataFrame:
 
 def nonzero_duration_subset(spark: SparkSession, source: str) -> DataFrame:
     """Keep the measurements of sessions that spent time on administrative pages, with that time's logarithm."""
-    logged = cleaning.log_transform(read_sessions(spark, source), "administrative_duration", "log_duration", drop_zeros=True)
+    logged = cleaning.log_transform(read_sessions(spark, source), LOGGED_COLUMN, "log_duration", drop_zeros=True)
     return cleaning.select_numeric(logged, SESSIONS, keep=["log_duration"])
 
 
@@ -52,7 +51,7 @@ def cap_and_flag_sessions(spark: SparkSession, source: str, output: str | None =
 
     capped = cleaning.winsorize_upper(sessions, LONG_TAILED, caps)
     flags = [above(*rule).alias(name) for name, rule in THRESHOLD_FLAGS.items()]
-    logged = cleaning.log_transform(capped, "administrative_duration", "log_duration")
+    logged = cleaning.log_transform(capped, LOGGED_COLUMN, "log_duration")
     return logged.select(SESSIONS.id, *LONG_TAILED, "log_duration", *flags)
 
 

@@ -71,9 +71,13 @@ def tree_node_report(spark: SparkSession, source: str, model_name: str = STORED_
     return tree_scoring.node_report(spark, _counted(spark, source, model_name)).withColumnsRenamed(names)
 
 
-def tree_score(spark: SparkSession, source: str, model_name: str = STORED_TREE) -> DataFrame:
-    """Score every session with a stored tree."""
-    scored = tree_scoring.score_tree(read_sessions(spark, source), read_stored_trees(spark, source, model_name))
+def tree_score(spark: SparkSession, source: str, model_name: str = STORED_TREE, models: str | None = None) -> DataFrame:
+    """Score every session with a stored tree.
+
+    The tree comes from the source's node table, or from a saved ``model`` at the path ``models``.
+    """
+    model = read_stored_trees(spark, source, model_name, models)
+    scored = tree_scoring.score_tree(read_sessions(spark, source), model)
     return scored.select(SESSIONS.id, "leaf_no", "score", "prediction")
 
 
@@ -97,9 +101,15 @@ def forest_grid_search(spark: SparkSession, source: str, output: str | None = No
         return forest.trial_table(spark, forest.search_forests(study, progress), study.sizes[VALIDATION])
 
 
-def forest_score(spark: SparkSession, source: str, model_name: str = STORED_FOREST) -> DataFrame:
-    """Score every session with a stored forest, by the share of its trees that vote for a purchase."""
-    scored = tree_scoring.score_forest(read_sessions(spark, source), read_stored_trees(spark, source, model_name))
+def forest_score(
+    spark: SparkSession, source: str, model_name: str = STORED_FOREST, models: str | None = None
+) -> DataFrame:
+    """Score every session with a stored forest, by the share of its trees that vote for a purchase.
+
+    The forest comes from the source's node table, or from a saved ``model`` at the path ``models``.
+    """
+    model = read_stored_trees(spark, source, model_name, models)
+    scored = tree_scoring.score_forest(read_sessions(spark, source), model)
     return scored.select(SESSIONS.id, "n_votes", "score", "prediction")
 
 

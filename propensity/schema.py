@@ -73,5 +73,8 @@ ROBUST_PREDICTORS = (
 # The long-tailed columns that are capped.
 LONG_TAILED = ("administrative_duration", "informational", "product_related", "product_related_duration")
 
+# The column that ``log_duration`` is the logarithm of.
+LOGGED_COLUMN = "administrative_duration"
+
 # Hand-made flags: each is 1 where its column lies strictly above the cut.
 THRESHOLD_FLAGS = {"page_values_high": ("page_values", 12), "product_related_high": ("product_related", 38)}

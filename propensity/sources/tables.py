@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from propensity.models.linear import LinearModel, linear_models_from_table
 from propensity.models.trees import Forest
 from propensity.schema import SESSIONS
+from propensity.sources.csv_files import read_prepared
 from propensity.sources.exports import read_csv_lines
 from propensity.sources.folders import Folder
-from propensity.sources.prepared import read_prepared
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -42,14 +42,15 @@ def read_export_lines(spark: SparkSession, source: str) -> DataFrame:
     return read_csv_lines(spark, source) if _holds_csv(folder) else spark.read.parquet(source)
 
 
-def read_linear_models(spark: SparkSession, source: str) -> dict[str, LinearModel]:
-    """All models of the source's term table."""
-    return linear_models_from_table(read_table(spark, source, "linear_terms"))
+def read_linear_models(spark: SparkSession, source: str, models: str | None = None) -> dict[str, LinearModel]:
+    """All models of the source's term table, or of the one that a job saved at the path ``models``."""
+    return linear_models_from_table(spark.read.parquet(models) if models else read_table(spark, source, "linear_terms"))
 
 
-def read_stored_trees(spark: SparkSession, source: str, model_name: str) -> Forest:
-    """One model of the source's node table."""
-    return Forest.from_table(read_table(spark, source, "tree_nodes"), SESSIONS, model_name)
+def read_stored_trees(spark: SparkSession, source: str, model_name: str, models: str | None = None) -> Forest:
+    """One model of the source's node table, or of the one that a job saved at the path ``models``."""
+    nodes = spark.read.parquet(models) if models else read_table(spark, source, "tree_nodes")
+    return Forest.from_table(nodes, SESSIONS, model_name)
 
 
 def _holds_csv(folder: Folder) -> bool:

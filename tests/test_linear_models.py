@@ -17,7 +17,7 @@ from propensity.operators.logistic import Penalty, fit_logistic, logistic_traine
 from propensity.operators.robust import fit_robust
 from propensity.plans import linear
 from propensity.schema import ROBUST_PREDICTORS
-from propensity.sources.tables import read_complete_sessions, read_sessions
+from propensity.sources.tables import read_complete_sessions
 from tests import brute_force
 from tests.brute_force import load_sessions
 
@@ -54,8 +54,7 @@ def test_weighted_fit_reaches_the_lowest_log_loss_and_saves_a_usable_model(spark
     assert loss == pytest.approx(brute_force.objective(x, rows.revenue, exact, weights=rows.weights), abs=1e-7)
     assert json.loads((tmp_path / "fit.json").read_text())["converged"]
 
-    saved = linear_models_from_table(spark.read.parquet(str(tmp_path / "model")))["logistic"]
-    again = saved.score(read_sessions(spark, source), SESSIONS).select("session_id", "score").toPandas()
+    again = linear.linear_score(spark, source, models=str(tmp_path / "model")).toPandas()
     assert (again.set_index("session_id").score[rows.index] == p).all()
 
 
@@ -132,6 +131,12 @@ def test_held_out_auc_uses_case_weights_and_skips_folds_that_lack_a_class(spark)
     assert areas == pytest.approx(np.array([[*expected, np.nan], [0.5, 0.5, np.nan]]), nan_ok=True)
 
 
+def test_held_out_auc_resolves_scores_that_are_packed_into_one_bin(spark):
+    df = spark.range(400).selectExpr("id", "if(id < 10, 1, id * 1e-9) AS x", "int(id < 10 OR id > 350) AS y")
+    with logistic_trainer(df, Design.fit(df, ONE_NUMBER), fold_draws=[F.expr("id % 2 + 1")], folds=2) as trainer:
+        assert trainer.held_out_auc(trainer.fit([Penalty(0, 0.1)])) == pytest.approx(np.ones((1, 2)))
+
+
 def test_one_category_reproduces_each_levels_rate_even_where_it_is_0_or_1(spark):
     rates = {"a": [1, 0, 0, 0], "b": [1, 1, 0], "never": [0, 0], "always": [1]}
     rows = [(level, y) for level, labels in rates.items() for y in labels]

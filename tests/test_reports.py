@@ -196,3 +196,11 @@ def test_robust_weight_ablation(spark, medium):
     unit, robust = experiments.robust_weight_ablation(spark, medium).collect()
     assert_holds(unit, {**exact_logistic_verdict(sessions), "min_weight": 1}, 1e-4)
     assert_holds(robust, {**exact_logistic_verdict(sessions, weights=weights), "min_weight": weights.min()}, 1e-4)
+
+
+def test_likely_buyers_are_scored_by_the_exact_baseline_at_its_threshold(spark, medium):
+    sessions, found = load_sessions(medium), reports.likely_buyers(spark, medium).toPandas().set_index("session_id")
+    beta = brute_force.fit_logistic(sessions.features(sessions.train), sessions.train.revenue)
+    scores = brute_force.probabilities(sessions.features(sessions.unlabelled), beta)
+    assert found.score.to_dict() == pytest.approx(dict(zip(sessions.unlabelled.index, scores)), abs=1e-5)
+    assert (found.prediction == (found.score >= exact_logistic_verdict(sessions)["threshold"])).all()

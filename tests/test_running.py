@@ -3,13 +3,18 @@
 import json
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from propensity import cli
 from propensity.plans import exploration, linear, preparation, score_log, splitting, trees
 from propensity.runtime import cached, scratch_folder, shared_folder
+from propensity.schema import LONG_TAILED
+from propensity.statements import sql_statements
+from tests import awkward_tables
 from tests.brute_force import load_sessions
+from tests.comparing import assert_same_rows, run_sql
 
 
 def plan_of(df, capsys) -> str:
@@ -56,6 +61,16 @@ def test_capping_reports_what_it_changed(spark, small, tmp_path):
     assert json.loads((tmp_path / "caps.json").read_text())["product_related"] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("chart", ["histogram_bins", "scatter_grid"])
+def test_capped_charts_equal_the_plain_charts_of_a_capped_table(spark, awkward, tmp_path, chart):
+    sessions = pq.read_table(f"{awkward}/web_sessions.parquet")
+    for name in LONG_TAILED:
+        values = sessions[name].to_pandas().where(np.isfinite)
+        sessions = sessions.drop_columns(name).append_column(name, [values.clip(upper=values.quantile(0.99))])
+    expected = run_sql(sql_statements()[chart], awkward_tables.write(tmp_path, {"web_sessions": sessions}))
+    assert_same_rows(cli.jobs()[f"capped_{chart}"](spark, awkward).toArrow(), expected)
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_a_cluster_must_name_one(spark):
     assert scratch_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
