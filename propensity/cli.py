@@ -7,12 +7,37 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from propensity.plans import experiments, exploration, ingestion, linear, neighbors, preparation, reports, score_log, splitting, trees
+from propensity.plans import (
+    experiments,
+    exploration,
+    ingestion,
+    linear,
+    neighbors,
+    preparation,
+    reports,
+    score_log,
+    splitting,
+    trees,
+)
 from propensity.runtime import build_session
 from propensity.sources.folders import Folder
 from propensity.streaming import monitoring, scoring, upserting
 
-_MODULES = (ingestion, preparation, splitting, exploration, neighbors, linear, trees, reports, experiments, score_log, upserting, scoring, monitoring)
+_MODULES = (
+    ingestion,
+    preparation,
+    splitting,
+    exploration,
+    neighbors,
+    linear,
+    trees,
+    reports,
+    experiments,
+    score_log,
+    upserting,
+    scoring,
+    monitoring,
+)
 
 Job = Callable[..., DataFrame]
 
@@ -31,7 +56,8 @@ def jobs() -> dict[str, Job]:
 
 
 def _options(job: Job) -> list[inspect.Parameter]:
-    return [parameter for parameter in inspect.signature(job).parameters.values() if parameter.name not in ("spark", "source", "output")]
+    parameters = inspect.signature(job).parameters
+    return [parameter for name, parameter in parameters.items() if name not in ("spark", "source", "output")]
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -39,9 +65,10 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs().items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--input", required=True, help="a folder of tables, one Parquet table, or CSV files")
-        command.add_argument("--output", required=True, help="the folder for the table 'result' and the job's other files")
+        command.add_argument("--output", required=True, help="the folder for the result and the job's other files")
         command.add_argument("--master", help="a Spark master such as local[*], when not run through spark-submit")
         for option in _options(job):
             flag, kind = f"--{option.name.replace('_', '-')}", str if option.default is None else type(option.default)

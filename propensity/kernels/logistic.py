@@ -4,10 +4,12 @@ Coefficient arrays have the axes (penalty, subset, feature). A *subset* is a wei
 such as all of them or all but one fold; subset 0 is always the whole. Feature 0 is the intercept.
 """
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 
+# A variance below this share of the mean square is rounding noise.
+NOISE = 1e-13
+
+_TINY = np.finfo(float).tiny
 _MAX_EXPONENT = 700.0
 _MAX_INNER_STEPS = 2_000
 
@@ -20,71 +22,57 @@ def sigmoid(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(np.minimum(-margin, _MAX_EXPONENT)))
 
 
-def whitener(matrix: np.ndarray) -> np.ndarray:
-    """``W`` such that ``W @ W.T`` inverts a positive semi-definite matrix, whatever the units of its columns."""
-    scale = np.sqrt(np.where(matrix.diagonal() > 0, matrix.diagonal(), 1))
-    values, vectors = np.linalg.eigh(matrix / np.outer(scale, scale))
-    kept = values > 1e-12
-    return vectors[:, kept] / np.sqrt(values[kept]) / scale[:, None]
+class LossBlock:
+    """A block of rows on which the log-loss and its derivatives are summed.
 
+    ``x`` holds the intercept, ``numeric`` columns and then 0/1 indicators. ``weights`` has a row per subset.
+    """
 
-def loss_sums(
-    x: np.ndarray, y: np.ndarray, weights: np.ndarray, trials: Iterable[np.ndarray], numeric: int
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each array of trial coefficients: every model's log-loss, gradient and curvature on one block.
+    def __init__(self, x: np.ndarray, y: np.ndarray, weights: np.ndarray, numeric: int):
+        self._weights, self._first_indicator = weights, 1 + numeric
+        # With the positives' signs flipped, a margin is the log-odds against the row's own label.
+        self._signed = np.ascontiguousarray(x.T * (1 - 2 * y))
+        self._with_squares = np.hstack([x, x[:, : self._first_indicator] ** 2])
 
-    Each model gets the first row and the diagonal of its Hessian. The whole matrix, by far the dearest
-    part, is taken only for subset 0 and, once a penalty has features in use, only for those. The intercept
-    and ``numeric`` columns come first in ``x``; the rest are indicators, which are their own squares.
-    """
-    signed = np.ascontiguousarray(x.T * (1 - 2 * y))
-    with_squares = np.hstack([x, x[:, : 1 + numeric] ** 2])
-    for coefficients in trials:
-        models, size = coefficients.shape[:2], coefficients.shape[2]
+    def sums(self, coefficients: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each model's loss, gradient, and first row and diagonal of its Hessian; then each penalty's Hessian."""
+        shape, size = coefficients.shape, coefficients.shape[-1]
         in_use = coefficients.any(axis=1)
-        in_use[:, 0] = True
         needed = in_use.any(axis=0)
-        against = (coefficients.reshape(-1, size)[:, needed] @ signed[needed]).reshape(*models, -1)
-        loss = np.zeros(models)
-        if against.max() > _MAX_EXPONENT:
-            loss = np.vecdot(np.maximum(against - _MAX_EXPONENT, 0), weights)
-            np.minimum(against, _MAX_EXPONENT, out=against)
-        odds = np.exp(against, out=against)
-        right = np.reciprocal(1 + odds)
-        loss -= np.vecdot(np.log(right), weights)
-        residual = np.multiply(odds, right * weights, out=odds)
-        curvature = np.multiply(residual, right, out=right)
-
-        gradient = (residual.reshape(-1, len(x)) @ signed.T).reshape(*models, -1)
-        moments = (curvature.reshape(-1, len(x)) @ with_squares).reshape(*models, -1)
-        diagonal = np.concatenate([moments[..., size:], moments[..., 1 + numeric : size]], axis=-1)
-        hessians = np.zeros((models[0], size, size))
-        for hessian, used, root in zip(hessians, in_use, np.sqrt(curvature[:, 0])):
-            features = np.flatnonzero(used) if used[1:].any() else np.arange(size)
-            scaled = signed[features]
-            scaled *= root
-            hessian[features[:, None], features] = scaled @ scaled.T
-        yield loss, gradient, moments[..., :size], diagonal, hessians
-
-
-def _centred(first_row: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each feature's curvature-weighted mean, and its spread around that; 0 if the spread is only noise."""
-    centre = first_row / np.maximum(first_row[..., :1], np.finfo(float).tiny)
-    variance = diagonal - first_row * centre
-    return centre, np.sqrt(np.where((variance > 1e-13 * diagonal) & (variance > 1e-200), variance, 0))
-
-
-def _correlations(hessians: np.ndarray) -> np.ndarray:
-    centre, spread = _centred(hessians[:, 0], np.einsum("pjj->pj", hessians))
-    shrink = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
-    correlations = (hessians - hessians[:, 0, :, None] * centre[:, None]) * shrink[:, :, None] * shrink[:, None]
-    np.einsum("pjj->pj", correlations)[:] = 1 + _DAMPING
-    return correlations
+        margins = coefficients.reshape(-1, size)[:, needed] @ self._signed[needed]
+        loss, residual, curvature = self._row_terms(margins.reshape(*shape[:2], -1))
+
+        gradient = residual.reshape(margins.shape) @ self._signed.T
+        first_row, squares = np.hsplit(curvature.reshape(margins.shape) @ self._with_squares, [size])
+        diagonal = np.hstack([squares, first_row[:, self._first_indicator :]])
+        hessians = np.stack(list(map(self._hessian, curvature[:, 0], in_use)))
+        return loss, gradient.reshape(shape), first_row.reshape(shape), diagonal.reshape(shape), hessians
+
+    def _row_terms(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The summed loss, and its first and second derivative per row. Overwrites ``margins``."""
+        loss = np.zeros(margins.shape[:2])
+        if margins.max() > _MAX_EXPONENT:
+            loss += np.vecdot(np.maximum(margins - _MAX_EXPONENT, 0), self._weights)
+            np.minimum(margins, _MAX_EXPONENT, out=margins)
+        odds = np.exp(margins, out=margins)
+        likelihood = np.reciprocal(1 + odds)
+        loss -= np.vecdot(np.log(likelihood), self._weights)
+        residual = np.multiply(odds, likelihood * self._weights, out=odds)
+        return loss, residual, np.multiply(residual, likelihood, out=likelihood)
+
+    def _hessian(self, curvature: np.ndarray, in_use: np.ndarray) -> np.ndarray:
+        """By far the dearest sum, so it leaves out the features that the penalty has removed, unless that is all."""
+        features = np.flatnonzero([True, *in_use[1:]]) if in_use[1:].any() else np.arange(len(in_use))
+        scaled = self._signed[features]
+        scaled *= np.sqrt(curvature)
+        hessian = np.zeros((len(in_use), len(in_use)))
+        hessian[features[:, None], features] = scaled @ scaled.T
+        return hessian
 
 
 def penalty_of(coefficients: np.ndarray, lasso: np.ndarray, ridge: np.ndarray) -> np.ndarray:
     """The elastic-net penalty, given each coefficient's weight in its two parts."""
-    return (lasso * np.abs(coefficients) + ridge * coefficients**2 / 2).sum(-1)
+    return (lasso * np.abs(coefficients) + ridge * coefficients**2 / 2).sum(axis=-1)
 
 
 def newton_step(
@@ -101,35 +89,58 @@ def newton_step(
     only the speed of convergence: the gradients, and so the solutions, are each subset's own.
     """
     gradient, first_row, diagonal, hessians = derivatives
-    centre, spread = _centred(first_row, diagonal)
+    centre, spread = _centre_and_spread(first_row, diagonal)
     free = varies & (spread > 0)
-    unit, correlation = np.where(free, spread, 1), _correlations(hessians)
+    unit = np.where(free, spread, 1)
+    correlation = _correlations(hessians)
 
-    start, slope = coefficients * unit, free * (gradient - gradient[..., :1] * centre) / unit
+    start = coefficients * unit
+    slope = free * (gradient - gradient[..., :1] * centre) / unit
     if lasso.any() or ridge.any():
         end = _minimise_penalised(start, slope, correlation, lasso / unit, ridge / unit**2, free)
     else:
         end = start - np.linalg.solve(correlation, slope.mT).mT
+
     moved = np.where(free, end / unit, coefficients)
-    mass = np.maximum(first_row[..., 0], np.finfo(float).tiny)
-    moved[..., 0] -= gradient[..., 0] / mass + (centre * (moved - coefficients)).sum(-1)
+    moved[..., 0] -= gradient[..., 0] / np.maximum(first_row[..., 0], _TINY) + np.vecdot(centre, moved - coefficients)
     return moved
 
 
+def _centre_and_spread(first_row: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's curvature-weighted mean, and its spread around that; 0 if the spread is only noise."""
+    centre = first_row / np.maximum(first_row[..., :1], _TINY)
+    variance = diagonal - first_row * centre
+    return centre, np.sqrt(np.where(variance > NOISE * diagonal + np.sqrt(_TINY), variance, 0))
+
+
+def _correlations(hessians: np.ndarray) -> np.ndarray:
+    features = np.arange(hessians.shape[-1])
+    centre, spread = _centre_and_spread(hessians[:, 0], hessians[:, features, features])
+    shrink = np.divide(1, spread, out=np.zeros_like(spread), where=spread > 0)
+    correlations = (hessians - hessians[:, 0, :, None] * centre[:, None]) * shrink[:, :, None] * shrink[:, None]
+    correlations[:, features, features] = 1 + _DAMPING
+    return correlations
+
+
 def _minimise_penalised(
-    start: np.ndarray, slope: np.ndarray, correlation: np.ndarray, lasso: np.ndarray, ridge: np.ndarray, free: np.ndarray
+    start: np.ndarray,
+    slope: np.ndarray,
+    correlation: np.ndarray,
+    lasso: np.ndarray,
+    ridge: np.ndarray,
+    free: np.ndarray,
 ) -> np.ndarray:
     """Accelerated proximal gradient descent with restarts; soft thresholding leaves exact zeros."""
     rate = 1 / np.linalg.eigvalsh(correlation)[:, -1, None, None]
-    threshold, damping = rate * lasso, 1 + rate * ridge
+    threshold, shrinkage = rate * lasso, 1 + rate * ridge
     point = ahead = start
     streak = np.zeros((*start.shape[:2], 1))
     for _ in range(_MAX_INNER_STEPS):
         target = ahead - rate * (slope + (ahead - start) @ correlation)
-        following = np.where(free, (target - np.clip(target, -threshold, threshold)) / damping, start)
+        following = np.where(free, (target - np.clip(target, -threshold, threshold)) / shrinkage, start)
         correction, progress = following - ahead, following - point
-        if np.all(np.abs(correction).max(-1) <= 1e-4 * np.abs(following - start).max(-1) + 1e-10):
+        if np.all(np.abs(correction).max(axis=-1) <= 1e-4 * np.abs(following - start).max(axis=-1) + 1e-10):
             return following
-        streak = np.where((correction * progress).sum(-1, keepdims=True) < 0, 0, streak + 1)
+        streak = np.where(np.vecdot(correction, progress)[..., None] < 0, 0, streak + 1)
         point, ahead = following, following + streak / (streak + 3) * progress
     return point

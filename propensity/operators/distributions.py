@@ -44,11 +44,12 @@ def histograms(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     spark, values = df.sparkSession, long_values(df, columns)
     extents = values.groupBy("column_name").agg(F.min("value"), F.max("value"), F.count("*")).collect()
     edges = {name: round_edges(*extent) for name, *extent in extents}
+    edge_lists = local_table(spark, edges.items(), "column_name string, edges array<double>")
 
     # Division only finds the nearest edge; comparing with that edge decides the side exactly.
     nearest = "coalesce(int(rint(try_divide(value - edges[0], edges[1] - edges[0]))), 0)"
     counts = (
-        values.join(F.broadcast(local_table(spark, edges.items(), "column_name string, edges array<double>")), "column_name")
+        values.join(F.broadcast(edge_lists), "column_name")
         .withColumn("nearest", F.expr(f"least({nearest}, size(edges) - 1)"))
         .groupBy("column_name", F.expr("greatest(1, nearest + int(value > edges[nearest])) AS bin_no"))
         .agg(F.count("*").alias("n"))
@@ -86,7 +87,10 @@ def densities(df: DataFrame, columns: Sequence[str], label: str, points: int = 5
         reach = bandwidth * math.sqrt(2 * max(-math.log(_NEGLIGIBLE_KERNEL) - math.log(bandwidth), 0))
         return *row[:2], row.n, min(s.low for s in siblings), max(s.high for s in siblings), bandwidth, reach
 
-    schema = f"column_name string, {sql_name(label)} boolean, size long, low double, high double, bandwidth double, reach double"
+    schema = (
+        f"column_name string, {sql_name(label)} boolean, size long, "
+        "low double, high double, bandwidth double, reach double"
+    )
     curves = local_table(spark, [curve(row) for row in classes if row.n > 1], schema)
     curves = curves.withColumn("step", F.expr(f"(high - low) / {points - 1}"))
     x = F.expr(f"if(point_no = {points}, high, low + (point_no - 1) * step)")
@@ -135,7 +139,8 @@ def scatter_counts(df: DataFrame, layout: Layout, pairs: Sequence[tuple[str, str
         low, high = extents[pair, name]
         if low == high:
             return "1"
-        return f"int(least({bins}, 1 + floor({bins} * ({sql_name(name)} - {sql_double(low)}) / {sql_double(high - low)})))"
+        position = f"{bins} * ({sql_name(name)} - {sql_double(low)}) / {sql_double(high - low)}"
+        return f"int(least({bins}, 1 + floor({position})))"
 
     cells = stack(
         {

@@ -55,7 +55,9 @@ def level_table(df: DataFrame, layout: Layout) -> DataFrame:
 
     Declared levels are listed even if unused. Any number of levels is fine.
     """
-    declared = [(name, level, code, 0) for name, levels in layout.declared.items() for code, level in enumerate(levels, 1)]
+    declared = [
+        (name, level, code, 0) for name in layout.declared for code, level in enumerate(layout.declared[name], 1)
+    ]
     unused = local_table(df.sparkSession, declared, "column_name string, level string, code long, n long")
     counts = level_counts(df, layout).select(unused.columns).union(unused)
     counts = counts.groupBy("column_name", *LEVEL_ORDER).agg(F.sum("n").alias("n"))
@@ -103,6 +105,18 @@ def coded_predictors(layout: Layout, levels: Levels) -> list[Column]:
     return numbers + [position_in(levels[name], layout.level(name)).alias(name) for name in layout.categorical]
 
 
+def coded_rows(
+    df: DataFrame, layout: Layout, levels: Levels, weight: Column | None = None, extras: Sequence[Column] = ()
+) -> DataFrame:
+    """Complete rows as numbers only: the ``coded_predictors``, the 0/1 label, the weight and any ``extras``."""
+    return df.select(
+        *coded_predictors(layout, levels),
+        layout.outcome().alias("_label"),
+        F.lit(1 if weight is None else weight).cast("double").alias("_weight"),
+        *[extra.alias(f"_extra_{index}") for index, extra in enumerate(extras)],
+    )
+
+
 @dataclass(frozen=True)
 class Design:
     """The features of linear and nearest-neighbour models: numeric predictors, then 0/1 indicators.

@@ -77,9 +77,8 @@ def auc_interval(scored: DataFrame, by: Sequence[str] = (), width: float = 0.002
     positive, negative = (F.try_divide(name, F.sum(name).over(group)) for name in ("n_positive", "n_negative"))
     # The mean class shares of all bins sum to 1, so the bins that pass this test leave at most ``width`` open,
     # and no more than ``1 / width`` bins of a group can fail it.
-    bins = bins.withColumns(
-        {"doubt": F.when(F.col("is_mixed"), positive * negative).otherwise(0.0), "allowed": width * (positive + negative) / 2}
-    )
+    doubt = F.when(F.col("is_mixed"), positive * negative).otherwise(0.0)
+    bins = bins.withColumns({"doubt": doubt, "allowed": width * (positive + negative) / 2})
     is_crowded = (F.sum("doubt").over(group) > width) & (F.col("doubt") > F.col("allowed"))
     bins = cut_lineage(bins.withColumns({"is_crowded": is_crowded, "_key": F.struct(*by, "_bin")}))
 
@@ -109,8 +108,8 @@ def _curve_steps(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _curve_points(steps: DataFrame, by: Sequence[str]) -> DataFrame:
     """Turn steps into points, putting the origin in front of each group's first."""
-    point = "named_struct('point_no', point_through, 'cutoff', score, 'tp', n_positive_through, 'fp', n_negative_through)"
-    origin = "named_struct('point_no', 0L, 'cutoff', double(NULL), 'tp', 0L, 'fp', 0L)"
+    point = "struct(point_through AS point_no, score AS cutoff, n_positive_through AS tp, n_negative_through AS fp)"
+    origin = "struct(0L AS point_no, double(NULL) AS cutoff, 0L AS tp, 0L AS fp)"
     points = steps.select(
         *by,
         F.expr(f"inline(if(point_through = 1, array({origin}, {point}), array({point})))"),

@@ -79,7 +79,7 @@ def extreme_rows(
 
 
 def top_rows(df: DataFrame, keys: Sequence[Column], count: int) -> DataFrame:
-    """The ``count`` rows with the smallest ``keys``, numbered by ``place`` from 1. Each task passes on only its own best."""
+    """The ``count`` rows with the smallest ``keys``, numbered by ``place`` from 1; no task passes on more."""
     top = df.select(F.struct(*keys).alias("key"), F.struct(*df.columns).alias("row")).orderBy("key").limit(count)
     ranked = top.selectExpr("posexplode(sort_array(collect_list(struct(key, row))))")
     return ranked.selectExpr("pos + 1 AS place", "col.row.*")

@@ -167,5 +167,9 @@ def fold_column(df: DataFrame, id_column: str, folds: int = 10, seed: int = DEFA
     borders = order.borders(df, lambda n: [fold * (n - 1) // folds + 1 for fold in range(1, folds)])
     if borders[0] is None:
         return F.lit(1)
-    # Binding the key to a lambda's argument computes the digest once rather than once per border.
-    return F.transform(F.array(order.key()), lambda key: 1 + F.size(F.filter(F.array(*borders), lambda border: key > border)))[0]
+
+    def fold_of(key: Column) -> Column:
+        return 1 + F.size(F.filter(F.array(*borders), lambda border: key > border))
+
+    # Binding the key to a function's argument computes the digest once rather than once per border.
+    return F.transform(F.array(order.key()), fold_of)[0]

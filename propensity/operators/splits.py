@@ -1,5 +1,7 @@
 """The exactly best two-way Gini split of every predictor, with no binning."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from propensity.layout import Layout
 from propensity.operators.encoding import LEVEL_ORDER, level_counts
 from propensity.operators.quantiles import long_values
 from propensity.operators.ranking import running_totals, within_slice
+from propensity.operators.selection import mark_best
 
 # Gains within this relative distance of each other count as tied.
 _TIE = 1e-9
@@ -21,15 +24,10 @@ def best_splits(df: DataFrame, layout: Layout, min_leaf: int = 33) -> DataFrame:
     their share of positives, and the prefix ``left_levels`` goes left. Of tied gains the smallest
     ``n_left`` wins. ``is_best`` marks the best predictor, the first one on ties.
     """
-    kinds = [(layout.numeric, _numeric_candidates), (layout.categorical, _category_candidates)]
-    first, *others = [candidates(df, layout, min_leaf) for names, candidates in kinds if names]
-    winners = first.unionByName(others[0]) if others else first
-
-    # One row per predictor is left, so a single array can hold them all.
-    place = position_in(layout.predictors, F.col("feature")).alias("place")
-    gathered = winners.agg(F.sort_array(F.collect_list(F.struct(place, *winners.columns))).alias("all"), F.max("gain").alias("top"))
-    best = F.get(F.filter("all", lambda split: split["gain"] >= F.col("top") * (1 - _TIE)), 0)["place"]
-    return gathered.select(F.inline("all"), best.alias("best")).select(*winners.columns, F.expr("place = best AS is_best"))
+    kinds = [(layout.numeric, _best_cuts), (layout.categorical, _best_level_sets)]
+    winners = reduce(DataFrame.union, [best_of(df, layout, min_leaf) for names, best_of in kinds if names])
+    place = position_in(layout.predictors, F.col("feature"))
+    return mark_best(winners, -F.col("gain"), place, relative_tolerance=_TIE)
 
 
 def _with_gain(prefixes: DataFrame, min_leaf: int) -> DataFrame:
@@ -46,7 +44,7 @@ def _with_winning_size(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _numeric_candidates(df: DataFrame, layout: Layout, min_leaf: int) -> DataFrame:
+def _best_cuts(df: DataFrame, layout: Layout, min_leaf: int) -> DataFrame:
     counts = (
         long_values(df, layout.numeric, [layout.outcome().alias("label")])
         .groupBy("column_name", "value")
@@ -71,7 +69,7 @@ def _numeric_candidates(df: DataFrame, layout: Layout, min_leaf: int) -> DataFra
     )
 
 
-def _category_candidates(df: DataFrame, layout: Layout, min_leaf: int) -> DataFrame:
+def _best_level_sets(df: DataFrame, layout: Layout, min_leaf: int) -> DataFrame:
     predictor = Window.partitionBy("column_name")
     ascending = predictor.orderBy(F.expr("n_positive / n"), *LEVEL_ORDER)
     prefixes = level_counts(df, layout)

@@ -80,7 +80,9 @@ def threshold_sweep(
     counts = (
         scored.withColumn("_grid", grid.column() if isinstance(grid, ThresholdGrid) else grid)
         .withColumn("_nearest", nearest)
-        .groupBy(*by, reached.alias("_reached"), *[F.col(f"_grid.{name}") for name in ("low", "high", "step", "points")])
+        .groupBy(
+            *by, reached.alias("_reached"), *[F.col(f"_grid.{name}") for name in ("low", "high", "step", "points")]
+        )
         .agg(F.expr("struct(count_if(label = 1) AS positive, count_if(label = 0) AS negative) AS _classes"))
     )
     points = (

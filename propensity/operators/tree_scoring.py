@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.functions.values import double_array, sql_double, sql_name, sql_text, sql_uncompiled
-from propensity.kernels.trees import VoteCounter, leaves
+from propensity.kernels.trees import leaves
+from propensity.kernels.votes import VoteCounter
 from propensity.models.trees import MAJORITY, Forest, Tree
 from propensity.operators.encoding import coded_predictors
 from propensity.operators.passes import RowPasses, Sums, as_matrix
@@ -55,7 +56,7 @@ def score_forest(df: DataFrame, model: Forest) -> DataFrame:
 
     @F.arrow_udf("int")
     def count_votes(*columns: pa.Array) -> pa.Array:
-        return pa.array(counter.votes(as_matrix(column.fill_null(0) for column in columns))[:, 0])
+        return pa.array(counter.votes(as_matrix(column.fill_null(0) for column in columns)))
 
     votes = F.when(model.layout.scorable(), count_votes(*coded_predictors(model.layout, model.levels)))
     return _with_prediction(df.withColumn("n_votes", votes).withColumn("score", F.col("n_votes") / len(model.trees)))
@@ -106,13 +107,15 @@ def node_report(spark: SparkSession, model: Forest) -> DataFrame:
             conditions[tree.left[index] + side] = [*conditions[index], text]
 
     def rule(index: int) -> str:
-        return " and ".join(conditions[index]) or "all rows" if index in conditions else "unreachable: below a leaf"
-
-    rows = [
-        (number, number.bit_length() - 1, not is_inner, rule(index), sum(counts), counts[1])
-        for index, (number, is_inner, counts) in enumerate(zip(tree.node_no.tolist(), tree.is_inner, tree.counts.tolist()))
-    ]
-    nodes = local_table(spark, rows, "node_no long, depth int, is_leaf boolean, rule_text string, n long, n_positive long")
+        if index not in conditions:
+            return "unreachable: below a leaf"
+        return " and ".join(conditions[index]) or "all rows"
+
+    depths = [int(number).bit_length() - 1 for number in tree.node_no]
+    rules = map(rule, range(len(tree)))
+    rows = zip(tree.node_no, depths, ~tree.is_inner, rules, tree.counts.sum(axis=1), tree.counts[:, 1])
+    schema = "node_no long, depth int, is_leaf boolean, rule_text string, n long, n_positive long"
+    nodes = local_table(spark, rows, schema)
     total = F.lit(int(tree.counts[0].sum()))
     return nodes.withColumns({"positive_rate": F.try_divide("n_positive", "n"), "row_share": F.try_divide("n", total)})
 
@@ -135,7 +138,8 @@ def gini_importance(spark: SparkSession, model: Forest) -> DataFrame:
     gain[gain < _SMALLEST_IMPORTANCE] = 0
     shares = gain / gain.sum() if gain.any() else [None] * size
     rows = zip(model.layout.predictors, splits.sum(axis=0), (splits > 0).sum(axis=0), gain, shares)
-    return local_table(spark, rows, "feature string, n_splits int, n_trees int, importance double, importance_share double")
+    schema = "feature string, n_splits int, n_trees int, importance double, importance_share double"
+    return local_table(spark, rows, schema)
 
 
 def permutation_importance(df: DataFrame, model: Forest, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -149,8 +153,10 @@ def permutation_importance(df: DataFrame, model: Forest, seed: int = DEFAULT_SEE
 
     def count_correct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (as_matrix(batch.columns) for batch in batches):
-            correct = ((counter.votes(block[:, :size], block[:, size:-1]) > needed) == block[:, -1:]).sum(axis=0)
-            columns = [pa.array(layout.predictors), np.full(size, len(block)), np.full(size, correct[0]), correct[1:]]
+            own, successor, label = np.hsplit(block, [size, 2 * size])
+            correct = ((counter.votes(own)[:, None] > needed) == label).sum()
+            permuted = ((counter.votes_with_swaps(own, successor) > needed) == label).sum(axis=0)
+            columns = [pa.array(layout.predictors), np.full(size, len(block)), np.full(size, correct), permuted]
             yield pa.record_batch(columns, ["feature", "n", "n_correct", "n_correct_permuted"])
 
     schema = "feature string, n long, n_correct long, n_correct_permuted long"

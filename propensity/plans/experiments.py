@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,11 +71,12 @@ def stored_model_backtest(spark: SparkSession, source: str) -> DataFrame:
     )
     # Nine decimals let scores that differ only by floating-point noise tie.
     columns = *by, F.round("score", 9).alias("score"), SESSIONS.outcome().alias("label")
-    scored = (
-        score_linear_models(complete, SESSIONS, linear_models).dropna(subset="score").select(*columns)
-        .union(score_tree(complete, tree).withColumn("model_name", F.lit(STORED_TREE)).select(*columns))
-        .union(score_forest(complete, forest).withColumn("model_name", F.lit(STORED_FOREST)).select(*columns))
+    families = (
+        score_linear_models(complete, SESSIONS, linear_models).dropna(subset="score"),
+        score_tree(complete, tree).withColumn("model_name", F.lit(STORED_TREE)),
+        score_forest(complete, forest).withColumn("model_name", F.lit(STORED_FOREST)),
     )
+    scored = reduce(DataFrame.union, [family.select(*columns) for family in families])
     predicted = decide(MAJORITY, strict=True).cast("int")
     sums = {
         "tp": predicted * F.col("n_positive"),
@@ -83,7 +84,8 @@ def stored_model_backtest(spark: SparkSession, source: str) -> DataFrame:
         "total_score": F.expr("score * (n_positive + n_negative)"),
     }
     totals = roc.auc_of_counts(roc.score_counts(scored, by).withColumns(sums), by, list(sums))
-    return totals.selectExpr("*", "n_positive - tp AS fn", "n_negative - fp AS tn", "n_positive + n_negative AS n").select(
+    counts = totals.selectExpr("*", "n_positive - tp AS fn", "n_negative - fp AS tn", "n_positive + n_negative AS n")
+    return counts.select(
         *by,
         "n",
         F.col("n_positive").alias("n_purchases"),

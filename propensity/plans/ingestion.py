@@ -1,15 +1,16 @@
 """From raw CSV exports to typed, merged and prepared session tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from propensity.operators.cleaning import low_weight_rows, missing_counts
 from propensity.operators.robust import fit_robust
 from propensity.operators.rows import append_rows, latest_rows, upsert
-from propensity.runtime import cached, concurrently, spread
+from propensity.runtime import cached, concurrently, cut_lineage, spread
 from propensity.schema import EXPORT_FIELDS, PREPARED_FIELDS, ROBUST_PREDICTORS, SESSIONS
 from propensity.sources import exports
 from propensity.sources.csv_files import write_prepared
-from propensity.sources.folders import output_folder
+from propensity.sources.folders import Folder, output_folder
 from propensity.sources.tables import read_export_lines, read_sessions
 from propensity.sources.versions import VersionedTable
 
@@ -67,28 +68,34 @@ def prepare_sessions(spark: SparkSession, source: str, output: str | None = None
     (sessions set aside, with the columns that they lack), ``missing_cells``, ``outliers`` (weight
     below 0.1) and the note ``robust_fit``.
     """
-    folder, needed = output_folder(spark, output, "prepare_sessions"), (*SESSIONS.predictors, SESSIONS.label)
-    with (
-        cached(_parsed_lines(spark, source)) as parsed,
-        cached(latest_rows(exports.records(parsed), SESSIONS.id, "line_id")) as latest,
-    ):
-        checked = latest.withColumn("missing_columns", SESSIONS.missing_names(*needed))
-        written = folder.write_all(
-            {
-                "quarantine": lambda: exports.rejects(parsed),
-                "incomplete": lambda: checked.where("size(missing_columns) > 0"),
-                "missing_cells": lambda: missing_counts(latest, SESSIONS, needed),
-            }
-        )
-        complete = latest.where(SESSIONS.complete())
-        totals, is_empty = concurrently(spark, written["missing_cells"].where("column_name = 'total'").first, complete.isEmpty)
-        folder.report("missing", cells=totals.n_cells, missing_cells=totals.n_missing)
-        if is_empty:
-            folder.report("robust_fit", converged=False, passes=0, coefficients={})
-            weighted = complete.selectExpr("*", f"1D AS {SESSIONS.weight}")
-        else:
-            fit = fit_robust(complete, SESSIONS, ROBUST_PREDICTORS)
-            folder.report("robust_fit", **fit.summary())
-            weighted = fit.weigh(complete, SESSIONS, SESSIONS.weight)
-        outliers = {"outliers": lambda: low_weight_rows(weighted.select(*PREPARED_FIELDS), SESSIONS.weight)}
-        return concurrently(spark, lambda: write_prepared(weighted, folder), lambda: folder.write_all(outliers))[0]
+    folder = output_folder(spark, output, "prepare_sessions")
+    with cached(_parsed_lines(spark, source)) as parsed:
+        folder.write("quarantine", exports.rejects(parsed))
+        latest = cut_lineage(latest_rows(exports.records(parsed), SESSIONS.id, "line_id"))
+
+    weighted, _ = concurrently(
+        spark,
+        lambda: _with_robust_weights(latest.where(SESSIONS.complete()), folder),
+        lambda: _set_incomplete_aside(latest, folder),
+    )
+    prepared = write_prepared(weighted, folder)
+    folder.write("outliers", low_weight_rows(weighted.select(*PREPARED_FIELDS), SESSIONS.weight))
+    return prepared
+
+
+def _set_incomplete_aside(sessions: DataFrame, folder: Folder) -> None:
+    needed = (*SESSIONS.predictors, SESSIONS.label)
+    checked = sessions.withColumn("missing_columns", SESSIONS.missing_names(*needed))
+    folder.write("incomplete", checked.where("size(missing_columns) > 0"))
+    counts = folder.write("missing_cells", missing_counts(sessions, SESSIONS, needed))
+    totals = counts.where("column_name = 'total'").first()
+    folder.report("missing", cells=totals.n_cells, missing_cells=totals.n_missing)
+
+
+def _with_robust_weights(complete: DataFrame, folder: Folder) -> DataFrame:
+    if complete.isEmpty():
+        folder.report("robust_fit", converged=False, passes=0, coefficients={})
+        return complete.withColumn(SESSIONS.weight, F.lit(1.0))
+    fit = fit_robust(complete, SESSIONS, ROBUST_PREDICTORS)
+    folder.report("robust_fit", **fit.summary())
+    return fit.weigh(complete, SESSIONS, SESSIONS.weight)

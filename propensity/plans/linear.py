@@ -19,7 +19,13 @@ from propensity.sources.folders import output_folder
 from propensity.sources.progress import Progress
 from propensity.sources.tables import read_complete_sessions, read_linear_models, read_sessions
 
-DEFAULT_ALPHA_TENTHS = 4
+# The mix and the penalty of an elastic net that is not tuned.
+DEFAULT_ALPHA_TENTHS, DEFAULT_STRENGTH = 4, math.exp(-5)
+
+
+def _complete_with_design(spark: SparkSession, source: str) -> tuple[DataFrame, Design]:
+    sessions = read_sessions(spark, source)
+    return sessions.where(SESSIONS.complete()), Design.fit(sessions, SESSIONS)
 
 
 def robust_logit_weights(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -45,21 +51,23 @@ def logistic_fit(spark: SparkSession, source: str, output: str | None = None) ->
     return scored.select(SESSIONS.id, SESSIONS.outcome().alias("label"), weight, F.col("score").alias("probability"))
 
 
-def elastic_net_fit(spark: SparkSession, source: str, output: str | None = None, strength: float = math.exp(-5)) -> DataFrame:
+def elastic_net_fit(
+    spark: SparkSession, source: str, output: str | None = None, strength: float = DEFAULT_STRENGTH
+) -> DataFrame:
     """Fit ridge, elastic-net and lasso logistic regressions at one penalty and list their coefficients."""
-    sessions, mixes = read_sessions(spark, source), (0, DEFAULT_ALPHA_TENTHS, 10)
-    penalties = [Penalty(tenths / 10, strength) for tenths in mixes]
-    fits = fit_logistic(sessions.where(SESSIONS.complete()), Design.fit(sessions, SESSIONS), penalties)
-    converged = dict(zip(mixes, fits.converged))
-    output_folder(spark, output, "elastic_net_fit").report("fit", converged_by_alpha_tenths=converged, passes=fits.passes)
+    complete, design = _complete_with_design(spark, source)
+    mixes = (0, DEFAULT_ALPHA_TENTHS, 10)
+    fits = fit_logistic(complete, design, [Penalty(tenths / 10, strength) for tenths in mixes])
+    folder = output_folder(spark, output, "elastic_net_fit")
+    folder.report("fit", converged_by_alpha_tenths=dict(zip(mixes, fits.converged)), passes=fits.passes)
     rows = [(tenths, *term) for index, tenths in enumerate(mixes) for term in fits.terms(index).items()]
     return local_table(spark, rows, "alpha_tenths int, term string, coefficient double")
 
 
 def coefficient_path(spark: SparkSession, source: str, alpha_tenths: int = DEFAULT_ALPHA_TENTHS) -> DataFrame:
     """Trace every elastic-net coefficient across the penalties, which shows when each feature enters."""
-    sessions = read_sessions(spark, source)
-    return elastic_net.coefficient_path(sessions.where(SESSIONS.complete()), Design.fit(sessions, SESSIONS), alpha_tenths / 10)
+    complete, design = _complete_with_design(spark, source)
+    return elastic_net.coefficient_path(complete, design, alpha_tenths / 10)
 
 
 def linear_score(spark: SparkSession, source: str, output: str | None = None, models: str | None = None) -> DataFrame:
@@ -74,8 +82,8 @@ def linear_score(spark: SparkSession, source: str, output: str | None = None, mo
 
 def elastic_net_cv(spark: SparkSession, source: str, alpha_tenths: int = DEFAULT_ALPHA_TENTHS) -> DataFrame:
     """Choose the elastic-net penalty by five-fold cross-validated AUC and the one-standard-error rule."""
-    sessions = read_sessions(spark, source)
-    table, _ = elastic_net.cross_validate(sessions.where(SESSIONS.complete()), Design.fit(sessions, SESSIONS), [alpha_tenths])
+    complete, design = _complete_with_design(spark, source)
+    table, _ = elastic_net.cross_validate(complete, design, [alpha_tenths])
     return table.select("lambda_no", "lambda_value", "mean_auc", "se_auc", "is_best", "is_chosen")
 
 

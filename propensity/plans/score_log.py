@@ -47,7 +47,8 @@ def apply_threshold(spark: SparkSession, source: str, threshold: float = DEFAULT
     """Turn every logged score into a decision, under the inclusive and the strict rule."""
     log = read_table(spark, source, "model_scores").select("score_id", "model_name", "session_id", "score", "label")
     predicted = thresholds.decide(threshold)
-    return log.distinct().withColumn("score", F.expr(f"if({HAS_SCORE}, score, NULL)")).select(
+    scores = log.distinct().withColumn("score", F.expr(f"if({HAS_SCORE}, score, NULL)"))
+    return scores.select(
         "score_id",
         "model_name",
         "session_id",
@@ -59,14 +60,16 @@ def apply_threshold(spark: SparkSession, source: str, threshold: float = DEFAULT
 
 def confusion_matrix(spark: SparkSession, source: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Cross true outcomes with predictions strictly above the threshold, for each model and split."""
-    return thresholds.confusion_cells(_usable_scores(spark, source), thresholds.decide(threshold, strict=True), _MODEL_AND_SPLIT)
+    predicted = thresholds.decide(threshold, strict=True)
+    return thresholds.confusion_cells(_usable_scores(spark, source), predicted, _MODEL_AND_SPLIT)
 
 
 def metrics_at_prior(spark: SparkSession, source: str) -> DataFrame:
     """Report error rate, precision, recall and F2 when a model's training purchase share is its threshold."""
     scores = _usable_scores(spark, source)
     with_prior = join_group_figures(scores, _priors(scores), _MODEL, "n_train")
-    counts = thresholds.confusion(with_prior, thresholds.decide(F.col("prior"), strict=True), [*_MODEL_AND_SPLIT, "prior"])
+    predicted = thresholds.decide(F.col("prior"), strict=True)
+    counts = thresholds.confusion(with_prior, predicted, [*_MODEL_AND_SPLIT, "prior"])
     return counts.select(
         *_MODEL_AND_SPLIT,
         "prior",
@@ -120,10 +123,12 @@ def best_threshold(spark: SparkSession, source: str) -> DataFrame:
 def sorted_scores(spark: SparkSession, source: str) -> DataFrame:
     """Rank each model's test scores and mark where the tuned threshold and the prior cut them."""
     scores = _usable_scores(spark, source)
-    tuned = thresholds.best_threshold(_validation_sweep(scores), _MODEL).selectExpr("model_name", "threshold", "tp + fp + fn + tn AS n")
+    best = thresholds.best_threshold(_validation_sweep(scores), _MODEL)
+    tuned = best.selectExpr("model_name", "threshold", "tp + fp + fn + tn AS n")
     cuts = tuned.join(_priors(scores), _MODEL, "full").withColumn("n", F.greatest("n", "n_train"))
-    ranked = join_group_figures(row_numbers(_of_split(scores, TEST), _MODEL, ["score", "score_id"]), cuts, _MODEL, "n", "left")
-    return ranked.select("score_id", "model_name", "row_no", "score", *thresholds.cut_marks(F.col("threshold"), F.col("prior")))
+    ranked = row_numbers(_of_split(scores, TEST), _MODEL, ["score", "score_id"])
+    marks = thresholds.cut_marks(F.col("threshold"), F.col("prior"))
+    return join_group_figures(ranked, cuts, _MODEL, "n", "left").select("score_id", *_MODEL, "row_no", "score", *marks)
 
 
 def scored_holdout_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -131,8 +136,8 @@ def scored_holdout_report(spark: SparkSession, source: str, output: str | None =
 
     The note ``left_out`` counts the redelivered copies and the unusable scores.
     """
-    usable_id = f"if({IS_USABLE}, score_id, NULL)"
-    deliveries = read_table(spark, source, "model_scores").groupBy("score_id").agg(F.expr("count(*) AS n"), F.expr(f"count({usable_id}) AS usable"))
+    log = read_table(spark, source, "model_scores")
+    deliveries = log.groupBy("score_id").agg(F.expr("count(*) AS n"), F.expr(f"count_if({IS_USABLE}) AS usable"))
     left_out = deliveries.selectExpr("zeroifnull(sum(n - 1)) AS copies", "count_if(usable = 0) AS unusable").first()
     output_folder(spark, output, "scored_holdout_report").report("left_out", **left_out.asDict())
     return holdout_report(_usable_scores(spark, source), _grid_of_model(), _MODEL)
@@ -148,7 +153,8 @@ def _fold_scores(spark: SparkSession, source: str, *extra: str) -> DataFrame:
 def lambda_one_se(spark: SparkSession, source: str) -> DataFrame:
     """Choose a penalty per alpha from logged out-of-fold scores, by weighted AUC and the one-standard-error rule."""
     weighted = _fold_scores(spark, source, "fold", "weights").where(is_finite("weights") & (F.col("weights") > 0))
-    folds = roc.auc(weighted, ["alpha_tenths", "lambda_no", "fold"], "weights").withColumn("size", F.expr("n_positive + n_negative"))
+    areas = roc.auc(weighted, ["alpha_tenths", "lambda_no", "fold"], "weights")
+    folds = areas.withColumn("size", F.expr("n_positive + n_negative"))
     return one_standard_error_rule(folds, ["alpha_tenths"], "lambda_no", tolerance=1e-9).where("n_folds >= 2")
 
 

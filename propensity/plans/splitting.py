@@ -33,7 +33,9 @@ def shuffle_rows(spark: SparkSession, source: str, seed: int = sampling.DEFAULT_
     return sampling.shuffle(read_sessions(spark, source).select(SESSIONS.id), SESSIONS.id, seed)
 
 
-def holdout_split(spark: SparkSession, source: str, output: str | None = None, seed: int = sampling.DEFAULT_SEED) -> DataFrame:
+def holdout_split(
+    spark: SparkSession, source: str, output: str | None = None, seed: int = sampling.DEFAULT_SEED
+) -> DataFrame:
     """Split the complete sessions 56/24/20 into train, validation and test, each a partition of ``splits``."""
     complete = read_complete_sessions(spark, source)
     rows = complete.withColumn(SPLIT, sampling.split_column(complete, SESSIONS.id, seed=seed))

@@ -121,4 +121,5 @@ def forest_gini_importance(spark: SparkSession, source: str, model_name: str = S
 
 def forest_permutation_importance(spark: SparkSession, source: str, model_name: str = STORED_FOREST) -> DataFrame:
     """Measure how much a stored forest's accuracy drops when each predictor is shuffled among the sessions."""
-    return tree_scoring.permutation_importance(read_complete_sessions(spark, source), read_stored_trees(spark, source, model_name))
+    model = read_stored_trees(spark, source, model_name)
+    return tree_scoring.permutation_importance(read_complete_sessions(spark, source), model)

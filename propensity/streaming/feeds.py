@@ -27,8 +27,9 @@ def table_stream(spark: SparkSession, source: str, name: str, folder: Folder, ba
         inbox = VersionedTable(folder.child("inbox"))
         files = batches * math.ceil(stored.rdd.getNumPartitions() / batches)
         table = Folder(spark, inbox.path(inbox.commit(stored.repartition(max(files, batches)), version=0)))
-    per_batch = len(spark.read.schema(stored.schema).parquet(table.root).inputFiles()) // batches
-    reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", min(max(per_batch, 1), _MAX_FILES_PER_BATCH))
+    backlog = len(spark.read.schema(stored.schema).parquet(table.root).inputFiles())
+    per_batch = min(max(backlog // batches, 1), _MAX_FILES_PER_BATCH)
+    reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", per_batch)
     # Files are never ignored for their age: a late delivery may carry an old modification time.
     return reader.option("maxFileAge", "36500d").parquet(table.root)
 

@@ -51,8 +51,9 @@ def daily_metrics(scores: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Da
 
     A copy may be delivered at any time, so a stream remembers every ``score_id`` in its state store.
     """
-    once = scores.where(IS_USABLE).select("score_id", "model_name", "score", "label", _utc_date(scores, "scored_at").alias("score_date"))
-    counts = confusion(once.dropDuplicates(["score_id"]), decide(threshold), ["model_name", "score_date"])
+    day = _utc_date(scores, "scored_at").alias("score_date")
+    usable = scores.where(IS_USABLE).select("score_id", "model_name", day, "score", "label")
+    counts = confusion(usable.dropDuplicates(["score_id"]), decide(threshold), ["model_name", "score_date"])
     return counts.withColumns({"error_rate": metrics.error_rate(), "f2": metrics.f_beta()})
 
 

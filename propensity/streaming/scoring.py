@@ -26,8 +26,9 @@ def start_scoring(
     """
     folder = Folder(sessions.sparkSession, output)
     scored = model.score(sessions, SESSIONS).withColumn("prediction", decide(threshold).cast("int"))
-    writer = scored.select(SESSIONS.id, "shop_id", "score", "prediction", "status").writeStream
-    return start_stream(writer.format("parquet").partitionBy("status").option("path", folder.path("scores")), folder, interval)
+    rows = scored.select(SESSIONS.id, "shop_id", "score", "prediction", "status")
+    writer = rows.writeStream.format("parquet").partitionBy("status").option("path", folder.path("scores"))
+    return start_stream(writer, folder, interval)
 
 
 def read_scores(spark: SparkSession, output: str) -> DataFrame:

@@ -13,9 +13,30 @@ MODELS = ("linear_terms", "tree_nodes")
 
 NAN, INF = float("nan"), float("inf")
 START = datetime(2025, 3, 1, 22, 30)
-ODD_TEXTS = ["", " ", "N/A", " padded ", "a,b", 'say "hi"', '"', "two\nlines", "cr\r\nlf\r", "it's \\ ${x}", "Ünï 😀", "￮", "a=b", "#x"]
-
-_ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(), "boolean": pa.bool_()}
+ODD_TEXTS = [
+    "",
+    " ",
+    "N/A",
+    " padded ",
+    "a,b",
+    'say "hi"',
+    '"',
+    "two\nlines",
+    "cr\r\nlf\r",
+    "it's \\ ${x}",
+    "Ünï 😀",
+    "￮",
+    "a=b",
+    "#x",
+]
+
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+}
 _GOOD_LINE = "1,7,2,30.5,0,0,12,400.25,0.01,0.02,0,0,Mar,2,1,3,4,New_Visitor,FALSE,TRUE"
 
 
@@ -39,7 +60,9 @@ def build() -> dict[str, pa.Table]:
 
 
 def _table(rows: list, **types: pa.DataType) -> pa.Table:
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(types, row)) for row in rows], pa.schema(types))
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(types, row)) for row in rows], pa.schema(types)
+    )
 
 
 def _pick(random: np.random.Generator, values: list):
@@ -54,16 +77,27 @@ def _session(random: np.random.Generator, session_id: int) -> dict:
     numbers = [pages[0], seconds[0], pages[1], seconds[1], pages[2], seconds[2], exits * random.random(), exits, worth]
     codes = [_pick(random, values) for values in ([1, 2, 2, 10], [-1, 2, 2, 3, 101], [1, 2, 3], [1, 2, 9, 10, 11])]
     visitor = _pick(random, ["Returning_Visitor"] * 3 + ["New_Visitor"])
-    predictors = [*numbers, _pick(random, [0.0] * 8 + [0.2, 0.6, 1.0]), _pick(random, MONTHS[:-1]), *codes, visitor, random.random() < 0.3]
+    predictors = [
+        *numbers,
+        _pick(random, [0.0] * 8 + [0.2, 0.6, 1.0]),
+        _pick(random, MONTHS[:-1]),
+        *codes,
+        visitor,
+        random.random() < 0.3,
+    ]
     bought = random.random() < 1 / (1 + np.exp(1.2 - 0.07 * worth + 9 * exits - 0.01 * pages[2]))
-    return dict(zip(EXPORT_FIELDS, [session_id, _pick(random, [7, int(random.integers(60))]), *predictors, bool(bought)]))
+    return dict(
+        zip(EXPORT_FIELDS, [session_id, _pick(random, [7, int(random.integers(60))]), *predictors, bool(bought)])
+    )
 
 
 def sessions(n: int = 2400) -> pa.Table:
     """Half the rows belong to one shop and a third are copies of one visit; one declared month is unused."""
     random = np.random.default_rng(5)
     dirt = [(name, None) for name in (*SESSIONS.predictors, "ended_at", "weights")]
-    dirt += [(name, value) for name, kind in EXPORT_FIELDS.items() if kind == "double" for value in (NAN, INF, -INF, -0.0)]
+    dirt += [
+        (name, value) for name, kind in EXPORT_FIELDS.items() if kind == "double" for value in (NAN, INF, -INF, -0.0)
+    ]
     dirt += [("weights", value) for value in (NAN, INF, -INF, 0.0, 0.1, -0.5, -0.5)]
     dirt += [("administrative_duration", value) for value in (-1.0, -7.5, -0.25)] + [("product_related_duration", 3e6)]
     dirt += [("month_name", month) for month in ("Jan", "Jun", "nov", "May ", "")]
@@ -73,7 +107,9 @@ def sessions(n: int = 2400) -> pa.Table:
         row = _session(random, 3 * index - 20)
         if index % 3 == 0:
             row.update({name: copied[name] for name in SESSIONS.predictors}, revenue=random.random() < 0.05)
-        row.update(ended_at=START + timedelta(minutes=7 * index), weights=_pick(random, [1.0, 1.0, round(random.random(), 3)]))
+        row.update(
+            ended_at=START + timedelta(minutes=7 * index), weights=_pick(random, [1.0, 1.0, round(random.random(), 3)])
+        )
         rows.append(row)
     for index, (name, value) in zip(random.permutation(n), dirt):
         rows[index][name] = value
@@ -92,7 +128,9 @@ def line_table(files: dict[str, list[str | None]]) -> pa.Table:
     numbered = [(name, number, START, text) for name, texts in files.items() for number, text in enumerate(texts, 1)]
     rows = [(2 * index, *row) for index, row in enumerate(numbered)]
     return _table(
-        rows, line_id=pa.int64(), file_name=pa.string(), line_no=pa.int32(), received_at=pa.timestamp("us"), raw_line=pa.string()
+        rows, line_id=pa.int64(), file_name=pa.string(), line_no=pa.int32(), received_at=pa.timestamp(
+            "us"
+        ), raw_line=pa.string()
     )
 
 
@@ -101,14 +139,63 @@ def export_lines() -> pa.Table:
     plain = [",".join(map(str, _session(random, int(random.integers(6000, 9000))).values())) for _ in range(1500)]
     spellings = {
         "session_id": ["", "N/A", '""', "9223372036854775807", "9223372036854775808", "-0", "007", "﻿1", '"5"'],
-        "administrative": ["1.0", "+1", " 1", "1 ", "2147483647", "2147483648", "-2147483648", "NA", "١", '"N/A"', "1\n"],
-        "exit_rates": ["5e-04", "1E+2", "5.", ".5", ".", "1e", "NaN", "Infinity", "1e999", '"0,5"', "1d", "0x1p3", "-3.25"],
+        "administrative": [
+            "1.0",
+            "+1",
+            " 1",
+            "1 ",
+            "2147483647",
+            "2147483648",
+            "-2147483648",
+            "NA",
+            "١",
+            '"N/A"',
+            "1\n",
+        ],
+        "exit_rates": [
+            "5e-04",
+            "1E+2",
+            "5.",
+            ".5",
+            ".",
+            "1e",
+            "NaN",
+            "Infinity",
+            "1e999",
+            '"0,5"',
+            "1d",
+            "0x1p3",
+            "-3.25",
+        ],
         "month_name": ["Jun", '"Nov"', " Nov", "N/A"],
-        "visitor_type": ['"a, ""b"""', '""""', '"open', 'mid"dle', '"closed"late', '","', '"' + 'x"",' * 30_000 + '"', "n/a"],
+        "visitor_type": [
+            '"a, ""b"""',
+            '""""',
+            '"open',
+            'mid"dle',
+            '"closed"late',
+            '","',
+            '"' + 'x"",' * 30_000 + '"',
+            "n/a",
+        ],
         "revenue": ["true", "fAlSe", '"TRUE"', "1", "T", "sí", "", "TRUE\r", "TRUE\r\r", '""\r'],
     }
-    odd = [line(**{"session_id": str(100 + 3 * index), name: text}) for index, (name, text) in enumerate((n, t) for n in spellings for t in spellings[n])]
-    broken = [None, "", "\r", " ", header, line()[:30], line() + line(), line() + ",", line().replace(",", ";"), "," * 19]
+    odd = [
+        line(**{"session_id": str(100 + 3 * index), name: text})
+        for index, (name, text) in enumerate((n, t) for n in spellings for t in spellings[n])
+    ]
+    broken = [
+        None,
+        "",
+        "\r",
+        " ",
+        header,
+        line()[:30],
+        line() + line(),
+        line() + ",",
+        line().replace(",", ";"),
+        "," * 19,
+    ]
     broken.append(line(session_id="N/A", shop_id="x", weekend="maybe"))
     versions = [line(), line(), line(page_values="9"), line(session_id="4"), line(session_id="4", revenue="N/A")]
     files = {
@@ -138,7 +225,16 @@ def model_scores() -> pa.Table:
     rows += [[name, "test", score, 1] for name in ("logistic", "void") for score in (None, NAN, INF, -0.1, 1.5)]
     rows += [["logistic", "train", 0.7, label] for label in (None, -1, 2)]
     logged = [
-        (index, name, split, index % 500, _pick(random, [7, int(random.integers(40))]), START + timedelta(hours=index % 90), score, label)
+        (
+            index,
+            name,
+            split,
+            index % 500,
+            _pick(random, [7, int(random.integers(40))]),
+            START + timedelta(hours=index % 90),
+            score,
+            label,
+        )
         for index, (name, split, score, label) in enumerate(rows)
     ]
     return _table(
@@ -161,8 +257,12 @@ def fold_scores() -> pa.Table:
             fold = session_id % 5 + 1
             label = int(random.random() < 0.3 and (alpha_tenths < 10 or fold == 1) and (alpha_tenths, fold) != (4, 5))
             noise = random.normal(label)
-            scores = [round(1 / (1 + np.exp(1 - noise - random.normal(0, step / 10))), 2) for step in range(20)] + [0.2] * 5
-            scores = _pick(random, [scores] * 20 + [None, [], scores[:7], [None, NAN, 1.2, *scores[3:]], [*scores, 0.9]])
+            scores = [
+                round(1 / (1 + np.exp(1 - noise - random.normal(0, step / 10))), 2) for step in range(20)
+            ] + [0.2] * 5
+            scores = _pick(
+                random, [scores] * 20 + [None, [], scores[:7], [None, NAN, 1.2, *scores[3:]], [*scores, 0.9]]
+            )
             weight = _pick(random, [1.0] * 8 + [random.random(), 0.0, None, NAN, -1.0, INF])
             rows.append((session_id, alpha_tenths, fold, weight, _pick(random, [label] * 30 + [None, -1]), scores))
     return _table(
@@ -196,7 +296,9 @@ def linear_terms() -> pa.Table:
     terms = [f"{name}={level}" for name, values in levels.items() for level in values]
     rows = [("full_logit", term, random.normal(0, 0.3)) for term in ("intercept", *terms, "no_such_column")]
     rows += [("full_logit", name, -0.001) for name in SESSIONS.numeric]
-    rows += [("sparse_net", term, -0.3) for term in terms if term != "browser=101"] + [("sparse_net", "page_values", 0.05)]
+    rows += [
+        ("sparse_net", term, -0.3) for term in terms if term != "browser=101"
+    ] + [("sparse_net", "page_values", 0.05)]
     numbered = [(index, *row) for index, row in enumerate(rows)]
     return _table(numbered, term_id=pa.int64(), model_name=pa.string(), term=pa.string(), coefficient=pa.float64())
 
@@ -204,9 +306,21 @@ def linear_terms() -> pa.Table:
 def tree_nodes() -> pa.Table:
     """Random trees in which some tests lack their cut or levels and some leaves have nodes below them."""
     random, rows = np.random.default_rng(10), []
-    cuts = {"page_values": [0.0, 5.0, 12.0, 30.0], "product_related": [10.0, 38.0], "exit_rates": [0.05, 0.1], "special_day": [0.6]}
-    lists = {"month_name": ["Mar", "Nov", "Jul"], "browser": ["2", "77"], "visitor_type": ["New_Visitor", *ODD_TEXTS[4:11]], "weekend": ["1"]}
-    tests = [(name, cut, None) for name in cuts for cut in cuts[name]] + [(name, None, levels) for name, levels in lists.items()]
+    cuts = {
+        "page_values": [0.0, 5.0, 12.0, 30.0],
+        "product_related": [10.0, 38.0],
+        "exit_rates": [0.05, 0.1],
+        "special_day": [0.6],
+    }
+    lists = {
+        "month_name": ["Mar", "Nov", "Jul"],
+        "browser": ["2", "77"],
+        "visitor_type": ["New_Visitor", *ODD_TEXTS[4:11]],
+        "weekend": ["1"],
+    }
+    tests = [(name, cut, None) for name in cuts for cut in cuts[name]] + [
+        (name, None, levels) for name, levels in lists.items()
+    ]
     damaged = [("page_values", None, None), ("browser", None, None), ("browser", None, []), (None, 3.0, None)]
 
     def grow(model_name: str, tree_no: int, node_no: int, size: int) -> None:

@@ -75,7 +75,11 @@ def verdict(validation_scores, validation_labels, test_scores, test_labels, grid
         return {"tp": tp, "fp": fp, "fn": fn, "tn": tn, "f2": f2, "error_rate": (fp + fn) / len(actual)}
 
     threshold = max(grid, key=lambda value: (figures(validation_scores, validation_labels, value)["f2"], value))
-    return {"test_auc": auc(test_scores, test_labels), "threshold": threshold, **figures(test_scores, test_labels, threshold)}
+    return {
+        "test_auc": auc(test_scores, test_labels),
+        "threshold": threshold,
+        **figures(test_scores, test_labels, threshold),
+    }
 
 
 def probabilities(x: np.ndarray, beta: np.ndarray) -> np.ndarray:
@@ -157,7 +161,9 @@ def by_tree(nodes: list[dict]) -> list[dict[int, dict]]:
 
 
 def stored_trees(source: str, model_name: str) -> list[dict[int, dict]]:
-    return by_tree([row for row in pq.read_table(f"{source}/tree_nodes.parquet").to_pylist() if row["model_name"] == model_name])
+    return by_tree(
+        [row for row in pq.read_table(f"{source}/tree_nodes.parquet").to_pylist() if row["model_name"] == model_name]
+    )
 
 
 def visits(tree: dict[int, dict], rows: pd.DataFrame) -> dict[int, np.ndarray]:
@@ -166,7 +172,11 @@ def visits(tree: dict[int, dict], rows: pd.DataFrame) -> dict[int, np.ndarray]:
     for number, node in sorted(tree.items()):
         if number in reached and node["feature"] is not None:
             values = rows[node["feature"]].to_numpy()[reached[number]]
-            left = values < node["cut"] if node["cut"] is not None else np.array([v in (node["left_levels"] or ()) for v in values], bool)
+            left = (
+                values < node["cut"]
+                if node["cut"] is not None
+                else np.array([v in (node["left_levels"] or ()) for v in values], bool)
+            )
             reached[2 * number], reached[2 * number + 1] = reached[number][left], reached[number][~left]
     return reached
 
@@ -185,7 +195,9 @@ def vote_share(trees: list[dict[int, dict]], rows: pd.DataFrame) -> np.ndarray:
 def counted(tree: dict[int, dict], rows: pd.DataFrame) -> dict[int, dict]:
     """The reachable nodes with the sessions and purchases of ``rows``."""
     labels = rows.revenue.to_numpy()
-    return {no: {**tree[no], "n": len(at), "n_purchases": int(labels[at].sum())} for no, at in visits(tree, rows).items()}
+    return {
+        no: {**tree[no], "n": len(at), "n_purchases": int(labels[at].sum())} for no, at in visits(tree, rows).items()
+    }
 
 
 def node_errors(node: dict) -> int:
@@ -205,7 +217,11 @@ def pruned(tree: dict[int, dict], cp: float) -> dict[int, dict]:
         if tree[number]["feature"] is None:
             return as_leaf
         (left_cost, left), (right_cost, right) = best(2 * number), best(2 * number + 1)
-        return as_leaf if as_leaf[0] <= left_cost + right_cost else (left_cost + right_cost, {number: tree[number], **left, **right})
+        return (
+            as_leaf
+            if as_leaf[0] <= left_cost + right_cost
+            else (left_cost + right_cost, {number: tree[number], **left, **right})
+        )
 
     return best(1)[1]
 
@@ -221,10 +237,16 @@ def best_split(rows: pd.DataFrame, min_leaf: int, features=SESSIONS.predictors)
         sizes, purchases = np.bincount(inverse), np.bincount(inverse, rows.revenue)
         order = np.arange(len(values)) if name in SESSIONS.numeric else np.argsort(purchases / sizes, kind="stable")
         n, p = sizes[order].cumsum(), purchases[order].cumsum()
-        gains = (impurity(n[-1], p[-1]) - impurity(n, p) - impurity(n[-1] - n, p[-1] - p)) * (np.minimum(n, n[-1] - n) >= min_leaf)
+        gains = (
+            impurity(n[-1], p[-1]) - impurity(n, p) - impurity(n[-1] - n, p[-1] - p)
+        ) * (np.minimum(n, n[-1] - n) >= min_leaf)
         last = gains.argmax()
         if gains[last] > best[0] + 1e-9:
-            test = ((values[last] + values[last + 1]) / 2, None) if name in SESSIONS.numeric else (None, list(values[order[: last + 1]]))
+            test = (
+                ((values[last] + values[last + 1]) / 2, None)
+                if name in SESSIONS.numeric
+                else (None, list(values[order[: last + 1]]))
+            )
             best = gains[last], {"feature": name, "cut": test[0], "left_levels": test[1]}
     return best
 

@@ -40,7 +40,9 @@ def test_estimated_caps_change_only_the_top_percent(spark, source):
     for name in LONG_TAILED:
         values, cap = columns[name], capped[name].max()
         assert capped.set_index("session_id").sort_index()[name].equals(values.clip(upper=cap).astype(float))
-        assert (values < cap).sum() <= 0.991 * values.count() + 1 and (values <= cap).sum() >= 0.989 * values.count() - 1
+        assert (
+            (values < cap).sum() <= 0.991 * values.count() + 1 and (values <= cap).sum() >= 0.989 * values.count() - 1
+        )
 
 
 def test_auc_interval_is_narrow_and_holds_the_exact_value(spark, source):

@@ -40,13 +40,23 @@ def test_each_kind_of_line_gets_its_verdict(spark):
         line(session_id="", browser=" 2"): ("bad_value", "browser"),
         line(session_id="N/A"): ("no_id", None),
     }
-    parsed = exports.parse_lines(spark.createDataFrame(line_table({"a.csv": [HEADER, *verdicts]}))).orderBy("line_id").collect()
+    parsed = exports.parse_lines(
+        spark.createDataFrame(line_table({"a.csv": [HEADER, *verdicts]}))
+    ).orderBy("line_id").collect()
     assert {row.raw_line: (row.reason, row.bad_field) for row in parsed} == verdicts
-    assert (parsed[1].revenue, parsed[2].browser, parsed[2].exit_rates, parsed[2].visitor_type) == (True, None, 5e-4, 'a, "b"')
+    assert (
+        parsed[1].revenue,
+        parsed[2].browser,
+        parsed[2].exit_rates,
+        parsed[2].visitor_type,
+    ) == (True, None, 5e-4, 'a, "b"')
 
 
 def test_csv_files_are_numbered_in_order_of_writing_even_when_split_among_tasks(spark, tmp_path):
-    files = {"z older.csv": [HEADER, *[line(session_id=str(key)) for key in range(300)], ""], "a.csv": [HEADER, "", line() + "\r"]}
+    files = {
+        "z older.csv": [HEADER, *[line(session_id=str(key)) for key in range(300)], ""],
+        "a.csv": [HEADER, "", line() + "\r"],
+    }
     for modified, (name, texts) in enumerate(files.items()):
         (tmp_path / name).write_bytes("".join(f"{text}\n" for text in texts).encode())
         os.utime(tmp_path / name, (modified, modified))
@@ -54,8 +64,12 @@ def test_csv_files_are_numbered_in_order_of_writing_even_when_split_among_tasks(
     splitting.conf.set("spark.sql.files.maxPartitionBytes", "3000")
     lines = exports.read_csv_lines(splitting, str(tmp_path))
     expected = [numbered for texts in files.values() for numbered in enumerate(texts, 1)]
-    assert sorted(lines.select("line_id", "line_no", "raw_line").collect()) == [(i, *row) for i, row in enumerate(expected, 1)]
-    assert sorted(row.session_id for row in ingestion.csv_scan(spark, str(tmp_path)).collect()) == sorted([*range(300), 1])
+    assert sorted(lines.select("line_id", "line_no", "raw_line").collect()) == [
+        (i, *row) for i, row in enumerate(expected, 1)
+    ]
+    assert sorted(
+        row.session_id for row in ingestion.csv_scan(spark, str(tmp_path)).collect()
+    ) == sorted([*range(300), 1])
 
 
 def test_types_of_any_csv_file_are_inferred_around_the_null_mark(spark, tmp_path):
@@ -66,14 +80,20 @@ def test_types_of_any_csv_file_are_inferred_around_the_null_mark(spark, tmp_path
 
 def test_a_second_write_replaces_the_first_and_every_file_has_a_header(spark, small, awkward, tmp_path):
     ingestion.csv_sink(spark, awkward, str(tmp_path))
-    assert ingestion.csv_sink(spark, small, str(tmp_path)).count() == pq.read_metadata(f"{small}/web_sessions.parquet").num_rows
-    assert {path.read_text().partition("\n")[0] for path in tmp_path.glob("prepared/*.csv")} == {",".join(PREPARED_FIELDS)}
+    assert ingestion.csv_sink(spark, small, str(tmp_path)).count() == pq.read_metadata(
+        f"{small}/web_sessions.parquet"
+    ).num_rows
+    assert {
+        path.read_text().partition("\n")[0] for path in tmp_path.glob("prepared/*.csv")
+    } == {",".join(PREPARED_FIELDS)}
 
 
 def test_preparation_weighs_the_latest_complete_records_and_accounts_for_the_rest(spark, source, empty, tmp_path):
     prepared = ingestion.prepare_sessions(spark, source, str(tmp_path)).toPandas().set_index("session_id").sort_index()
     latest = run_sql(sql_statements()["stream_ingest_exports"], source).to_pandas().set_index("session_id").sort_index()
-    cells = latest.assign(month_name=latest.month_name.where(latest.month_name.isin(MONTHS)))[[*SESSIONS.predictors, "revenue"]]
+    cells = latest.assign(
+        month_name=latest.month_name.where(latest.month_name.isin(MONTHS))
+    )[[*SESSIONS.predictors, "revenue"]]
     assert (prepared.drop(columns="weights") == cells.dropna()).all(axis=None)
 
     fit = json.loads((tmp_path / "robust_fit.json").read_text())
@@ -106,7 +126,9 @@ def test_a_version_that_fails_in_mid_write_never_shows(spark, tmp_path):
     table = VersionedTable(Folder(spark, str(tmp_path)))
     table.commit(spark.range(3))
     with pytest.raises(SparkRuntimeException, match="stopped"):
-        table.commit(spark.range(100, numPartitions=4).withColumn("id", F.expr("if(id = 99, raise_error('stopped'), id)")))
+        table.commit(
+            spark.range(100, numPartitions=4).withColumn("id", F.expr("if(id = 99, raise_error('stopped'), id)"))
+        )
     assert table.read().count() == 3
     (tmp_path / "_committed" / "1.json").write_text('{"ro')
     assert table.read().count() == 3

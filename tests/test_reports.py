@@ -36,7 +36,9 @@ def verdict_of_saved_model(path: Path, sessions: brute_force.Sessions) -> dict:
     def score(rows):
         if "term" not in model[0]:
             forest = brute_force.by_tree(model)
-            return brute_force.leaf_scores(forest[0], rows) if len(forest) == 1 else brute_force.vote_share(forest, rows)
+            return (
+                brute_force.leaf_scores(forest[0], rows) if len(forest) == 1 else brute_force.vote_share(forest, rows)
+            )
         terms = {row["term"]: row["coefficient"] for row in model}
         beta = np.array([terms[name] for name in ("intercept", *sessions.names)])
         return brute_force.probabilities(sessions.features(rows), beta)
@@ -50,7 +52,9 @@ def exact_logistic_verdict(sessions: brute_force.Sessions, flag: tuple[str, int]
         return np.column_stack([sessions.features(rows), *([rows[flag[0]] > flag[1]] if flag else [])])
 
     beta = brute_force.fit_logistic(features(sessions.train), sessions.train.revenue, weights=weights)
-    validation, test = (brute_force.probabilities(features(rows), beta) for rows in (sessions.validation, sessions.test))
+    validation, test = (
+        brute_force.probabilities(features(rows), beta) for rows in (sessions.validation, sessions.test)
+    )
     return brute_force.verdict(validation, sessions.validation.revenue, test, sessions.test.revenue, LINEAR_GRID)
 
 
@@ -112,7 +116,9 @@ def test_elastic_net_report(spark, medium, tmp_path):
     assert_report_follows_from_saved_model(report, tmp_path, load_sessions(medium))
     (best,) = [row for row in rows_of(tmp_path / "alphas") if row["is_best"]]
     assert (report.alpha, report.lambda_value) == (best["alpha_tenths"] / 10, best["lambda_value"])
-    on_path = [row["coefficient"] for row in rows_of(tmp_path / "coefficient_path") if row["lambda_no"] == best["lambda_no"]]
+    on_path = [
+        row["coefficient"] for row in rows_of(tmp_path / "coefficient_path") if row["lambda_no"] == best["lambda_no"]
+    ]
     assert report.n_nonzero == np.count_nonzero(on_path) - 1
 
 
@@ -121,7 +127,9 @@ def test_tree_report(spark, medium, tmp_path):
     assert_report_follows_from_saved_model(report, tmp_path, sessions)
     assert report.test_auc > brute_force.auc(sessions.test.page_values, sessions.test.revenue) - 0.08
     tree = brute_force.counted(brute_force.by_tree(rows_of(tmp_path / "model"))[0], sessions.train)
-    assert_holds(report, {"n_leaves": (len(tree) + 1) // 2, "train_error": brute_force.tree_errors(tree) / report.n_train})
+    assert_holds(
+        report, {"n_leaves": (len(tree) + 1) // 2, "train_error": brute_force.tree_errors(tree) / report.n_train}
+    )
     assert set(tree) <= {node["node_no"] for node in rows_of(tmp_path / "full_tree")}
     assert report.n_leaves - 1 in {row["n_splits"] for row in rows_of(tmp_path / "complexity_table")}
     assert sum(row["n_splits"] for row in rows_of(tmp_path / "importance")) == report.n_leaves - 1
@@ -187,7 +195,10 @@ def test_flag_ablation(spark, medium):
     baseline = table["baseline"]
     for name, row in table.items():
         assert_holds(row, exact_logistic_verdict(load_sessions(medium), THRESHOLD_FLAGS.get(name)), 1e-4)
-        assert (row.auc_change, row.error_change) == (row.test_auc - baseline.test_auc, row.error_rate - baseline.error_rate)
+        assert (row.auc_change, row.error_change) == (
+            row.test_auc - baseline.test_auc,
+            row.error_rate - baseline.error_rate,
+        )
 
 
 def test_robust_weight_ablation(spark, medium):

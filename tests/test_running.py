@@ -49,7 +49,10 @@ def test_exploration_writes_every_chart_table_and_a_rerun_replaces_them(spark, s
 def test_splits_and_model_scores_can_be_read_one_at_a_time(spark, small, tmp_path):
     splitting.holdout_split(spark, small, str(tmp_path))
     test = pq.read_table(tmp_path / "splits" / "split_name=test")
-    assert sorted(test["session_id"].to_pylist()) == sorted(load_sessions(small).test.index) and "page_values" in test.column_names
+    assert (
+        sorted(test["session_id"].to_pylist()) == sorted(load_sessions(small).test.index)
+        and "page_values" in test.column_names
+    )
     total = linear.linear_score(spark, small, str(tmp_path)).count()
     assert 2 * pq.read_table(tmp_path / "scores" / "model_name=sparse_net").num_rows == total
 
@@ -91,7 +94,9 @@ def test_filters_and_column_choices_reach_the_scan(spark, small, capsys):
     assert "EqualTo(split_name,validation)" in plan and "scored_at" not in plan
 
 
-@pytest.mark.parametrize("job", [splitting.kfold_assign, preparation.design_matrix, preparation.cap_and_flag_sessions, trees.tree_score])
+@pytest.mark.parametrize(
+    "job", [splitting.kfold_assign, preparation.design_matrix, preparation.cap_and_flag_sessions, trees.tree_score]
+)
 def test_row_by_row_results_need_neither_a_shuffle_nor_python(spark, small, capsys, job):
     plan = plan_of(job(spark, small), capsys)
     assert not any(step in plan for step in ("Exchange", "Python", "Arrow"))
