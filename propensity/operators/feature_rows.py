@@ -8,10 +8,9 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from propensity.functions.values import sql_name
 from propensity.kernels.logistic import NOISE
 from propensity.operators.encoding import Design, coded_rows
-from propensity.operators.passes import RowPasses, Sums, cached_passes
+from propensity.operators.passes import NoRowsError, RowPasses, Sums, cached_passes
 from propensity.runtime import spread
 
 # Small enough for a block's intermediate arrays to stay in the processor's cache.
@@ -20,19 +19,29 @@ BLOCK_ROWS = 1_024
 
 @dataclass(frozen=True)
 class Scaling:
-    """Shifts numeric columns to their medians and shrinks them into [-1, 1], which keeps sums of squares accurate."""
+    """Shifts numeric columns to a typical value and shrinks them into [-1, 1], for accurate sums of squares."""
 
     centre: np.ndarray
     scale: np.ndarray
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str]) -> "Scaling":
-        """Measure the columns in one scan; raises ``ValueError`` for a table without rows."""
-        figures = [f"array(approx_percentile({x}, 0.5, 100), min({x}), max({x}))" for x in map(sql_name, columns)]
-        n_rows, *extents = df.selectExpr("count(*)", *figures).first()
-        if n_rows == 0:
-            raise ValueError("there are no rows to fit a model on")
-        centre, low, high = np.array(extents, dtype=float).reshape(-1, 3).T
+    def fit(cls, passes: RowPasses, columns: int) -> "Scaling":
+        """Measure the leading ``columns`` in one pass.
+
+        Of the range that the blocks' medians span, the point nearest 0 counts as typical. No outlier can
+        drag it away, and it turns a constant column into exact zeros.
+        """
+
+        def summarise(block: np.ndarray) -> Iterator[tuple[int, Sums]]:
+            values = block[:, :columns]
+            median = np.median(values, axis=0)
+            yield 0, (np.stack([values.max(axis=0), median]), -np.stack([values.min(axis=0), median]))
+
+        maxima = passes.run(summarise, 16 * BLOCK_ROWS, combine=np.maximum)
+        if not maxima:
+            raise NoRowsError("there are no rows to fit a model on")
+        (high, highest_median), (low, lowest_median) = maxima[0][0], -maxima[0][1]
+        centre = np.clip(0, lowest_median, highest_median)
         return cls(centre, np.where(low < high, np.maximum(high - centre, centre - low), 1))
 
     def apply(self, block: np.ndarray) -> np.ndarray:
@@ -98,7 +107,7 @@ class FeatureRows:
 
     def __init__(self, passes: RowPasses, design: Design, folds: int):
         self.passes, self.design = passes, design
-        self.format = form = BlockFormat(Scaling.fit(passes.df, design.layout.numeric), design.widths, folds)
+        self.format = form = BlockFormat(Scaling.fit(passes, len(design.layout.numeric)), design.widths, folds)
 
         def summarise(matrix: np.ndarray) -> Iterator[tuple[int, Sums]]:
             x, y, weight, _ = block = form.expand(matrix)

@@ -8,9 +8,11 @@ number of rows or on how they are skewed.
 
 import logging
 import math
+import operator
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -22,6 +24,8 @@ from propensity.runtime import cached
 
 log = logging.getLogger(__name__)
 
+Batches = Iterable[pa.RecordBatch]
+
 # Parts that are merged with +: arrays add up, and lists, whose total size the caller must bound, are joined.
 Sums = tuple[np.ndarray | list, ...]
 
@@ -32,9 +36,98 @@ Summariser = Callable[[np.ndarray], Iterable[tuple[int, Sums]]]
 Finisher = Callable[[int, Sums], Any]
 
 _SCHEMA = "key int, writer int, payload binary"
+_BATCH_BYTES = 8 << 20
+
+# No task merges the sums of more than this many others.
 _FAN_IN = 64
+
+# Sums are collected unfinished only if those of all remaining tasks together are no larger than this.
 _MAX_COLLECTED_CELLS = 2_000_000
-_BATCH_BYTES = 8 << 20
+
+
+class NoRowsError(ValueError):
+    """A model was asked to learn from a table without rows."""
+
+
+class RowPasses:
+    """Runs summing passes over a DataFrame whose columns are all numeric and free of nulls.
+
+    ``unpack`` turns the DataFrame's Arrow batches into those of the rows; ``count`` is the passes made so far.
+    """
+
+    def __init__(self, df: DataFrame, unpack: Callable[[Batches], Batches] = iter):
+        self.count = 0
+        self._df, self._unpack = df, unpack
+        self._partitions = df.rdd.getNumPartitions()
+        self._cores = df.sparkSession.sparkContext.defaultParallelism
+
+    def map_blocks(
+        self, function: Callable[[Iterator[np.ndarray]], Batches], block_rows: int, schema: str
+    ) -> DataFrame:
+        """Apply ``function`` to each partition's rows, which it gets as matrices of ``block_rows`` rows."""
+        unpack = self._unpack
+        return self._df.mapInArrow(lambda batches: function(_blocks(unpack(batches), block_rows)), schema)
+
+    def run(
+        self,
+        summarise: Summariser,
+        block_rows: int,
+        finish: Finisher | None = None,
+        keys: int = 1,
+        cells: float = 0,
+        combine: Callable = operator.add,
+    ) -> dict[int, Any]:
+        """Sum what ``summarise`` yields for all blocks, and return each key's finished result.
+
+        Keys run from 0 to ``keys - 1``, and ``cells`` is the approximate size of all their arrays.
+        Small sums are collected as they are. Large ones are shuffled by key and finished on the
+        executors. ``combine`` can take the place of +. A table without rows gives an empty result.
+        """
+
+        def summarise_partition(blocks: Iterator[np.ndarray]) -> Batches:
+            return _encode(_add_up(chain.from_iterable(map(summarise, blocks)), combine).items())
+
+        def merge(batches: Batches) -> Batches:
+            return _encode(_add_up(_decode(batches), combine).items())
+
+        def merge_and_finish(batches: Batches) -> Batches:
+            return _encode(_finished(_add_up(_decode(batches), combine), finish))
+
+        self.count += 1
+        log.debug("pass %d over %d partitions for %d keys and %s cells", self.count, self._partitions, keys, cells)
+        parts, writers = self.map_blocks(summarise_partition, block_rows, _SCHEMA), self._partitions
+        while writers > _FAN_IN:
+            writers = math.ceil(writers / _FAN_IN)
+            parts = parts.repartitionById(writers, "writer").mapInArrow(merge, _SCHEMA)
+        is_small = writers * cells <= _MAX_COLLECTED_CELLS and (finish is None or keys <= _FAN_IN)
+        if not is_small:
+            parts = parts.repartitionById(min(keys, self._cores), "key").mapInArrow(merge_and_finish, _SCHEMA)
+        collected = [(key, pickle.loads(payload)) for key, _, payload in parts.collect()]
+        return dict(_finished(_add_up(collected, combine), finish) if is_small else collected)
+
+
+@contextmanager
+def cached_passes(
+    df: DataFrame, prepare: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch
+) -> Iterator[RowPasses]:
+    """Cache the rows of ``df``, after ``prepare``, for as long as passes are made over them.
+
+    They are kept as compressed Arrow batches, so that no pass converts them value by value again.
+    """
+
+    def pack(batches: Batches) -> Batches:
+        for batch in map(prepare, batches):
+            sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+                writer.write_batch(batch)
+            yield pa.record_batch([[sink.getvalue().to_pybytes()]], ["packed"])
+
+    def unpack(batches: Batches) -> Batches:
+        for packed in (packed for batch in batches for packed in batch["packed"]):
+            yield from pa.ipc.open_stream(packed.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False))
+
+    with cached(df.mapInArrow(pack, "packed binary")) as packed_rows:
+        yield RowPasses(packed_rows, unpack)
 
 
 def as_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
@@ -42,17 +135,18 @@ def as_matrix(columns: Iterable[pa.Array | pa.ChunkedArray]) -> np.ndarray:
     return np.stack([column.to_numpy(zero_copy_only=False) for column in columns]).T
 
 
-def blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[np.ndarray]:
+def _blocks(batches: Batches, rows: int) -> Iterator[np.ndarray]:
     """Regroup Arrow batches into matrices of ``rows`` rows; the last may be shorter."""
-    pending: list[pa.RecordBatch] = []
+    pending: list[np.ndarray] = []
     for batch in batches:
-        table = pa.Table.from_batches([*pending, batch])
-        while table.num_rows >= rows:
-            yield as_matrix(table.slice(0, rows).columns)
-            table = table.slice(rows)
-        pending = table.to_batches() if table.num_rows else []
-    if pending:
-        yield as_matrix(pa.Table.from_batches(pending).columns)
+        pending.append(as_matrix(batch.columns))
+        if sum(map(len, pending)) > rows:
+            matrix = np.concatenate(pending)
+            *full, rest = np.split(matrix, range(rows, len(matrix), rows))
+            pending = [rest]
+            yield from full
+    if any(map(len, pending)):
+        yield np.concatenate(pending)
 
 
 def _is_counts(part: np.ndarray | list) -> bool:
@@ -68,21 +162,28 @@ def _widen(part: np.ndarray | list) -> np.ndarray | list:
     return part.astype(np.int64, copy=False) if _is_counts(part) else part
 
 
-def _add_up(parts: Iterable[tuple[int, Sums]]) -> dict[int, Sums]:
+def _add_up(parts: Iterable[tuple[int, Sums]], combine: Callable) -> dict[int, Sums]:
     totals: dict[int, Sums] = {}
     for key, sums in parts:
         if key in totals:
-            sums = tuple(_widen(total) + part for total, part in zip(totals[key], sums))
+            sums = tuple(combine(_widen(total), _widen(part)) for total, part in zip(totals[key], sums))
         totals[key] = tuple(map(_narrow, sums))
     return totals
 
 
-def _encode(items: Iterable[tuple[int, Any]]) -> Iterator[pa.RecordBatch]:
+def _finished(totals: dict[int, Sums], finish: Finisher | None) -> Iterator[tuple[int, Any]]:
+    for key, narrow in totals.items():
+        sums = tuple(map(_widen, narrow))
+        yield key, finish(key, sums) if finish else sums
+
+
+def _encode(items: Iterable[tuple[int, Any]]) -> Batches:
     schema = pa.schema({"key": pa.int32(), "writer": pa.int32(), "payload": pa.binary()})
     writer, pending, size = TaskContext.get().partitionId(), [], 0
     for key, value in items:
-        pending.append({"key": key, "writer": writer, "payload": pickle.dumps(value)})
-        size += len(pending[-1]["payload"])
+        payload = pickle.dumps(value)
+        pending.append({"key": key, "writer": writer, "payload": payload})
+        size += len(payload)
         if size >= _BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(pending, schema)
             pending, size = [], 0
@@ -90,62 +191,7 @@ def _encode(items: Iterable[tuple[int, Any]]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(pending, schema)
 
 
-def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
+def _decode(batches: Batches) -> Iterator[tuple[int, Any]]:
     for batch in batches:
         for key, payload in zip(batch["key"].to_pylist(), batch["payload"]):
             yield key, pickle.loads(payload.as_buffer())
-
-
-def _finished(parts: Iterable[tuple[int, Sums]], finish: Finisher | None) -> Iterator[tuple[int, Any]]:
-    for key, narrow in _add_up(parts).items():
-        sums = tuple(map(_widen, narrow))
-        yield key, finish(key, sums) if finish else sums
-
-
-class RowPasses:
-    """Runs summing passes over a DataFrame whose columns are all numeric and free of nulls."""
-
-    def __init__(self, df: DataFrame, fan_in: int = _FAN_IN):
-        self.df = df
-        self.count = 0
-        self._fan_in = fan_in
-        self._partitions = df.rdd.getNumPartitions()
-        self._cores = df.sparkSession.sparkContext.defaultParallelism
-
-    def run(
-        self, summarise: Summariser, block_rows: int, finish: Finisher | None = None, keys: int = 1, cells: int = 0
-    ) -> dict[int, Any]:
-        """Sum what ``summarise`` yields for all blocks, and return each key's finished result.
-
-        Keys run from 0 to ``keys - 1``, and ``cells`` is the approximate size of all their arrays.
-        Small sums are collected as they are. Large ones are shuffled by key and finished on the
-        executors. A table without rows gives an empty result.
-        """
-
-        def summarise_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _encode(_add_up(part for block in blocks(batches, block_rows) for part in summarise(block)).items())
-
-        def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _encode(_add_up(_decode(batches)).items())
-
-        def merge_and_finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _encode(_finished(_decode(batches), finish))
-
-        parts, writers = self.df.mapInArrow(summarise_partition, _SCHEMA), self._partitions
-        while writers > self._fan_in:
-            writers = math.ceil(writers / self._fan_in)
-            parts = parts.repartitionById(writers, "writer").mapInArrow(merge, _SCHEMA)
-        is_small = writers * cells <= _MAX_COLLECTED_CELLS
-        if not is_small:
-            parts = parts.repartitionById(min(keys, self._cores), "key").mapInArrow(merge_and_finish, _SCHEMA)
-        self.count += 1
-        log.debug("pass %d over %d partitions for %d keys and %d cells", self.count, self._partitions, keys, cells)
-        collected = [(row.key, pickle.loads(row.payload)) for row in parts.collect()]
-        return dict(_finished(collected, finish) if is_small else collected)
-
-
-@contextmanager
-def cached_passes(df: DataFrame) -> Iterator[RowPasses]:
-    """Cache ``df`` for as long as passes are made over it."""
-    with cached(df) as rows:
-        yield RowPasses(rows)

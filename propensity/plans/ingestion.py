@@ -1,7 +1,6 @@
 """From raw CSV exports to typed, merged and prepared session tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from propensity.operators.cleaning import low_weight_rows, missing_counts
 from propensity.operators.robust import fit_robust
@@ -93,9 +92,6 @@ def _set_incomplete_aside(sessions: DataFrame, folder: Folder) -> None:
 
 
 def _with_robust_weights(complete: DataFrame, folder: Folder) -> DataFrame:
-    if complete.isEmpty():
-        folder.report("robust_fit", converged=False, passes=0, coefficients={})
-        return complete.withColumn(SESSIONS.weight, F.lit(1.0))
     fit = fit_robust(complete, SESSIONS, ROBUST_PREDICTORS)
     folder.report("robust_fit", **fit.summary())
     return fit.weigh(complete, SESSIONS, SESSIONS.weight)

@@ -43,6 +43,8 @@ def logistic_fit(spark: SparkSession, source: str, output: str | None = None) ->
     """Fit an unpenalised logistic regression with the stored case weights, save it, and return its fitted values."""
     sessions, weight = read_sessions(spark, source), F.col(SESSIONS.weight)
     used = sessions.where(SESSIONS.complete() & is_finite(SESSIONS.weight) & (weight > 0))
+    if used.isEmpty():
+        return local_table(spark, [], "session_id long, label int, weights double, probability double")
     fits = fit_logistic(used, Design.fit(used, SESSIONS), weight=weight)
     folder = output_folder(spark, output, "logistic_fit")
     folder.report("fit", converged=fits.converged[0], passes=fits.passes)

@@ -15,9 +15,13 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        # On tiny inputs the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "8",
         # Small inputs must still spread over several partitions, as large ones would.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1kb",
+        # No result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Tokyo",
     }
     session = build_session("local[*]", settings)

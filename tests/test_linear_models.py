@@ -170,11 +170,21 @@ def test_degenerate_labels_do_not_stop_a_fit(spark, labels):
     assert all(0 < row.weight <= 1 for row in fit.weigh(df, ONE_NUMBER).collect())
 
 
-def test_fitting_without_rows_is_refused(spark, empty):
+def test_without_rows_there_are_no_fitted_values_and_no_coefficients(spark, empty):
+    assert linear.logistic_fit(spark, empty).isEmpty() and linear.robust_logit_weights(spark, empty).isEmpty()
     with pytest.raises(ValueError, match="no rows"):
         linear.elastic_net_fit(spark, empty)
 
 
+def test_constant_shifted_and_huge_features_do_not_disturb_a_fit(spark):
+    df = spark.range(500).selectExpr("id", "id % 10 AS x", "int(pmod(hash(id), 12) < id % 10) AS y")
+    odd = df.selectExpr("id", "(x + 1e6) * 1e200 AS x", "0.1D / 3 AS same", "y")
+    penalties = [Penalty(0.5, 0.01)]
+    plain = fit_logistic(df, Design.fit(df, ONE_NUMBER), penalties).terms()
+    found = fit_logistic(odd, Design.fit(odd, Layout("id", "y", numeric=("x", "same"))), penalties).terms()
+    assert (found["x"] * 1e200, found["same"]) == (pytest.approx(plain["x"]), 0)
+
+
 def test_huge_terms_that_cancel_still_give_a_probability(spark):
     layout, model = Layout("id", "y", numeric=("a", "b")), LinearModel({"a": 10.0, "b": -10.0})
     df = spark.createDataFrame([(1, 1e308, 1e308), (2, 1e308, 0.0), (3, 0.0, 1e308)], "id long, a double, b double")
