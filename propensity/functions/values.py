@@ -71,6 +71,11 @@ def position_in(values: Sequence[str], text: Column) -> Column:
     return F.array_position(listed, text).cast("int")
 
 
+def computed_once(value: Column) -> Column:
+    """A costly column that later filters and projections reuse, where Spark would otherwise inline copies of it."""
+    return F.explode(F.array(value))
+
+
 def stack(rows: Iterable[Mapping[str, Column | str | int | bool]]) -> Column:
     """Turn each input row into several, one per mapping of output names to columns or constants."""
     structs = [F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]

@@ -1,7 +1,5 @@
 """Profiling the session table: the figures behind every exploratory chart."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +47,7 @@ def class_share_by_level(spark: SparkSession, source: str) -> DataFrame:
 
 def crosstab_weekend_revenue(spark: SparkSession, source: str) -> DataFrame:
     """Cross weekend visits with purchases: joint counts, and marginal and conditional shares."""
-    return profiling.crosstab(read_sessions(spark, source), "weekend", SESSIONS.label, (False, True), (False, True))
+    return profiling.crosstab(read_sessions(spark, source), "weekend", SESSIONS.label)
 
 
 def mean_sd_by_shop(spark: SparkSession, source: str) -> DataFrame:
@@ -178,19 +176,16 @@ def explore_sessions(spark: SparkSession, source: str, output: str | None = None
     """Write the table behind every exploratory chart, and return a summary of each column."""
     sessions = read_sessions(spark, source)
     values = quantiles.sorted_columns(sessions, SESSIONS.measurements)
-    charts = (
-        frequency_table,
-        class_share_by_level,
-        crosstab_weekend_revenue,
-        correlation_matrix,
-        density_by_class,
-        histogram_bins,
-        boxplot_by_group,
-        scatter_grid,
-    )
     tables = {
         "column_summary": lambda: profiling.column_summary(sessions, SESSIONS, values),
+        "frequency_table": lambda: level_table(sessions, SESSIONS),
+        "class_share_by_level": lambda: profiling.class_shares(sessions, SESSIONS),
+        "crosstab_weekend_revenue": lambda: profiling.crosstab(sessions, "weekend", SESSIONS.label),
+        "correlation_matrix": lambda: profiling.correlations(sessions, SESSIONS.measurements),
+        "density_by_class": lambda: distributions.densities(sessions, DENSITY_COLUMNS, SESSIONS.label),
+        "histogram_bins": lambda: distributions.histograms(sessions, HISTOGRAM_COLUMNS),
         "boxplot_stats": lambda: values.boxes().where(F.col("column_name") != SESSIONS.weight),
-        **{chart.__name__: partial(chart, spark, source) for chart in charts},
+        "boxplot_by_group": lambda: distributions.grouped_boxes(sessions, SESSIONS, BOX_PAIRS),
+        "scatter_grid": lambda: distributions.scatter_counts(sessions, SESSIONS, SCATTER_PAIRS),
     }
     return output_folder(spark, output, "explore_sessions").write_all(tables)["column_summary"]

@@ -1,12 +1,14 @@
 """From raw CSV exports to typed, merged and prepared session tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from propensity.operators.cleaning import low_weight_rows, missing_counts
 from propensity.operators.robust import fit_robust
 from propensity.operators.rows import append_rows, latest_rows, upsert
 from propensity.runtime import cached, concurrently, cut_lineage, spread
-from propensity.schema import EXPORT_FIELDS, PREPARED_FIELDS, ROBUST_PREDICTORS, SESSIONS
+from propensity.schema import EXPORT_FIELDS, FIELDS_WITHOUT_IDS, PREPARED_FIELDS, ROBUST_PREDICTORS, SESSIONS
 from propensity.sources import exports
 from propensity.sources.csv_files import write_prepared
 from propensity.sources.folders import Folder, output_folder
@@ -14,8 +16,8 @@ from propensity.sources.tables import read_export_lines, read_sessions
 from propensity.sources.versions import VersionedTable
 
 
-def _parsed_lines(spark: SparkSession, source: str) -> DataFrame:
-    return exports.parse_lines(spread(read_export_lines(spark, source), "line_id"))
+def _parsed_lines(spark: SparkSession, source: str, fields: Mapping[str, str] = EXPORT_FIELDS) -> DataFrame:
+    return exports.parse_lines(spread(read_export_lines(spark, source), "line_id"), fields)
 
 
 def csv_scan(spark: SparkSession, source: str) -> DataFrame:
@@ -60,15 +62,19 @@ def merge_exports(spark: SparkSession, source: str, output: str | None = None) -
     return table.read().select(*EXPORT_FIELDS, SESSIONS.weight, "change_kind")
 
 
-def prepare_sessions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def prepare_sessions(
+    spark: SparkSession, source: str, output: str | None = None, without_ids: bool = False
+) -> DataFrame:
     """Turn raw exports into the robustly weighted CSV folder ``prepared`` that the model jobs read.
 
-    Each session's latest record counts. Also written: ``quarantine`` (unusable lines), ``incomplete``
-    (sessions set aside, with the columns that they lack), ``missing_cells``, ``outliers`` (weight
-    below 0.1) and the note ``robust_fit``.
+    Each session's latest record counts. ``without_ids`` is for files that hold only the predictors and
+    the outcome; every line is then a session of its own.
+
+    Also written: ``quarantine`` (unusable lines), ``incomplete`` (sessions set aside, with the columns
+    that they lack), ``missing_cells``, ``outliers`` (weight below 0.1) and the note ``robust_fit``.
     """
     folder = output_folder(spark, output, "prepare_sessions")
-    with cached(_parsed_lines(spark, source)) as parsed:
+    with cached(_parsed_lines(spark, source, FIELDS_WITHOUT_IDS if without_ids else EXPORT_FIELDS)) as parsed:
         folder.write("quarantine", exports.rejects(parsed))
         latest = cut_lineage(latest_rows(exports.records(parsed), SESSIONS.id, "line_id"))
 

@@ -85,7 +85,8 @@ def linear_score(spark: SparkSession, source: str, output: str | None = None, mo
 def elastic_net_cv(spark: SparkSession, source: str, alpha_tenths: int = DEFAULT_ALPHA_TENTHS) -> DataFrame:
     """Choose the elastic-net penalty by five-fold cross-validated AUC and the one-standard-error rule."""
     complete, design = _complete_with_design(spark, source)
-    table, _ = elastic_net.cross_validate(complete, design, [alpha_tenths])
+    with elastic_net.folded_rows(complete, design) as folded:
+        table, _ = elastic_net.cross_validate(folded, [alpha_tenths])
     return table.select("lambda_no", "lambda_value", "mean_auc", "se_auc", "is_best", "is_chosen")
 
 

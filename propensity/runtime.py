@@ -4,8 +4,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from typing import Any
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from functools import cache
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+Resource = TypeVar("Resource")
+
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -69,6 +72,13 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def on_demand(manager: AbstractContextManager[Resource]) -> Iterator[Callable[[], Resource]]:
+    """Provide a function that enters ``manager`` on its first call; a resumed job may never need to."""
+    with ExitStack() as stack:
+        yield cache(lambda: stack.enter_context(manager))
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Give every core a share of compute-heavy work; inputs with enough partitions stay where they are."""
     cores = df.sparkSession.sparkContext.defaultParallelism

@@ -49,6 +49,9 @@ EXPORT_FIELDS = {
     "revenue": "boolean",
 }
 
+# The fields of an export that carries only the predictors and the outcome.
+FIELDS_WITHOUT_IDS = {name: kind for name, kind in EXPORT_FIELDS.items() if name not in ("session_id", "shop_id")}
+
 # The fields of the prepared file that the model jobs read, in order; booleans are stored as 0 and 1.
 PREPARED_FIELDS = {
     "session_id": "bigint",

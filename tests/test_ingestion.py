@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from propensity import SESSIONS
 from propensity.plans import ingestion
-from propensity.schema import EXPORT_FIELDS, MONTHS, PREPARED_FIELDS, ROBUST_PREDICTORS
+from propensity.schema import EXPORT_FIELDS, FIELDS_WITHOUT_IDS, MONTHS, PREPARED_FIELDS, ROBUST_PREDICTORS
 from propensity.sources import exports
 from propensity.sources.csv_files import read_csv
 from propensity.sources.folders import Folder
@@ -117,6 +117,14 @@ def test_preparation_weighs_the_latest_complete_records_and_accounts_for_the_res
     assert ingestion.prepare_sessions(spark, empty, str(tmp_path)).isEmpty() and not ids("incomplete")
 
 
+def test_in_files_without_ids_every_line_is_a_session(spark):
+    texts = [text.split(",", 2)[2] for text in (HEADER, line(), line(), line(administrative="N/A"))]
+    lines = spark.createDataFrame(line_table({"a.csv": [*texts, line()]}))
+    parsed = exports.parse_lines(lines, FIELDS_WITHOUT_IDS)
+    assert dict(exports.records(parsed).select("session_id", "administrative").collect()) == {2: 2, 4: 2, 6: None}
+    assert [row.reason for row in exports.rejects(parsed).collect()] == ["field_count"]
+
+
 def test_merging_twice_gives_the_same_table(spark, awkward, tmp_path):
     first = ingestion.merge_exports(spark, awkward, str(tmp_path))
     assert_same_rows(ingestion.merge_exports(spark, awkward, str(tmp_path)).toArrow(), first.toArrow())
