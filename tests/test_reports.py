@@ -74,7 +74,7 @@ def test_logistic_report(spark, medium, tmp_path):
     assert_holds(report, {**exact_logistic_verdict(sessions), "prior": sessions.train.revenue.mean()}, 1e-4)
 
     ranked = rows_of(tmp_path / "sorted_test_scores")
-    assert [row["row_no"] for row in ranked] == list(range(1, report.n_test + 1))
+    assert sorted(row["session_id"] for row in ranked) == sorted(sessions.test.index)
     assert [row["score"] for row in ranked] == sorted(row["score"] for row in ranked)
     assert sum(row["reaches_threshold"] for row in ranked) == report.tp + report.fp
     assert len(rows_of(tmp_path / "threshold_sweep")) == 200
