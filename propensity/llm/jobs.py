@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from propensity.llm.byte_pairs import BytePairCodec
 from propensity.llm.exact_duplicates import group_copies
 from propensity.llm.language import identify_languages, train_dictionaries
+from propensity.llm.language_model import BloomLanguageModel, unigram_scores
+from propensity.llm.licenses import LicenseModel
+from propensity.llm.minhash import MinHash
+from propensity.llm.near_duplicates import group_near_copies
 from propensity.llm.packing import pack_documents
 from propensity.llm.quality import judge_documents
 from propensity.llm.sharding import assign_shards
-from propensity.llm.tables import whole_text
+from propensity.llm.tables import row_key, whole_text
 from propensity.llm.token_counts import count_tokens
 from propensity.runtime import spread
 from propensity.sources.tables import read_table
@@ -61,6 +65,12 @@ def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None =
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def license_findings(spark: SparkSession, source: str) -> DataFrame:
+    """Classify every paragraph of every document, and name the licences whose notices are confirmed."""
+    docs = _documents(spark, source)
+    return LicenseModel.train(docs).scan(docs)
+
+
 def language_guesses(spark: SparkSession, source: str) -> DataFrame:
     """Learn the languages from three quarters of the documents and predict the language of all."""
     docs, held_out = _documents(spark, source), _in_fold(2, 4)
@@ -68,6 +78,20 @@ def language_guesses(spark: SparkSession, source: str) -> DataFrame:
     return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def near_copies(spark: SparkSession, source: str, percent: int = 85) -> DataFrame:
+    """Group the documents whose five-word shingles agree to ``percent``; the smallest id of each group stays."""
+    return group_near_copies(_documents(spark, source), MinHash(percent)).drop("text_hash")
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Learn n-gram counts from nine tenths of the documents and score all, beside an exact model of single words."""
+    docs, held_out = _documents(spark, source), _in_fold(0, 10)
+    train = docs.where(~held_out)
+    scores = BloomLanguageModel.train(train).score(docs).withColumn("key", row_key())
+    base = unigram_scores(train, docs).select(row_key().alias("key"), "n_known", "train_tokens", "base_score")
+    return scores.join(base, "key").select("doc_id", held_out.alias("held_out"), "n_tokens", *base.columns[1:], "score")
+
+
 def shard_places(spark: SparkSession, source: str, shards: int = 16, seed: int = 0) -> DataFrame:
     """Give each document a shard and a slot, so that all shards have equally many rows and the same mix of sources.
 

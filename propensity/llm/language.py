@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensity.llm.tables import whole_text
@@ -45,22 +45,20 @@ def train_dictionaries(
     The sample is an excerpt from the middle of up to ``docs_per_language`` texts, drawn by their hash, of each of
     the ``max_languages`` most frequent labels. So the result has at most ``max_languages * dictionary_bytes`` bytes.
     """
-    labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
+    labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"), F.xxhash64("text").alias("draw"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    languages = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    middle = F.greatest(F.lit(1), ((F.length("text") - _BLOCK_BYTES) / 2).cast("int"))
-    excerpts = labelled.join(F.broadcast(languages), "lang", "left_semi").select(
-        "lang", F.xxhash64("text").alias("draw"), F.substring("text", middle, F.lit(_BLOCK_BYTES)).alias("text")
-    )
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n_texts"))
+    languages = F.broadcast(sizes.orderBy(F.desc("n_texts"), "lang").limit(max_languages))
 
-    # Drawing within salted groups first keeps the candidates of a frequent language out of any single task.
-    for group in (["lang", F.pmod("draw", F.lit(8))], ["lang"]):
-        place = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
-        excerpts = excerpts.withColumn("place", place).where(F.col("place") <= docs_per_language)
+    # Only about twice the wanted number of distinct texts leave the scan, however frequent a language or a text is.
+    drawn = labelled.join(languages, "lang").where(F.pmod("draw", "n_texts") < 2 * docs_per_language)
+    middle = F.greatest(F.lit(1), ((F.length("text") - _BLOCK_BYTES) / 2).cast("int"))
+    excerpts = drawn.select("lang", "draw", F.substring("text", middle, F.lit(_BLOCK_BYTES)).alias("text")).distinct()
 
     def build(sample: pa.Table) -> pa.Table:
         """Give each distinct excerpt an equal part of the dictionary; what short ones leave goes to the others."""
-        texts, parts, room = sorted({*map(_plain, sample["text"].to_pylist())}), [], dictionary_bytes
+        chosen = sample.sort_by("draw")["text"][:docs_per_language].to_pylist()
+        texts, parts, room = sorted({*map(_plain, chosen)}), [], dictionary_bytes
         for done, text in enumerate(sorted(texts, key=len)):
             share = room // (len(texts) - done)
             parts.append((text[max(len(text) - share, 0) // 2 :] + b" ")[:share])

@@ -46,14 +46,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Total], having: str = "true"
+    rows: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, Total],
+    having: str = "true",
+    salt_by: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Attach its group's ``totals`` to each row of the groups that meet ``having``. Keys must not be null.
 
-    Rows are salted by ``doc_id`` both for adding up and for joining back, so a group of any size spreads
-    over all tasks, and only one partial result per salt meets in one place. ``rows`` is read twice.
+    Rows are salted both for adding up and for joining back, so a group of any size spreads over all tasks,
+    and only one partial result per salt meets in one place. ``rows`` is read twice.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(shuffle_width(rows.sparkSession))))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(shuffle_width(rows.sparkSession))))
     parts = salted.groupBy(*keys, "_salt").agg(*[total(value).alias(name) for name, (total, value) in totals.items()])
     group = Window.partitionBy(*keys)
     merged = parts.withColumns({name: total(name).over(group) for name, (total, _) in totals.items()})
@@ -65,13 +69,14 @@ def join_side(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
-def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def kept_rows(docs: DataFrame, verdicts: DataFrame, repeats: bool = True) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``verdicts`` keeps.
 
     ``verdicts`` has ``doc_id``, ``text_hash`` and ``kept`` for every row. Where it keeps some but not all of
-    the rows with one id and text, exactly one of them stays.
+    the rows with one id and text, or if ``repeats`` are not wanted, exactly one of them stays.
     """
-    fates = verdicts.groupBy(row_key().alias("key")).agg(F.bool_or("kept").alias("some"), F.every("kept").alias("all"))
+    all_stay = F.every("kept") & (F.lit(repeats) | (F.count("*") == 1))
+    fates = verdicts.groupBy(row_key().alias("key")).agg(F.bool_or("kept").alias("some"), all_stay.alias("all"))
     losers = cut_lineage(fates.where(~F.col("all")).drop("all"))
     rows = docs.select("doc_id", text_hash(), F.struct("*").alias("row")).select(row_key().alias("key"), "row")
     kept = rows.join(join_side(losers), "key", "left_anti")
