@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -42,11 +43,11 @@ _MODULES = (
 Job = Callable[..., DataFrame]
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Job]:
     """Every ready-made job by name: the public functions that start with the parameters ``spark, source``."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -60,10 +61,10 @@ def _options(job: Job) -> list[inspect.Parameter]:
     return [parameter for name, parameter in parameters.items() if name not in ("spark", "source", "output")]
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="propensity", description="Predict purchases from web sessions on Spark.")
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="propensity", description="Run one of the ready-made Spark jobs.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -77,13 +78,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run one job, store what it returns as ``result`` in the output folder, and show its first rows."""
-    arguments = _parser().parse_args(argv)
+    offered = offered or jobs()
+    arguments = _parser(offered).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("propensity").setLevel(logging.INFO)
 
-    job, spark = jobs()[arguments.job], build_session(arguments.master)
+    job, spark = offered[arguments.job], build_session(arguments.master)
     settings = {option.name: getattr(arguments, option.name) for option in _options(job)}
     if "output" in inspect.signature(job).parameters:
         settings["output"] = arguments.output

@@ -5,6 +5,7 @@ for the subquery in ``sources/sql/name.sql``.
 """
 
 import re
+from collections.abc import Sequence
 from importlib.resources import files
 
 _JOB_PACKAGES = ("propensity.plans", "propensity.streaming")
@@ -17,9 +18,9 @@ def _expand(statement: str) -> str:
     return re.sub(r"@(\w+)", subquery, statement)
 
 
-def sql_statements() -> dict[str, str]:
+def sql_statements(packages: Sequence[str] = _JOB_PACKAGES) -> dict[str, str]:
     """The statement of each job that has one. It expects the input tables as views under their names."""
-    found = [entry for package in _JOB_PACKAGES for entry in (files(package) / "sql").iterdir()]
+    found = [entry for package in packages for entry in (files(package) / "sql").iterdir()]
     return {
         entry.name.removesuffix(".sql"): _expand(entry.read_text("utf-8"))
         for entry in sorted(found, key=lambda entry: entry.name)
