@@ -40,12 +40,21 @@ class MinHash:
     ring_bits: int = 22
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not 0 < self.percent <= 100 or not 0 < self.max_miss < 1 or min(self.shingle_words, self.band_rows) < 1:
+            raise ValueError(f"{self} describes no search")
+
     @property
     def bands(self) -> int:
         """The number of bands that keeps ``max_miss``."""
         agree = (self.percent / 100) ** self.band_rows
         return 1 if agree == 1 else math.ceil(math.log(self.max_miss) / math.log(1 - agree))
 
+    def least_overlap(self, size: int, smallest_other: int) -> int:
+        """The fewest shingles that a set shares with any similar one, given how small that can be."""
+        other = max(smallest_other, -(-size * self.percent // 100))
+        return -(-(size + other) * self.percent // (100 + self.percent))
+
     def shingles(self, text: bytes) -> np.ndarray:
         """The sorted 64-bit hashes of a text's distinct shingles, with A to Z lower-cased."""
         words = word_hashes(text)

@@ -1,192 +1,109 @@
 """Near duplicates: texts that share a MinHash bucket are verified on their full shingle sets.
 
-No pairs are listed. Candidates meet in *tiles* of bounded size, and a tile reports only enough links to connect it.
-
-1. Equal sets go on as one document, and one with too many shingles of its own leaves all crowded buckets.
-2. A document's *home* is the best-connected of its bucket mates. The documents of a home are dealt into blocks,
-   each verified together with the home. This settles a family of near copies in linear time, however large.
-3. Bucket mates that have not met, and are not both linked to one home, meet in a tile for their two blocks.
-
-So no bucket is capped and no candidate is skipped.
+Equal sets go on as one document. A bucket that boilerplate has crowded is split again by the rarest shingles of its
+members, which cannot part two similar sets (Bayardo et al., "Scaling up all pairs similarity search", 2007). So no
+bucket is capped and no candidate is skipped.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensity.llm.blocks import Batches, as_bytes, text_blocks
 from propensity.llm.components import connected_components
 from propensity.llm.minhash import MinHash
-from propensity.llm.tables import join_side, kept_rows, text_hash, texts_of, with_group_totals
+from propensity.llm.tables import WORD, join_side, kept_rows, texts_of, with_group_totals
+from propensity.llm.tiles import verified_links
 from propensity.runtime import cut_lineage
 
 BLOCK_DOCS = 512
 
-# A document with more shingles takes up several places in a block.
-_SHINGLES_PER_PLACE = 1_024
+# So many shingles are ordered by their count; all others count as equally rare, which loses no link.
+MAX_RANKED_SHINGLES = 100_000
 
-_TEXT_KEY = ["doc_id", "text_hash"]
 
+def group_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), block_docs: int = BLOCK_DOCS) -> DataFrame:
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_hash``.
 
-def _parities(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of bits for each set, in which each shingle flips one. Rows differ in no more bits than sets do."""
-    width = 64 * (sum(map(len, sets)) // (16 * len(sets)) + 1)
-    flips = (np.bincount((shingles % width).astype(np.intp), minlength=width) & 1 for shingles in sets)
-    return np.stack([np.packbits(bits).view(np.uint64) for bits in flips])
+    ``component_id`` is the smallest id that links lead to, and its rows are kept. A similarity exactly at the
+    threshold links. A text without words, null included, is linked with nothing; so is a row without an id, which
+    is kept with a null ``component_id``. Rows that share an id, repeated or not, share their links and their fate.
+    ``block_docs`` bounds the texts that a task compares at once, and changes only the cost.
+    """
+    signed = cut_lineage(minhash.sign(docs))
+    sets = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    equal = with_group_totals(sets.select("digest", "doc_id"), ["digest"], {"first": (F.min, "doc_id")})
+    firsts = sets.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "buckets")).alias("first"))
+    similar = _similar_links(docs, firsts.select("first.*"), minhash, block_docs)
+    components = connected_components(equal.select("doc_id", "first").union(similar))
+    return signed.join(components, "doc_id", "left").selectExpr(
+        "doc_id",
+        "n_shingles",
+        "coalesce(component_id, doc_id) AS component_id",
+        "component_id IS NULL AS kept",
+        "text_hash",
+    )
 
 
-def _spelled_shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
-    words = text.lower().split()
-    return set(zip(*(words[shift:] for shift in range(min(width, len(words))))))
+def drop_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+    """The rows, with all their columns, that ``group_near_copies`` keeps; of repeated rows, one."""
+    return kept_rows(docs, group_near_copies(docs, minhash), repeats=False)
 
 
-def link_tile(texts: list[bytes], known: np.ndarray, minhash: MinHash) -> np.ndarray:
-    """The first row that each row is connected to, given that rows with equal ``known`` values are.
+def _similar_links(docs: DataFrame, signed: DataFrame, minhash: MinHash, block_docs: int) -> DataFrame:
+    """Links among distinct sets. Only the texts that have a bucket mate are read again and moved."""
+    members = _shared_buckets(signed)
+    wanted = join_side(cut_lineage(members.select("doc_id").distinct()))
+    texts = cut_lineage(texts_of(docs).where(F.col("text").rlike(WORD)).join(wanted, "doc_id", "left_semi").distinct())
 
-    Parity bits rule out most pairs and shingle hashes the rest. A link is confirmed on the words themselves.
-    """
-    sets, percent = list(map(minhash.shingles, texts)), minhash.percent
-    sizes, parities = np.array(list(map(len, sets))), _parities(sets)
-    _, first, inverse = np.unique(known, return_index=True, return_inverse=True)
-    roots = first[inverse]
-
-    def are_linked(one: int, other: int) -> bool:
-        shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
-        if 100 * shared < percent * (sizes[one] + sizes[other] - shared):
-            return False
-        a, b = (_spelled_shingles(texts[row], minhash.shingle_words) for row in (one, other))
-        return 100 * len(a & b) >= percent * len(a | b)
-
-    for row in range(1, len(texts)):
-        others = np.flatnonzero(roots[:row] != roots[row])
-        apart = np.bitwise_count(parities[others] ^ parities[row]).sum(axis=1, dtype=np.int64)
-        others = others[(100 + percent) * apart <= (100 - percent) * (sizes[others] + sizes[row])]
-        while len(others):
-            if are_linked(row, others[0]):
-                earlier, later = sorted(roots[[row, others[0]]])
-                roots[roots == later] = earlier
-            others = others[1:][roots[others[1:]] != roots[row]]
-    return roots
-
-
-class _Search:
-    """The links among the distinct sets of a signed table."""
-
-    def __init__(self, docs: DataFrame, signed: DataFrame, minhash: MinHash, block_docs: int):
-        self.minhash, self.block_docs = minhash, block_docs
-        first = F.min(F.struct(*_TEXT_KEY, "n_shingles", "buckets")).alias("first")
-        distinct = signed.groupBy("digest").agg(first).select("first.*")
-        entries = distinct.select(*_TEXT_KEY, "n_shingles", F.explode("buckets").alias("bucket"))
-        totals = {"bucket_size": (F.sum, F.lit(1)), "fewest": (F.min, "n_shingles")}
-        members = cut_lineage(with_group_totals(entries, ["bucket"], totals, having="bucket_size > 1"))
-        wanted = join_side(cut_lineage(members.select(_TEXT_KEY).distinct()))
-        texts = texts_of(docs, text_hash()).join(wanted, _TEXT_KEY, "left_semi")
-        self.texts = cut_lineage(texts.dropDuplicates(_TEXT_KEY))
-        self.members = cut_lineage(self._weighted(self._without_loners(members)))
-
-    def links(self) -> DataFrame:
-        """Pairs of ids that connect the documents just as all links among bucket mates would."""
-        homes = cut_lineage(self._dealt(self._homes(), ["home"]))
-        tile = F.xxhash64("home", "part").alias("tile")
-        seats = homes.select(tile, "home", F.explode(F.array("doc_id", "home")).alias("doc_id")).distinct()
-        at_home = cut_lineage(self._verify(seats.withColumn("known", F.col("doc_id"))))
-
-        attached = at_home.toDF("doc_id", "home").distinct().withColumn("attached", F.lit(True))
-        attached = homes.join(attached, ["doc_id", "home"], "left").selectExpr(
-            "doc_id", "n_shingles", "home", "parts = 1 AS have_met", "coalesce(attached, doc_id = home) AS attached"
-        )
-        return at_home.union(self._verify(self._remaining_seats(self._dealt(attached, ["home", "attached"]))))
-
-    def _without_loners(self, members: DataFrame) -> DataFrame:
-        """Drop a crowded bucket's member if even sharing all its shingles that others have could not link it."""
-        minhash, percent, is_crowded = self.minhash, self.minhash.percent, F.col("bucket_size") > self.block_docs
-
-        def list_shingles(batches: Batches) -> Batches:
-            for block in text_blocks(batches):
-                sets = [minhash.shingles(text).view(np.int64) for text in as_bytes(block["text"])]
-                rows = block.select(_TEXT_KEY).take(np.repeat(np.arange(len(sets)), list(map(len, sets))))
-                yield rows.append_column("shingle", pa.array(np.concatenate(sets)))
-
-        crowd = self.texts.join(members.where(is_crowded).select(_TEXT_KEY).distinct(), _TEXT_KEY, "left_semi")
-        shingles = crowd.mapInArrow(list_shingles, "doc_id long, text_hash long, shingle long")
-        holders = shingles.groupBy("shingle").agg(F.count("*").alias("n"), *[F.min(key).alias(key) for key in _TEXT_KEY])
-        own = holders.where("n = 1").groupBy(_TEXT_KEY).agg(F.count("*").alias("n_own"))
-        size = F.col("n_shingles")
-        shared = size - F.zeroifnull("n_own")
-        smallest_union = size + F.greatest(F.col("fewest") - shared, F.lit(0))
-        return members.join(own, _TEXT_KEY, "left").where(~is_crowded | (100 * shared >= percent * smallest_union))
-
-    @staticmethod
-    def _weighted(members: DataFrame) -> DataFrame:
-        """A document's weight is its number of collisions, which is highest at the centre of a family."""
-        weight = F.sum("bucket_size").over(Window.partitionBy(_TEXT_KEY))
-        return members.select("bucket", "doc_id", "n_shingles", weight.alias("weight"))
-
-    def _homes(self) -> DataFrame:
-        led = with_group_totals(self.members, ["bucket"], {"leader": (F.max, F.struct("weight", "doc_id"))})
-        return led.groupBy("doc_id").agg(F.max("leader")["doc_id"].alias("home"), F.max("n_shingles").alias("n_shingles"))
-
-    def _dealt(self, docs: DataFrame, by: list[str]) -> DataFrame:
-        """Deal each group of documents into as many ``parts`` as it fills blocks."""
-        places = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE), F.lit(self.block_docs))
-        parts = F.ceil(F.col("places") / self.block_docs)
-        loaded = with_group_totals(docs, by, {"places": (F.sum, places)})
-        return loaded.withColumns({"parts": parts, "part": F.pmod(F.xxhash64("doc_id"), parts)})
-
-    def _remaining_seats(self, docs: DataFrame) -> DataFrame:
-        """Seat each document with every block of each group in which it has a bucket mate still to meet."""
-
-        def union(groups: Column | str) -> Column:
-            return F.array_distinct(F.flatten(F.collect_set(groups)))
-
-        members = self.members.select("bucket", "doc_id").join(cut_lineage(docs), "doc_id")
-        present = {"groups": (union, F.array(F.struct("home", "attached", "parts")))}
-        visits = (
-            with_group_totals(members, ["bucket"], present)
-            .withColumn("other", F.explode("groups"))
-            .where("home != other.home OR NOT (have_met OR attached AND other.attached)")
-            .select("doc_id", "home", "attached", "part", "other")
-            .distinct()
-            .withColumn("other_part", F.expr("explode(sequence(0L, other.parts - 1))"))
-        )
-        blocks = F.xxhash64("home", "attached", "part"), F.xxhash64("other.home", "other.attached", "other_part")
-        tile = F.xxhash64(F.least(*blocks), F.greatest(*blocks))
-        return visits.select(tile.alias("tile"), "home", "doc_id", F.expr("if(attached, home, doc_id) AS known"))
-
-    def _verify(self, seats: DataFrame) -> DataFrame:
-        """Link each seated document to one that it is connected with in its tile: to a home if possible."""
-        minhash = self.minhash
-
-        def link(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by([("is_guest", "ascending"), ("doc_id", "ascending")])
-            known = tile["known"].to_numpy()
-            roots = known[link_tile(as_bytes(tile["text"]), known, minhash)]
-            return pa.table(list(np.unique(np.stack([known, roots])[:, known != roots], axis=1)), ["doc_id", "root"])
-
-        rows = seats.join(self.texts, "doc_id").selectExpr("tile", "doc_id", "doc_id != home AS is_guest", "known", "text")
-        return rows.groupBy("tile").applyInArrow(link, "doc_id long, root long")
+    is_crowded = F.col("bucket_size") > block_docs
+    crowd = members.where(is_crowded).groupBy("doc_id").agg(F.min("fewest").alias("fewest"))
+    crowd = cut_lineage(texts.join(crowd, "doc_id"))
+    if crowd.count():
+        members = members.where(~is_crowded).union(_shared_buckets(_by_rarest_shingles(crowd, minhash)))
+    return verified_links(members.drop("fewest"), texts, minhash, block_docs)
 
 
-def group_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), block_docs: int = BLOCK_DOCS) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``text_hash``.
+def _shared_buckets(signed: DataFrame) -> DataFrame:
+    """The members of all ``buckets`` that have several, with the ``bucket_size`` and its ``fewest`` shingles."""
 
-    ``component_id`` is the smallest id that links lead to, and its rows are kept. A similarity exactly at the
-    threshold links. A text without words, null included, is linked with nothing; so is a row without an id, whose
-    ``component_id`` is null. Rows that share an id share their links and fate. ``block_docs`` changes no result.
-    """
-    signed = cut_lineage(minhash.sign(docs))
-    can_link = F.expr("n_shingles > 0 AND doc_id IS NOT NULL")
-    components = connected_components(_Search(docs, signed.where(can_link), minhash, block_docs).links())
+    def beside_an_equal(batches: Batches) -> Batches:
+        for batch in filter(len, batches):
+            repeats = np.diff(batch["bucket"].to_numpy()) == 0
+            yield batch.filter(np.append(True, repeats) | np.append(repeats, True))
 
-    # Only the first row of each set has been searched; the others take its component.
-    linked = signed.where(can_link).drop("buckets").join(components, "doc_id", "left")
-    smallest = {"smallest": (F.min, F.coalesce("component_id", "doc_id"))}
-    alone = signed.where(~can_link).withColumn("smallest", F.col("doc_id"))
-    rows = with_group_totals(linked, ["digest"], smallest).unionByName(alone, allowMissingColumns=True)
-    return rows.selectExpr("doc_id", "n_shingles", "smallest AS component_id", "doc_id <=> smallest AS kept", "text_hash")
+    # One sort, over which a bucket of any size spreads evenly, removes nearly all entries: those that are alone.
+    entries = signed.select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles")
+    ordered = entries.repartitionByRange("bucket", "doc_id").sortWithinPartitions("bucket")
+    suspects = cut_lineage(ordered.mapInArrow(beside_an_equal, entries.schema))
+    totals = {"bucket_size": (F.sum, F.lit(1)), "fewest": (F.min, "n_shingles")}
+    return cut_lineage(with_group_totals(suspects, ["bucket"], totals, having="bucket_size > 1"))
 
 
-def drop_near_copies(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The rows, with all their columns, that ``group_near_copies`` keeps; of repeated rows, one."""
-    return kept_rows(docs, group_near_copies(docs, minhash), repeats=False)
+def _by_rarest_shingles(crowd: DataFrame, minhash: MinHash) -> DataFrame:
+    """Give each text as ``buckets`` so many of its rarest shingles that any similar one has one of them there too."""
+
+    def count(batches: Batches) -> Batches:
+        for block in text_blocks(batches):
+            found = np.concatenate([minhash.shingles(text) for text in as_bytes(block["text"])])
+            yield pa.record_batch(list(np.unique_counts(found.view(np.int64))), ["shingle", "n"])
+
+    counts = crowd.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    common = counts.where("n > 2").orderBy(F.desc("n"), "shingle").limit(MAX_RANKED_SHINGLES).toArrow()
+    ranked = crowd.sparkSession.sparkContext.broadcast([column.to_numpy() for column in common.sort_by("shingle")])
+
+    def rarest(text: bytes, fewest: int) -> dict:
+        shingles, (known, frequency) = np.sort(minhash.shingles(text).view(np.int64)), ranked.value
+        n_needed = len(shingles) - minhash.least_overlap(len(shingles), fewest) + 1
+        if len(known):
+            place = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+            shingles = shingles[np.argsort(frequency[place] * (known[place] == shingles), kind="stable")]
+        return {"n_shingles": len(shingles), "buckets": shingles[: max(n_needed, 0)]}
+
+    def choose(batches: Batches) -> Batches:
+        for block in text_blocks(batches):
+            chosen = list(map(rarest, as_bytes(block["text"]), block["fewest"].to_pylist()))
+            yield pa.RecordBatch.from_pylist(chosen).add_column(0, "doc_id", block["doc_id"])
+
+    return cut_lineage(crowd.mapInArrow(choose, "doc_id long, n_shingles long, buckets array<long>"))

@@ -11,10 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propensity.llm.tables import kept_rows, let, text_hash, texts_of, with_group_totals
+from propensity.llm.tables import WORD, kept_rows, let, text_hash, texts_of, with_group_totals
 from propensity.runtime import cut_lineage
 
-WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 
 # The prior counts as at least and at most this many documents.
@@ -125,11 +124,12 @@ def _repeat_words(words: Column) -> Column:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Per row: ``doc_id``, the counts that the rules look at, ``host`` and ``text_hash``.
+    """Per row: ``doc_id``, the counts that the rules look at, ``host`` and a ``text_hash`` of text and host.
 
     Words are the runs between ASCII white space, and only lines with a word count. Without text all counts are 0.
     """
-    parts = texts_of(docs, host_of(F.col("source")).alias("host"), text_hash()).withColumns(
+    host = host_of(F.col("source"))
+    parts = texts_of(docs, host.alias("host"), text_hash(host)).withColumns(
         {
             "words": F.regexp_extract_all("text", F.lit(WORD), 0),
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
@@ -167,4 +167,4 @@ def judge_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The rows, with all their columns, that ``judge_documents`` keeps."""
-    return kept_rows(docs, judge_documents(docs, rules))
+    return kept_rows(docs, judge_documents(docs, rules), host_of(F.col("source")))

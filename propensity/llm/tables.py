@@ -1,14 +1,20 @@
 """Column expressions and joins that the corpus operators share. None of them runs Python on the executors."""
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from propensity.runtime import cut_lineage, shuffle_width
 
 MAX_BROADCAST_KEYS = 1_000_000
+MAX_SPREAD_ROWS = 100_000
+
+# A word is a run of anything but ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
 
 # An aggregate that can be applied to its own partial results (sum, min or max), and what it is applied to.
 Total = tuple[Callable[[Column | str], Column], Column | str]
@@ -19,9 +25,9 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def text_hash() -> Column:
-    """The column ``text_hash``, which tells apart rows that share a ``doc_id`` or have none."""
-    return F.xxhash64(whole_text()).alias("text_hash")
+def text_hash(*others: Column) -> Column:
+    """The column ``text_hash``, which tells rows that share a ``doc_id``, or have none, apart by text and ``others``."""
+    return F.xxhash64(whole_text(), *others).alias("text_hash")
 
 
 def row_key() -> Column:
@@ -34,6 +40,19 @@ def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), *others)
 
 
+def spread_small(docs: DataFrame) -> DataFrame:
+    """Give every core a share of a small table that is stored in few files; any other stays where it is."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return docs if len(docs.inputFiles()) >= cores or docs.count() > MAX_SPREAD_ROWS else docs.repartition(cores)
+
+
+def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A model-sized table, written into the plan as one literal."""
+    struct = StructType.fromDDL(schema)
+    records = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), ArrayType(struct))))
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and no other letter."""
     is_ascii = F.length(text) == F.octet_length(text)
@@ -69,16 +88,16 @@ def join_side(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
-def kept_rows(docs: DataFrame, verdicts: DataFrame, repeats: bool = True) -> DataFrame:
+def kept_rows(docs: DataFrame, verdicts: DataFrame, *hashed: Column, repeats: bool = True) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``verdicts`` keeps.
 
-    ``verdicts`` has ``doc_id``, ``text_hash`` and ``kept`` for every row. Where it keeps some but not all of
-    the rows with one id and text, or if ``repeats`` are not wanted, exactly one of them stays.
+    ``verdicts`` has ``doc_id``, ``text_hash(*hashed)`` and ``kept`` for every row. Where it keeps some but not all
+    of the rows with one id and hash, or if ``repeats`` are not wanted, exactly one of them stays.
     """
     all_stay = F.every("kept") & (F.lit(repeats) | (F.count("*") == 1))
     fates = verdicts.groupBy(row_key().alias("key")).agg(F.bool_or("kept").alias("some"), all_stay.alias("all"))
     losers = cut_lineage(fates.where(~F.col("all")).drop("all"))
-    rows = docs.select("doc_id", text_hash(), F.struct("*").alias("row")).select(row_key().alias("key"), "row")
+    rows = docs.select("doc_id", text_hash(*hashed), F.struct("*").alias("row")).select(row_key().alias("key"), "row")
     kept = rows.join(join_side(losers), "key", "left_anti")
     thinned = losers.where(F.col("some"))
     if not thinned.isEmpty():
