@@ -6,93 +6,42 @@ if the paragraph also contains most of one of that family's templates.
 """
 
 import math
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from propensity.functions.values import sql_text
+from propensity.llm.license_examples import (
+    MIN_SIMILARITY,
+    grams_of,
+    labelled_examples,
+    ordinary_paragraphs,
+    paragraphs_of,
+    template_shares,
+    words_of,
+)
 from propensity.llm.license_texts import UNKNOWN, labelled_notices
-from propensity.llm.tables import let, row_key, text_hash, texts_of
-from propensity.runtime import cut_lineage, local_table
+from propensity.llm.tables import constant_table, let, row_key, text_hash, texts_of
+from propensity.runtime import cut_lineage
 
-MAX_NOTICE_BYTES = 4 << 20
-MIN_SIMILARITY = 0.6
-
-# A line break ends a paragraph unless the line stops in the middle of a sentence.
-PARAGRAPH_BREAK = r"\n(?<![\p{Ll},]\r?\n)"
+MAX_NOTICE_CHARS = 4 << 20
 
 _EXAMPLES_PER_FAMILY = 240
-_BACKGROUND_CHARS = 1_000
-_HELD_OUT_ONE_IN = 5
-_DROP_ONE_WORD_IN = 16
 
 _PARAGRAPH = ["key", "paragraph_no"]
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), F.lit(r"[\pL\pN]+"), 0)
-
-
-def _grams(words: Column) -> Column:
-    """The distinct words and word pairs of a short text."""
-
-    def grams(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
-        return F.array_distinct(F.array_compact(F.concat(words, pairs)))
-
-    return let(words, grams)
-
-
-def _paragraphs(docs: DataFrame) -> DataFrame:
-    numbered = F.posexplode(F.split("text", PARAGRAPH_BREAK)).alias("paragraph_no", "paragraph")
-    return texts_of(docs, text_hash()).select(row_key().alias("key"), numbered)
-
-
 def _log_sum_exp(logits: Sequence[Column]) -> Column:
-    def total(values: Column) -> Column:
-        return let(F.array_max(values), lambda top: top + F.log(F.aggregate(values, F.lit(0.0), lambda s, x: s + F.exp(x - top))))
-
-    return let(F.array(*logits), total)
-
-
-def _template_shares(notices: DataFrame) -> DataFrame:
-    """Each ``gram``'s ``share`` of its template. The fewer families use a gram, the more it weighs."""
-    grams = notices.where(F.col("family") != UNKNOWN).select("family", "template", F.explode("grams").alias("gram"))
-    weighted = grams.withColumn("weight", 1 / F.size(F.collect_set("family").over(Window.partitionBy("gram"))))
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("family", "template"))
-    return cut_lineage(weighted.select("family", "template", "gram", share.alias("share")))
-
-
-def _background(docs: DataFrame, templates: DataFrame, size: int) -> DataFrame:
-    """The ``grams`` of up to ``size`` distinct paragraphs, drawn by hash, that resemble no template."""
-    drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(max(docs.count(), 1))) < size)
-    paragraphs = _paragraphs(drawn).select(F.left("paragraph", F.lit(_BACKGROUND_CHARS)).alias("paragraph")).distinct()
-    sample = paragraphs.withColumn("draw", F.xxhash64("paragraph")).orderBy("draw").limit(size)
-    sample = cut_lineage(sample.select("draw", _grams(_words(F.col("paragraph"))).alias("grams")))
-    matches = sample.select("draw", F.explode("grams").alias("gram")).join(F.broadcast(templates), "gram")
-    notices = matches.groupBy("draw", "family", "template").agg(F.sum("share").alias("similarity"))
-    return sample.join(F.broadcast(notices.where(F.col("similarity") >= MIN_SIMILARITY)), "draw", "left_anti")
-
-
-def _examples(notices: DataFrame, background: DataFrame, unknown: int) -> DataFrame:
-    """Labelled ``grams``: each notice as it is, with words left out and inside a paragraph, and the background."""
-    variants = notices.withColumn("variant", F.explode(F.sequence(F.lit(0), F.col("n_variants") - 1)))
-    variants = variants.withColumn("draw", F.xxhash64("template", "variant"))
-    stays = F.col("variant") % 3 != 2
-    words = F.filter("words", lambda _, i: stays | (F.pmod(F.xxhash64("draw", i), F.lit(_DROP_ONE_WORD_IN)) > 0))
-    slot = F.pmod("draw", F.lit(256)).alias("slot")
-    contexts = background.groupBy(slot).agg(F.min_by("grams", "draw").alias("context"))
-    placed = variants.withColumn("slot", F.when(F.col("variant") % 2 == 1, slot)).join(F.broadcast(contexts), "slot", "left")
-    grams = F.array_union(_grams(words), F.coalesce("context", F.array().cast("array<string>")))
-    held_out = F.pmod("draw", F.lit(_HELD_OUT_ONE_IN)) == 0
-    return placed.select("label", grams.alias("grams"), (held_out & (F.col("variant") > 0)).alias("held_out")).union(
-        background.select(F.lit(unknown), "grams", held_out)
-    )
+    def total(values: Column, top: Column) -> Column:
+        return top + F.log(F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + F.exp(value - top)))
+
+    return let(F.array(*logits), lambda values: let(F.array_max(values), lambda top: total(values, top)))
 
 
 class LicenseModel(NamedTuple):
@@ -103,6 +52,7 @@ class LicenseModel(NamedTuple):
         weights: Each ``gram``, its number ``feature`` and its ``weights`` for all classes.
         intercepts: One for each class.
         calibration: The slope and offset that turn the log-odds of being a notice into calibrated ones.
+        cues: The words of which a paragraph needs at least one to be classified as a notice.
         templates: Each ``gram``'s ``share`` of each ``template`` of each ``family``.
     """
 
@@ -110,6 +60,7 @@ class LicenseModel(NamedTuple):
     weights: DataFrame
     intercepts: list[float]
     calibration: tuple[float, float]
+    cues: list[str]
     templates: DataFrame
 
     @classmethod
@@ -123,35 +74,43 @@ class LicenseModel(NamedTuple):
         """
         spark, notices = docs.sparkSession, sorted(set(notices or labelled_notices()))
         sizes = Counter(family for family, _ in notices)
-        if UNKNOWN not in sizes or len(sizes) < 2 or sum(len(text) for _, text in notices) > MAX_NOTICE_BYTES:
-            raise ValueError(f"notices need a family and the class {UNKNOWN}, in at most {MAX_NOTICE_BYTES} characters")
+        if UNKNOWN not in sizes or len(sizes) < 2 or sum(len(text) for _, text in notices) > MAX_NOTICE_CHARS:
+            raise ValueError(f"notices need a family and the class {UNKNOWN}, in at most {MAX_NOTICE_CHARS} characters")
         classes = [*sorted(set(sizes) - {UNKNOWN}), UNKNOWN]
         rows = [(f, classes.index(f), text, max(math.ceil(_EXAMPLES_PER_FAMILY / sizes[f]), 6)) for f, text in notices]
-        known = local_table(spark, rows, "family string, label int, template string, n_variants int").coalesce(1)
-        known = known.withColumn("words", _words(F.col("template"))).withColumn("grams", _grams(F.col("words")))
-        templates = _template_shares(known)
+        known = constant_table(spark, rows, "family string, label int, template string, n_variants int")
+        known = known.withColumn("words", words_of(F.col("template"))).withColumn("grams", grams_of(F.col("words")))
+        templates = template_shares(known)
+        background = ordinary_paragraphs(docs, templates, background_paragraphs)
 
-        vectoriser = CountVectorizer(inputCol="grams", outputCol="features", binary=True, vocabSize=MAX_NOTICE_BYTES)
+        vectoriser = CountVectorizer(inputCol="grams", outputCol="features", binary=True, vocabSize=MAX_NOTICE_CHARS)
         vectoriser = vectoriser.fit(known)
-        examples = _examples(known, _background(docs, templates, background_paragraphs), len(classes) - 1)
+        examples = labelled_examples(known, background, len(classes) - 1)
         examples = cut_lineage(vectoriser.transform(examples).drop("grams").coalesce(1))
-        regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40, tol=1e-4)
-        fitted = regression.fit(examples.where("NOT held_out"))
+        learner = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40, tol=1e-4)
+        fitted = learner.fit(examples.where("NOT held_out"))
 
-        held_out = fitted.transform(examples.where("held_out")).select("label", vector_to_array("rawPrediction").alias("z"))
-        *logits, unknown = [F.col("z")[k] for k in range(len(classes))]
+        held_out = fitted.transform(examples.where("held_out")).withColumn("logits", vector_to_array("rawPrediction"))
+        *logits, unknown = [F.col("logits")[k] for k in range(len(classes))]
         odds = held_out.select((F.col("label") < len(logits)).alias("is_notice"), _log_sum_exp(logits) - unknown)
-        weights = zip(vectoriser.vocabulary, range(fitted.numFeatures), fitted.coefficientMatrix.toArray().T.tolist())
-        table = local_table(spark, weights, "gram string, feature int, weights array<double>")
-        return cls(classes[:-1], table, list(map(float, fitted.interceptVector)), _platt(odds.collect()), templates)
+        calibration, intercepts = _platt(odds.collect()), list(map(float, fitted.interceptVector))
+
+        weights = dict(zip(vectoriser.vocabulary, fitted.coefficientMatrix.toArray().T.tolist()))
+        numbered = ((gram, feature, weights[gram]) for feature, gram in enumerate(weights))
+        table = constant_table(spark, numbered, "gram string, feature int, weights array<double>")
+        usage = background.select(F.explode("grams").alias("gram")).join(F.broadcast(table), "gram").groupBy("gram")
+        cues = _cues(weights, intercepts, calibration, dict(usage.count().collect()))
+        return cls(classes[:-1], table, intercepts, calibration, cues, templates)
 
     def classify_paragraphs(self, docs: DataFrame) -> DataFrame:
         """The paragraphs that are more likely a notice than not, with their ``grams``.
 
         Each has its likeliest ``family``, the ``probability`` of that, and ``p_unknown``. Ties go to the first
-        family by name. A paragraph without any gram of the model is unknown.
+        family by name. A paragraph without any of the ``cues`` is certain to be unknown and never leaves the scan.
         """
-        words = _paragraphs(docs).select(*_PARAGRAPH, _words(F.col("paragraph")).alias("word"))
+        cues = ", ".join(map(sql_text, self.cues))
+        if_cued = F.expr(f"explode(filter(array(words), found -> exists(found, word -> word IN ({cues})))) AS word")
+        words = paragraphs_of(docs).withColumn("words", words_of(F.col("paragraph"))).select(*_PARAGRAPH, if_cued)
         following = F.slice("word", 2, F.size("word")).alias("following")
         pairs = words.select(*_PARAGRAPH, F.inline(F.arrays_zip("word", following)))
         gram = F.explode(F.array("word", F.concat("word", F.lit(" "), "following"))).alias("gram")
@@ -181,7 +140,7 @@ class LicenseModel(NamedTuple):
         shares = grams.join(F.broadcast(self.templates), ["family", "gram"], "left").groupBy(*prediction, "template")
         compared = shares.agg(F.round(F.zeroifnull(F.sum("share")), 9).alias("similarity"))
         nearest = compared.groupBy(prediction).agg(F.max(F.struct("similarity", "template")).alias("nearest"))
-        return nearest.select(*prediction, "nearest.*", (F.col("nearest.similarity") >= min_similarity).alias("confirmed"))
+        return nearest.select(*prediction, "nearest.*").withColumn("confirmed", F.col("similarity") >= min_similarity)
 
     def scan(self, docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
         """Per row: ``doc_id``, its likeliest confirmed ``license`` and that notice's ``probability``.
@@ -199,7 +158,29 @@ class LicenseModel(NamedTuple):
         )
         rows = texts_of(docs, text_hash()).select("doc_id", row_key().alias("key")).join(per_text, "key", "left")
         lists = [F.coalesce(name, F.array()).alias(name) for name in ("families", "notices")]
-        return rows.select("doc_id", F.coalesce("best.family", F.lit(UNKNOWN)).alias("license"), "best.probability", *lists)
+        likeliest = F.coalesce("best.family", F.lit(UNKNOWN)).alias("license")
+        return rows.select("doc_id", likeliest, "best.probability", *lists)
+
+
+def _cues(
+    weights: Mapping[str, list[float]],
+    intercepts: list[float],
+    calibration: tuple[float, float],
+    usage: Mapping[str, int],
+) -> list[str]:
+    """Set words aside, the most used first, for as long as no paragraph made of those alone could be a notice."""
+    (slope, offset), grams_with = calibration, defaultdict(list)
+    for gram in weights:
+        for word in set(gram.split()):
+            grams_with[word].append(gram)
+    harmless, highest = set(), [bias - intercepts[-1] for bias in intercepts[:-1]]
+    for word in sorted(grams_with, key=lambda word: (-usage.get(word, 0), word)):
+        added = [weights[gram] for gram in grams_with[word] if set(gram.split()) - {word} <= harmless]
+        raised = [odds + sum(max(row[k] - row[-1], 0) for row in added) for k, odds in enumerate(highest)]
+        if slope > 0 > slope * math.log(sum(map(math.exp, raised))) + offset:
+            harmless.add(word)
+            highest = raised
+    return sorted(grams_with.keys() - harmless)
 
 
 def _platt(examples: Sequence[tuple[bool, float]], steps: int = 30) -> tuple[float, float]:
