@@ -77,13 +77,17 @@ def _pre_token_encoder(tokenizer: Tokenizer) -> Callable[[bytes], list[int]]:
     return encode
 
 
-def _streams(docs: DataFrame, docs_per_stream: int, seed: int) -> DataFrame:
-    """Deal the documents into streams, each in a seeded order that does not depend on how they are stored."""
+def _streams(docs: DataFrame, capacity: int, docs_per_stream: int, seed: int) -> DataFrame:
+    """Deal the documents into streams, each in a seeded order that does not depend on how they are stored.
+
+    Short texts come last, longest first, and fill the gaps that would else be left as padding when a stream ends.
+    """
     n_streams = max(math.ceil(docs.count() / docs_per_stream), 1)
     n_tasks = min(n_streams, shuffle_width(docs.sparkSession))
     drawn = texts_of(docs).withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
     dealt = drawn.withColumn("stream", F.pmod("draw", F.lit(n_streams)).cast("int"))
-    return dealt.repartitionById(n_tasks, "stream").sortWithinPartitions("stream", "draw", "doc_id").drop("draw")
+    order = "stream", F.least(F.octet_length("text"), F.lit(2 * capacity)).desc(), "draw", "doc_id"
+    return dealt.repartitionById(n_tasks, "stream").sortWithinPartitions(*order).drop("draw")
 
 
 def pack_documents(
@@ -142,7 +146,7 @@ def pack_documents(
             )
 
     schema = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-    return _streams(docs, docs_per_stream, seed).mapInArrow(pack, schema)
+    return _streams(docs, capacity, docs_per_stream, seed).mapInArrow(pack, schema)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 1_024, pad_id: int = 0) -> DataFrame:
