@@ -18,9 +18,8 @@ from propensity.llm.near_duplicates import group_near_copies
 from propensity.llm.packing import pack_documents
 from propensity.llm.quality import judge_documents
 from propensity.llm.sharding import assign_shards
-from propensity.llm.tables import row_key, whole_text
+from propensity.llm.tables import row_key, spread_small, texts_of
 from propensity.llm.token_counts import count_tokens
-from propensity.runtime import spread
 from propensity.sources.tables import read_table
 
 COUNTING_TOKENIZER = "word_bpe_49k.json"
@@ -34,7 +33,7 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def _documents(spark: SparkSession, source: str) -> DataFrame:
-    return spread(read_table(spark, source, "documents"), "doc_id")
+    return spread_small(read_table(spark, source, "documents"))
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -98,9 +97,9 @@ def shard_places(spark: SparkSession, source: str, shards: int = 16, seed: int =
     ``size`` is the text's bytes and one for a separator. ``law`` says that rows are what is balanced; such shards
     are dealt anew when one is added, so there is no ``grown_shard``.
     """
-    size = (F.octet_length(whole_text()).cast("long") + 1).alias("size")
-    rows = read_table(spark, source, "documents").select("doc_id", "source", size, F.crc32(whole_text()).alias("text_crc32"))
-    places = assign_shards(rows, shards, seed).withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
+    texts = texts_of(read_table(spark, source, "documents"), "source")
+    rows = texts.selectExpr("doc_id", "source", "octet_length(text) + 1L AS size", "crc32(text) AS text_crc32")
+    places = assign_shards(rows, shards, seed).selectExpr("*", "'rows' AS law", "int(NULL) AS grown_shard")
     return _first(places, "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 

@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from propensity.llm.tables import whole_text
+from propensity.llm.tables import constant_table, whole_text
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.02
@@ -44,11 +44,13 @@ def train_dictionaries(
 
     The sample is an excerpt from the middle of up to ``docs_per_language`` texts, drawn by their hash, of each of
     the ``max_languages`` most frequent labels. So the result has at most ``max_languages * dictionary_bytes`` bytes.
+    It lists the most frequent language first.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"), F.xxhash64("text").alias("draw"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n_texts"))
-    languages = F.broadcast(sizes.orderBy(F.desc("n_texts"), "lang").limit(max_languages))
+    frequent = sizes.orderBy(F.desc("n_texts"), "lang").limit(max_languages).collect()
+    languages = F.broadcast(constant_table(docs.sparkSession, frequent, "lang string, n_texts long"))
 
     # Only about twice the wanted number of distinct texts leave the scan, however frequent a language or a text is.
     drawn = labelled.join(languages, "lang").where(F.pmod("draw", "n_texts") < 2 * docs_per_language)
@@ -65,7 +67,8 @@ def train_dictionaries(
             room -= len(parts[-1])
         return pa.table({"lang": sample["lang"][:1], "content": [b"".join(parts)]})
 
-    return dict(sorted(excerpts.groupBy("lang").applyInArrow(build, "lang string, content binary").collect()))
+    contents = dict(excerpts.groupBy("lang").applyInArrow(build, "lang string, content binary").collect())
+    return {language: contents[language] for language, _ in frequent if language in contents}
 
 
 def _compressor(content: bytes | None) -> zstandard.ZstdCompressor:
@@ -82,16 +85,17 @@ def _guess(text: str, compressors: Mapping[str, zstandard.ZstdCompressor], unaid
     def size(compressor: zstandard.ZstdCompressor) -> int:
         return sum(len(compressor.compress(block)) for block in blocks)
 
-    (smallest, language), *others = sorted((size(compressor), name) for name, compressor in compressors.items())
-    runner_up = others[0][0] if others else size(unaided)
-    return Guess(language, max(1 - smallest / runner_up, 0.0))
+    sizes = {language: size(compressor) for language, compressor in compressors.items()}
+    best, *others = sorted(sizes, key=sizes.get)
+    runner_up = sizes[others[0]] if others else size(unaided)
+    return Guess(best, max(1 - sizes[best] / runner_up, 0.0))
 
 
 def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1 and ``rejected`` to each row, in place of columns of those names.
 
     Only the text is read. The score is the margin over the second-best dictionary or, if there is only one, over
-    compressing without any; below ``min_margin`` the row is rejected. Ties go to the first language by name, with a
+    compressing without any; below ``min_margin`` the row is rejected. Ties go to the language listed first, with a
     score of 0. A text that is null or has no letter is ``und`` and rejected, and so is any without dictionaries.
     """
     contents = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))

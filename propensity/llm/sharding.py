@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensity.operators.ranking import running_totals
-from propensity.runtime import shuffle_width
+from propensity.runtime import cut_lineage, shuffle_width
 
 
 def assign_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
@@ -30,7 +30,7 @@ def assign_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
         F.struct("*").alias("row"),
         F.lit(1).alias("own"),
     )
-    ranked = running_totals(drawn, ["source"], ["draw", "tie"], ["own"])
+    ranked = running_totals(cut_lineage(drawn), ["source"], ["draw", "tie"], ["own"])
     fraction = (F.col("own_through") - 0.5) / F.col("own_total")
     # Sources of one size tie at every rank; their hash spreads small sources without regard to their names.
     mixed = ranked.select(fraction.alias("fraction"), F.xxhash64(F.lit(seed), "source").alias("tie"), "source", "row")
