@@ -13,7 +13,7 @@ from propensity.llm.minhash import MinHash
 from propensity.llm.near_duplicates import drop_near_copies
 from propensity.llm.packing import pack_documents
 from propensity.llm.quality import drop_low_quality
-from propensity.runtime import spread
+from propensity.llm.tables import spread_small
 from propensity.sources.folders import output_folder
 from propensity.sources.tables import read_table
 
@@ -23,22 +23,22 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     If no document has a label, no language is known and all go.
     """
-    return drop_unidentified(spread(docs, "doc_id"), train_dictionaries(docs))
+    return drop_unidentified(spread_small(docs), train_dictionaries(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive documents, null texts among them, and all those of hosts that mostly fail."""
-    return drop_low_quality(spread(docs, "doc_id"))
+    return drop_low_quality(spread_small(docs))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ at most in the case of A to Z, keep one row with the largest id; null equals empty."""
-    return drop_copies(spread(docs, "doc_id"))
+    return drop_copies(spread_small(docs))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by 80% of their five-word shingles; texts without words all stay."""
-    return drop_near_copies(spread(docs, "doc_id"), MinHash(percent=80, shingle_words=5))
+    return drop_near_copies(spread_small(docs), MinHash(percent=80, shingle_words=5))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
