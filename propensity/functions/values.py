@@ -5,11 +5,14 @@ JVM instead of one for every operator in them.
 """
 
 import json
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MAX_SCANNED, _VALUES_PER_BUCKET = 32, 4
+
 
 def sql_name(name: str) -> str:
     """Quote a column name for use in SQL text."""
@@ -66,9 +69,17 @@ def double_array(values: Iterable[float]) -> Column:
 
 
 def position_in(values: Sequence[str], text: Column) -> Column:
-    """The place of ``text`` among ``values`` from 1, or 0 if it is not listed."""
-    listed = F.from_json(F.lit(json.dumps(list(values))), "array<string>")
-    return F.array_position(listed, text).cast("int")
+    """The place of ``text`` among ``values`` from 1, or 0 if it is not listed. A long list becomes a hash table."""
+    if len(values) <= _MAX_SCANNED:
+        return F.array_position(F.from_json(F.lit(json.dumps(list(values))), "array<string>"), text).cast("int")
+    buckets = [{"texts": [], "places": [0]} for _ in range(len(values) // _VALUES_PER_BUCKET)]
+    for place, value in enumerate(values, 1):
+        bucket = buckets[zlib.crc32(value.encode()) % len(buckets)]
+        bucket["texts"].append(value)
+        bucket["places"].append(place)
+    table = F.from_json(F.lit(json.dumps(buckets)), "array<struct<texts: array<string>, places: array<int>>>")
+    own = F.get(table, (F.crc32(text) % len(buckets)).cast("int"))
+    return F.get(own["places"], F.array_position(own["texts"], text).cast("int"))
 
 
 def computed_once(value: Column) -> Column:

@@ -4,6 +4,10 @@ Coefficient arrays have the axes (penalty, subset, feature). A *subset* is a wei
 such as all of them or all but one fold; subset 0 is always the whole. Feature 0 is the intercept.
 """
 
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
+from typing import NamedTuple
+
 import numpy as np
 
 # A variance below this share of the mean square is rounding noise.
@@ -16,36 +20,71 @@ _MAX_INNER_STEPS = 2_000
 # Keeps the Newton system solvable when features are collinear.
 _DAMPING = 1e-11
 
+# A level of a wide category may rest on a single row, so its quadratic model is trusted only this far.
+_MAX_LEVEL_STEP = 8.0
+_BISECTIONS = 40
+
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 1 / (1 + np.exp(np.minimum(-margin, _MAX_EXPONENT)))
 
 
+class Features(NamedTuple):
+    """Rows of features: a ``dense`` matrix, then the indicators of *wide* categories, held only as their ``codes``."""
+
+    dense: np.ndarray
+    codes: np.ndarray
+    widths: tuple[int, ...]
+
+    def rows(self, chosen: np.ndarray) -> "Features":
+        """Some of the rows."""
+        return Features(self.dense[chosen], self.codes[:, chosen], self.widths)
+
+    def wide_margins(self, models: np.ndarray) -> Iterator[np.ndarray]:
+        """What each wide category adds to the margin of each (model, row)."""
+        for codes, part in zip(self.codes, _wide_parts(self.dense.shape[1], self.widths)):
+            yield np.pad(models[:, part], ((0, 0), (1, 0))).take(codes, axis=1)
+
+    def wide_sums(self, values: np.ndarray, factors: np.ndarray | int = 1) -> Iterator[np.ndarray]:
+        """For each wide category, the sums of (model, row) ``values`` times the rows' ``factors`` at each level."""
+        for codes, width in zip(self.codes, self.widths):
+            yield np.stack([np.bincount(codes, row * factors, width + 1)[1:] for row in values])
+
+
+def _wide_parts(dense: int, widths: Sequence[int]) -> list[slice]:
+    return [slice(*ends) for ends in pairwise(accumulate(widths, initial=dense))]
+
+
 class LossBlock:
     """A block of rows on which the log-loss and its derivatives are summed.
 
-    ``x`` holds the intercept, ``numeric`` columns and then 0/1 indicators. ``weights`` has a row per subset.
+    The dense features are the intercept, ``numeric`` columns and 0/1 indicators. ``weights`` has a row per subset.
     """
 
-    def __init__(self, x: np.ndarray, y: np.ndarray, weights: np.ndarray, numeric: int):
-        self._weights, self._first_indicator = weights, 1 + numeric
+    def __init__(self, x: Features, y: np.ndarray, weights: np.ndarray, numeric: int):
+        self._x, self._weights, self._first_indicator = x, weights, 1 + numeric
         # With the positives' signs flipped, a margin is the log-odds against the row's own label.
-        self._signed = np.ascontiguousarray(x.T * (1 - 2 * y))
-        self._with_squares = np.hstack([x, x[:, : self._first_indicator] ** 2])
+        self._signs = 1 - 2 * y
+        self._signed = np.ascontiguousarray(x.dense.T * self._signs)
+        self._with_squares = np.hstack([x.dense, x.dense[:, : self._first_indicator] ** 2])
 
     def sums(self, coefficients: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each model's loss, gradient, and first row and diagonal of its Hessian; then each penalty's Hessian."""
-        shape, size = coefficients.shape, coefficients.shape[-1]
-        in_use = coefficients.any(axis=1)
-        needed = in_use.any(axis=0)
-        margins = coefficients.reshape(-1, size)[:, needed] @ self._signed[needed]
-        loss, residual, curvature = self._row_terms(margins.reshape(*shape[:2], -1))
-
-        gradient = residual.reshape(margins.shape) @ self._signed.T
-        first_row, squares = np.hsplit(curvature.reshape(margins.shape) @ self._with_squares, [size])
+        """Each model's loss, gradient, and first row and diagonal of its Hessian; then each penalty's dense Hessian."""
+        shape, dense = coefficients.shape, len(self._signed)
+        models, in_use = coefficients.reshape(-1, shape[-1]), coefficients[..., :dense].any(axis=1)
+        needed = np.flatnonzero(in_use.any(axis=0))
+        margins = models[:, needed] @ self._signed[needed]
+        for added in self._x.wide_margins(models):
+            margins += added * self._signs
+        loss, *derivatives = self._row_terms(margins.reshape(*shape[:2], -1))
+        residual, curvature = (per_row.reshape(margins.shape) for per_row in derivatives)
+
+        gradient = np.hstack([residual @ self._signed.T, *self._x.wide_sums(residual, self._signs)])
+        first_row, squares = np.hsplit(curvature @ self._with_squares, [dense])
+        first_row = np.hstack([first_row, *self._x.wide_sums(curvature)])
         diagonal = np.hstack([squares, first_row[:, self._first_indicator :]])
-        hessians = np.stack(list(map(self._hessian, curvature[:, 0], in_use)))
+        hessians = np.stack(list(map(self._hessian, curvature[:: shape[1]], in_use)))
         return loss, gradient.reshape(shape), first_row.reshape(shape), diagonal.reshape(shape), hessians
 
     def _row_terms(self, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,31 +120,52 @@ def newton_step(
     lasso: np.ndarray,
     ridge: np.ndarray,
     varies: np.ndarray,
+    wide: Sequence[int] = (),
 ) -> np.ndarray:
     """The coefficients that minimise the penalty plus a quadratic model of the loss.
 
     The intercept is eliminated and features are scaled to unit curvature. What remains of the Hessian
-    is a correlation matrix, which hardly differs between subsets and is shared by them. That affects
-    only the speed of convergence: the gradients, and so the solutions, are each subset's own.
+    is a correlation matrix, which hardly differs between subsets and is shared by them. Each ``wide``
+    category is solved apart from the other features. Both affect only the speed of convergence: the
+    gradients, and so the solutions, are exact.
     """
     gradient, first_row, diagonal, hessians = derivatives
     centre, spread = _centre_and_spread(first_row, diagonal)
-    free = varies & (spread > 0)
-    unit = np.where(free, spread, 1)
-    correlation = _correlations(hessians)
+    total, dense = np.maximum(first_row[..., 0], _TINY), np.s_[..., : hessians.shape[-1]]
+    free = (varies & (spread > 0))[dense]
+    unit, correlation = np.where(free, spread[dense], 1), _correlations(hessians)
 
-    start = coefficients * unit
-    slope = free * (gradient - gradient[..., :1] * centre) / unit
+    start = coefficients[dense] * unit
+    slope = free * (gradient - gradient[..., :1] * centre)[dense] / unit
     if lasso.any() or ridge.any():
-        end = _minimise_penalised(start, slope, correlation, lasso / unit, ridge / unit**2, free)
+        end = _minimise_penalised(start, slope, correlation, lasso[dense] / unit, ridge[dense] / unit**2, free)
     else:
         end = start - np.linalg.solve(correlation, slope.mT).mT
 
-    moved = np.where(free, end / unit, coefficients)
-    moved[..., 0] -= gradient[..., 0] / np.maximum(first_row[..., 0], _TINY) + np.vecdot(centre, moved - coefficients)
+    moved = coefficients.copy()
+    moved[dense] = np.where(free, end / unit, coefficients[dense])
+    for part in _wide_parts(hessians.shape[-1], wide):
+        terms = [each[..., part] for each in (coefficients, gradient, first_row * varies, lasso, ridge)]
+        moved[..., part] = _minimise_levels(terms, gradient[..., 0], total)
+    moved[..., 0] -= gradient[..., 0] / total + np.vecdot(centre, moved - coefficients)
     return moved
 
 
+def _minimise_levels(terms: Sequence[np.ndarray], intercept_gradient: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Levels share no rows, so each has a closed form given the intercept's shift, which bisection finds."""
+    start, gradient, curvature, lasso, ridge = terms
+    free = curvature > np.sqrt(_TINY)
+    unshifted, stiffness = curvature * start - gradient, np.where(free, curvature + ridge, 1)
+    lowest, highest = start - _MAX_LEVEL_STEP * free, start + _MAX_LEVEL_STEP * free
+    shift = np.zeros(start.shape[:-1])
+    for halving in range(_BISECTIONS):
+        pull = unshifted - curvature * shift[..., None]
+        end = np.clip((pull - np.clip(pull, -lasso, lasso)) / stiffness, lowest, highest)
+        slope = intercept_gradient + total * (1 + _DAMPING) * shift + np.vecdot(curvature, end - start)
+        shift -= np.sign(slope) * _MAX_LEVEL_STEP / 2**halving
+    return end
+
+
 def _centre_and_spread(first_row: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each feature's curvature-weighted mean, and its spread around that; 0 if the spread is only noise."""
     centre = first_row / np.maximum(first_row[..., :1], _TINY)

@@ -6,7 +6,7 @@ bits that survive all predictors are its votes.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 
@@ -19,13 +19,14 @@ _ALL_BITS = ~np.uint64(0)
 
 
 class VoteCounter:
-    """Counts the trees that vote positive, for rows of ``numeric`` values followed by level codes."""
+    """Counts the trees that vote positive, for rows of ``numeric`` values followed by codes below ``widths``."""
 
-    def __init__(self, trees: Sequence[Tree], numeric: int, categorical: int):
-        boxes = [_positive_boxes(tree, numeric, categorical) for tree in trees]
+    def __init__(self, trees: Sequence[Tree], numeric: int, widths: Sequence[int]):
+        starts = np.cumsum((0, *widths))
+        boxes = [_positive_boxes(tree, numeric, starts) for tree in trees]
         low, high, admitted = map(np.concatenate, zip(*boxes))
         parts = [slice(start, start + _LEAVES_PER_TABLE) for start in range(0, len(low), _LEAVES_PER_TABLE)]
-        self._tables = [_LeafTable(low[part], high[part], admitted[part]) for part in parts]
+        self._tables = [_LeafTable(low[part], high[part], admitted[part], starts) for part in parts]
 
     def votes(self, block: np.ndarray) -> np.ndarray:
         """Each row's number of votes."""
@@ -52,13 +53,13 @@ class VoteCounter:
 class _LeafTable:
     """For some leaves: per predictor and interval or level code, the bit set of the leaves that admit it."""
 
-    def __init__(self, low: np.ndarray, high: np.ndarray, admitted: np.ndarray):
+    def __init__(self, low: np.ndarray, high: np.ndarray, admitted: np.ndarray, starts: np.ndarray):
         self._edges, self._bits = [], []
         for lows, highs in zip(low.T, high.T):
             edges = np.unique(np.concatenate([[-np.inf], lows, highs]))
             self._edges.append(edges)
             self._bits.append(_bit_sets((edges[:, None] >= lows) & (edges[:, None] < highs)))
-        self._bits += map(_bit_sets, admitted.transpose(1, 2, 0))
+        self._bits += [_bit_sets(admitted.T[start:end]) for start, end in pairwise(starts)]
 
     def keys(self, block: np.ndarray) -> np.ndarray:
         """The interval or level code of each (predictor, row)."""
@@ -70,10 +71,12 @@ class _LeafTable:
         return [bits.take(key, axis=0, mode="clip") for bits, key in zip(self._bits, keys)]
 
 
-def _positive_boxes(tree: Tree, numeric: int, categorical: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _positive_boxes(tree: Tree, numeric: int, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The bounds ``low <= value < high`` and the admitted level codes of each leaf that votes positive."""
     low, high = np.full((len(tree), numeric), -np.inf), np.full((len(tree), numeric), np.inf)
-    admitted = np.ones((len(tree), categorical, tree.listed.shape[1]), dtype=bool)
+    admitted, (tested, code) = np.ones((len(tree), starts[-1]), dtype=bool), tree.listed.T
+    goes_left, predictor = ~admitted, np.repeat(numeric + np.arange(len(starts) - 1), np.diff(starts))
+    goes_left[tested, starts[tree.feature[tested] - numeric] + code] = True
     is_reached = np.arange(len(tree)) == 0
     for nodes in tree.tiers():
         for inherited in (low, high, admitted, is_reached):
@@ -85,9 +88,8 @@ def _positive_boxes(tree: Tree, numeric: int, categorical: int) -> tuple[np.ndar
         low[left + 1, axis] = np.maximum(low[by_cut, axis], cut)
 
         by_level = nodes[tree.feature[nodes] >= numeric]
-        left, axis = tree.left[by_level], tree.feature[by_level] - numeric
-        admitted[left, axis] &= tree.listed[by_level]
-        admitted[left + 1, axis] &= ~tree.listed[by_level]
+        admitted[tree.left[by_level]] &= goes_left[by_level] | (predictor != tree.feature[by_level, None])
+        admitted[tree.left[by_level] + 1] &= ~goes_left[by_level]
     is_positive = is_reached & ~tree.is_inner & (tree.score > MAJORITY)
     return low[is_positive], high[is_positive], admitted[is_positive]
 

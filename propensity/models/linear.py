@@ -15,7 +15,7 @@ from propensity.runtime import collect_bounded, local_table
 INTERCEPT = "intercept"
 SCORED, MISSING, UNKNOWN_LEVEL = "scored", "missing", "unknown_level"
 
-MAX_STORED_TERMS = 100_000
+MAX_STORED_TERMS = 2_000_000
 
 # Terms are summed at this scale, which is exact, so that two huge ones cannot overflow and cancel to NaN.
 _HEADROOM = 2.0**-64

@@ -4,8 +4,8 @@ The root is node 1 and node ``n`` has the children ``2n`` (left) and ``2n + 1``.
 value is strictly below the node's cut or its level is listed, and right in every other case.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, fields, replace
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby
 
@@ -31,7 +31,7 @@ class Tree:
         node_no: The node's number.
         feature: The index of the predictor that is tested, or ``LEAF``.
         cut: The cut of a numeric test, else NaN.
-        listed: For each level code, whether it goes left. Codes count from 1; 0 is any other level.
+        listed: Unlike the others, one row per level that goes left: the node's index and the level's code from 1.
         counts: The negative and positive rows that reach the node.
         mass: Their total case weights, which equal ``counts`` for unit weights.
         score: The probability that the node gives to the positive class.
@@ -45,6 +45,14 @@ class Tree:
     mass: np.ndarray
     score: np.ndarray
 
+    @classmethod
+    def of_leaves(cls, node_no: np.ndarray, counts: np.ndarray, mass: np.ndarray) -> "Tree":
+        """Nodes without tests, each scoring the share of positives in its ``mass``."""
+        size, total = len(node_no), mass.sum(axis=1)
+        score = np.divide(mass[:, 1], total, out=np.zeros(size), where=total > 0)
+        no_levels = np.empty((0, 2), dtype=np.int64)
+        return cls(node_no, np.full(size, LEAF), np.full(size, np.nan), no_levels, counts.astype(np.int64), mass, score)
+
     def __len__(self) -> int:
         return len(self.node_no)
 
@@ -97,14 +105,11 @@ class Tree:
 
     def keeping(self, splits: np.ndarray) -> "Tree":
         """The subtree with only the tests marked in ``splits``."""
-        trimmed = replace(
-            self,
-            feature=np.where(splits, self.feature, LEAF),
-            cut=np.where(splits, self.cut, np.nan),
-            listed=self.listed & splits[:, None],
-        )
         kept = self.ends(splits) == np.arange(len(self))
-        return Tree(*[getattr(trimmed, field.name)[kept] for field in fields(Tree)])
+        node, code = self.listed[(splits & kept)[self.listed[:, 0]]].T
+        feature, cut = np.where(splits, self.feature, LEAF)[kept], np.where(splits, self.cut, np.nan)[kept]
+        listed = np.column_stack([kept.cumsum()[node] - 1, code])
+        return Tree(self.node_no[kept], feature, cut, listed, self.counts[kept], self.mass[kept], self.score[kept])
 
 
 @dataclass(frozen=True, eq=False)
@@ -132,7 +137,8 @@ class Forest:
             return None, None, None
         name = self.layout.predictors[tree.feature[index]]
         if name in self.levels:
-            return name, None, [level for level, left in zip(self.levels[name], tree.listed[index, 1:]) if left]
+            codes = np.sort(tree.listed[tree.listed[:, 0] == index, 1])
+            return name, None, [self.levels[name][code - 1] for code in codes.tolist()]
         return name, None if np.isnan(tree.cut[index]) else float(tree.cut[index]), None
 
     def to_table(self, spark: SparkSession, model_name: str) -> DataFrame:
@@ -166,19 +172,18 @@ class Forest:
                 found[feature].update(left_levels or ())
         levels = {name: tuple(sorted(values - {None})) for name, values in found.items()}
         trees = [[rows[key] for key in keys] for _, keys in groupby(sorted(rows), key=lambda key: key[0])]
-        return cls(layout, levels, [_tree_from_rows(tree, layout, levels) for tree in trees])
+        codes = {(name, level): code for name in levels for code, level in enumerate(levels[name], 1)}
+        return cls(layout, levels, [_tree_from_rows(tree, layout, codes) for tree in trees])
 
 
-def _tree_from_rows(rows: Sequence[Row], layout: Layout, levels: Levels) -> Tree:
+def _tree_from_rows(rows: Sequence[Row], layout: Layout, codes: Mapping[tuple[str, str], int]) -> Tree:
     tree_no, numbers, names, cuts, left_levels, scores = zip(*rows)
     needed = {1, *[2 * number + side for number, name in zip(numbers, names) if name is not None for side in (0, 1)]}
     if absent := needed.difference(numbers):
         raise ValueError(f"tree {tree_no[0]} lacks the nodes {sorted(absent)}")
 
-    listed = np.zeros((len(rows), 1 + max(map(len, levels.values()), default=0)), dtype=bool)
-    for index, (name, chosen) in enumerate(zip(names, left_levels)):
-        if name in levels and chosen:
-            listed[index, 1 : 1 + len(levels[name])] = [level in chosen for level in levels[name]]
+    tests = ((index, (names[index], level)) for index, chosen in enumerate(left_levels) for level in chosen or ())
+    listed = np.array(sorted({(index, codes[key]) for index, key in tests if key in codes}), np.int64).reshape(-1, 2)
     feature = [LEAF if name is None else layout.predictors.index(name) for name in names]
     cut = np.array([value if name in layout.numeric else None for name, value in zip(names, cuts)], dtype=float)
     no_rows = np.zeros((len(rows), 2), dtype=np.int64)

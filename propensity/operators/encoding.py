@@ -7,14 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegralType
 
-from propensity.functions.values import double_array, position_in, sql_name, stack
+from propensity.functions.values import position_in, sql_name, stack
 from propensity.layout import Layout, Levels
 from propensity.operators.ranking import row_numbers
 from propensity.operators.rows import join_group_figures
 from propensity.runtime import collect_bounded, local_table
 
-# Up to this many levels, over all columns, are written into expressions and models.
-MAX_LEVELS = 2_000
+# Up to this many levels, over all columns, are encoded by a projection rather than by joins.
+MAX_INLINE_LEVELS = 50_000
+
+# A model has an entry per level and must fit in the memory of each task.
+MAX_MODEL_LEVELS = 1_000_000
 
 # Sorting by these columns of ``level_counts`` gives level order.
 LEVEL_ORDER = ("code", "level")
@@ -55,17 +58,22 @@ def level_table(df: DataFrame, layout: Layout) -> DataFrame:
 
     Declared levels are listed even if unused. Any number of levels is fine.
     """
+    return number_levels(level_counts(df, layout), layout)
+
+
+def number_levels(counts: DataFrame, layout: Layout) -> DataFrame:
+    """The ``level_table`` of some ``level_counts``."""
     declared = [
         (name, level, code, 0) for name in layout.declared for code, level in enumerate(layout.declared[name], 1)
     ]
-    unused = local_table(df.sparkSession, declared, "column_name string, level string, code long, n long")
-    counts = level_counts(df, layout).select(unused.columns).union(unused)
+    unused = local_table(counts.sparkSession, declared, "column_name string, level string, code long, n long")
+    counts = counts.select(unused.columns).union(unused)
     counts = counts.groupBy("column_name", *LEVEL_ORDER).agg(F.sum("n").alias("n"))
     numbered = row_numbers(counts, ["column_name"], LEVEL_ORDER, "level_no")
     return numbered.select("column_name", "level", F.col("level_no").cast("int"), "n")
 
 
-def encode_levels(df: DataFrame, layout: Layout, table: DataFrame, max_inline: int = MAX_LEVELS) -> DataFrame:
+def encode_levels(df: DataFrame, layout: Layout, table: DataFrame, max_inline: int = MAX_INLINE_LEVELS) -> DataFrame:
     """Add ``<column>_no`` for each categorical predictor from a ``level_table``; other levels give null.
 
     A short table becomes a projection. A long one is joined, with frequent levels kept out of the shuffle.
@@ -90,11 +98,19 @@ def fit_levels(df: DataFrame, layout: Layout) -> Levels:
     undeclared = [name for name in layout.categorical if name not in layout.declared]
     if undeclared:
         found = level_counts(df, layout, undeclared).select("column_name", F.zeroifnull("code"), "level")
-        rows = collect_bounded(found, MAX_LEVELS, "category levels; group the rare ones before modelling")
+        rows = collect_bounded(found, MAX_MODEL_LEVELS, "category levels, which one model cannot hold")
         pairs += [(name, level) for name, _, level in sorted(rows)]
     return _group_levels(layout, pairs)
 
 
+def count_features(df: DataFrame, layout: Layout) -> int:
+    """The number of features that a ``Design`` of ``df`` would have, however many levels there are."""
+    sizes = dict(level_counts(df, layout).groupBy("column_name").count().collect()) if layout.categorical else {}
+    sizes |= {name: len(levels) for name, levels in layout.declared.items()}
+    widths = [max(sizes.get(name, 0) - min(index, 1), 0) for index, name in enumerate(layout.categorical)]
+    return len(layout.numeric) + sum(widths)
+
+
 def _group_levels(layout: Layout, pairs: Sequence[tuple[str, str]]) -> Levels:
     return {name: tuple(level for owner, level in pairs if owner == name) for name in layout.categorical}
 
@@ -159,8 +175,9 @@ class Design:
     def matrix(self, df: DataFrame) -> DataFrame:
         """The id, the full ``features`` array and the 0/1 ``label`` of scorable rows."""
         # A predictor's indicators are a window onto a single 1 between zeros, moved along by its code.
+        lone_one = "concat(array_repeat(0D, {0}), array(1D), array_repeat(0D, {0}))"
         indicators = [
-            F.slice(double_array([0] * width + [1] + [0] * width), width + 2 - F.col(name), width)
+            F.slice(F.expr(lone_one.format(width)), width + 2 - F.col(name), width)
             for name, width in zip(self.layout.categorical, self.widths)
         ]
         compact = df.select(self.layout.id, self.layout.label, *self.compact())

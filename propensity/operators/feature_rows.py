@@ -2,20 +2,24 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from propensity.kernels.logistic import NOISE
+from propensity.kernels.logistic import NOISE, Features
 from propensity.operators.encoding import Design, coded_rows
 from propensity.operators.passes import NoRowsError, RowPasses, Sums, cached_passes
 from propensity.runtime import spread
+from propensity.sources.progress import Progress
 
 # Small enough for a block's intermediate arrays to stay in the processor's cache.
 BLOCK_ROWS = 1_024
 
+# A category with more indicators stays sparse, so that its cost grows with their number and not with its square.
+_MAX_DENSE_LEVELS = 128
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -37,7 +41,7 @@ class Scaling:
             median = np.median(values, axis=0)
             yield 0, (np.stack([values.max(axis=0), median]), -np.stack([values.min(axis=0), median]))
 
-        maxima = passes.run(summarise, 16 * BLOCK_ROWS, combine=np.maximum)
+        maxima = passes.run(summarise, 16 * BLOCK_ROWS, combiners=(np.maximum, np.maximum))
         if not maxima:
             raise NoRowsError("there are no rows to fit a model on")
         (high, highest_median), (low, lowest_median) = maxima[0][0], -maxima[0][1]
@@ -56,9 +60,9 @@ class Scaling:
 
 
 class Block(NamedTuple):
-    """Rows as a feature matrix with an intercept, their labels and weights, and a row mask per held-out fold."""
+    """Rows as features with an intercept, their labels and weights, and a row mask per held-out fold."""
 
-    x: np.ndarray
+    x: Features
     y: np.ndarray
     weight: np.ndarray
     held_out: np.ndarray
@@ -70,10 +74,11 @@ class Block(NamedTuple):
 
 @dataclass(frozen=True)
 class BlockFormat:
-    """The columns of cached rows: the compact features, the label, the weight and a fold number per draw."""
+    """The columns of cached rows: numbers, narrow and then wide categories, label, weight and a fold per draw."""
 
     scaling: Scaling
-    widths: tuple[int, ...]
+    narrow: tuple[int, ...]
+    wide: tuple[int, ...]
     folds: int
 
     @property
@@ -81,48 +86,59 @@ class BlockFormat:
         """The number of numeric features."""
         return len(self.scaling.centre)
 
+    @property
+    def block_rows(self) -> int:
+        """Enough rows for a block to outweigh its sums."""
+        return min(BLOCK_ROWS + sum(self.wide), 32 * BLOCK_ROWS)
+
     def expand(self, matrix: np.ndarray) -> Block:
-        """Scale the numbers and turn category codes into indicators."""
-        _, codes, (y, weight, *draws) = np.split(matrix.T, [self.numeric, self.numeric + len(self.widths)])
-        starts = self.numeric + np.cumsum((0, *self.widths))
+        """Scale the numbers and turn the codes of narrow categories into indicators."""
+        ends = np.cumsum([self.numeric, len(self.narrow), len(self.wide)])
+        _, codes, wide_codes, (y, weight, *draws) = np.split(matrix.T, ends)
+        starts = self.numeric + np.cumsum((0, *self.narrow))
         x = np.zeros((len(matrix), starts[-1] + 1))
         x[:, 0] = 1
         x[:, 1 : 1 + self.numeric] = self.scaling.apply(matrix)
         np.put_along_axis(x, np.where(codes.T > 0, codes.T + starts[:-1], 0).astype(np.intp), 1, axis=1)
-        held_out = [draw == fold for draw in draws for fold in range(1, self.folds + 1)]
-        return Block(x, y, weight, np.array(held_out, dtype=bool).reshape(-1, len(matrix)))
+        held_out = np.array([draw == fold for draw in draws for fold in range(1, self.folds + 1)], dtype=bool)
+        return Block(Features(x, wide_codes.astype(np.intp), self.wide), y, weight, held_out.reshape(-1, len(matrix)))
 
 
 class FeatureRows:
     """Cached rows with the weighted moments of each of their subsets. Get them from ``feature_rows``.
 
     Attributes:
+        names: The features after the intercept, in the order in which they are held.
         n_rows: The number of rows.
         weight: Each subset's total weight.
         prior: Each subset's share of positives.
         mean: The mean of each (subset, feature), after scaling.
         sd: The population standard deviation of each; exactly 0 for a constant.
-        covariance: The features' covariance matrix over all rows.
+        covariance: The dense features' covariance matrix over all rows.
+        typical: The geometric mean of each scaled number's non-zero sizes, which far outliers hardly move.
     """
 
-    def __init__(self, passes: RowPasses, design: Design, folds: int):
-        self.passes, self.design = passes, design
-        self.format = form = BlockFormat(Scaling.fit(passes, len(design.layout.numeric)), design.widths, folds)
+    def __init__(self, passes: RowPasses, design: Design, names: list[str], form: BlockFormat):
+        self.passes, self.design, self.names, self.format = passes, design, names, form
 
         def summarise(matrix: np.ndarray) -> Iterator[tuple[int, Sums]]:
-            x, y, weight, _ = block = form.expand(matrix)
-            weights = block.subset_weights()
-            yield 0, (np.array([len(x)]), weights @ y, weights @ x, weights @ x**2, (x.T * weight) @ x)
-
-        counts, positives, sums, squares, products = passes.run(summarise, BLOCK_ROWS, cells=len(design.names) ** 2)[0]
-        self.n_rows = counts.item()
+            (x, *_), y, weight, _ = block = form.expand(matrix)
+            weights, sizes = block.subset_weights(), np.abs(x[:, 1 : 1 + form.numeric])
+            wide = list(block.x.wide_sums(weights))
+            moments = np.hstack([weights @ x, *wide]), np.hstack([weights @ x**2, *wide]), (x.T * weight) @ x
+            magnitudes = (sizes > 0).sum(axis=0), np.log(np.where(sizes > 0, sizes, 1)).sum(axis=0)
+            yield 0, (np.array([len(x)]), weights @ y, *moments, *magnitudes)
+
+        cells = (form.numeric + sum(form.narrow)) ** 2 + 2 * (1 + form.folds) * len(names)
+        counts, positives, sums, squares, products, nonzero, logs = passes.run(summarise, form.block_rows, cells=cells)[0]
+        self.n_rows, self.typical = counts.item(), np.exp(logs / np.maximum(nonzero, 1))
         self.weight = np.maximum(sums[:, 0], np.finfo(float).tiny)
         self.prior = positives / self.weight
         self.mean = sums / self.weight[:, None]
         mean_square = squares / self.weight[:, None]
-        variance = mean_square - self.mean**2
+        variance, dense_mean = mean_square - self.mean**2, self.mean[0, : len(products)]
         self.sd = np.sqrt(np.where(variance > NOISE * mean_square, variance, 0))
-        self.covariance = products / self.weight[0] - np.outer(self.mean[0], self.mean[0])
+        self.covariance = products / self.weight[0] - np.outer(dense_mean, dense_mean)
 
     @property
     def fold_weights(self) -> np.ndarray:
@@ -132,13 +148,24 @@ class FeatureRows:
 
 @contextmanager
 def feature_rows(
-    df: DataFrame, design: Design, weight: Column | None = None, fold_draws: Sequence[Column] = (), folds: int = 0
+    df: DataFrame,
+    design: Design,
+    weight: Column | None = None,
+    fold_draws: Sequence[Column] = (),
+    folds: int = 0,
+    progress: Progress = Progress(),
 ) -> Iterator[FeatureRows]:
     """Cache complete rows for the length of a block.
 
     Each column of ``fold_draws`` deals the rows into folds 1 to ``folds``; several draws repeat a
-    cross-validation within the same passes.
+    cross-validation within the same passes. ``progress`` keeps the scaling that saved coefficients refer to.
     """
-    layout = design.layout
-    with cached_passes(coded_rows(spread(df, layout.id), layout, design.indicators, weight, fold_draws)) as passes:
-        yield FeatureRows(passes, design, folds)
+    indicators = design.indicators
+    narrow = {name: len(levels) for name, levels in indicators.items() if len(levels) <= _MAX_DENSE_LEVELS}
+    wide = {name: len(levels) for name, levels in indicators.items() if name not in narrow}
+    layout = replace(design.layout, categorical=(*narrow, *wide))
+    names = [*layout.numeric, *[f"{name}={level}" for name in layout.categorical for level in indicators[name]]]
+    with cached_passes(coded_rows(spread(df, layout.id), layout, indicators, weight, fold_draws)) as passes:
+        measured = progress.once("scaling", lambda: np.array(astuple(Scaling.fit(passes, len(layout.numeric)))).tolist())
+        form = BlockFormat(Scaling(*np.array(measured)), tuple(narrow.values()), tuple(wide.values()), folds)
+        yield FeatureRows(passes, design, names, form)

@@ -10,9 +10,9 @@ import logging
 import math
 import operator
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import chain
+from itertools import chain, repeat
 from typing import Any
 
 import numpy as np
@@ -59,7 +59,7 @@ class RowPasses:
         self.count = 0
         self._df, self._unpack = df, unpack
         self._partitions = df.rdd.getNumPartitions()
-        self._cores = df.sparkSession.sparkContext.defaultParallelism
+        self.cores = df.sparkSession.sparkContext.defaultParallelism
 
     def map_blocks(
         self, function: Callable[[Iterator[np.ndarray]], Batches], block_rows: int, schema: str
@@ -75,23 +75,23 @@ class RowPasses:
         finish: Finisher | None = None,
         keys: int = 1,
         cells: float = 0,
-        combine: Callable = operator.add,
+        combiners: Sequence[Callable] = (),
     ) -> dict[int, Any]:
         """Sum what ``summarise`` yields for all blocks, and return each key's finished result.
 
         Keys run from 0 to ``keys - 1``, and ``cells`` is the approximate size of all their arrays.
         Small sums are collected as they are. Large ones are shuffled by key and finished on the
-        executors. ``combine`` can take the place of +. A table without rows gives an empty result.
+        executors. ``combiners``, one per part, can take the place of +. No rows give an empty result.
         """
 
         def summarise_partition(blocks: Iterator[np.ndarray]) -> Batches:
-            return _encode(_add_up(chain.from_iterable(map(summarise, blocks)), combine).items())
+            return _encode(_add_up(chain.from_iterable(map(summarise, blocks)), combiners).items())
 
         def merge(batches: Batches) -> Batches:
-            return _encode(_add_up(_decode(batches), combine).items())
+            return _encode(_add_up(_decode(batches), combiners).items())
 
         def merge_and_finish(batches: Batches) -> Batches:
-            return _encode(_finished(_add_up(_decode(batches), combine), finish))
+            return _encode(_finished(_add_up(_decode(batches), combiners), finish))
 
         self.count += 1
         log.debug("pass %d over %d partitions for %d keys and %s cells", self.count, self._partitions, keys, cells)
@@ -101,22 +101,20 @@ class RowPasses:
             parts = parts.repartitionById(writers, "writer").mapInArrow(merge, _SCHEMA)
         is_small = writers * cells <= _MAX_COLLECTED_CELLS and (finish is None or keys <= _FAN_IN)
         if not is_small:
-            parts = parts.repartitionById(min(keys, self._cores), "key").mapInArrow(merge_and_finish, _SCHEMA)
+            parts = parts.repartitionById(min(keys, self.cores), "key").mapInArrow(merge_and_finish, _SCHEMA)
         collected = [(key, pickle.loads(payload)) for key, _, payload in parts.collect()]
-        return dict(_finished(_add_up(collected, combine), finish) if is_small else collected)
+        return dict(_finished(_add_up(collected, combiners), finish) if is_small else collected)
 
 
 @contextmanager
-def cached_passes(
-    df: DataFrame, prepare: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch
-) -> Iterator[RowPasses]:
-    """Cache the rows of ``df``, after ``prepare``, for as long as passes are made over them.
+def cached_passes(df: DataFrame) -> Iterator[RowPasses]:
+    """Cache the rows of ``df`` for as long as passes are made over them.
 
     They are kept as compressed Arrow batches, so that no pass converts them value by value again.
     """
 
     def pack(batches: Batches) -> Batches:
-        for batch in map(prepare, batches):
+        for batch in batches:
             sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
             with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
                 writer.write_batch(batch)
@@ -162,11 +160,12 @@ def _widen(part: np.ndarray | list) -> np.ndarray | list:
     return part.astype(np.int64, copy=False) if _is_counts(part) else part
 
 
-def _add_up(parts: Iterable[tuple[int, Sums]], combine: Callable) -> dict[int, Sums]:
+def _add_up(parts: Iterable[tuple[int, Sums]], combiners: Sequence[Callable]) -> dict[int, Sums]:
     totals: dict[int, Sums] = {}
     for key, sums in parts:
         if key in totals:
-            sums = tuple(combine(_widen(total), _widen(part)) for total, part in zip(totals[key], sums))
+            pairs = zip(combiners or repeat(operator.add), totals[key], sums)
+            sums = tuple(combine(_widen(total), _widen(part)) for combine, total, part in pairs)
         totals[key] = tuple(map(_narrow, sums))
     return totals
 

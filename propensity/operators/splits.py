@@ -12,6 +12,7 @@ from propensity.operators.encoding import LEVEL_ORDER, level_counts
 from propensity.operators.quantiles import long_values
 from propensity.operators.ranking import running_totals, within_slice
 from propensity.operators.selection import mark_best
+from propensity.runtime import cut_lineage
 
 # Gains within this relative distance of each other count as tied.
 _TIE = 1e-9
@@ -70,15 +71,16 @@ def _best_cuts(df: DataFrame, layout: Layout, min_leaf: int) -> DataFrame:
 
 
 def _best_level_sets(df: DataFrame, layout: Layout, min_leaf: int) -> DataFrame:
-    predictor = Window.partitionBy("column_name")
-    ascending = predictor.orderBy(F.expr("n_positive / n"), *LEVEL_ORDER)
-    prefixes = level_counts(df, layout)
-    for count in ("n", "n_positive"):
-        prefixes = prefixes.withColumns(
-            {f"{count}_through": F.sum(count).over(ascending), f"{count}_total": F.sum(count).over(predictor)}
-        )
+    counts = level_counts(df, layout).withColumn("share", F.expr("n_positive / n"))
+    totals = running_totals(counts, ["column_name"], ["share", *LEVEL_ORDER], ["n", "n_positive"])
+    prefixes = cut_lineage(_with_gain(totals, min_leaf))
+
+    # Both broadcast tables have one row per predictor.
+    highest = prefixes.groupBy("column_name").agg(F.max("gain").alias("highest"))
+    tied = prefixes.join(F.broadcast(highest), "column_name").where(F.col("gain") >= F.col("highest") * (1 - _TIE))
+    sizes = tied.groupBy("column_name").agg(F.min("n_through").alias("n_left"))
     return (
-        _with_winning_size(_with_gain(prefixes, min_leaf))
+        prefixes.join(F.broadcast(sizes), "column_name")
         .where("n_through <= n_left")
         .groupBy(F.col("column_name").alias("feature"), "n_left")
         .agg(

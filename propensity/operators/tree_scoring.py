@@ -67,7 +67,8 @@ def _with_prediction(scored: DataFrame) -> DataFrame:
 
 
 def _vote_counter(model: Forest) -> VoteCounter:
-    return VoteCounter(model.trees, len(model.layout.numeric), len(model.layout.categorical))
+    widths = [1 + len(model.levels[name]) for name in model.layout.categorical]
+    return VoteCounter(model.trees, len(model.layout.numeric), widths)
 
 
 def recount(df: DataFrame, model: Forest) -> Forest:

@@ -47,7 +47,7 @@ def logistic_fit(spark: SparkSession, source: str, output: str | None = None) ->
         return local_table(spark, [], "session_id long, label int, weights double, probability double")
     fits = fit_logistic(used, Design.fit(used, SESSIONS), weight=weight)
     folder = output_folder(spark, output, "logistic_fit")
-    folder.report("fit", converged=fits.converged[0], passes=fits.passes)
+    folder.report("fit", **fits.summary())
     folder.write("model", linear_models_to_table(spark, {"logistic": fits.model()}))
     scored = fits.model().score(used, SESSIONS)
     return scored.select(SESSIONS.id, SESSIONS.outcome().alias("label"), weight, F.col("score").alias("probability"))
@@ -66,10 +66,16 @@ def elastic_net_fit(
     return local_table(spark, rows, "alpha_tenths int, term string, coefficient double")
 
 
-def coefficient_path(spark: SparkSession, source: str, alpha_tenths: int = DEFAULT_ALPHA_TENTHS) -> DataFrame:
-    """Trace every elastic-net coefficient across the penalties, which shows when each feature enters."""
-    complete, design = _complete_with_design(spark, source)
-    return elastic_net.coefficient_path(complete, design, alpha_tenths / 10)
+def coefficient_path(
+    spark: SparkSession, source: str, output: str | None = None, alpha_tenths: int = DEFAULT_ALPHA_TENTHS
+) -> DataFrame:
+    """Trace every elastic-net coefficient across the penalties, which shows when each feature enters.
+
+    The note ``fit`` says whether all fits converged.
+    """
+    table, fits = elastic_net.coefficient_path(*_complete_with_design(spark, source), alpha_tenths / 10)
+    output_folder(spark, output, "coefficient_path").report("fit", **fits.summary())
+    return table
 
 
 def linear_score(spark: SparkSession, source: str, output: str | None = None, models: str | None = None) -> DataFrame:
@@ -82,22 +88,29 @@ def linear_score(spark: SparkSession, source: str, output: str | None = None, mo
     return output_folder(spark, output, "linear_score").write("scores", scores, ["model_name"])
 
 
-def elastic_net_cv(spark: SparkSession, source: str, alpha_tenths: int = DEFAULT_ALPHA_TENTHS) -> DataFrame:
-    """Choose the elastic-net penalty by five-fold cross-validated AUC and the one-standard-error rule."""
+def elastic_net_cv(
+    spark: SparkSession, source: str, output: str | None = None, alpha_tenths: int = DEFAULT_ALPHA_TENTHS
+) -> DataFrame:
+    """Choose the elastic-net penalty by five-fold cross-validated AUC and the one-standard-error rule.
+
+    The note ``fit`` says whether all fits converged.
+    """
     complete, design = _complete_with_design(spark, source)
     with elastic_net.folded_rows(complete, design) as folded:
-        table, _ = elastic_net.cross_validate(folded, [alpha_tenths])
+        table, fits = elastic_net.cross_validate(folded, [alpha_tenths])
+    output_folder(spark, output, "elastic_net_cv").report("fit", **fits.summary())
     return table.select("lambda_no", "lambda_value", "mean_auc", "se_auc", "is_best", "is_chosen")
 
 
 def alpha_search(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Choose the mix of ridge and lasso on validation and save the best ``model``.
 
-    A rerun into the same ``output`` skips the alphas that are finished.
+    The note ``fit`` says whether all fits converged. A rerun into the same ``output`` goes on after the last pass.
     """
     folder = output_folder(spark, output, "alpha_search")
     with holdout(read_sessions(spark, source), SESSIONS) as study:
         candidates = elastic_net.search_alphas(study, Progress(folder.child("progress")))
+    folder.report("fit", converged=all(candidate.converged for candidate in candidates))
     best = LinearModel(elastic_net.best_candidate(candidates).terms)
     folder.write("model", linear_models_to_table(spark, {"elastic_net": best}))
     return elastic_net.candidate_table(spark, candidates).drop("seed")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propensity.operators import sampling
-from propensity.operators.encoding import Design
+from propensity.operators.encoding import count_features
 from propensity.operators.holdout import SPLIT
 from propensity.operators.profiling import class_prior
 from propensity.operators.rows import rows_by_id
@@ -52,14 +52,14 @@ def split_shape_prior(spark: SparkSession, source: str, seed: int = sampling.DEF
     """Report the rows, features and purchase share of the train, validation and test sets."""
     sessions = read_sessions(spark, source)
     complete = sessions.where(SESSIONS.complete())
-    split, design = concurrently(
-        spark, lambda: sampling.split_column(complete, SESSIONS.id, seed=seed), lambda: Design.fit(sessions, SESSIONS)
+    split, n_features = concurrently(
+        spark, lambda: sampling.split_column(complete, SESSIONS.id, seed=seed), lambda: count_features(sessions, SESSIONS)
     )
     names = local_table(spark, zip(sampling.SPLITS), f"{SPLIT} string")
     return names.join(class_prior(complete.withColumn(SPLIT, split), SESSIONS, [SPLIT]), SPLIT, "left").select(
         SPLIT,
         F.zeroifnull("n_rows").alias("n_rows"),
-        F.lit(len(design.names)).alias("n_features"),
+        F.lit(n_features).alias("n_features"),
         F.zeroifnull("n_positive").alias("n_purchases"),
         "prior",
     )

@@ -95,7 +95,7 @@ def forest_fit(spark: SparkSession, source: str, output: str | None = None) -> D
 
 
 def forest_grid_search(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Compare 30 forest settings by validation AUC; a rerun into the same ``output`` skips finished ones."""
+    """Compare 30 forest settings by validation AUC; a rerun into the same ``output`` goes on after the last pass."""
     progress = Progress(output_folder(spark, output, "forest_grid_search").child("progress"))
     with holdout(read_sessions(spark, source), SESSIONS) as study:
         return forest.trial_table(spark, forest.search_forests(study, progress), study.sizes[VALIDATION])

@@ -3,10 +3,12 @@
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from propensity.runtime import concurrently, scratch_folder
@@ -70,27 +72,35 @@ class Folder:
         """The Parquet table ``name``."""
         return self.spark.read.parquet(self.path(name))
 
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Store a model-sized file."""
+        system, path = self._locate(self.path(name))
+        with closing(system.create(path, True)) as stream:
+            stream.write(content)
+
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a model-sized file; nothing if it is absent or fails the file system's checksum."""
+        system, path = self._locate(self.path(name))
+        if not system.exists(path):
+            return b""
+        try:
+            with closing(system.open(path)) as stream:
+                return bytes(stream.readAllBytes())
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+                return b""
+            raise
+
     def write_note(self, name: str, content: Any) -> None:
         """Store a small value as ``name``.json."""
-        system, path = self._locate(self.path(f"{name}.json"))
-        stream = system.create(path, True)
-        try:
-            stream.write(json.dumps(content, indent=1).encode())
-        finally:
-            stream.close()
+        self.write_bytes(f"{name}.json", json.dumps(content, indent=1).encode())
 
     def read_note(self, name: str) -> Any:
         """The value in ``name``.json; None if it is absent or was cut short by a stop."""
-        system, path = self._locate(self.path(f"{name}.json"))
-        if not system.exists(path):
-            return None
-        stream = system.open(path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return json.loads(self.read_bytes(f"{name}.json"))
         except json.JSONDecodeError:
             return None
-        finally:
-            stream.close()
 
     def report(self, name: str, **figures: Any) -> None:
         """Log some figures about a run and keep them as a note."""

@@ -1,11 +1,15 @@
 """Remembering the finished parts of a long job, so that it can resume after a stop."""
 
 import hashlib
+import io
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, TypeVar
 
+import numpy as np
+import pyarrow as pa
+
 from propensity.sources.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -13,6 +17,45 @@ log = logging.getLogger(__name__)
 Part = TypeVar("Part", int, str)
 
 
+class SolverState:
+    """What a solver has reached after a pass: records that each hold the same kinds of arrays.
+
+    Two files take turns, so a stop in mid-write loses only that pass. Without a folder, nothing is kept.
+    """
+
+    def __init__(self, folder: Folder | None, stamp: str):
+        self._folder, self._stamp = folder, stamp
+        self.passes = 0
+
+    def save(self, records: Iterable[Sequence[np.ndarray]]) -> None:
+        """Count a pass and store its result."""
+        self.passes += 1
+        if self._folder is None:
+            return
+        kinds, archive = list(zip(*records)), io.BytesIO()
+        lengths = [list(map(len, arrays)) for arrays in kinds]
+        np.savez(archive, *map(np.concatenate, kinds), lengths=lengths, stamp=self._stamp, passes=self.passes)
+        self._folder.write_bytes(f"state-{self.passes % 2}.npz.zst", pa.compress(archive.getvalue(), "zstd", True))
+
+    def load(self) -> list[list[np.ndarray]]:
+        """The records of the last pass that was stored whole from the same inputs; none if there is no such pass."""
+        archives = [archive for turn in range(2) if (archive := self._read(turn)) and archive["stamp"] == self._stamp]
+        if not archives:
+            return []
+        latest = max(archives, key=lambda archive: archive["passes"])
+        self.passes = int(latest["passes"])
+        log.info("%s goes on after pass %d", self._folder.root, self.passes)
+        kinds = [np.split(latest[f"arr_{kind}"], ends[:-1]) for kind, ends in enumerate(latest["lengths"].cumsum(axis=1))]
+        return list(map(list, zip(*kinds)))
+
+    def _read(self, turn: int) -> Mapping[str, np.ndarray] | None:
+        content = self._folder.read_bytes(f"state-{turn}.npz.zst") if self._folder else b""
+        try:
+            return np.load(io.BytesIO(pa.input_stream(pa.py_buffer(content), "zstd").read()))
+        except (OSError, EOFError):
+            return None
+
+
 @dataclass(frozen=True)
 class Progress:
     """One JSON note per finished part, stamped with what it was computed from. Without a folder, nothing is kept."""
@@ -24,16 +67,19 @@ class Progress:
         """The progress of one search. Its notes count only for equal ``inputs``: settings and a data checksum."""
         if self.folder is None:
             return self
-        return Progress(self.folder.child(name), hashlib.sha256(repr(inputs).encode()).hexdigest())
+        return Progress(self.folder.child(name), hashlib.sha256(repr((self.stamp, inputs)).encode()).hexdigest())
+
+    def solver_state(self) -> SolverState:
+        """The place where one solver keeps its state between passes."""
+        return SolverState(self.folder, self.stamp)
 
     def complete(
-        self, parts: Sequence[Part], compute: Callable[[Sequence[Part]], Mapping[Part, Any]], batch_size: int = 1
+        self, parts: Sequence[Part], compute: Callable[[Sequence[Part]], Mapping[Part, Any]]
     ) -> dict[Part, Any]:
-        """The result of every part; ``compute`` is called for batches of those that have none yet."""
+        """The result of every part; ``compute`` is called once, for all that have none yet."""
         results = {part: self._recall(part) for part in parts}
-        open_parts = [part for part, result in results.items() if result is None]
-        for start in range(0, len(open_parts), batch_size):
-            for part, result in compute(open_parts[start : start + batch_size]).items():
+        if open_parts := [part for part, result in results.items() if result is None]:
+            for part, result in compute(open_parts).items():
                 results[part] = result
                 self._remember(part, result)
         return results

@@ -259,3 +259,16 @@ def exact_tree(rows: pd.DataFrame, number: int = 1) -> dict[int, dict]:
         sides = visits({1: test}, rows)
         tree |= exact_tree(rows.iloc[sides[2]], 2 * number) | exact_tree(rows.iloc[sides[3]], 2 * number + 1)
     return tree
+
+
+def exact_bagged_tree(rows: pd.DataFrame, random: np.random.Generator, sample: float, mtry: int, max_leaves: int) -> dict:
+    """A tree of a forest, grown level by level with exactly best splits."""
+    tree, waiting = {}, [(1, rows.sample(frac=sample, replace=True, random_state=random))]
+    for number, drawn in waiting:
+        may_split = len(drawn) > 50 and len(waiting) < 2 * max_leaves - 1
+        test = best_split(drawn, 1, random.choice(SESSIONS.predictors, mtry, replace=False) if may_split else ())[1]
+        tree[number] = {**test, "node_score": drawn.revenue.mean()}
+        if test["feature"] is not None:
+            sides = visits({1: test}, drawn)
+            waiting += [(2 * number + side, drawn.iloc[sides[2 + side]]) for side in (0, 1)]
+    return tree
