@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from fractions import Fraction
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from propensity.functions.values import sql_double, sql_name, sql_text, stack
 from propensity.layout import Layout
-from propensity.operators.quantiles import SortedValues, long_values, sorted_columns
+from propensity.operators.cleaning import Caps, winsorize_upper
+from propensity.operators.profiling import moments_of_counts
+from propensity.operators.quantiles import SortedValues, long_values, value_counts
 from propensity.runtime import concurrently, local_table
 
 # Bin widths are one of these times a power of ten.
@@ -41,8 +43,13 @@ def histograms(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A bin holds the values above its lower edge and up to its upper edge; the first also takes its lower edge.
     """
-    spark, values = df.sparkSession, long_values(df, columns)
-    extents = values.groupBy("column_name").agg(F.min("value"), F.max("value"), F.count("*")).collect()
+    return histograms_of_counts(long_values(df, columns).withColumn("n", F.lit(1)))
+
+
+def histograms_of_counts(values: DataFrame) -> DataFrame:
+    """The ``histograms`` of value counts, in which a value may have several rows."""
+    spark = values.sparkSession
+    extents = values.groupBy("column_name").agg(F.min("value"), F.max("value"), F.sum("n")).collect()
     edges = {name: round_edges(*extent) for name, *extent in extents}
     edge_lists = local_table(spark, edges.items(), "column_name string, edges array<double>")
 
@@ -52,7 +59,7 @@ def histograms(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         values.join(F.broadcast(edge_lists), "column_name")
         .withColumn("nearest", F.expr(f"least({nearest}, size(edges) - 1)"))
         .groupBy("column_name", F.expr("greatest(1, nearest + int(value > edges[nearest])) AS bin_no"))
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     bins = [(name, number, *pair) for name in edges for number, pair in enumerate(pairwise(edges[name]), 1)]
     all_bins = local_table(spark, bins, "column_name string, bin_no int, lower_edge double, upper_edge double")
@@ -60,8 +67,7 @@ def histograms(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _bandwidth(moments: Row, quartile_range: float) -> float:
-    sd = 0.0 if moments.low == moments.high else moments.sd
-    scale = min(sd, quartile_range / _QUARTILE_RANGE_PER_SD) or sd or abs(moments.low) or 1.0
+    scale = min(moments.sd, quartile_range / _QUARTILE_RANGE_PER_SD) or moments.sd or abs(moments.low) or 1.0
     return _BANDWIDTH_FACTOR * scale * moments.n**_BANDWIDTH_POWER
 
 
@@ -70,14 +76,15 @@ def densities(df: DataFrame, columns: Sequence[str], label: str, points: int = 5
 
     The sum runs over the exact distinct values, not over bins. Classes with fewer than two values are left out.
     """
-    spark, keys = df.sparkSession, ["column_name", label]
-    labelled = df.dropna(subset=label).withColumn(label, F.col(label).cast("boolean"))
-    values = sorted_columns(labelled, columns, [label])
-    figures = ("count(*) AS n", "stddev_samp(value) AS sd", "min(value) AS low", "max(value) AS high")
+    return densities_of_counts(value_counts(df, columns, [label]), label, points)
+
+
+def densities_of_counts(counts: DataFrame, label: str, points: int = 512) -> DataFrame:
+    """The ``densities`` of value counts by label."""
+    spark, keys = counts.sparkSession, ["column_name", label]
+    values = SortedValues(counts.dropna(subset=label).withColumn(label, F.col(label).cast("boolean")), keys)
     classes, quartiles = concurrently(
-        spark,
-        long_values(labelled, columns, [label]).groupBy(keys).agg(*map(F.expr, figures)).collect,
-        values.quantiles({"first": 0.25, "third": 0.75}).collect,
+        spark, moments_of_counts(values.counts, keys).collect, values.quantiles({"first": 0.25, "third": 0.75}).collect
     )
     quartile_range = {row[:2]: row.third - row.first for row in quartiles}
 
@@ -115,22 +122,37 @@ def densities(df: DataFrame, columns: Sequence[str], label: str, points: int = 5
     )
 
 
-def scatter_counts(df: DataFrame, layout: Layout, pairs: Sequence[tuple[str, str]], bins: int = 50) -> DataFrame:
+def _numeric_axes(layout: Layout, pairs: Sequence[tuple[str, str]]) -> list[tuple[tuple[str, str], str]]:
+    return [(pair, name) for pair in pairs for name in pair if name not in layout.declared]
+
+
+def scatter_extents(layout: Layout, pairs: Sequence[tuple[str, str]]) -> Column:
+    """An aggregate for the lowest and highest value on each numeric axis of ``scatter_counts``."""
+    axes = _numeric_axes(layout, pairs)
+    values = [F.when(layout.all_present(*pair, layout.label), F.col(name).cast("double")) for pair, name in axes]
+    return F.array(*[F.array(F.min(value), F.max(value)) for value in values])
+
+
+def scatter_counts(
+    df: DataFrame,
+    layout: Layout,
+    pairs: Sequence[tuple[str, str]],
+    bins: int = 50,
+    caps: Caps | None = None,
+    found: Sequence | None = None,
+) -> DataFrame:
     """Count labelled rows per class in the cells of a ``bins`` by ``bins`` grid for each pair of columns.
 
-    A numeric axis spans the pair's own rows evenly; a declared category uses its position. Empty
-    cells have no row.
+    A numeric axis spans the pair's own rows evenly, after any ``caps``; a declared category uses its position.
+    Empty cells have no row. A scan is saved if the ``scatter_extents`` have been ``found`` already.
     """
-    labelled = df.dropna(subset=layout.label)
-    usable = {pair: " AND ".join(map(layout.sql_is_present, pair)) for pair in pairs}
-    axes = {
-        (pair, name): f"if({usable[pair]}, double({sql_name(name)}), NULL)"
-        for pair in pairs
-        for name in pair
-        if name not in layout.declared
+    caps, usable = caps or {}, {pair: " AND ".join(map(layout.sql_is_present, pair)) for pair in pairs}
+    labelled = winsorize_upper(df.dropna(subset=layout.label), list(caps), caps)
+    found = found or df.agg(scatter_extents(layout, pairs)).first()[0]
+    extents = {
+        (pair, name): [min(end or 0, caps.get(name, math.inf)) for end in ends]
+        for (pair, name), ends in zip(_numeric_axes(layout, pairs), found)
     }
-    found = labelled.selectExpr("count(*)", *[f"struct(min({value}), max({value}))" for value in axes.values()]).first()
-    extents = dict(zip(axes, found[1:]))
 
     def cell(pair: tuple[str, str], name: str) -> str:
         if name in layout.declared:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from propensity.functions.values import finite, stack
 from propensity.operators import cleaning, distributions, profiling, quantiles
-from propensity.operators.encoding import level_table
-from propensity.runtime import local_table
+from propensity.operators.encoding import level_counts, level_table, number_levels
+from propensity.runtime import concurrently, cut_lineage, local_table
 from propensity.schema import LOGGED_COLUMN, LONG_TAILED, SESSIONS, THRESHOLD_FLAGS
 from propensity.sources.folders import output_folder
 from propensity.sources.tables import read_sessions
@@ -42,7 +42,7 @@ def frequency_table(spark: SparkSession, source: str) -> DataFrame:
 
 def class_share_by_level(spark: SparkSession, source: str) -> DataFrame:
     """Show the mix of purchases and non-purchases within each level of each categorical predictor."""
-    return profiling.class_shares(read_sessions(spark, source), SESSIONS)
+    return profiling.class_shares(level_counts(read_sessions(spark, source), SESSIONS), SESSIONS)
 
 
 def crosstab_weekend_revenue(spark: SparkSession, source: str) -> DataFrame:
@@ -79,9 +79,20 @@ def correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
     return profiling.correlations(read_sessions(spark, source), SESSIONS.measurements)
 
 
+def _long_tail_caps(values: quantiles.SortedValues) -> cleaning.Caps:
+    return {name: cap for name, cap in cleaning.exact_caps(values).items() if name in LONG_TAILED}
+
+
+def _capped_histograms(values: quantiles.SortedValues, caps: cleaning.Caps) -> DataFrame:
+    counts = values.counts.where(F.col("column_name").isin(*HISTOGRAM_COLUMNS))
+    capped = cleaning.capped(F.col("value"), cleaning.cap_of_column(caps))
+    return distributions.histograms_of_counts(counts.withColumn("value", capped))
+
+
 def histogram_bins(spark: SparkSession, source: str) -> DataFrame:
-    """Count six numeric predictors in equal-width bins with round edges."""
-    return distributions.histograms(read_sessions(spark, source), HISTOGRAM_COLUMNS)
+    """Count six numeric predictors in equal-width bins with round edges, after capping the long-tailed ones."""
+    values = quantiles.sorted_columns(read_sessions(spark, source), HISTOGRAM_COLUMNS)
+    return _capped_histograms(values, _long_tail_caps(values))
 
 
 def density_by_class(spark: SparkSession, source: str) -> DataFrame:
@@ -90,8 +101,10 @@ def density_by_class(spark: SparkSession, source: str) -> DataFrame:
 
 
 def scatter_grid(spark: SparkSession, source: str) -> DataFrame:
-    """Summarise five class-coloured scatter plots as counts on a grid."""
-    return distributions.scatter_counts(read_sessions(spark, source), SESSIONS, SCATTER_PAIRS)
+    """Summarise five class-coloured scatter plots as counts on a grid, after capping the long-tailed columns."""
+    sessions = read_sessions(spark, source)
+    caps = _long_tail_caps(quantiles.sorted_columns(sessions, LONG_TAILED))
+    return distributions.scatter_counts(sessions, SESSIONS, SCATTER_PAIRS, caps=caps)
 
 
 def boxplot_stats(spark: SparkSession, source: str) -> DataFrame:
@@ -138,20 +151,14 @@ def nonzero_duration_boxplot(spark: SparkSession, source: str) -> DataFrame:
     return quantiles.sorted_columns(logged, ["log_duration"]).boxes()
 
 
-def _capped_sessions(spark: SparkSession, source: str) -> DataFrame:
-    sessions = read_sessions(spark, source)
-    caps = cleaning.exact_caps(quantiles.sorted_columns(sessions, LONG_TAILED))
-    return cleaning.winsorize_upper(sessions, LONG_TAILED, caps)
-
-
-def capped_histogram_bins(spark: SparkSession, source: str) -> DataFrame:
-    """Count the histograms after capping, so that a few huge values do not squeeze all others into one bin."""
-    return distributions.histograms(_capped_sessions(spark, source), HISTOGRAM_COLUMNS)
+def uncapped_histogram_bins(spark: SparkSession, source: str) -> DataFrame:
+    """Count the histograms of the values as stored, which shows how far the tails reach."""
+    return distributions.histograms(read_sessions(spark, source), HISTOGRAM_COLUMNS)
 
 
-def capped_scatter_grid(spark: SparkSession, source: str) -> DataFrame:
-    """Count the scatter grids after capping, so that their cells resolve the bulk of the sessions."""
-    return distributions.scatter_counts(_capped_sessions(spark, source), SESSIONS, SCATTER_PAIRS)
+def uncapped_scatter_grid(spark: SparkSession, source: str) -> DataFrame:
+    """Count the scatter grids of the values as stored, which shows where the outlying sessions lie."""
+    return distributions.scatter_counts(read_sessions(spark, source), SESSIONS, SCATTER_PAIRS)
 
 
 def flag_cut_profile(spark: SparkSession, source: str) -> DataFrame:
@@ -173,19 +180,33 @@ def flag_cut_profile(spark: SparkSession, source: str) -> DataFrame:
 
 
 def explore_sessions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Write the table behind every exploratory chart, and return a summary of each column."""
-    sessions = read_sessions(spark, source)
-    values = quantiles.sorted_columns(sessions, SESSIONS.measurements)
+    """Write the table behind every exploratory chart, and return a summary of each column.
+
+    The sessions are scanned six times: for value counts, level counts and extents, from which seven tables follow,
+    and once each for the three tables that relate columns to one another.
+    """
+    sessions, label, column = read_sessions(spark, source), SESSIONS.label, F.col("column_name")
+    ranges = profiling.correlation_extents(SESSIONS.measurements), distributions.scatter_extents(SESSIONS, SCATTER_PAIRS)
+    by_class, all_levels, (n_rows, spans, axes) = concurrently(
+        spark,
+        lambda: cut_lineage(quantiles.value_counts(sessions, SESSIONS.measurements, [label])),
+        lambda: cut_lineage(level_counts(sessions, SESSIONS, (*SESSIONS.categorical, label))),
+        sessions.agg(F.count("*"), *ranges).first,
+    )
+    values = quantiles.SortedValues(by_class.groupBy(column, "value").agg(F.sum("n").alias("n")), ["column_name"])
+    caps, levels = _long_tail_caps(values), all_levels.where(column != label)
+    weekends = profiling.class_shares(levels.where(column == "weekend"), SESSIONS)
+    weekends = weekends.withColumn("weekend", F.col("level") == "1")
     tables = {
-        "column_summary": lambda: profiling.column_summary(sessions, SESSIONS, values),
-        "frequency_table": lambda: level_table(sessions, SESSIONS),
-        "class_share_by_level": lambda: profiling.class_shares(sessions, SESSIONS),
-        "crosstab_weekend_revenue": lambda: profiling.crosstab(sessions, "weekend", SESSIONS.label),
-        "correlation_matrix": lambda: profiling.correlations(sessions, SESSIONS.measurements),
-        "density_by_class": lambda: distributions.densities(sessions, DENSITY_COLUMNS, SESSIONS.label),
-        "histogram_bins": lambda: distributions.histograms(sessions, HISTOGRAM_COLUMNS),
-        "boxplot_stats": lambda: values.boxes().where(F.col("column_name") != SESSIONS.weight),
+        "column_summary": lambda: profiling.column_summary(SESSIONS, values, all_levels, n_rows),
+        "frequency_table": lambda: number_levels(levels, SESSIONS),
+        "class_share_by_level": lambda: profiling.class_shares(levels, SESSIONS),
+        "crosstab_weekend_revenue": lambda: profiling.crosstab(weekends, "weekend", label, copies=F.col("n")),
+        "correlation_matrix": lambda: profiling.correlations(sessions, SESSIONS.measurements, spans),
+        "density_by_class": lambda: distributions.densities_of_counts(by_class[column.isin(*DENSITY_COLUMNS)], label),
+        "histogram_bins": lambda: _capped_histograms(values, caps),
+        "boxplot_stats": lambda: values.boxes().where(column != SESSIONS.weight),
         "boxplot_by_group": lambda: distributions.grouped_boxes(sessions, SESSIONS, BOX_PAIRS),
-        "scatter_grid": lambda: distributions.scatter_counts(sessions, SESSIONS, SCATTER_PAIRS),
+        "scatter_grid": lambda: distributions.scatter_counts(sessions, SESSIONS, SCATTER_PAIRS, caps=caps, found=axes),
     }
     return output_folder(spark, output, "explore_sessions").write_all(tables)["column_summary"]

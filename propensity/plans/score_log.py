@@ -13,6 +13,7 @@ from propensity.operators.rows import join_group_figures, top_rows
 from propensity.operators.sampling import TEST, TRAIN, VALIDATION
 from propensity.operators.selection import one_standard_error_rule
 from propensity.operators.thresholds import DEFAULT_THRESHOLD, HAS_SCORE, IS_USABLE
+from propensity.runtime import cut_lineage
 from propensity.sources.folders import output_folder
 from propensity.sources.tables import read_table
 
@@ -66,7 +67,7 @@ def confusion_matrix(spark: SparkSession, source: str, threshold: float = DEFAUL
 
 def metrics_at_prior(spark: SparkSession, source: str) -> DataFrame:
     """Report error rate, precision, recall and F2 when a model's training purchase share is its threshold."""
-    scores = _usable_scores(spark, source)
+    scores = cut_lineage(_usable_scores(spark, source))
     with_prior = join_group_figures(scores, _priors(scores), _MODEL, "n_train")
     predicted = thresholds.decide(F.col("prior"), strict=True)
     counts = thresholds.confusion(with_prior, predicted, [*_MODEL_AND_SPLIT, "prior"])
@@ -115,14 +116,14 @@ def threshold_sweep(spark: SparkSession, source: str) -> DataFrame:
 
 def best_threshold(spark: SparkSession, source: str) -> DataFrame:
     """Choose each model's threshold by validation F2 and show it beside the training prior."""
-    scores = _usable_scores(spark, source)
+    scores = cut_lineage(_usable_scores(spark, source))
     best = thresholds.best_threshold(_validation_sweep(scores), _MODEL).join(_priors(scores), _MODEL, "left")
     return best.selectExpr("model_name", "point_no", "threshold", "f_beta AS f2", "n_tied", "prior")
 
 
 def sorted_scores(spark: SparkSession, source: str) -> DataFrame:
     """Rank each model's test scores and mark where the tuned threshold and the prior cut them."""
-    scores = _usable_scores(spark, source)
+    scores = cut_lineage(_usable_scores(spark, source))
     best = thresholds.best_threshold(_validation_sweep(scores), _MODEL)
     tuned = best.selectExpr("model_name", "threshold", "tp + fp + fn + tn AS n")
     cuts = tuned.join(_priors(scores), _MODEL, "full").withColumn("n", F.greatest("n", "n_train"))
@@ -137,10 +138,11 @@ def scored_holdout_report(spark: SparkSession, source: str, output: str | None =
     The note ``left_out`` counts the redelivered copies and the unusable scores.
     """
     log = read_table(spark, source, "model_scores")
-    deliveries = log.groupBy("score_id").agg(F.expr("count(*) AS n"), F.expr(f"count_if({IS_USABLE}) AS usable"))
-    left_out = deliveries.selectExpr("zeroifnull(sum(n - 1)) AS copies", "count_if(usable = 0) AS unusable").first()
+    scores = cut_lineage(log.groupBy("score_id", *_MODEL_AND_SPLIT, "score", "label").agg(F.count("*").alias("n")))
+    counts = "zeroifnull(sum(n - 1)) AS copies", f"count(*) - count_if({IS_USABLE}) AS unusable"
+    left_out = scores.selectExpr(*counts).first()
     output_folder(spark, output, "scored_holdout_report").report("left_out", **left_out.asDict())
-    return holdout_report(_usable_scores(spark, source), _grid_of_model(), _MODEL)
+    return holdout_report(scores.where(IS_USABLE), _grid_of_model(), _MODEL)
 
 
 def _fold_scores(spark: SparkSession, source: str, *extra: str) -> DataFrame:

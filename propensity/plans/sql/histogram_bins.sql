@@ -1,5 +1,5 @@
 WITH cells AS MATERIALIZED (
-    SELECT column_name, value FROM @numeric_cells
+    SELECT column_name, value FROM @capped_cells
     WHERE value IS NOT NULL AND column_name IN ('administrative', 'administrative_duration', 'product_related',
                                                 'product_related_duration', 'special_day', 'page_values')),
 extents AS (

@@ -1,5 +1,5 @@
 WITH cells AS MATERIALIZED (
-    SELECT session_id, revenue, column_name, value FROM @numeric_cells
+    SELECT session_id, revenue, column_name, value FROM @capped_cells
     UNION ALL SELECT session_id, revenue, 'month_name', month_no FROM @checked_sessions),
 points AS (
     SELECT x_column, y_column, a.revenue, a.value AS x, b.value AS y,

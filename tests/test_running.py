@@ -3,16 +3,13 @@
 import json
 from types import SimpleNamespace
 
-import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from propensity import cli
 from propensity.plans import exploration, linear, preparation, score_log, splitting, trees
 from propensity.runtime import cached, scratch_folder, shared_folder
-from propensity.schema import LONG_TAILED
 from propensity.statements import sql_statements
-from tests import awkward_tables
 from tests.brute_force import load_sessions
 from tests.comparing import assert_same_rows, run_sql
 
@@ -42,6 +39,8 @@ def test_every_job_has_help(capsys):
 def test_exploration_writes_every_chart_table_and_a_rerun_replaces_them(spark, small, empty, tmp_path):
     exploration.explore_sessions(spark, small, str(tmp_path))
     assert [pq.read_table(path).num_rows > 0 for path in tmp_path.iterdir()] == [True] * 10
+    for name in {path.name for path in tmp_path.iterdir()} - {"column_summary"}:
+        assert_same_rows(pq.read_table(tmp_path / name), run_sql(sql_statements()[name], small))
     exploration.explore_sessions(spark, empty, str(tmp_path))
     assert pq.read_table(tmp_path / "scatter_grid").num_rows == 0
 
@@ -57,6 +56,15 @@ def test_splits_and_model_scores_can_be_read_one_at_a_time(spark, small, tmp_pat
     assert 2 * pq.read_table(tmp_path / "scores" / "model_name=sparse_net").num_rows == total
 
 
+def test_the_report_on_logged_scores_counts_what_it_left_out(spark, awkward, tmp_path):
+    score_log.scored_holdout_report(spark, awkward, str(tmp_path))
+    log = pq.read_table(f"{awkward}/model_scores.parquet").to_pandas()
+    scores = log.drop_duplicates("score_id")
+    unusable = ~(scores.score.between(0, 1) & scores.label.isin([0, 1]))
+    expected = {"copies": len(log) - len(scores), "unusable": unusable.sum()}
+    assert json.loads((tmp_path / "left_out.json").read_text()) == expected and all(expected.values())
+
+
 def test_capping_reports_what_it_changed(spark, small, tmp_path):
     preparation.cap_and_flag_sessions(spark, small, str(tmp_path))
     pages = pq.read_table(f"{small}/web_sessions.parquet").to_pandas().product_related
@@ -65,13 +73,9 @@ def test_capping_reports_what_it_changed(spark, small, tmp_path):
 
 
 @pytest.mark.parametrize("chart", ["histogram_bins", "scatter_grid"])
-def test_capped_charts_equal_the_plain_charts_of_a_capped_table(spark, awkward, tmp_path, chart):
-    sessions = pq.read_table(f"{awkward}/web_sessions.parquet")
-    for name in LONG_TAILED:
-        values = sessions[name].to_pandas().where(np.isfinite)
-        sessions = sessions.drop_columns(name).append_column(name, [values.clip(upper=values.quantile(0.99))])
-    expected = run_sql(sql_statements()[chart], awkward_tables.write(tmp_path, {"web_sessions": sessions}))
-    assert_same_rows(cli.jobs()[f"capped_{chart}"](spark, awkward).toArrow(), expected)
+def test_uncapped_charts_count_the_stored_values(spark, awkward, chart):
+    statement = sql_statements()[chart].replace("is_long_tailed AND", "false AND")
+    assert_same_rows(cli.jobs()[f"uncapped_{chart}"](spark, awkward).toArrow(), run_sql(statement, awkward))
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_a_cluster_must_name_one(spark):
