@@ -4,8 +4,8 @@ WITH lines AS (
     FROM export_lines WHERE line_no > 1),
 fields AS (
     SELECT line_id, file_name, unnest(range(1, 21))::INT AS field_no,
-           unnest(regexp_extract_all(line, '("(?:[^"]|"")*"|[^",]*),', 1)) AS field
-    FROM lines WHERE regexp_full_match(line, '(("([^"]|"")*"|[^",]*),){20}'))
+           unnest(regexp_extract_all(line, '("(?:[^"]|"")*"|[^",]+(?:"[^",]*"[^",]*)*|),', 1)) AS field
+    FROM lines WHERE regexp_full_match(line, '(("([^"]|"")*"|[^",]+(?:"[^",]*"[^",]*)*|),){20}'))
 SELECT line_id, file_name, field_no,
        coalesce(column_name, CASE field_no WHEN 1 THEN 'session_id' WHEN 2 THEN 'shop_id' ELSE 'revenue' END) AS name,
        nullif(nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), ''), 'N/A') AS text,

@@ -30,10 +30,12 @@ def test_each_kind_of_line_gets_its_verdict(spark):
         line(): (None, None),
         line(revenue="tRuE\r"): (None, None),
         line(browser='"N/A"', exit_rates='"5e-04"', visitor_type='"a, ""b"""'): (None, None),
+        line(visitor_type='a"b"c'): (None, None),
         None: ("blank", None),
         "\r": ("blank", None),
         line() + ",": ("field_count", None),
         line(visitor_type='"open'): ("field_count", None),
+        line(visitor_type='left"open'): ("field_count", None),
         HEADER: ("bad_value", "session_id"),
         line(administrative="2147483648"): ("bad_value", "administrative"),
         line(exit_rates="NaN", weekend="1"): ("bad_value", "exit_rates"),
@@ -49,7 +51,8 @@ def test_each_kind_of_line_gets_its_verdict(spark):
         parsed[2].browser,
         parsed[2].exit_rates,
         parsed[2].visitor_type,
-    ) == (True, None, 5e-4, 'a, "b"')
+        parsed[3].visitor_type,
+    ) == (True, None, 5e-4, 'a, "b"', 'a"b"c')
 
 
 def test_csv_files_are_numbered_in_order_of_writing_even_when_split_among_tasks(spark, tmp_path):
