@@ -9,6 +9,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from propensity.plans import (
+    comparisons,
     experiments,
     exploration,
     ingestion,
@@ -22,7 +23,7 @@ from propensity.plans import (
 )
 from propensity.runtime import build_session
 from propensity.sources.folders import Folder
-from propensity.streaming import monitoring, scoring, upserting
+from propensity.streaming import deciding, monitoring, scoring, upserting
 
 _MODULES = (
     ingestion,
@@ -33,10 +34,12 @@ _MODULES = (
     linear,
     trees,
     reports,
+    comparisons,
     experiments,
     score_log,
     upserting,
     scoring,
+    deciding,
     monitoring,
 )
 

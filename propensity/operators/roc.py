@@ -116,8 +116,14 @@ def _curve_points(steps: DataFrame, by: Sequence[str]) -> DataFrame:
         "n_positive_total",
         "n_negative_total",
     )
+    missed = {"fn": F.expr("n_positive_total - tp"), "tn": F.expr("n_negative_total - fp")}
     rates = {"tpr": F.try_divide("tp", "n_positive_total"), "fpr": F.try_divide("fp", "n_negative_total")}
-    return points.withColumns(rates).drop("n_positive_total", "n_negative_total")
+    return points.withColumns(missed | rates).drop("n_positive_total", "n_negative_total")
+
+
+def confusion_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``roc_curve`` with ``fn`` and ``tn`` at each point as well."""
+    return _curve_points(_curve_steps(scored, by), by)
 
 
 def roc_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -125,7 +131,7 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     ``tp`` and ``fp`` count the rows scoring at least ``cutoff``; a rate is null if its class is absent.
     """
-    return _curve_points(_curve_steps(scored, by), by)
+    return confusion_curve(scored, by).drop("fn", "tn")
 
 
 def thinned_roc_curve(scored: DataFrame, by: Sequence[str] = (), gap: float = 0.004) -> DataFrame:

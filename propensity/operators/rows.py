@@ -28,16 +28,16 @@ def append_rows(parts: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tagged)
 
 
-def latest_rows(df: DataFrame, key: str, version: str, summed: Sequence[str] = ()) -> DataFrame:
+def latest_rows(df: DataFrame, key: Sequence[str], version: str, summed: Sequence[str] = ()) -> DataFrame:
     """Keep the row with the greatest ``version`` per key; columns in ``summed`` add up over all its rows.
 
     Each task reduces its own rows first, so a key with very many versions costs no more than others.
     """
-    carried = [name for name in df.columns if name != key and name not in summed]
-    latest = df.groupBy(key).agg(
+    carried = [name for name in df.columns if name not in (*key, *summed)]
+    latest = df.groupBy(*key).agg(
         F.max_by(F.struct(*carried), version).alias("_latest"), *[F.sum(name).alias(name) for name in summed]
     )
-    return latest.select(key, "_latest.*", *summed).select(df.columns)
+    return latest.select(*key, "_latest.*", *summed).select(df.columns)
 
 
 def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:

@@ -22,24 +22,30 @@ from propensity.operators.tree_scoring import score_forest, score_tree
 from propensity.plans.trees import STORED_FOREST, STORED_TREE
 from propensity.runtime import concurrently, local_table
 from propensity.schema import ROBUST_PREDICTORS, SESSIONS, THRESHOLD_FLAGS
+from propensity.sources.folders import Folder, output_folder
 from propensity.sources.tables import read_complete_sessions, read_linear_models, read_sessions, read_stored_trees
 
 
-def _baseline_verdicts(spark: SparkSession, variants: Mapping[str, Holdout]) -> dict[str, dict]:
+def _baseline_verdicts(folder: Folder, variants: Mapping[str, Holdout]) -> dict[str, dict]:
+    """Each variant's verdict; the note ``converged`` says how its fit ended."""
+
     def verdict(study: Holdout) -> dict:
-        return {"n_test": study.sizes[TEST], **train_logistic(study)[0].verdict()}
+        trained, _ = train_logistic(study)
+        return {"n_test": study.sizes[TEST], **trained.tuning, **trained.verdict()}
 
-    return dict(zip(variants, concurrently(spark, *[partial(verdict, study) for study in variants.values()])))
+    found = dict(zip(variants, concurrently(folder.spark, *[partial(verdict, study) for study in variants.values()])))
+    folder.report("converged", **{name: figures["converged"] for name, figures in found.items()})
+    return found
 
 
-def feature_flag_ablation(spark: SparkSession, source: str) -> DataFrame:
+def feature_flag_ablation(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Test whether each hand-made threshold flag, added alone, improves the baseline logistic model."""
     with holdout(read_sessions(spark, source), SESSIONS) as study:
         variants = {"baseline": study}
         for name, rule in THRESHOLD_FLAGS.items():
             design = Design(replace(SESSIONS, numeric=(*SESSIONS.numeric, name)), study.design.levels)
             variants[name] = replace(study, rows=study.rows.withColumn(name, above(*rule)), design=design)
-        verdicts = _baseline_verdicts(spark, variants)
+        verdicts = _baseline_verdicts(output_folder(spark, output, "feature_flag_ablation"), variants)
     rows = [{"variant": name, **verdict} for name, verdict in verdicts.items()]
     changes = {"auc_change": "test_auc", "error_change": "error_rate"}
     return local_table(spark, rows, f"variant string, n_test long, {VERDICT_COLUMNS}").withColumns(
@@ -47,7 +53,7 @@ def feature_flag_ablation(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def robust_weight_ablation(spark: SparkSession, source: str) -> DataFrame:
+def robust_weight_ablation(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Test whether training with robustness weights helps the baseline logistic model.
 
     The weights are fitted on all complete sessions before splitting, as in the prepared file.
@@ -56,7 +62,8 @@ def robust_weight_ablation(spark: SparkSession, source: str) -> DataFrame:
         weighed = fit_robust(study.rows, SESSIONS, ROBUST_PREDICTORS).weigh(study.rows, SESSIONS)
         robust = replace(study, rows=weighed, weight=F.col("weight"))
         smallest = {"unit": 1.0, "robust": robust.part(TRAIN).agg(F.min("weight")).first()[0]}
-        verdicts = _baseline_verdicts(spark, {"unit": study, "robust": robust})
+        folder = output_folder(spark, output, "robust_weight_ablation")
+        verdicts = _baseline_verdicts(folder, {"unit": study, "robust": robust})
     rows = [{"weighting": name, "min_weight": smallest[name], **verdict} for name, verdict in verdicts.items()]
     return local_table(spark, rows, f"weighting string, min_weight double, n_test long, {VERDICT_COLUMNS}")
 

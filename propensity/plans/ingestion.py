@@ -58,7 +58,7 @@ def merge_exports(spark: SparkSession, source: str, output: str | None = None) -
     stored = read_sessions(spark, source)
     with cached(_parsed_lines(spark, source)) as parsed:
         folder.write("quarantine", exports.rejects(parsed))
-        table.commit(upsert(stored, latest_rows(exports.records(parsed), SESSIONS.id, "line_id"), SESSIONS.id))
+        table.commit(upsert(stored, latest_rows(exports.records(parsed), [SESSIONS.id], "line_id"), SESSIONS.id))
     return table.read().select(*EXPORT_FIELDS, SESSIONS.weight, "change_kind")
 
 
@@ -76,7 +76,7 @@ def prepare_sessions(
     folder = output_folder(spark, output, "prepare_sessions")
     with cached(_parsed_lines(spark, source, FIELDS_WITHOUT_IDS if without_ids else EXPORT_FIELDS)) as parsed:
         folder.write("quarantine", exports.rejects(parsed))
-        latest = cut_lineage(latest_rows(exports.records(parsed), SESSIONS.id, "line_id"))
+        latest = cut_lineage(latest_rows(exports.records(parsed), [SESSIONS.id], "line_id"))
 
     weighted, _ = concurrently(
         spark,

@@ -16,8 +16,11 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return Folder(spark, source).read(f"{name}.parquet")
 
 
-def read_sessions(spark: SparkSession, source: str) -> DataFrame:
-    """Sessions, with their columns checked, from a source folder, a prepared CSV folder or a Parquet table."""
+def read_sessions(spark: SparkSession, source: str, labelled: bool = True) -> DataFrame:
+    """Sessions, with their columns checked, from a source folder, a prepared CSV folder or a Parquet table.
+
+    Unless they have to be ``labelled``, an absent outcome or weight column is filled with nulls.
+    """
     folder = Folder(spark, source)
     if folder.count("web_sessions.parquet"):
         sessions = read_table(spark, source, "web_sessions")
@@ -26,7 +29,9 @@ def read_sessions(spark: SparkSession, source: str) -> DataFrame:
         sessions = read_prepared(spark, source).withColumns(booleans)
     else:
         sessions = spark.read.parquet(source)
-    return SESSIONS.check(sessions)
+    optional = {} if labelled else {SESSIONS.label: "boolean", SESSIONS.weight: "double"}
+    absent = {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in sessions.columns}
+    return SESSIONS.check(sessions.withColumns(absent))
 
 
 def read_complete_sessions(spark: SparkSession, source: str) -> DataFrame:

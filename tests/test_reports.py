@@ -1,6 +1,9 @@
 """The end-to-end studies: their figures follow from the saved models, and finished work is not repeated."""
 
 import json
+from collections import Counter
+from functools import partial
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -9,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from propensity import SESSIONS, Layout
-from propensity.operators import elastic_net, growing, training
+from propensity.operators import elastic_net, forest, growing, training
 from propensity.operators.holdout import holdout
-from propensity.plans import experiments, ingestion, linear, reports, trees
+from propensity.operators.passes import RowPasses
+from propensity.plans import comparisons, experiments, ingestion, linear, reports, trees
 from propensity.schema import THRESHOLD_FLAGS
 from propensity.sources.folders import Folder
 from propensity.sources.progress import Progress
@@ -147,6 +151,8 @@ def test_tree_report(spark, medium, tmp_path):
     assert report.n_leaves - 1 in {row["n_splits"] for row in rows_of(tmp_path / "complexity_table")}
     assert sum(row["n_splits"] for row in rows_of(tmp_path / "importance")) == report.n_leaves - 1
     assert sum(row["n"] for row in rows_of(tmp_path / "confusion")) == report.n_train + report.n_validation
+    assert {row["split_name"] for row in rows_of(tmp_path / "roc_curves")} == {"train", "test"}
+    assert len(rows_of(tmp_path / "threshold_sweep")) == 100
 
 
 def test_forest_report_and_resuming_its_search(spark, medium, tmp_path, monkeypatch):
@@ -162,44 +168,136 @@ def test_forest_report_and_resuming_its_search(spark, medium, tmp_path, monkeypa
     assert [trial[:3] for trial in trials if trial.is_best] == [(report.mtry, report.max_leaves, report.n_validation)]
 
 
-def test_alpha_search_resumes_after_a_stop_but_not_on_other_data(spark, awkward, tmp_path, monkeypatch):
-    started, cross_validate = [], elastic_net.cross_validate
+SEARCHES = {
+    "alphas": partial(elastic_net.search_alphas, alpha_tenths=(0, 10), lambdas=(0.005, 0.1)),
+    "forests": partial(forest.search_forests, mtrys=(3, 9), leaf_limits=(4, 9), settings=forest.ForestSettings(trees=5)),
+}
 
-    def stopping_once(rows, batch, *settings):
-        started.extend(batch)
-        return fail() if started == [0, 10] else cross_validate(rows, batch, *settings)
 
-    def search(study) -> list:
-        return elastic_net.search_alphas(study, Progress(Folder(spark, str(tmp_path))), (0, 10), (0.05, 0.1))
+@pytest.mark.parametrize(("name", "stop_after", "repeated"), [("alphas", 4, 1), ("forests", 1, 0)])
+def test_a_stopped_search_goes_on_after_its_last_pass_but_not_on_other_data(
+    spark, awkward, tmp_path, monkeypatch, name, stop_after, repeated
+):
+    """Only the features' moments are measured again."""
+    run, progress = RowPasses.run, Progress(Folder(spark, str(tmp_path)))
+
+    def search(study, progress: Progress, max_passes: int = 100) -> tuple[list, int]:
+        made = count()
+        monkeypatch.setattr(RowPasses, "run", lambda *a, **k: run(*a, **k) if next(made) < max_passes else fail())
+        return [result.validation_auc for result in SEARCHES[name](study, progress)], next(made)
 
-    monkeypatch.setattr(elastic_net, "_ROW_ALPHAS_PER_BATCH", 1)
-    monkeypatch.setattr(elastic_net, "cross_validate", stopping_once)
     sessions = read_sessions(spark, awkward)
     with holdout(sessions, SESSIONS) as study:
+        expected, passes = search(study, Progress())
         with pytest.raises(RuntimeError, match="stopped"):
-            search(study)
-        assert search(study) == search(study)
-    assert started == [0, 10, 10]
-
-    monkeypatch.setattr(elastic_net, "cross_validate", fail)
+            search(study, progress, stop_after)
+        assert search(study, progress) == (expected, passes - stop_after + repeated)
+        assert search(study, progress) == (expected, 0)
     with holdout(sessions.withColumn("special_day", F.lit(0.5)), SESSIONS) as study, pytest.raises(RuntimeError):
-        search(study)
+        search(study, progress, 0)
+
+
+def test_a_state_that_was_cut_short_gives_way_to_the_one_before(spark, tmp_path):
+    progress = Progress(Folder(spark, str(tmp_path)), "inputs")
+    state = progress.solver_state()
+    for number in (1, 2, 3):
+        state.save([[np.arange(number)], [np.arange(0)]])
+    newest = tmp_path / "state-1.npz.zst"
+    newest.write_bytes(newest.read_bytes()[:-20])
+    assert [array.tolist() for (array,) in progress.solver_state().load()] == [[0, 1], []]
 
 
-def test_comparison_and_resuming_it(spark, awkward, tmp_path, monkeypatch):
-    sessions, table = load_sessions(awkward), sorted(reports.model_comparison(spark, awkward, str(tmp_path)).collect())
+@pytest.fixture(scope="module")
+def compared(spark, awkward, tmp_path_factory):
+    """The folder and the rows of the weighted comparison, whose ``unit`` half is the plain comparison."""
+    folder = tmp_path_factory.mktemp("compared")
+    return folder, {row[:2]: row for row in comparisons.weighted_model_comparison(spark, awkward, str(folder)).collect()}
+
+
+def test_comparison_and_resuming_it(spark, awkward, compared, monkeypatch):
+    sessions, folder = load_sessions(awkward), compared[0] / "unit"
+    for name, _ in compared[1]:
+        monkeypatch.setattr(training, f"train_{name}", fail)
+    table = sorted(comparisons.model_comparison(spark, awkward, str(folder)).collect())
     assert [row.model_name for row in table] == ["elastic_net", "forest", "logistic", "tree"]
-    assert len(rows_of(tmp_path / "split")) == len(sessions.complete)
+    assert len(rows_of(folder / "split")) == len(sessions.complete)
     for row in table:
-        own, rank = tmp_path / row.model_name, 1 + sum(other.test_auc > row.test_auc for other in table)
+        own, rank = folder / row.model_name, 1 + sum(other.test_auc > row.test_auc for other in table)
         assert_holds(row, verdict_of_saved_model(own / "model", sessions))
         assert_holds(row, {"n_test": len(sessions.test), "n_purchases": sessions.test.revenue.sum(), "auc_rank": rank})
         assert sorted(score["session_id"] for score in rows_of(own / "test_scores")) == sorted(sessions.test.index)
         assert json.loads((own / "decision.json").read_text())["threshold"] == row.threshold
-
-    for row in table:
-        monkeypatch.setattr(training, f"train_{row.model_name}", fail)
-    assert sorted(reports.model_comparison(spark, awkward, str(tmp_path)).collect()) == table
+        assert json.loads((own / "fit.json").read_text()).get("converged", True)
+
+
+def test_weighted_families_equal_independent_weighted_fits(spark, awkward, compared):
+    (folder, table), sessions = compared, load_sessions(awkward)
+    train, fitted = sessions.train, linear.robust_logit_weights(spark, awkward).toPandas()
+    weights = fitted.set_index("session_id").weight[train.index].to_numpy()
+    assert len(table) == 8 and weights.min() < 1
+    for (name, weighting), row in table.items():
+        unit, lightest = table[name, "unit"], weights.min() if weighting == "robust" else 1
+        assert_holds(row, verdict_of_saved_model(folder / weighting / name / "model", sessions))
+        assert_holds(row, {"auc_change": row.test_auc - unit.test_auc, "f2_change": row.f2 - unit.f2})
+        assert row.min_weight == pytest.approx(lightest) and (row.alpha is not None) == (name == "elastic_net")
+
+    assert_holds(table["logistic", "robust"], exact_logistic_verdict(sessions, weights=weights), 1e-4)
+    net, saved = table["elastic_net", "robust"], rows_of(folder / "robust/elastic_net/model")
+    beta = brute_force.fit_logistic(sessions.features(train), train.revenue, net.alpha, net.lambda_value, weights)
+    terms = {row["term"]: row["coefficient"] for row in saved}
+    assert [terms[name] for name in ("intercept", *sessions.names)] == pytest.approx(beta, abs=1e-4)
+    (tree,) = brute_force.by_tree(rows_of(folder / "robust/tree/model"))
+    for number, members in brute_force.visits(tree, train).items():
+        assert tree[number]["node_score"] == pytest.approx(np.average(train.revenue.iloc[members], None, weights[members]))
+
+
+def test_saved_models_reproduce_the_comparison_and_need_no_outcome(spark, awkward, compared, tmp_path):
+    (folder, table), sessions = compared, load_sessions(awkward)
+    decisions = comparisons.saved_model_decisions(spark, awkward, str(tmp_path), str(folder / "unit")).toPandas()
+    scorable = {*sessions.complete.index, *sessions.unlabelled.index}
+    for name, rows in decisions.set_index("session_id").groupby("model_name"):
+        test, expected = rows[rows.split_name == "test"], table[name, "unit"]
+        cells = Counter(zip(test.prediction, sessions.test.revenue[test.index]))
+        assert_holds(expected, {"tp": cells[1, 1], "fp": cells[1, 0], "fn": cells[0, 1], "tn": cells[0, 0]})
+        assert set(rows.threshold) == {expected.threshold} and set(rows.index[rows.score.notna()]) == scorable
+        assert set(rows.index[rows.split_name.notna()]) == set(sessions.complete.index)
+    assert Counter(row["status"] for row in rows_of(tmp_path / "unscored")) == {"missing": decisions.score.isna().sum()}
+
+    fresh = str(tmp_path / "fresh.parquet")
+    pq.write_table(pq.read_table(f"{awkward}/web_sessions.parquet").drop_columns(["revenue", "weights"]), fresh)
+    again = comparisons.saved_model_decisions(spark, fresh, models=f"{folder}/unit/tree,{folder}/unit/logistic")
+    before = decisions[decisions.model_name.isin(["tree", "logistic"])]
+    assert len(again.toPandas().merge(before, on=["model_name", "session_id", "score"])) == len(before) == again.count()
+
+
+def test_curves_end_in_the_verdicts_of_the_comparison(spark, awkward, compared):
+    table = comparisons.tree_forest_curves(spark, awkward, str(compared[0] / "unit")).toPandas().sort_values("point_no")
+    curves = dict(iter(table.groupby(["model_name", "split_name", "curve"])))
+    assert len(curves) == 5 and table.is_chosen.sum() == 2
+    origin, train = curves["full_tree", "train", "roc"].iloc[0], load_sessions(awkward).train
+    assert (origin.point_no, origin.tp, origin.f2, origin.fn + origin.tn) == (0, 0, 0, len(train))
+    for name in ("tree", "forest"):
+        roc, sweep = curves[name, "test", "roc"], curves[name, "validation", "f2"]
+        assert list(sweep.cutoff) == pytest.approx(TREE_GRID)
+        found = {"test_auc": np.trapezoid(roc.tpr, roc.fpr), "threshold": sweep[sweep.is_chosen].cutoff.item()}
+        assert_holds(compared[1][name, "unit"], found)
+
+
+def test_neighbour_report(spark, small, tmp_path):
+    sessions, (report,) = load_sessions(small), reports.knn_holdout_report(spark, small, str(tmp_path)).collect()
+    x, y = sessions.features(sessions.train), sessions.train.revenue.to_numpy()
+    fold = brute_force.folds_of(sessions.train.index, 10)
+
+    def shares(queries: np.ndarray, k: int, seen=slice(None)) -> np.ndarray:
+        votes = [brute_force.knn_vote(((x - query) ** 2).sum(axis=1)[seen], y[seen], k) for query in queries]
+        return np.array([purchases / voters for _, voters, purchases in votes])
+
+    errors = {row["k"]: row["mean_error"] for row in rows_of(tmp_path / "errors")}
+    assert len(errors) == 20 and report.k == min(k for k in errors if errors[k] <= min(errors.values()) + 1e-12)
+    wrong = [(shares(x[fold == n], report.k, fold != n) > 0.5) != y[fold == n] for n in range(1, 11)]
+    validation, test = (shares(sessions.features(rows), report.k) for rows in (sessions.validation, sessions.test))
+    verdict = brute_force.verdict(validation, sessions.validation.revenue, test, sessions.test.revenue, TREE_GRID)
+    assert_holds(report, {"cv_error": np.mean(list(map(np.mean, wrong))), **verdict})
 
 
 def test_flag_ablation(spark, medium):

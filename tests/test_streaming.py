@@ -9,13 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from propensity.cli import jobs
+from propensity.plans import linear, trees
 from propensity.plans.ingestion import csv_scan
 from propensity.sources.folders import Folder
 from propensity.sources.tables import read_sessions
 from propensity.sources.versions import VersionedTable
 from propensity.statements import sql_statements
+from propensity.streaming.deciding import stream_saved_model_decisions
 from propensity.streaming.monitoring import daily_profile
 from propensity.streaming.upserting import IngestedSessions
+from tests import awkward_tables, brute_force
 from tests.comparing import assert_same_rows, run_sql
 
 STREAMED_TABLES = {
@@ -61,6 +64,39 @@ def test_a_batch_that_is_written_but_not_acknowledged_counts_once(spark, awkward
         assert_same_rows(quarantine, run_sql(sql_statements()["csv_rejects"], awkward))
 
 
+def test_decisions_follow_each_sessions_latest_record_across_a_crash(spark, awkward, tmp_path, monkeypatch):
+    commit = VersionedTable.commit
+
+    def crash_after_second_batch(table, df, version=None):
+        if (version := commit(table, df, version)) == 1:
+            raise RuntimeError("stopped")
+        return version
+
+    def batch_scores(sessions: str) -> dict:
+        terms, nodes = f"{awkward}/linear_terms.parquet", f"{awkward}/tree_nodes.parquet"
+        scores = {row[:2]: row.score for row in linear.linear_score(spark, sessions, models=terms).collect()}
+        for name, job in (("single_tree", trees.tree_score), ("voting_forest", trees.forest_score)):
+            scores |= {(name, row.session_id): row.score for row in job(spark, sessions, models=nodes).collect()}
+        return scores
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(VersionedTable, "commit", crash_after_second_batch)
+        stream_saved_model_decisions(spark, awkward, str(tmp_path / "out"))
+    decisions = stream_saved_model_decisions(spark, awkward, str(tmp_path / "out")).collect()
+
+    winners = run_sql(sql_statements()["stream_ingest_exports"], awkward)
+    latest = awkward_tables.write(tmp_path, {"web_sessions": winners.append_column("weights", [np.ones(len(winners))])})
+    assert {row[:2]: row.score for row in decisions} == batch_scores(latest) and len(decisions) == 4 * len(winners)
+    assert {row.line_id for row in decisions} == set(winners["line_id"].to_pylist())
+    assert all(row.prediction == (row.score >= row.threshold if row.status == "scored" else None) for row in decisions)
+
+    stored, labels = batch_scores(awkward), brute_force.load_sessions(awkward).validation.revenue
+    for name, threshold in {(row.model_name, row.threshold) for row in decisions}:
+        pairs = list(zip(*[(stored[name, key], label) for key, label in labels.items() if stored[name, key] is not None]))
+        grid = np.linspace(0.05, 0.5, 200) if name in ("full_logit", "sparse_net") else np.linspace(0.01, 0.8, 100)
+        assert threshold == pytest.approx(brute_force.verdict(*pairs, *pairs, grid)["threshold"])
+
+
 def test_snapshots_change_nothing_in_the_ingested_table(spark, awkward, tmp_path):
     table, records = IngestedSessions(Folder(spark, str(tmp_path)), min_backlog=2), csv_scan(spark, awkward).toArrow()
     for batch_id, rows in enumerate(np.array_split(np.arange(records.num_rows), 5)):
