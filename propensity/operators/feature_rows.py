@@ -130,7 +130,8 @@ class FeatureRows:
             yield 0, (np.array([len(x)]), weights @ y, *moments, *magnitudes)
 
         cells = (form.numeric + sum(form.narrow)) ** 2 + 2 * (1 + form.folds) * len(names)
-        counts, positives, sums, squares, products, nonzero, logs = passes.run(summarise, form.block_rows, cells=cells)[0]
+        totals = passes.run(summarise, form.block_rows, cells=cells)
+        counts, positives, sums, squares, products, nonzero, logs = totals[0]
         self.n_rows, self.typical = counts.item(), np.exp(logs / np.maximum(nonzero, 1))
         self.weight = np.maximum(sums[:, 0], np.finfo(float).tiny)
         self.prior = positives / self.weight
@@ -166,6 +167,6 @@ def feature_rows(
     layout = replace(design.layout, categorical=(*narrow, *wide))
     names = [*layout.numeric, *[f"{name}={level}" for name in layout.categorical for level in indicators[name]]]
     with cached_passes(coded_rows(spread(df, layout.id), layout, indicators, weight, fold_draws)) as passes:
-        measured = progress.once("scaling", lambda: np.array(astuple(Scaling.fit(passes, len(layout.numeric)))).tolist())
-        form = BlockFormat(Scaling(*np.array(measured)), tuple(narrow.values()), tuple(wide.values()), folds)
+        saved = progress.once("scaling", lambda: np.array(astuple(Scaling.fit(passes, len(layout.numeric)))).tolist())
+        form = BlockFormat(Scaling(*np.array(saved)), tuple(narrow.values()), tuple(wide.values()), folds)
         yield FeatureRows(passes, design, names, form)

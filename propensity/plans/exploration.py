@@ -186,12 +186,16 @@ def explore_sessions(spark: SparkSession, source: str, output: str | None = None
     and once each for the three tables that relate columns to one another.
     """
     sessions, label, column = read_sessions(spark, source), SESSIONS.label, F.col("column_name")
-    ranges = profiling.correlation_extents(SESSIONS.measurements), distributions.scatter_extents(SESSIONS, SCATTER_PAIRS)
+    extents = sessions.agg(
+        F.count("*"),
+        profiling.correlation_extents(SESSIONS.measurements),
+        distributions.scatter_extents(SESSIONS, SCATTER_PAIRS),
+    )
     by_class, all_levels, (n_rows, spans, axes) = concurrently(
         spark,
         lambda: cut_lineage(quantiles.value_counts(sessions, SESSIONS.measurements, [label])),
         lambda: cut_lineage(level_counts(sessions, SESSIONS, (*SESSIONS.categorical, label))),
-        sessions.agg(F.count("*"), *ranges).first,
+        extents.first,
     )
     values = quantiles.SortedValues(by_class.groupBy(column, "value").agg(F.sum("n").alias("n")), ["column_name"])
     caps, levels = _long_tail_caps(values), all_levels.where(column != label)

@@ -53,7 +53,9 @@ def split_shape_prior(spark: SparkSession, source: str, seed: int = sampling.DEF
     sessions = read_sessions(spark, source)
     complete = sessions.where(SESSIONS.complete())
     split, n_features = concurrently(
-        spark, lambda: sampling.split_column(complete, SESSIONS.id, seed=seed), lambda: count_features(sessions, SESSIONS)
+        spark,
+        lambda: sampling.split_column(complete, SESSIONS.id, seed=seed),
+        lambda: count_features(sessions, SESSIONS),
     )
     names = local_table(spark, zip(sampling.SPLITS), f"{SPLIT} string")
     return names.join(class_prior(complete.withColumn(SPLIT, split), SESSIONS, [SPLIT]), SPLIT, "left").select(

@@ -45,7 +45,8 @@ class SolverState:
         latest = max(archives, key=lambda archive: archive["passes"])
         self.passes = int(latest["passes"])
         log.info("%s goes on after pass %d", self._folder.root, self.passes)
-        kinds = [np.split(latest[f"arr_{kind}"], ends[:-1]) for kind, ends in enumerate(latest["lengths"].cumsum(axis=1))]
+        borders = latest["lengths"].cumsum(axis=1)[:, :-1]
+        kinds = [np.split(latest[f"arr_{kind}"], ends) for kind, ends in enumerate(borders)]
         return list(map(list, zip(*kinds)))
 
     def _read(self, turn: int) -> Mapping[str, np.ndarray] | None:

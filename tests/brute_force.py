@@ -261,7 +261,9 @@ def exact_tree(rows: pd.DataFrame, number: int = 1) -> dict[int, dict]:
     return tree
 
 
-def exact_bagged_tree(rows: pd.DataFrame, random: np.random.Generator, sample: float, mtry: int, max_leaves: int) -> dict:
+def exact_bagged_tree(
+    rows: pd.DataFrame, random: np.random.Generator, sample: float, mtry: int, max_leaves: int
+) -> dict[int, dict]:
     """A tree of a forest, grown level by level with exactly best splits."""
     tree, waiting = {}, [(1, rows.sample(frac=sample, replace=True, random_state=random))]
     for number, drawn in waiting:

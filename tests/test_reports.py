@@ -170,7 +170,7 @@ def test_forest_report_and_resuming_its_search(spark, medium, tmp_path, monkeypa
 
 SEARCHES = {
     "alphas": partial(elastic_net.search_alphas, alpha_tenths=(0, 10), lambdas=(0.005, 0.1)),
-    "forests": partial(forest.search_forests, mtrys=(3, 9), leaf_limits=(4, 9), settings=forest.ForestSettings(trees=5)),
+    "forests": partial(forest.search_forests, mtrys=(3, 9), leaf_limits=(4, 9), settings=forest.ForestSettings(5)),
 }
 
 
@@ -211,7 +211,8 @@ def test_a_state_that_was_cut_short_gives_way_to_the_one_before(spark, tmp_path)
 def compared(spark, awkward, tmp_path_factory):
     """The folder and the rows of the weighted comparison, whose ``unit`` half is the plain comparison."""
     folder = tmp_path_factory.mktemp("compared")
-    return folder, {row[:2]: row for row in comparisons.weighted_model_comparison(spark, awkward, str(folder)).collect()}
+    rows = comparisons.weighted_model_comparison(spark, awkward, str(folder)).collect()
+    return folder, {row[:2]: row for row in rows}
 
 
 def test_comparison_and_resuming_it(spark, awkward, compared, monkeypatch):
@@ -248,7 +249,8 @@ def test_weighted_families_equal_independent_weighted_fits(spark, awkward, compa
     assert [terms[name] for name in ("intercept", *sessions.names)] == pytest.approx(beta, abs=1e-4)
     (tree,) = brute_force.by_tree(rows_of(folder / "robust/tree/model"))
     for number, members in brute_force.visits(tree, train).items():
-        assert tree[number]["node_score"] == pytest.approx(np.average(train.revenue.iloc[members], None, weights[members]))
+        share = np.average(train.revenue.iloc[members], weights=weights[members])
+        assert tree[number]["node_score"] == pytest.approx(share)
 
 
 def test_saved_models_reproduce_the_comparison_and_need_no_outcome(spark, awkward, compared, tmp_path):

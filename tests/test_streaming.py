@@ -92,7 +92,8 @@ def test_decisions_follow_each_sessions_latest_record_across_a_crash(spark, awkw
 
     stored, labels = batch_scores(awkward), brute_force.load_sessions(awkward).validation.revenue
     for name, threshold in {(row.model_name, row.threshold) for row in decisions}:
-        pairs = list(zip(*[(stored[name, key], label) for key, label in labels.items() if stored[name, key] is not None]))
+        scored = [key for key in labels.index if stored[name, key] is not None]
+        pairs = [stored[name, key] for key in scored], labels[scored]
         grid = np.linspace(0.05, 0.5, 200) if name in ("full_logit", "sparse_net") else np.linspace(0.01, 0.8, 100)
         assert threshold == pytest.approx(brute_force.verdict(*pairs, *pairs, grid)["threshold"])
 
