@@ -67,6 +67,17 @@ def as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 
 
+def packed_runs(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each run of ``values``, which Spark moves much faster than a list of numbers."""
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def unpacked(runs: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers of ``packed_runs``, end to end."""
+    return np.frombuffer(b"".join(runs.to_pylist()), kind)
+
+
 def lowered_words(texts: pa.Array) -> Terms:
     """The runs between ASCII white space, with A to Z lower-cased."""
     trimmed = pc.ascii_lower(pc.ascii_trim_whitespace(texts))
@@ -115,9 +126,8 @@ def pre_tokens(texts: pa.Array, specials: Sequence[str] = ()) -> Terms:
     # A border before the last byte of a text may have been proved by the first byte of the next.
     borders[starts - 1] = False
     borders[starts] = True
-    cuts = np.flatnonzero(borders).astype(np.int32)
-    parts = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    return Terms.of(parts, np.searchsorted(cuts, starts))
+    cuts = np.flatnonzero(borders)
+    return Terms.of(packed_runs(np.frombuffer(data, np.uint8), cuts), np.searchsorted(cuts, starts))
 
 
 class RememberingEncoder:

@@ -6,13 +6,13 @@ All bits of one entry lie in one 64-bit word, so a probe is a single memory acce
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from propensity.llm.blocks import offsets_of, scramble
+from propensity.llm.blocks import scramble
 
 _BITS_SET = 5
 _MAX_COUNT = 1 << 56
@@ -66,21 +66,25 @@ def build_shard(keys: np.ndarray, levels: np.ndarray, bits_per_entry: int) -> np
 
 
 class LogFrequencyFilter(NamedTuple):
-    """The words of consecutive shards, and where each shard starts."""
+    """The words of all shards, where each shard starts and how many words it has."""
 
     words: np.ndarray
-    offsets: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
-    def of(cls, shards: Sequence[bytes | None]) -> "LogFrequencyFilter":
-        """Join stored shards; None stands for one without keys."""
-        shards = [shard or bytes(8) for shard in shards]
-        return cls(np.frombuffer(b"".join(shards), np.uint64), offsets_of(list(map(len, shards))) // 8)
+    def of(cls, n_shards: int, shards: Iterable[tuple[int, bytes]]) -> "LogFrequencyFilter":
+        """Join numbered shards as they come. Those that do not come have no keys and share one empty word."""
+        words, starts, sizes = bytearray(8), np.zeros(n_shards, np.intp), np.ones(n_shards, np.uint64)
+        for number, content in shards:
+            starts[number], sizes[number] = len(words) // 8, len(content) // 8
+            words += content
+        return cls(np.frombuffer(words, np.uint64), starts, sizes)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key: the number of probes that succeed before the first that fails."""
-        shards = shard_of(keys, len(self.offsets) - 1)
-        starts, sizes = self.offsets[shards], np.diff(self.offsets).astype(np.uint64)[shards]
+        shards = shard_of(keys, len(self.starts))
+        starts, sizes = self.starts[shards], self.sizes[shards]
         levels, present = np.zeros(len(keys), np.uint16), np.arange(len(keys))
         while len(present):
             level = int(levels[present[0]]) + 1

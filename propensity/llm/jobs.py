@@ -8,6 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from propensity.llm.blocks import BLOCK_BYTES
 from propensity.llm.byte_pairs import BytePairCodec
 from propensity.llm.exact_duplicates import group_copies
 from propensity.llm.language import identify_languages, train_dictionaries
@@ -26,14 +27,27 @@ COUNTING_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     """Where a tokenizer file lies."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
-def _documents(spark: SparkSession, source: str) -> DataFrame:
-    return spread_small(read_table(spark, source, "documents"))
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a block at a time, unless the session sets a size itself.
+
+    Spark's default batch holds tens of megabytes of text, of which a task keeps several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, BLOCK_BYTES)
+
+
+def _documents(spark: SparkSession, source: str, spread: bool = True) -> DataFrame:
+    limit_batches(spark)
+    docs = read_table(spark, source, "documents")
+    return spread_small(docs) if spread else docs
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -59,7 +73,7 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the documents into sequences of 1,024 tokens; list each piece with its place and a checksum of its ids."""
-    pieces = pack_documents(read_table(spark, source, "documents"), tokenizer_path(PACKING_TOKENIZER, tokenizer_dir))
+    pieces = pack_documents(_documents(spark, source, spread=False), tokenizer_path(PACKING_TOKENIZER, tokenizer_dir))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
@@ -97,7 +111,7 @@ def shard_places(spark: SparkSession, source: str, shards: int = 16, seed: int =
     ``size`` is the text's bytes and one for a separator. ``law`` says that rows are what is balanced; such shards
     are dealt anew when one is added, so there is no ``grown_shard``.
     """
-    texts = texts_of(read_table(spark, source, "documents"), "source")
+    texts = texts_of(_documents(spark, source, spread=False), "source")
     rows = texts.selectExpr("doc_id", "source", "octet_length(text) + 1L AS size", "crc32(text) AS text_crc32")
     places = assign_shards(rows, shards, seed).selectExpr("*", "'rows' AS law", "int(NULL) AS grown_shard")
     return _first(places, "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")

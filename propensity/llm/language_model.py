@@ -7,16 +7,16 @@ the context of its first word. Every n-gram of the training texts is counted, ho
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensity.llm import blocks
-from propensity.llm.blocks import Batches, as_bytes, offsets_of, owners, scramble, text_blocks
+from propensity.llm.blocks import Batches, as_bytes, offsets_of, owners, packed_runs, scramble, text_blocks, unpacked
 from propensity.llm.bloom import LogFrequencyFilter, Quantiser, build_shard, shard_of
 from propensity.llm.tables import text_hash, texts_of, whole_text
 from propensity.llm.terms import count_terms, sum_term_values
@@ -31,7 +31,8 @@ _END = np.uint64(0x2545F4914F6CDD1D)
 _NO_NGRAM = 0
 
 _TEXT_BYTES_PER_SHARD = 16 << 20
-_KEYS_PER_MERGE = 1 << 20
+_BYTES_PER_FETCH = 16 << 20
+_KEYS_PER_MERGE = 1 << 19
 _MAX_BLOCKS_PER_TURN = 1 << 20
 
 _SCORES = "doc_id long, text_hash long, n_tokens long, score double"
@@ -94,11 +95,12 @@ def _added_up(parts: Iterable[Counts], max_keys: float = math.inf) -> Iterator[C
         yield _merged(pending)
 
 
-def _by_shard(n_shards: int, keys: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """The stretch of the sorted ``keys`` that lies in each shard."""
+def _by_shard(n_shards: int, keys: np.ndarray, **others: np.ndarray) -> pa.RecordBatch:
+    """A row for each ``shard`` with its stretch of the sorted ``keys`` and of the ``others``."""
     shards = shard_of(keys, n_shards)
-    for start, end in pairwise([0, *np.flatnonzero(np.diff(shards)) + 1, len(keys)]):
-        yield int(shards[start]), slice(start, end)
+    offsets = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
+    runs = {name: packed_runs(values, offsets) for name, values in {"keys": keys, **others}.items()}
+    return pa.record_batch({"shard": shards[offsets[:-1]], **runs})
 
 
 def _text_bytes(docs: DataFrame) -> int:
@@ -148,20 +150,15 @@ class BloomLanguageModel(NamedTuple):
             found = (ngram_keys(block["text"], settings.order)[0] for block in text_blocks(batches))
             counted = (np.unique(keys[keys != _NO_NGRAM], return_counts=True) for keys in found)
             for keys, counts in _added_up(counted, 2 * _KEYS_PER_MERGE):
-                narrow = counts.astype(np.min_scalar_type(counts.max()))
-                rows = [(no, keys[part].tobytes(), narrow[part].tobytes()) for no, part in _by_shard(n_shards, keys)]
-                yield pa.record_batch(list(zip(*rows)), ["shard", "keys", "counts"])
-
-        def unpack(row: dict) -> Counts:
-            keys = np.frombuffer(row["keys"], np.uint64)
-            return keys, np.frombuffer(row["counts"], f"u{len(row['counts']) // len(keys)}").astype(np.int64)
+                yield _by_shard(n_shards, keys, counts=counts.astype(np.uint32))
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for keys, counts in _added_up(unpack(row) for batch in batches for row in batch.to_pylist()):
+            parts = ((unpacked(batch["keys"], np.uint64), unpacked(batch["counts"], np.uint32)) for batch in batches)
+            for keys, counts in _added_up(parts):
                 levels = quantiser.levels(counts)
-                words = build_shard(keys, levels, settings.bits_per_entry)
+                words = build_shard(keys, levels, settings.bits_per_entry).tobytes()
                 mass = (quantiser.counts(levels[keys & 1 == 1]) + PSEUDO_COUNT).sum()
-                yield pa.record_batch({"shard": shard_of(keys[:1], n_shards), "words": [words.tobytes()], "mass": [mass]})
+                yield pa.record_batch({"shard": shard_of(keys[:1], n_shards), "words": [words], "mass": [mass]})
 
         counts = texts_of(docs).select("text").mapInArrow(count, "shard long, keys binary, counts binary")
         shards = cut_lineage(counts.groupBy("shard").applyInArrow(build, "shard long, words binary, mass double"))
@@ -178,8 +175,9 @@ class BloomLanguageModel(NamedTuple):
         rows = texts_of(docs, text_hash())
         if self.n_bytes > max_broadcast_bytes:
             return self._score_at_shards(rows)
-        stored = dict(zip(*self.shards.select("shard", "words").toArrow().to_pydict().values()))
-        whole = LogFrequencyFilter.of([stored.pop(shard, None) for shard in range(self.n_shards)])
+        # Shards are fetched a few at a time, so that the filter is held only once.
+        stored = self.shards.select("shard", "words").coalesce(self.n_bytes // _BYTES_PER_FETCH + 1)
+        whole = LogFrequencyFilter.of(self.n_shards, stored.toLocalIterator())
         shared, smoothing = docs.sparkSession.sparkContext.broadcast(tuple(whole)), self.smoothing
 
         def score(batches: Batches) -> Batches:
@@ -195,25 +193,25 @@ class BloomLanguageModel(NamedTuple):
 
         def ask(block: pa.Table) -> pa.Table:
             keys = np.unique_counts(ngram_keys(block["text"], smoothing.settings.order)[0]).values
-            asked = [(block["block"][0].as_py(), no, keys[part].tobytes()) for no, part in _by_shard(n_shards, keys)]
-            return pa.table(list(zip(*asked)), ["block", "shard", "keys"])
+            asked = pa.table(_by_shard(n_shards, keys))
+            return asked.append_column("block", pa.repeat(block["block"][0], len(asked)))
 
         def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            each = asked["keys"].to_pylist()
-            stored = LogFrequencyFilter.of(shard["words"].to_pylist() or [None])
-            levels = stored.levels(np.frombuffer(b"".join(each), np.uint64))
-            parts = [levels[start:end].tobytes() for start, end in pairwise(offsets_of(list(map(len, each))) // 8)]
-            return asked.select(["block", "shard"]).append_column("levels", pa.array(parts, pa.binary()))
+            stored = LogFrequencyFilter.of(1, enumerate(shard["words"].to_pylist()))
+            offsets = offsets_of(pc.binary_length(asked["keys"]).to_numpy()) // 8
+            levels = packed_runs(stored.levels(unpacked(asked["keys"], np.uint64)), offsets)
+            return asked.select(["block", "shard"]).append_column("levels", levels)
 
         def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-            levels = np.frombuffer(b"".join(answers.sort_by("shard")["levels"].to_pylist()), np.uint16)
+            levels = unpacked(answers.sort_by("shard")["levels"], np.uint16)
             return pa.table(smoothing.score(block.combine_chunks().to_batches()[0], lambda _: levels))
 
         dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(n_blocks))).groupBy("block")
-        asked = dealt.applyInArrow(ask, "block long, shard long, keys binary")
+        asked = dealt.applyInArrow(ask, "shard long, keys binary, block long")
         asked = asked.withColumn("turn", (F.col("block") % n_turns).cast("int")).groupBy("shard", "turn")
-        shards = self.shards.select("shard", "words", F.explode(F.sequence(F.lit(0), F.lit(n_turns - 1))).alias("turn"))
-        answers = asked.cogroup(shards.groupBy("shard", "turn")).applyInArrow(answer, "block long, shard long, levels binary")
+        shards = self.shards.selectExpr("shard", "words", f"explode(sequence(0, {n_turns - 1})) AS turn")
+        at_shards = asked.cogroup(shards.groupBy("shard", "turn"))
+        answers = at_shards.applyInArrow(answer, "block long, shard long, levels binary")
         return dealt.cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from propensity.llm.blocks import Batches, RememberingEncoder, offsets_of, owners, text_blocks
+from propensity.llm.blocks import Batches, RememberingEncoder, offsets_of, owners, packed_runs, text_blocks
 from propensity.llm.tables import texts_of
 from propensity.llm.tokenizer_files import TokenizerFile
 from propensity.runtime import shuffle_width
@@ -132,7 +132,6 @@ def pack_documents(
             start = (np.arange(len(row)) - first_piece[row]) * capacity
             length = np.minimum(doc_tokens[row] - start, capacity)
             sequence_id, offset = zip(*placements(block["stream"].to_numpy()[row], length))
-            buffers = [None, pa.py_buffer(offsets_of(length * _ID_BYTES).astype(np.int32)), pa.py_buffer(ids)]
             yield pa.record_batch(
                 {
                     "doc_id": block["doc_id"].take(row),
@@ -141,7 +140,7 @@ def pack_documents(
                     "doc_tokens": doc_tokens[row].astype(np.int64),
                     "sequence_id": sequence_id,
                     "offset": offset,
-                    "ids": pa.Array.from_buffers(pa.binary(), len(row), buffers),
+                    "ids": packed_runs(ids, offsets_of(length)),
                 }
             )
 
