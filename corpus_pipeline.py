@@ -7,7 +7,7 @@ input's columns unchanged, extra ones included, and an empty table stays empty t
 from pyspark.sql import DataFrame, SparkSession
 
 from propensity.llm.exact_duplicates import drop_copies
-from propensity.llm.jobs import PACKING_TOKENIZER, tokenizer_path
+from propensity.llm.jobs import PACKING_TOKENIZER, limit_batches, tokenizer_path
 from propensity.llm.language import drop_unidentified, train_dictionaries
 from propensity.llm.minhash import MinHash
 from propensity.llm.near_duplicates import drop_near_copies
@@ -23,6 +23,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     If no document has a label, no language is known and all go.
     """
+    limit_batches(spark)
     return drop_unidentified(spread_small(docs), train_dictionaries(docs))
 
 
@@ -38,11 +39,13 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by 80% of their five-word shingles; texts without words all stay."""
+    limit_batches(spark)
     return drop_near_copies(spread_small(docs), MinHash(percent=80, shingle_words=5))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and place their pieces, with their ids, in sequences of 1,024 tokens."""
+    limit_batches(spark)
     return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER))
 
 
