@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 input's columns unchanged, extra ones included, and an empty table stays empty through all stages.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from propensity.llm.exact_duplicates import drop_copies
@@ -14,6 +16,7 @@ from propensity.llm.near_duplicates import drop_near_copies
 from propensity.llm.packing import pack_documents
 from propensity.llm.quality import drop_low_quality
 from propensity.llm.tables import spread_small
+from propensity.runtime import build_session
 from propensity.sources.folders import output_folder
 from propensity.sources.tables import read_table
 
@@ -68,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = folder.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("source", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for each stage's table")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.source, arguments.output)
