@@ -4,6 +4,8 @@ A row counts for its own day however late it comes, so there is no watermark. Th
 state row per day, and each batch publishes them as a new version of a small table.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,9 +61,11 @@ def daily_metrics(scores: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Da
 
 def start_publishing(figures: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Keep the versioned table ``daily`` equal to a streaming aggregate after each batch."""
+    published = VersionedTable(Folder(figures.sparkSession, output).child("daily")).versions()
+    versions = count(max(published, default=-1) + 1)
 
     def publish(batch: DataFrame, _: int) -> None:
-        VersionedTable(Folder(batch.sparkSession, output).child("daily")).commit(batch)
+        VersionedTable(Folder(batch.sparkSession, output).child("daily")).commit(batch, next(versions))
 
     writer = figures.writeStream.outputMode("complete").foreachBatch(publish)
     return start_stream(writer, Folder(figures.sparkSession, output), interval)
