@@ -1,6 +1,6 @@
 """Shards in which every stretch holds the sources in the same proportions as the whole corpus.
 
-Each source is shuffled by a seeded hash, and its row ``r`` of ``n`` gets the fractional rank ``(r - 1/2) / n``.
+Each source is shuffled by a seeded hash, and its row ``r`` of ``n`` gets the fractional rank ``(r - phase) / n``.
 Sorting by that rank interleaves the sources evenly, and the sorted rows are cut into shards of equal length. Both
 rankings are range-partitioned, so a source of any size spreads over all tasks.
 """
@@ -31,10 +31,10 @@ def assign_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
         F.lit(1).alias("own"),
     )
     ranked = running_totals(cut_lineage(drawn), ["source"], ["draw", "tie"], ["own"])
-    fraction = (F.col("own_through") - 0.5) / F.col("own_total")
-    # Sources of one size tie at every rank; their hash spreads small sources without regard to their names.
-    mixed = ranked.select(fraction.alias("fraction"), F.xxhash64(F.lit(seed), "source").alias("tie"), "source", "row")
-    placed = running_totals(mixed.withColumn("place", F.lit(1)), [], ["fraction", "tie", "source"], ["place"])
+    # Each source draws its own phase; with a common one, all sources of a single row would meet in one shard.
+    phase = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "source"), 32) / 2**32
+    mixed = ranked.select(((F.col("own_through") - phase) / F.col("own_total")).alias("fraction"), "source", "row")
+    placed = running_totals(mixed.withColumn("place", F.lit(1)), [], ["fraction", "source"], ["place"])
     shard = f"(place_through - 1) * {n_shards} DIV place_total"
     first = f"(({shard}) * place_total + {n_shards - 1}) DIV {n_shards}"
     row = F.col("row").withField("shard", F.expr(f"int({shard})"))

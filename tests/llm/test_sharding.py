@@ -26,12 +26,17 @@ def test_each_shard_has_the_mixture_and_only_the_seed_changes_the_draw(spark):
     places = assign_shards(docs, 7)
     mixture = tally(places, "shard", "source")
     assert all(abs(mixture[shard, source] - n / 7) < 3 for shard in range(7) for source, n in sizes.items())
-    drawn, moved, reseeded = (
-        tally(df, "doc_id", "shard", "slot") for df in (places, assign_shards(docs.repartition(5), 7), assign_shards(docs, 7, 1))
-    )
+    variants = places, assign_shards(docs.repartition(5), 7), assign_shards(docs, 7, seed=1)
+    drawn, moved, reseeded = (tally(variant, "doc_id", "shard", "slot") for variant in variants)
     assert drawn == moved and len(drawn & reseeded) < 20
 
 
+def test_a_long_tail_of_tiny_sources_spreads_over_all_shards(spark):
+    docs = frame(spark, [Doc(i, None, None, f"tiny{i}" if i % 2 else "large") for i in range(4_000)])
+    mixture = tally(assign_shards(docs, 8), "shard", "source")
+    assert all(abs(mixture[shard, "large"] - 250) < 30 for shard in range(8))
+
+
 def test_written_shards_hold_the_documents_in_slot_order(spark, odd_corpus, tmp_path):
     stored = write_shards(odd_corpus.frame(spark), str(tmp_path / "shards"), 3)
     assert tally(stored, *Doc._fields, "key") == Counter((*doc, "own key") for doc in odd_corpus.docs)
