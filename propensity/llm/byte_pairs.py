@@ -122,7 +122,8 @@ class PrefixEncoder:
 def _decode(spellings: pa.BinaryArray, ids: pa.ListArray) -> pa.BinaryArray:
     flat = ids.flatten()
     known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(spellings))), flat, None)
-    return pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), spellings.take(known)), b"")
+    spelled = pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), spellings.take(known))
+    return pc.binary_join(spelled, b"")
 
 
 class BytePairCodec:

@@ -70,7 +70,9 @@ CLAUSES = {
         "distributed on an AS IS BASIS",
     ),
     "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "EPL": ("This program and the accompanying materials are made available under the terms of the Eclipse Public License",),
+    "EPL": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License",
+    ),
     "GPL": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
         "General Public License as published by the Free Software Foundation",

@@ -89,7 +89,8 @@ def _by_rarest_shingles(crowd: DataFrame, minhash: MinHash) -> DataFrame:
             found = np.concatenate([minhash.shingles(text) for text in as_bytes(block["text"])])
             yield pa.record_batch(list(np.unique_counts(found.view(np.int64))), ["shingle", "n"])
 
-    counts = crowd.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    per_block = crowd.select("text").mapInArrow(count, "shingle long, n long")
+    counts = per_block.groupBy("shingle").agg(F.sum("n").alias("n"))
     common = counts.where("n > 2").orderBy(F.desc("n"), "shingle").limit(MAX_RANKED_SHINGLES).toArrow()
     ranked = crowd.sparkSession.sparkContext.broadcast([column.to_numpy() for column in common.sort_by("shingle")])
 

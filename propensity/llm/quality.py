@@ -159,7 +159,8 @@ def judge_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     hosted, alone = measured.where("host IS NOT NULL"), measured.where("host IS NULL")
     totals = {"host_docs": (F.sum, F.lit(1)), "host_failures": (F.sum, F.col("breaks_rule").cast("int"))}
     prior = BetaPrior.fit(hosted.groupBy("host").agg(*[add(x).alias(name) for name, (add, x) in totals.items()]))
-    rated = with_group_totals(hosted, ["host"], totals).withColumn("host_rate", prior.shrunk_rate())
+    counted = with_group_totals(hosted, ["host"], totals, salt_by=("doc_id", "text_hash"))
+    rated = counted.withColumn("host_rate", prior.shrunk_rate())
     blocked = F.coalesce(F.col("host_rate") > rules.max_host_failure_rate, F.lit(False))
     verdicts = {"host_blocked": blocked, "kept": ~F.col("base_failed") & ~blocked}
     return rated.unionByName(alone, allowMissingColumns=True).withColumns(verdicts)

@@ -26,7 +26,7 @@ def whole_text() -> Column:
 
 
 def text_hash(*others: Column) -> Column:
-    """The column ``text_hash``, which tells rows that share a ``doc_id``, or have none, apart by text and ``others``."""
+    """The column ``text_hash``, of the text and ``others``: it tells apart rows that share an id or have none."""
     return F.xxhash64(whole_text(), *others).alias("text_hash")
 
 

@@ -60,16 +60,17 @@ def test_an_edited_table_equals_a_new_one(encoder, head, old, new, tail):
 
 def test_appends_and_edits_recompute_only_their_neighbourhood(spark, codec, by_merging):
     text, word = prose(0, 2_000), "".join(random.Random(0).choices("abcdef", k=5_000))
-    changes = [(0, None, None, "ing on"), (1, 500, 510, "né"), (2, 700, 720, None), (3, None, None, "x"), (4, 0, 9, "hi")]
+    changes = [(0, None, None, "s on"), (1, 500, 510, "né"), (2, 700, 720, None), (3, None, None, "x"), (4, 0, 9, "a")]
     docs = frame(spark, [text, text, text, word, None])
     edits = spark.createDataFrame(changes, "doc_id long, start int, end int, insert string")
     rows = codec.edit(docs.join(codec.prefix_tables(docs), "doc_id").join(edits, "doc_id")).orderBy("doc_id").collect()
-    expected = [text + "ing on", f"{text[:500]}né{text[510:]}", text[:700] + text[720:], word + "x", "hi"]
+    expected = [text + "s on", f"{text[:500]}né{text[510:]}", text[:700] + text[720:], word + "x", "a"]
     assert [(row.text, row.ids) for row in rows] == [(text, by_merging(text)) for text in expected]
     assert max(row.n_computed for row in rows) < 50
 
 
 def test_decoding_marks_unknown_ids(spark, codec):
-    assert tally(codec.decode(codec.encode(frame(spark, ["naïve ☃", None]))), "decoded") == {("naïve ☃".encode(),): 1, (b"",): 1}
+    encoded = codec.encode(frame(spark, ["naïve ☃", None]))
+    assert dict(codec.decode(encoded).collect()) == {0: "naïve ☃".encode(), 1: b""}
     rows = spark.createDataFrame([(0, None), (1, [-1]), (2, [5, 10**6]), (3, [None])], "doc_id long, ids array<int>")
     assert dict(codec.decode(rows).collect()) == {0: b"", 1: None, 2: None, 3: None}

@@ -1,5 +1,6 @@
 """Corpus jobs return what their SQL statements do, and run from the command line."""
 
+import re
 import runpy
 
 import pytest
@@ -16,7 +17,18 @@ def test_job_matches_its_statement(spark, small, name):
     assert_same_rows(getattr(jobs, name)(spark, small).toArrow(), run_sql(STATEMENTS[name], small))
 
 
+@pytest.mark.parametrize("job", [jobs.quality_verdicts, jobs.license_findings, jobs.exact_copies])
+def test_jobs_built_from_sql_functions_run_no_python_on_executors(spark, small, capsys, monkeypatch, job):
+    kind = type(spark.range(0))
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df: df.explain() or checkpoint(df))
+    job(spark, small).explain()
+    plans = capsys.readouterr().out
+    assert "FileScan parquet" in plans and not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plans)
+
+
 def test_a_job_runs_from_the_command_line(spark, small, tmp_path, monkeypatch):
-    monkeypatch.setattr("sys.argv", ["llm", "shard_places", "--input", small, "--output", str(tmp_path), "--shards", "3"])
+    arguments = ["shard_places", "--input", small, "--output", str(tmp_path), "--shards", "3"]
+    monkeypatch.setattr("sys.argv", ["propensity.llm", *arguments])
     runpy.run_module("propensity.llm", run_name="__main__")
     assert {row.shard for row in spark.read.parquet(str(tmp_path / "result")).collect()} == {0, 1, 2}

@@ -31,7 +31,7 @@ def test_pieces_cover_every_document_and_fill_sequences_without_gaps(spark, corp
         assert piece.offset == filled[piece.sequence_id]
         filled[piece.sequence_id] += piece.length
     assert max(filled.values(), default=0) <= 1_024
-    assert sum(filled.values()) >= 0.93 * 1_024 * len(filled)
+    assert sum(filled.values()) >= 0.96 * 1_024 * len(filled)
 
 
 def test_several_streams_give_whole_sequences_however_the_input_is_stored(spark):

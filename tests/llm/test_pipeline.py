@@ -3,7 +3,7 @@
 from collections import Counter
 
 import corpus_pipeline
-from tests.llm.corpora import Corpus, Doc, edited, prose, tally
+from tests.llm.corpora import Corpus, Doc, edited, prose
 
 
 def stage_results(spark, corpus: Corpus, folder) -> list[Counter]:
@@ -11,7 +11,8 @@ def stage_results(spark, corpus: Corpus, folder) -> list[Counter]:
     corpus_pipeline.run(spark, corpus.source, str(folder))
     *filtered, packed = [spark.read.parquet(str(folder / name)) for name, _ in corpus_pipeline.STAGES]
     assert all(table.schema == corpus.frame(spark).schema for table in filtered)
-    return [Counter(doc_id for (doc_id,) in tally(df, "doc_id").elements()) for df in (*filtered, packed.where("start = 0"))]
+    stored = [table.select("doc_id").collect() for table in (*filtered, packed.where("start = 0"))]
+    return [Counter(row.doc_id for row in rows) for rows in stored]
 
 
 def test_each_stage_removes_its_own_cases(spark, tmp_path):
@@ -26,7 +27,8 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     ]
     corpus = Corpus.write(tmp_path, clean + planted)
     left = Counter(doc.doc_id for doc in corpus.docs)
-    for kept, removed in zip(stage_results(spark, corpus, tmp_path / "out"), ([50], [51, 52], [2], [54], []), strict=True):
+    results = stage_results(spark, corpus, tmp_path / "out")
+    for kept, removed in zip(results, ([50], [51, 52], [2], [54], []), strict=True):
         left -= Counter(removed)
         assert kept == left
 
