@@ -7,6 +7,7 @@ input's columns unchanged, extra ones included, and an empty table stays empty t
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from propensity.llm.exact_duplicates import drop_copies
 from propensity.llm.jobs import PACKING_TOKENIZER, limit_batches, tokenizer_path
@@ -47,9 +48,9 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces, with their ids, in sequences of 1,024 tokens."""
+    """Tokenize the documents and place their pieces, with their ids and a checksum, in sequences of 1,024 tokens."""
     limit_batches(spark)
-    return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER))
+    return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
