@@ -54,10 +54,10 @@ def owners(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
-def text_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, so that a block holds at most ``BLOCK_BYTES`` of text besides its last one."""
+def text_blocks(batches: Batches, n_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, so that a block holds at most ``n_bytes`` of text besides its last one."""
     for batch in filter(len, batches):
-        block_no = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // BLOCK_BYTES
+        block_no = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // n_bytes
         for start, end in pairwise([0, *np.flatnonzero(np.diff(block_no)) + 1, len(batch)]):
             yield batch.slice(start, end - start)
 

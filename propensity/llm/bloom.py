@@ -14,9 +14,11 @@ import numpy as np
 
 from propensity.llm.blocks import scramble
 
-_BITS_SET = 5
 _MAX_COUNT = 1 << 56
 
+# The two bits of a word that each 12-bit number picks.
+_TWO_BITS = np.array([1 << (number & 63) | 1 << (number >> 6) for number in range(4096)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Quantiser:
@@ -48,11 +50,10 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
 
 
 def _entries(keys: np.ndarray, level: int, n_words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """The word and the bits in it that stand for each key at one level."""
+    """The word and the five bits in it that stand for each key at one level."""
     mixed = scramble(keys + level)
-    bits = np.zeros_like(mixed)
-    for shift in range(0, 6 * _BITS_SET, 6):
-        bits |= 1 << (mixed >> shift & 63)
+    low = mixed.view(np.int64)
+    bits = _TWO_BITS[low & 4095] | _TWO_BITS[low >> 12 & 4095] | 1 << (mixed >> 24 & 63)
     return ((mixed >> 32) * n_words >> 32).astype(np.intp), bits
 
 
@@ -85,10 +86,11 @@ class LogFrequencyFilter(NamedTuple):
         """The level of each key: the number of probes that succeed before the first that fails."""
         shards = shard_of(keys, len(self.starts))
         starts, sizes = self.starts[shards], self.sizes[shards]
-        levels, present = np.zeros(len(keys), np.uint16), np.arange(len(keys))
+        levels, present, level = np.zeros(len(keys), np.uint16), np.arange(len(keys)), 0
         while len(present):
-            level = int(levels[present[0]]) + 1
-            places, bits = _entries(keys[present], level, sizes[present])
-            present = present[self.words[starts[present] + places] & bits == bits]
+            level += 1
+            places, bits = _entries(keys, level, sizes)
+            found = np.flatnonzero(self.words[starts + places] & bits == bits)
+            present, keys, starts, sizes = present[found], keys[found], starts[found], sizes[found]
             levels[present] = level
         return levels

@@ -30,9 +30,12 @@ PSEUDO_COUNT = 0.1
 _END = np.uint64(0x2545F4914F6CDD1D)
 _NO_NGRAM = 0
 
-_TEXT_BYTES_PER_SHARD = 16 << 20
-_BYTES_PER_FETCH = 16 << 20
-_KEYS_PER_MERGE = 1 << 19
+# Scoring needs some forty bytes of memory per byte of a block, beside the filter.
+_BLOCK_BYTES = 1 << 20
+
+_TEXT_BYTES_PER_SHARD = 8 << 20
+_BYTES_PER_PART = 16 << 20
+_KEYS_PER_SORT, _KEYS_PER_MERGE = 1 << 22, 1 << 19
 _MAX_BLOCKS_PER_TURN = 1 << 20
 
 _SCORES = "doc_id long, text_hash long, n_tokens long, score double"
@@ -82,17 +85,36 @@ def _merged(parts: list[Counts]) -> Counts:
     return keys[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
 
 
-def _added_up(parts: Iterable[Counts], max_keys: float = math.inf) -> Iterator[Counts]:
-    """Merge a stream of sorted keys and counts, passing the totals on whenever they have ``max_keys`` keys."""
+def _added_up(parts: Iterable[Counts]) -> Counts:
+    """Merge a stream of keys and counts, a bounded number at a time."""
     pending = []
     for part in parts:
         pending.append(part)
         if sum(len(keys) for keys, _ in pending[1:]) >= _KEYS_PER_MERGE:
             pending = [_merged(pending)]
-            if len(pending[0][0]) >= max_keys:
-                yield pending.pop()
-    if pending:
-        yield _merged(pending)
+    return _merged(pending)
+
+
+def _counted(found: Iterable[np.ndarray]) -> Iterator[Counts]:
+    """Count a stream of keys in one buffer, which is sorted and emptied whenever it is full."""
+
+    def runs(keys: np.ndarray) -> Counts:
+        keys.sort()
+        is_last = np.append(keys[1:] != keys[:-1], True)
+        counts = np.diff(np.flatnonzero(is_last).astype(np.int32), prepend=np.int32(-1))
+        return keys[is_last], counts
+
+    buffer, used = np.empty(_KEYS_PER_SORT, np.uint64), 0
+    for keys in found:
+        while len(keys):
+            if used == len(buffer):
+                yield runs(buffer)
+                used = 0
+            fitting, keys = np.split(keys, [len(buffer) - used])
+            buffer[used : used + len(fitting)] = fitting
+            used += len(fitting)
+    if used:
+        yield runs(buffer[:used])
 
 
 def _by_shard(n_shards: int, keys: np.ndarray, **others: np.ndarray) -> pa.RecordBatch:
@@ -147,18 +169,17 @@ class BloomLanguageModel(NamedTuple):
         quantiser = Quantiser(settings.base)
 
         def count(batches: Batches) -> Batches:
-            found = (ngram_keys(block["text"], settings.order)[0] for block in text_blocks(batches))
-            counted = (np.unique(keys[keys != _NO_NGRAM], return_counts=True) for keys in found)
-            for keys, counts in _added_up(counted, 2 * _KEYS_PER_MERGE):
-                yield _by_shard(n_shards, keys, counts=counts.astype(np.uint32))
+            found = (ngram_keys(block["text"], settings.order)[0] for block in text_blocks(batches, _BLOCK_BYTES))
+            for keys, counts in _counted(keys[keys != _NO_NGRAM] for keys in found):
+                yield _by_shard(n_shards, keys, counts=counts)
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = ((unpacked(batch["keys"], np.uint64), unpacked(batch["counts"], np.uint32)) for batch in batches)
-            for keys, counts in _added_up(parts):
-                levels = quantiser.levels(counts)
-                words = build_shard(keys, levels, settings.bits_per_entry).tobytes()
-                mass = (quantiser.counts(levels[keys & 1 == 1]) + PSEUDO_COUNT).sum()
-                yield pa.record_batch({"shard": shard_of(keys[:1], n_shards), "words": [words], "mass": [mass]})
+            parts = ((unpacked(batch["keys"], np.uint64), unpacked(batch["counts"], np.int32)) for batch in batches)
+            keys, counts = _added_up(parts)
+            levels = quantiser.levels(counts)
+            words = build_shard(keys, levels, settings.bits_per_entry).tobytes()
+            mass = (quantiser.counts(levels[keys & 1 == 1]) + PSEUDO_COUNT).sum()
+            yield pa.record_batch({"shard": shard_of(keys[:1], n_shards), "words": [words], "mass": [mass]})
 
         counts = texts_of(docs).select("text").mapInArrow(count, "shard long, keys binary, counts binary")
         shards = cut_lineage(counts.groupBy("shard").applyInArrow(build, "shard long, words binary, mass double"))
@@ -175,20 +196,26 @@ class BloomLanguageModel(NamedTuple):
         rows = texts_of(docs, text_hash())
         if self.n_bytes > max_broadcast_bytes:
             return self._score_at_shards(rows)
-        # Shards are fetched a few at a time, so that the filter is held only once.
-        stored = self.shards.select("shard", "words").coalesce(self.n_bytes // _BYTES_PER_FETCH + 1)
-        whole = LogFrequencyFilter.of(self.n_shards, stored.toLocalIterator())
-        shared, smoothing = docs.sparkSession.sparkContext.broadcast(tuple(whole)), self.smoothing
+
+        # The filter goes out in parts, so that the submitting process never holds it whole.
+        n_shards, n_parts, smoothing = self.n_shards, self.n_bytes // _BYTES_PER_PART + 1, self.smoothing
+        stored, part_no = self.shards.select("shard", "words"), F.expr(f"shard * {n_parts} DIV {n_shards}")
+        fetched = (LogFrequencyFilter.of(n_shards, stored.where(part_no == no).collect()) for no in range(n_parts))
+        parts = [docs.sparkSession.sparkContext.broadcast(tuple(part)) for part in fetched]
+
+        def levels(keys: np.ndarray) -> np.ndarray:
+            each = np.split(keys, np.searchsorted(shard_of(keys, n_shards) * n_parts // n_shards, range(1, n_parts)))
+            return np.concatenate([LogFrequencyFilter(*part.value).levels(own) for part, own in zip(parts, each)])
 
         def score(batches: Batches) -> Batches:
-            return (smoothing.score(block, LogFrequencyFilter(*shared.value).levels) for block in text_blocks(batches))
+            return (smoothing.score(block, levels) for block in text_blocks(batches, _BLOCK_BYTES))
 
         return rows.mapInArrow(score, _SCORES)
 
     def _score_at_shards(self, rows: DataFrame) -> DataFrame:
         """Blocks of texts send their distinct keys to the shards, in so many turns that no task gets too many."""
         n_shards, smoothing = self.n_shards, self.smoothing
-        n_blocks = math.ceil(_text_bytes(rows) / blocks.BLOCK_BYTES)
+        n_blocks = math.ceil(_text_bytes(rows) / _BLOCK_BYTES)
         n_turns = math.ceil(n_blocks / min(8 * n_shards, _MAX_BLOCKS_PER_TURN))
 
         def ask(block: pa.Table) -> pa.Table:

@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from propensity.llm import blocks, jobs, language_model
+from propensity.llm import jobs, language_model
 from propensity.llm.bloom import LogFrequencyFilter, Quantiser, build_shard
 from propensity.llm.language_model import BloomLanguageModel, NgramSettings
 from tests.llm import brute_force
@@ -22,7 +22,9 @@ def tokens(text: str | None) -> list[str | None]:
     return [*brute_force.words(brute_force.lowered(text)), END]
 
 
-def test_scores_follow_exact_counts(spark, corpus):
+def test_scores_follow_exact_counts(spark, corpus, monkeypatch):
+    monkeypatch.setattr(language_model, "_KEYS_PER_SORT", 50_000)
+    monkeypatch.setattr(language_model, "_KEYS_PER_MERGE", 50_000)
     held_out = [doc.doc_id is not None and zlib.crc32(str(doc.doc_id).encode()) % 10 == 0 for doc in corpus.docs]
     texts, settings = [tokens(doc.text) for doc in corpus.docs], NgramSettings()
     train = [text for text, is_held_out in zip(texts, held_out) if not is_held_out]
@@ -43,7 +45,8 @@ def test_scores_follow_exact_counts(spark, corpus):
 
     expected = map(expect, [doc.doc_id for doc in corpus.docs], held_out, texts)
     actual = jobs.language_model_scores(spark, corpus.source).collect()
-    for ours, exact in zip(*(sorted(rows, key=lambda r: (repr(r[:5]), r[5])) for rows in (actual, expected)), strict=True):
+    ordered = [sorted(rows, key=lambda row: (repr(row[:5]), row[5])) for rows in (actual, expected)]
+    for ours, exact in zip(*ordered, strict=True):
         assert ours[:5] == exact[:5]
         assert ours.base_score == pytest.approx(exact[5], rel=1e-9)
         assert ours.score == pytest.approx(exact[6], rel=0.05, abs=0.5)
@@ -60,13 +63,15 @@ def test_word_order_counts(spark, order):
     unseen, *train = [" ".join(rng.choices(phrases, k=20)) for _ in range(200)]
     shuffled = " ".join(rng.sample(unseen.split(), 120))
     model = BloomLanguageModel.train(frame(spark, train), NgramSettings(order))
-    scores = dict(model.score(frame(spark, [unseen, shuffled, prose(0, 120, "east")])).select("doc_id", "score").collect())
+    scored = model.score(frame(spark, [unseen, shuffled, prose(0, 120, "east")]))
+    scores = dict(scored.select("doc_id", "score").collect())
     assert 0 > scores[0] > scores[1] + 50 > scores[2]
 
 
 def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, odd_corpus, monkeypatch):
     monkeypatch.setattr(language_model, "_TEXT_BYTES_PER_SHARD", 4 << 20)
-    monkeypatch.setattr(blocks, "BLOCK_BYTES", 100_000)
+    monkeypatch.setattr(language_model, "_BLOCK_BYTES", 100_000)
+    monkeypatch.setattr(language_model, "_BYTES_PER_PART", 200_000)
     docs = odd_corpus.frame(spark)
     model = BloomLanguageModel.train(docs)
     assert model.n_shards > 1
