@@ -3,6 +3,9 @@
 A count is rounded to a level on a logarithmic scale, and the key is entered once for each level up to its own. To
 read it, levels are probed in turn until one is absent. A false positive can raise a level; nothing can lower one.
 All bits of one entry lie in one 64-bit word, so a probe is a single memory access.
+
+The upper half of a key picks its shard, and only the lower half counts there, so that is all that has to travel.
+Among the half million keys of a shard, this adds about one false positive to every fifty of the filter's own.
 """
 
 import math
@@ -51,7 +54,7 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
 
 def _entries(keys: np.ndarray, level: int, n_words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """The word and the five bits in it that stand for each key at one level."""
-    mixed = scramble(keys + level)
+    mixed = scramble(keys.astype(np.uint64, copy=False) << 32 | level)
     low = mixed.view(np.int64)
     bits = _TWO_BITS[low & 4095] | _TWO_BITS[low >> 12 & 4095] | 1 << (mixed >> 24 & 63)
     return ((mixed >> 32) * n_words >> 32).astype(np.intp), bits

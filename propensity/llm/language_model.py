@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,7 +80,7 @@ def ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _merged(parts: list[Counts]) -> Counts:
     keys, counts = map(np.concatenate, zip(*parts))
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     return keys[starts], np.add.reduceat(counts[order], starts, dtype=np.int64)
@@ -118,10 +119,10 @@ def _counted(found: Iterable[np.ndarray]) -> Iterator[Counts]:
 
 
 def _by_shard(n_shards: int, keys: np.ndarray, **others: np.ndarray) -> pa.RecordBatch:
-    """A row for each ``shard`` with its stretch of the sorted ``keys`` and of the ``others``."""
+    """A row for each ``shard`` with the lower halves of its sorted ``keys``, and its stretch of the ``others``."""
     shards = shard_of(keys, n_shards)
     offsets = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
-    runs = {name: packed_runs(values, offsets) for name, values in {"keys": keys, **others}.items()}
+    runs = {name: packed_runs(values, offsets) for name, values in {"keys": keys.astype(np.uint32), **others}.items()}
     return pa.record_batch({"shard": shards[offsets[:-1]], **runs})
 
 
@@ -173,13 +174,13 @@ class BloomLanguageModel(NamedTuple):
             for keys, counts in _counted(keys[keys != _NO_NGRAM] for keys in found):
                 yield _by_shard(n_shards, keys, counts=counts)
 
-        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = ((unpacked(batch["keys"], np.uint64), unpacked(batch["counts"], np.int32)) for batch in batches)
+        def build(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = ((unpacked(batch["keys"], np.uint32), unpacked(batch["counts"], np.int32)) for batch in batches)
             keys, counts = _added_up(parts)
             levels = quantiser.levels(counts)
             words = build_shard(keys, levels, settings.bits_per_entry).tobytes()
             mass = (quantiser.counts(levels[keys & 1 == 1]) + PSEUDO_COUNT).sum()
-            yield pa.record_batch({"shard": shard_of(keys[:1], n_shards), "words": [words], "mass": [mass]})
+            yield pa.record_batch({"shard": [shard[0].as_py()], "words": [words], "mass": [mass]})
 
         counts = texts_of(docs).select("text").mapInArrow(count, "shard long, keys binary, counts binary")
         shards = cut_lineage(counts.groupBy("shard").applyInArrow(build, "shard long, words binary, mass double"))
@@ -199,9 +200,13 @@ class BloomLanguageModel(NamedTuple):
 
         # The filter goes out in parts, so that the submitting process never holds it whole.
         n_shards, n_parts, smoothing = self.n_shards, self.n_bytes // _BYTES_PER_PART + 1, self.smoothing
-        stored, part_no = self.shards.select("shard", "words"), F.expr(f"shard * {n_parts} DIV {n_shards}")
-        fetched = (LogFrequencyFilter.of(n_shards, stored.where(part_no == no).collect()) for no in range(n_parts))
-        parts = [docs.sparkSession.sparkContext.broadcast(tuple(part)) for part in fetched]
+
+        def publish(part_no: int) -> Broadcast:
+            stored = self.shards.where(f"shard * {n_parts} DIV {n_shards} = {part_no}").toArrow()
+            shards = zip(stored["shard"].to_pylist(), (words.as_buffer() for words in stored["words"]))
+            return docs.sparkSession.sparkContext.broadcast(tuple(LogFrequencyFilter.of(n_shards, shards)))
+
+        parts = list(map(publish, range(n_parts)))
 
         def levels(keys: np.ndarray) -> np.ndarray:
             each = np.split(keys, np.searchsorted(shard_of(keys, n_shards) * n_parts // n_shards, range(1, n_parts)))
@@ -225,8 +230,8 @@ class BloomLanguageModel(NamedTuple):
 
         def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
             stored = LogFrequencyFilter.of(1, enumerate(shard["words"].to_pylist()))
-            offsets = offsets_of(pc.binary_length(asked["keys"]).to_numpy()) // 8
-            levels = packed_runs(stored.levels(unpacked(asked["keys"], np.uint64)), offsets)
+            offsets = offsets_of(pc.binary_length(asked["keys"]).to_numpy()) // 4
+            levels = packed_runs(stored.levels(unpacked(asked["keys"], np.uint32)), offsets)
             return asked.select(["block", "shard"]).append_column("levels", levels)
 
         def score(block: pa.Table, answers: pa.Table) -> pa.Table:
