@@ -45,7 +45,7 @@ def _log_sum_exp(logits: Sequence[Column]) -> Column:
 
 
 class LicenseModel(NamedTuple):
-    """A trained classifier. Its tables have one row per gram of the notices that it was trained on.
+    """A trained classifier. Its tables are broadcast; they hold only grams of the notices, whose size is checked.
 
     Attributes:
         families: The classes in order; the unknown class comes after them.

@@ -30,5 +30,6 @@ def test_jobs_built_from_sql_functions_run_no_python_on_executors(spark, small,
 def test_a_job_runs_from_the_command_line(spark, small, tmp_path, monkeypatch):
     arguments = ["shard_places", "--input", small, "--output", str(tmp_path), "--shards", "3"]
     monkeypatch.setattr("sys.argv", ["propensity.llm", *arguments])
+    monkeypatch.setattr("propensity.cli.build_session", lambda master: spark)
     runpy.run_module("propensity.llm", run_name="__main__")
     assert {row.shard for row in spark.read.parquet(str(tmp_path / "result")).collect()} == {0, 1, 2}
