@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. The filters return their
-input's columns unchanged, extra ones included, and an empty table stays empty through all stages.
+input's columns unchanged, extra ones included, and an empty table stays empty through all stages. Texts of any
+length are read whole, rows without an id are judged by their text, and repeated rows stay until exact deduplication.
 """
 
 import argparse
@@ -25,7 +26,7 @@ from propensity.sources.tables import read_table
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts without letters or without a clear language.
 
-    If no document has a label, no language is known and all go.
+    Null texts and ties between languages go too. If no document has a label, no language is known and all go.
     """
     limit_batches(spark)
     return drop_unidentified(spread_small(docs), train_dictionaries(docs))
@@ -48,7 +49,10 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces, with their ids and a checksum, in sequences of 1,024 tokens."""
+    """Tokenize the documents and place their pieces, with their ids and a checksum, in sequences of 1,024 tokens.
+
+    A null or empty text is its end token alone, and repeated rows are packed as often as they occur.
+    """
     limit_batches(spark)
     return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER)).withColumn("ids_crc32", F.crc32("ids"))
 
