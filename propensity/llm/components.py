@@ -25,7 +25,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Let each link skip ahead to the smallest neighbour of its lower end."""
     smallest = {"smallest": (F.min, "low")}
     ends = with_group_totals(_at_both_ends(links), ["node"], smallest, salt_by=("high", "low"))
-    return ends.where("NOT leaves").select("high", F.col("smallest").alias("low"))
+    return ends.where("NOT leaves").select("high", F.col("smallest").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:

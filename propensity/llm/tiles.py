@@ -20,6 +20,9 @@ from propensity.runtime import cut_lineage
 # A document with more shingles takes up several places in a block.
 _SHINGLES_PER_PLACE = 1_024
 
+# Only the home is repeated from one of its tiles to the next, so they can be small and even.
+_GUESTS_PER_HOME_TILE = 48
+
 _MEMBERS_PER_SALT = 64
 
 
@@ -71,7 +74,7 @@ def verified_links(members: DataFrame, texts: DataFrame, minhash: MinHash, block
     """
     # A document's weight is its number of collisions, which is highest at the centre of a family.
     members = cut_lineage(members.withColumn("weight", F.sum("bucket_size").over(Window.partitionBy("doc_id"))))
-    homes = cut_lineage(_dealt(_homes(members), ["home"], block_docs))
+    homes = cut_lineage(_dealt(_homes(members), ["home"], min(block_docs, _GUESTS_PER_HOME_TILE)))
     seats = homes.selectExpr("xxhash64(home, part) AS tile", "home", "explode(array(doc_id, home)) AS doc_id")
     at_home = cut_lineage(_verify(seats.distinct().withColumn("known", F.col("doc_id")), texts, minhash))
 
