@@ -54,12 +54,20 @@ def owners(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and would else keep all the memory that any earlier one has freed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_blocks(batches: Batches, n_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that a block holds at most ``n_bytes`` of text besides its last one."""
+    _release_memory()
     for batch in filter(len, batches):
         block_no = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1] // n_bytes
         for start, end in pairwise([0, *np.flatnonzero(np.diff(block_no)) + 1, len(batch)]):
             yield batch.slice(start, end - start)
+    _release_memory()
 
 
 def as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
