@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from propensity.llm.blocks import BLOCK_BYTES
 from propensity.llm.byte_pairs import BytePairCodec
 from propensity.llm.exact_duplicates import group_copies
+from propensity.llm.infilling import Infilling
 from propensity.llm.language import identify_languages, train_dictionaries
 from propensity.llm.language_model import BloomLanguageModel, unigram_scores
 from propensity.llm.licenses import LicenseModel
+from propensity.llm.lines import LineRule, apply_bitmaps, keep_bitmaps
 from propensity.llm.minhash import MinHash
 from propensity.llm.near_duplicates import group_near_copies
 from propensity.llm.packing import pack_documents
+from propensity.llm.periodic_runs import RunRule, find_runs
 from propensity.llm.quality import judge_documents
 from propensity.llm.sharding import assign_shards
 from propensity.llm.tables import row_key, spread_small, texts_of
@@ -131,3 +134,23 @@ def byte_pair_digests(spark: SparkSession, source: str, tokenizer_dir: str | Non
 def exact_copies(spark: SparkSession, source: str) -> DataFrame:
     """Group the documents whose texts differ at most in the case of A to Z; the largest id of each group stays."""
     return group_copies(_documents(spark, source)).drop("text_hash")
+
+
+def shared_line_digests(spark: SparkSession, source: str, min_docs: int = 10, keep_first: bool = False) -> DataFrame:
+    """Drop the lines that ``min_docs`` documents share; give each document's counts and a digest of what stays."""
+    docs = _documents(spark, source)
+    cleaned = apply_bitmaps(docs, keep_bitmaps(docs, LineRule(min_docs, keep_first=keep_first)))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def looping_passages(spark: SparkSession, source: str, min_length: int = 6, min_exponent: int = 4) -> DataFrame:
+    """List the stretches in which each document repeats itself over and over, and give its text without them."""
+    return find_runs(_documents(spark, source), RunRule(min_length, min_exponent))
+
+
+def infilling_digests(spark: SparkSession, source: str, seed: int = 42, unit: str = "token") -> DataFrame:
+    """Move the middle of half the documents to their end; give the cuts and digests of the output and its undoing."""
+    infilling = Infilling(unit=unit, seed=seed)
+    restored = infilling.restored(F.col("output"), F.col("form"))
+    digests = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored, 256)}
+    return infilling.rearrange(_documents(spark, source)).withColumns(digests).drop("output")
