@@ -58,8 +58,8 @@ class _LeafTable:
         for lows, highs in zip(low.T, high.T):
             edges = np.unique(np.concatenate([[-np.inf], lows, highs]))
             self._edges.append(edges)
-            self._bits.append(_bit_sets((edges[:, None] >= lows) & (edges[:, None] < highs)))
-        self._bits += [_bit_sets(admitted.T[start:end]) for start, end in pairwise(starts)]
+            self._bits.append(bit_sets((edges[:, None] >= lows) & (edges[:, None] < highs)))
+        self._bits += [bit_sets(admitted.T[start:end]) for start, end in pairwise(starts)]
 
     def keys(self, block: np.ndarray) -> np.ndarray:
         """The interval or level code of each (predictor, row)."""
@@ -98,15 +98,17 @@ def _stretches(size: int) -> list[slice]:
     return [slice(start, start + _ROWS_IN_CACHE) for start in range(0, size, _ROWS_IN_CACHE)]
 
 
-def _running_and(bit_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
+def _running_and(sets: Sequence[np.ndarray]) -> list[np.ndarray]:
     """The intersection of the first 0, 1, 2, ... bit sets."""
-    return list(accumulate(bit_sets, np.bitwise_and, initial=_ALL_BITS))
+    return list(accumulate(sets, np.bitwise_and, initial=_ALL_BITS))
 
 
-def _bit_sets(members: np.ndarray) -> np.ndarray:
-    padded = np.pad(members, ((0, 0), (0, -members.shape[1] % 64)))
-    return np.ascontiguousarray(np.packbits(padded, axis=1)).view(np.uint64)
+def bit_sets(members: np.ndarray) -> np.ndarray:
+    """Each row of a boolean matrix as 64-bit words."""
+    packed = np.zeros((len(members), -(-members.shape[1] // 64) * 8), dtype=np.uint8)
+    packed[:, : -(-members.shape[1] // 8)] = np.packbits(members, axis=1)
+    return packed.view(np.uint64)
 
 
-def _count_bits(bit_sets: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(bit_sets).sum(axis=1, dtype=np.int32)
+def _count_bits(sets: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(sets).sum(axis=1, dtype=np.int32)

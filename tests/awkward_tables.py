@@ -47,6 +47,13 @@ def write(folder: Path, tables: dict[str, pa.Table]) -> str:
     return str(folder)
 
 
+def altered(source: str, folder: Path, column: str, change) -> str:
+    """A source whose sessions have one column replaced by ``change`` of them."""
+    table = pq.read_table(f"{source}/web_sessions.parquet")
+    values = pa.array(np.asarray(change(table.to_pandas())), table[column].type, from_pandas=True)
+    return write(folder, {"web_sessions": table.drop_columns(column).append_column(column, values)})
+
+
 def build() -> dict[str, pa.Table]:
     return {
         "web_sessions": sessions(),

@@ -3,29 +3,22 @@
 import json
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from propensity import Layout
-from propensity.operators import feature_rows
+from propensity.operators import feature_rows, growing
 from propensity.operators.elastic_net import cross_validate, folded_rows
 from propensity.operators.encoding import Design
+from propensity.operators.forest import ForestSettings, fit_forest
 from propensity.operators.logistic import UNPENALISED, Penalty, fit_logistic
 from propensity.plans import linear, neighbors, preparation, splitting, trees
 from propensity.schema import SESSIONS
 from propensity.sources.tables import read_complete_sessions
-from tests import awkward_tables, brute_force
+from tests import brute_force
+from tests.awkward_tables import altered
 from tests.brute_force import load_sessions
 
 
-def altered(source: str, folder, column: str, change) -> str:
-    """A source whose sessions have one column replaced by ``change`` of them."""
-    table = pq.read_table(f"{source}/web_sessions.parquet")
-    values = pa.array(np.asarray(change(table.to_pandas())), table[column].type, from_pandas=True)
-    return awkward_tables.write(folder, {"web_sessions": table.drop_columns(column).append_column(column, values)})
-
-
 def as_trees(nodes) -> list[dict[int, dict]]:
     return brute_force.by_tree(nodes.toArrow().to_pylist())
 
@@ -148,3 +141,16 @@ def test_trees_among_thousands_of_levels(spark, strays):
     assert brute_force.tree_errors(tree) == pytest.approx(exact, abs=0.005 * len(rows))
     (split,) = trees.best_gini_splits(spark, strays).where("feature = 'visitor_type'").collect()
     assert split.gain == pytest.approx(brute_force.best_split(rows, 33, ["visitor_type"])[0])
+
+
+def test_forests_among_thousands_of_levels(spark, strays, monkeypatch):
+    rows, tables = read_complete_sessions(spark, strays), []
+    inputs = rows, SESSIONS, Design.fit(rows, SESSIONS).levels, ForestSettings(trees=6, max_leaves=12)
+    for max_shipped_rows in (10**6, 0):
+        monkeypatch.setattr(growing, "_MAX_SHIPPED_ROWS", max_shipped_rows)
+        tables.append(as_trees(fit_forest(*inputs).to_table(spark, "forest")))
+    assert tables[0] == tables[1]
+    assert max(len(node["left_levels"] or ()) for tree in tables[0] for node in tree.values()) > 1_000
+    complete = load_sessions(strays).complete
+    is_wrong = (brute_force.vote_share(tables[0], complete) > 0.5) != complete.revenue
+    assert is_wrong.mean() < complete.revenue.mean()
