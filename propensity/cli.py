@@ -12,6 +12,7 @@ from propensity.plans import (
     comparisons,
     experiments,
     exploration,
+    handover,
     ingestion,
     linear,
     neighbors,
@@ -35,6 +36,7 @@ _MODULES = (
     trees,
     reports,
     comparisons,
+    handover,
     experiments,
     score_log,
     upserting,

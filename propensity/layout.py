@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,13 @@ class Layout:
     declared: Levels = field(default_factory=dict)
     weight: str | None = None
 
+    @classmethod
+    def from_note(cls, note: Mapping[str, Any]) -> "Layout":
+        """A layout from what JSON has made of its fields."""
+        lists = {name: tuple(note[name]) for name in ("numeric", "categorical", "flags")}
+        declared = {name: tuple(levels) for name, levels in note["declared"].items()}
+        return cls(**{**note, **lists, "declared": declared})
+
     @property
     def predictors(self) -> tuple[str, ...]:
         """The numeric predictors, then the categorical ones."""

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegralType
 
@@ -149,6 +149,23 @@ class Design:
         """Take the levels from ``df``. Do this before splitting, so that all splits share their columns."""
         return cls(layout, fit_levels(df, layout))
 
+    @classmethod
+    def from_table(cls, table: DataFrame, layout: Layout) -> "Design":
+        """Take the levels from a stored ``level_table``, or from what ``to_table`` gave."""
+        listed = table.select("column_name", "level_no", "level")
+        rows = collect_bounded(listed, MAX_MODEL_LEVELS, "category levels, which one model cannot hold")
+        return cls(layout, _group_levels(layout, [(name, level) for name, _, level in sorted(rows)]))
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        """One row per level, with its ``level_no`` from 1."""
+        rows = [(name, level, no) for name, levels in self.levels.items() for no, level in enumerate(levels, 1)]
+        return local_table(spark, rows, "column_name string, level string, level_no int")
+
+    def knows_levels(self) -> Column:
+        """True for a scorable row whose levels are all listed; ``compact`` would take any other for a baseline."""
+        places = [position_in(levels, self.layout.level(name)) for name, levels in self.levels.items()]
+        return F.array_min(F.array(F.lit(1), *places)) > 0
+
     @property
     def indicators(self) -> Levels:
         """The levels that have an indicator, per categorical predictor."""
@@ -172,6 +189,16 @@ class Design:
         """
         return coded_predictors(self.layout, self.indicators)
 
+    def feature_columns(self, df: DataFrame, *others: str) -> DataFrame:
+        """A column for each of the ``names``, null where its predictor is missing, and then the ``others``."""
+        layout = self.layout
+        codes = [F.when(layout.all_present(name), code) for name, code in zip(layout.predictors, self.compact())]
+        pairs = [(name, code + 1) for name, width in zip(layout.categorical, self.widths) for code in range(width)]
+        indicators = [f"int({sql_name(name)} = {code})" for name, code in pairs]
+        compact = df.select(*codes, *others).toDF(*layout.predictors, *others)
+        expanded = compact.selectExpr(*map(sql_name, layout.numeric), *indicators, *map(sql_name, others))
+        return expanded.toDF(*self.names, *others)
+
     def matrix(self, df: DataFrame) -> DataFrame:
         """The id, the full ``features`` array and the 0/1 ``label`` of scorable rows."""
         # A predictor's indicators are a window onto a single 1 between zeros, moved along by its code.

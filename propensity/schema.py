@@ -1,5 +1,7 @@
 """The web-session table and the two CSV layouts that carry it."""
 
+from dataclasses import replace
+
 from propensity.layout import Layout
 
 # The months that sessions are recorded in, in calendar order and spelled as the exports spell them.
@@ -40,6 +42,9 @@ SESSIONS = Layout(
     weight="weights",
 )
 
+# The same with the shop as one more category, whose levels grow in number with the table.
+SESSIONS_WITH_SHOP = replace(SESSIONS, categorical=(*SESSIONS.categorical, "shop_id"))
+
 # The fields of a raw export line, in order.
 EXPORT_FIELDS = {
     "session_id": "bigint",
