@@ -20,9 +20,8 @@ _MAX_INNER_STEPS = 2_000
 # Keeps the Newton system solvable when features are collinear.
 _DAMPING = 1e-11
 
-# A level of a wide category may rest on a single row, so its quadratic model is trusted only this far.
-_MAX_LEVEL_STEP = 8.0
-_BISECTIONS = 40
+# The quadratic model of a wide category moves no level, nor the intercept, further than this in one step.
+_MAX_SHIFT, _MAX_SHIFT_STEPS = 8.0, 40
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
@@ -152,17 +151,31 @@ def newton_step(
 
 
 def _minimise_levels(terms: Sequence[np.ndarray], intercept_gradient: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """Levels share no rows, so each has a closed form given the intercept's shift, which bisection finds."""
+    """Levels share no rows, so each has a closed form given the intercept's shift, which bracketed Newton steps find.
+
+    A level may rest on a single row, whose loss is more like an exponential than a parabola. So beyond 1, it moves
+    only by the logarithm of what its quadratic model asks for.
+    """
     start, gradient, curvature, lasso, ridge = terms
     free = curvature > np.sqrt(_TINY)
     unshifted, stiffness = curvature * start - gradient, np.where(free, curvature + ridge, 1)
-    lowest, highest = start - _MAX_LEVEL_STEP * free, start + _MAX_LEVEL_STEP * free
-    shift = np.zeros(start.shape[:-1])
-    for halving in range(_BISECTIONS):
+
+    def wanted(shift: np.ndarray) -> np.ndarray:
         pull = unshifted - curvature * shift[..., None]
-        end = np.clip((pull - np.clip(pull, -lasso, lasso)) / stiffness, lowest, highest)
+        return (pull - np.clip(pull, -lasso, lasso)) / stiffness
+
+    shift, low, high = (np.full(total.shape, value) for value in (0.0, -_MAX_SHIFT, _MAX_SHIFT))
+    reach = free * np.minimum(1 + np.log(np.maximum(np.abs(wanted(shift) - start), 1)), _MAX_SHIFT)
+    give = curvature**2 / stiffness
+    for _ in range(_MAX_SHIFT_STEPS):
+        end = np.clip(target := wanted(shift), start - reach, start + reach)
         slope = intercept_gradient + total * (1 + _DAMPING) * shift + np.vecdot(curvature, end - start)
-        shift -= np.sign(slope) * _MAX_LEVEL_STEP / 2**halving
+        if (is_found := np.abs(slope) <= 1e-9 * total).all():
+            break
+        low, high = np.where(slope < 0, shift, low), np.where(slope > 0, shift, high)
+        rise = np.maximum(total - np.vecdot(give, (end == target) & (end != 0)), _DAMPING * total)
+        following = np.where(is_found, shift, shift - slope / np.maximum(rise, np.abs(slope) / (4 * _MAX_SHIFT)))
+        shift = np.where(is_found | (low < following) & (following < high), following, (low + high) / 2)
     return end
 
 

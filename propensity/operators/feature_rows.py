@@ -2,7 +2,9 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
 from dataclasses import astuple, dataclass, replace
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -72,14 +74,42 @@ class Block(NamedTuple):
         return np.vstack([self.weight, self.weight * ~self.held_out])
 
 
+def _codes_by_category(widths: Sequence[int], levels: np.ndarray) -> dict[int, np.ndarray]:
+    """Turn levels that are numbered from 0 across all wide categories into the codes of those that have any."""
+    ranges = enumerate(pairwise(accumulate(widths, initial=0)))
+    codes = {index: levels[(start <= levels) & (levels < end)] - start + 1 for index, (start, end) in ranges}
+    return {index: own for index, own in codes.items() if own.size}
+
+
+def keeping_levels(x: Features, levels: np.ndarray) -> Features:
+    """The same rows with only some ascending ``levels`` of the wide categories; the others join the baseline."""
+    kept = _codes_by_category(x.widths, levels)
+    codes = np.zeros((len(kept), len(x.dense)), dtype=np.intp)
+    for recoded, (index, own) in zip(codes, kept.items()):
+        place = np.searchsorted(own, x.codes[index], side="right")
+        recoded[:] = np.where(own[place - 1] == x.codes[index], place, 0)
+    return Features(x.dense, codes, tuple(map(len, kept.values())))
+
+
 @dataclass(frozen=True)
 class BlockFormat:
-    """The columns of cached rows: numbers, narrow and then wide categories, label, weight and a fold per draw."""
+    """The columns of cached rows: numbers, narrow and then wide categories, label, weight and a fold per draw.
+
+    If ``levels`` are given, the wide categories are expanded to only those.
+    """
 
     scaling: Scaling
     narrow: tuple[int, ...]
     wide: tuple[int, ...]
     folds: int
+    levels: np.ndarray | None = None
+
+    @property
+    def expanded_widths(self) -> tuple[int, ...]:
+        """The number of indicators that each wide category is expanded to."""
+        if self.levels is None:
+            return self.wide
+        return tuple(map(len, _codes_by_category(self.wide, self.levels).values()))
 
     @property
     def numeric(self) -> int:
@@ -89,7 +119,7 @@ class BlockFormat:
     @property
     def block_rows(self) -> int:
         """Enough rows for a block to outweigh its sums."""
-        return min(BLOCK_ROWS + sum(self.wide), 32 * BLOCK_ROWS)
+        return min(BLOCK_ROWS + sum(self.expanded_widths), 32 * BLOCK_ROWS)
 
     def expand(self, matrix: np.ndarray) -> Block:
         """Scale the numbers and turn the codes of narrow categories into indicators."""
@@ -101,7 +131,10 @@ class BlockFormat:
         x[:, 1 : 1 + self.numeric] = self.scaling.apply(matrix)
         np.put_along_axis(x, np.where(codes.T > 0, codes.T + starts[:-1], 0).astype(np.intp), 1, axis=1)
         held_out = np.array([draw == fold for draw in draws for fold in range(1, self.folds + 1)], dtype=bool)
-        return Block(Features(x, wide_codes.astype(np.intp), self.wide), y, weight, held_out.reshape(-1, len(matrix)))
+        features = Features(x, wide_codes.astype(np.intp), self.wide)
+        if self.levels is not None:
+            features = keeping_levels(features, self.levels)
+        return Block(features, y, weight, held_out.reshape(-1, len(matrix)))
 
 
 class FeatureRows:
@@ -141,6 +174,18 @@ class FeatureRows:
         self.sd = np.sqrt(np.where(variance > NOISE * mean_square, variance, 0))
         self.covariance = products / self.weight[0] - np.outer(dense_mean, dense_mean)
 
+    @property
+    def n_dense(self) -> int:
+        """The number of features ahead of the wide categories' levels, the intercept included."""
+        return len(self.covariance)
+
+    def with_levels(self, levels: np.ndarray) -> "FeatureRows":
+        """A view of the same cached rows that has the dense features and only some ascending ``levels``."""
+        view, columns = copy(self), np.append(np.arange(self.n_dense), self.n_dense + levels)
+        view.format, view.names = replace(self.format, levels=levels), [self.names[at - 1] for at in columns[1:]]
+        view.mean, view.sd = self.mean[:, columns], self.sd[:, columns]
+        return view
+
     @property
     def fold_weights(self) -> np.ndarray:
         """The total weight of each held-out fold, draw after draw."""

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from propensity.functions.values import finite, stack
 from propensity.operators import cleaning, distributions, profiling, quantiles
-from propensity.operators.encoding import level_counts, level_table, number_levels
+from propensity.operators.cross_products import blocked_correlations
+from propensity.operators.encoding import Design, level_counts, level_table, number_levels
 from propensity.runtime import concurrently, cut_lineage, local_table
 from propensity.schema import LOGGED_COLUMN, LONG_TAILED, SESSIONS, THRESHOLD_FLAGS
 from propensity.sources.folders import output_folder
@@ -79,6 +80,16 @@ def correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
     return profiling.correlations(read_sessions(spark, source), SESSIONS.measurements)
 
 
+def feature_correlations(spark: SparkSession, source: str) -> DataFrame:
+    """Correlate all model features, level indicators included, with one another and with the outcome.
+
+    This shows which features a linear model cannot tell apart. Each pair uses all sessions that hold both values.
+    """
+    sessions = read_sessions(spark, source)
+    features = Design.fit(sessions, SESSIONS).feature_columns(sessions, SESSIONS.label)
+    return blocked_correlations(features, features.columns, pairwise=True)
+
+
 def _long_tail_caps(values: quantiles.SortedValues) -> cleaning.Caps:
     return {name: cap for name, cap in cleaning.exact_caps(values).items() if name in LONG_TAILED}
 

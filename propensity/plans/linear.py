@@ -14,7 +14,7 @@ from propensity.operators.logistic import Penalty, fit_logistic
 from propensity.operators.robust import fit_robust
 from propensity.operators.sampling import DEFAULT_SEED
 from propensity.runtime import local_table
-from propensity.schema import ROBUST_PREDICTORS, SESSIONS
+from propensity.schema import ROBUST_PREDICTORS, SESSIONS, SESSIONS_WITH_SHOP
 from propensity.sources.folders import output_folder
 from propensity.sources.progress import Progress
 from propensity.sources.tables import read_complete_sessions, read_linear_models, read_sessions
@@ -116,6 +116,29 @@ def alpha_search(spark: SparkSession, source: str, output: str | None = None) ->
     return elastic_net.candidate_table(spark, candidates).drop("seed")
 
 
+def shop_effect_search(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Find the shops that matter beyond their visitors' behaviour, by an alpha search with an indicator per shop.
+
+    Returns the best alpha's coefficients at every penalty. Writes each alpha's choice as ``alphas``, the chosen
+    ``model``, and the ``shops`` that it gives a coefficient, with their odds against the other shops'. The note ``fit``
+    records the passes and levels of each wave. A rerun into the same ``output`` goes on after the last pass.
+    """
+    folder = output_folder(spark, output, "shop_effect_search")
+    with holdout(read_sessions(spark, source), SESSIONS_WITH_SHOP) as study:
+        candidates, path, fits = elastic_net.trace_alpha_search(study, Progress(folder.child("progress")))
+    folder.report("fit", **fits.summary())
+    model = linear_models_to_table(spark, {"shop_effects": LinearModel(elastic_net.best_candidate(candidates).terms)})
+    effects = "bigint(substring_index(term, '=', -1)) AS shop_id", "coefficient", "exp(coefficient) AS odds_ratio"
+    tables = {
+        "alphas": lambda: elastic_net.candidate_table(spark, candidates).drop("seed"),
+        "model": lambda: model,
+        "shops": lambda: model.where("startswith(term, 'shop_id=') AND coefficient != 0").selectExpr(*effects),
+    }
+    folder.write_all(tables)
+    leading = ["lambda_no", "term", "lambda_value", "coefficient"]
+    return path.select(*leading, *path.drop(*leading).columns)
+
+
 def alpha_stability(spark: SparkSession, source: str, output: str | None = None, draws: int = 10) -> DataFrame:
     """Repeat the alpha search over many draws of the folds, to see whether the same alpha keeps winning.
 

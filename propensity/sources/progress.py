@@ -3,6 +3,8 @@
 import hashlib
 import io
 import logging
+import math
+import time
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, TypeVar
@@ -16,26 +18,33 @@ log = logging.getLogger(__name__)
 
 Part = TypeVar("Part", int, str)
 
+# After storing more than this, a solver works for so many times as long as that took before it stores again.
+_LARGE_STATE_BYTES, _WORK_PER_SAVE = 4 << 20, 10
+
 
 class SolverState:
     """What a solver has reached after a pass: records that each hold the same kinds of arrays.
 
-    Two files take turns, so a stop in mid-write loses only that pass. Without a folder, nothing is kept.
+    Two files take turns, so a stop in mid-write loses only that pass. A large state skips passes that are quick to
+    repeat. Without a folder, nothing is kept.
     """
 
     def __init__(self, folder: Folder | None, stamp: str):
         self._folder, self._stamp = folder, stamp
-        self.passes = 0
+        self.passes, self._due = 0, -math.inf
 
     def save(self, records: Iterable[Sequence[np.ndarray]]) -> None:
         """Count a pass and store its result."""
         self.passes += 1
-        if self._folder is None:
+        if self._folder is None or (started := time.monotonic()) < self._due:
             return
         kinds, archive = list(zip(*records)), io.BytesIO()
         lengths = [list(map(len, arrays)) for arrays in kinds]
         np.savez(archive, *map(np.concatenate, kinds), lengths=lengths, stamp=self._stamp, passes=self.passes)
-        self._folder.write_bytes(f"state-{self.passes % 2}.npz.zst", pa.compress(archive.getvalue(), "zstd", True))
+        content = pa.compress(archive.getvalue(), "zstd", True)
+        self._folder.write_bytes(f"state-{self.passes % 2}.npz.zst", content)
+        if len(content) > _LARGE_STATE_BYTES:
+            self._due = started + (1 + _WORK_PER_SAVE) * (time.monotonic() - started)
 
     def load(self) -> list[list[np.ndarray]]:
         """The records of the last pass that was stored whole from the same inputs; none if there is no such pass."""
