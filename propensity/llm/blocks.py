@@ -86,15 +86,8 @@ def unpacked(runs: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(runs.to_pylist()), kind)
 
 
-def lowered_words(texts: pa.Array) -> Terms:
-    """The runs between ASCII white space, with A to Z lower-cased."""
-    trimmed = pc.ascii_lower(pc.ascii_trim_whitespace(texts))
-    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-    return Terms.of(words.flatten().cast(pa.binary()), offsets_of(pc.list_value_length(words).fill_null(0).to_numpy()))
-
-
 def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of each of the ``lowered_words`` of one text."""
+    """A 64-bit hash of each run between ASCII white space, with A to Z lower-cased."""
     words = text.lower().split()
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 

@@ -2,10 +2,11 @@
 
 A count is rounded to a level on a logarithmic scale, and the key is entered once for each level up to its own. To
 read it, levels are probed in turn until one is absent. A false positive can raise a level; nothing can lower one.
-All bits of one entry lie in one 64-bit word, so a probe is a single memory access.
+An entry sets five bits in each of two 64-bit words. Most absent keys fail at the first, in a single memory access,
+and the second squares the chance of a false positive.
 
 The upper half of a key picks its shard, and only the lower half counts there, so that is all that has to travel.
-Among the half million keys of a shard, this adds about one false positive to every fifty of the filter's own.
+Among the half million keys of a shard, this adds about one false positive to every five of the filter's own.
 """
 
 import math
@@ -52,9 +53,9 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return ((keys >> 32) * n_shards >> 32).astype(np.intp)
 
 
-def _entries(keys: np.ndarray, level: int, n_words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
-    """The word and the five bits in it that stand for each key at one level."""
-    mixed = scramble(keys.astype(np.uint64, copy=False) << 32 | level)
+def _entries(keys: np.ndarray, level: int, half: int, n_words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """The word and the five bits in it that stand for one half of each key's entry at a level."""
+    mixed = scramble(keys.astype(np.uint64, copy=False) << 32 | 2 * level + half)
     low = mixed.view(np.int64)
     bits = _TWO_BITS[low & 4095] | _TWO_BITS[low >> 12 & 4095] | 1 << (mixed >> 24 & 63)
     return ((mixed >> 32) * n_words >> 32).astype(np.intp), bits
@@ -65,7 +66,8 @@ def build_shard(keys: np.ndarray, levels: np.ndarray, bits_per_entry: int) -> np
     words = np.zeros(int(levels.sum()) * bits_per_entry // 64 + 1, np.uint64)
     for level in range(1, int(levels.max(initial=0)) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        np.bitwise_or.at(words, *_entries(keys, level, len(words)))
+        for half in range(2):
+            np.bitwise_or.at(words, *_entries(keys, level, half, len(words)))
     return words
 
 
@@ -92,8 +94,9 @@ class LogFrequencyFilter(NamedTuple):
         levels, present, level = np.zeros(len(keys), np.uint16), np.arange(len(keys)), 0
         while len(present):
             level += 1
-            places, bits = _entries(keys, level, sizes)
-            found = np.flatnonzero(self.words[starts + places] & bits == bits)
-            present, keys, starts, sizes = present[found], keys[found], starts[found], sizes[found]
+            for half in range(2):
+                places, bits = _entries(keys, level, half, sizes)
+                found = np.flatnonzero(self.words[starts + places] & bits == bits)
+                present, keys, starts, sizes = present[found], keys[found], starts[found], sizes[found]
             levels[present] = level
         return levels

@@ -13,7 +13,7 @@ from propensity.llm.byte_pairs import BytePairCodec
 from propensity.llm.exact_duplicates import group_copies
 from propensity.llm.infilling import Infilling
 from propensity.llm.language import identify_languages, train_dictionaries
-from propensity.llm.language_model import BloomLanguageModel, unigram_scores
+from propensity.llm.language_model import BloomLanguageModel
 from propensity.llm.licenses import LicenseModel
 from propensity.llm.lines import LineRule, apply_bitmaps, keep_bitmaps
 from propensity.llm.minhash import MinHash
@@ -22,7 +22,7 @@ from propensity.llm.packing import pack_documents
 from propensity.llm.periodic_runs import RunRule, find_runs
 from propensity.llm.quality import judge_documents
 from propensity.llm.sharding import assign_shards
-from propensity.llm.tables import row_key, spread_small, texts_of
+from propensity.llm.tables import spread_small, texts_of
 from propensity.llm.token_counts import count_tokens
 from propensity.sources.tables import read_table
 
@@ -102,10 +102,9 @@ def near_copies(spark: SparkSession, source: str, percent: int = 85) -> DataFram
 def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     """Learn n-gram counts from nine tenths of the documents and score all, beside an exact model of single words."""
     docs, held_out = _documents(spark, source), _in_fold(0, 10)
-    train = docs.where(~held_out)
-    scores = BloomLanguageModel.train(train).score(docs).withColumn("key", row_key())
-    base = unigram_scores(train, docs).select(row_key().alias("key"), "n_known", "train_tokens", "base_score")
-    return scores.join(base, "key").select("doc_id", held_out.alias("held_out"), "n_tokens", *base.columns[1:], "score")
+    model = BloomLanguageModel.train(docs.where(~held_out))
+    scores = model.score(docs).withColumns({"held_out": held_out, "train_tokens": F.lit(model.n_tokens).cast("long")})
+    return _first(scores, "doc_id", "held_out", "n_tokens", "n_known", "train_tokens")
 
 
 def shard_places(spark: SparkSession, source: str, shards: int = 16, seed: int = 0) -> DataFrame:

@@ -2,28 +2,32 @@
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end mark per text, which is also
 the context of its first word. Every n-gram of the training texts is counted, however rare.
+
+A filter of bounded size is broadcast to the workers. It holds the most frequent n-grams, and so answers most probes;
+for a small corpus it holds all. The whole filter stays in shards, and only the keys that the broadcast one lacks
+travel there. Texts are never shuffled, and no frequent key can crowd a shard.
+
+As a yardstick, single tokens are also counted exactly, by a 63-bit hash, and looked up in the same two steps.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensity.llm import blocks
-from propensity.llm.blocks import Batches, as_bytes, offsets_of, owners, packed_runs, scramble, text_blocks, unpacked
+from propensity.llm.blocks import Batches, as_bytes, offsets_of, owners, scramble, text_blocks, unpacked
 from propensity.llm.bloom import LogFrequencyFilter, Quantiser, build_shard, shard_of
+from propensity.llm.lookups import Prepared, ShardedStores, Store, by_shard
 from propensity.llm.tables import text_hash, texts_of, whole_text
-from propensity.llm.terms import count_terms, sum_term_values
-from propensity.runtime import cut_lineage
-
-MAX_BROADCAST_BYTES = 128 << 20
+from propensity.runtime import concurrently, cut_lineage
 
 # What is added to the count of each known token, and of one more that stands for all unknown ones.
 PSEUDO_COUNT = 0.1
@@ -35,11 +39,23 @@ _NO_NGRAM = 0
 _BLOCK_BYTES = 1 << 20
 
 _TEXT_BYTES_PER_SHARD = 8 << 20
-_BYTES_PER_PART = 16 << 20
 _KEYS_PER_SORT, _KEYS_PER_MERGE = 1 << 22, 1 << 19
-_MAX_BLOCKS_PER_TURN = 1 << 20
 
-_SCORES = "doc_id long, text_hash long, n_tokens long, score double"
+# A shard answers in one task for up to this many times the texts that it was built from.
+_TEXTS_PER_TURN = 8
+
+# In the broadcast filter, the lowest level held takes two entries, since a false positive there would make a rare
+# n-gram a frequent one. For the same reason its shards are small, so that few keys share their lower half.
+_GUARD_ENTRIES, _BYTES_PER_BROADCAST_SHARD = 2, 32 << 10
+
+# The two kinds of shard, and the bytes of a token's key and exact count.
+_LEVELS, _TOKENS, _BYTES_PER_TOKEN = 0, 1, 16
+
+_SHARDS = (
+    "kind long, shard long, content binary, n_keys long, total long, mass double, "
+    "key array<long>, level array<long>, n array<long>"
+)
+_SCORES = "doc_id long, text_hash long, n_tokens long, n_known long, base_score double, score double"
 
 Counts = tuple[np.ndarray, np.ndarray]
 
@@ -51,17 +67,19 @@ class NgramSettings:
     Attributes:
         order: The tokens in the longest n-gram.
         base: The ratio of neighbouring count levels.
-        bits_per_entry: The filter's size; with 12 bits, about one probe in a hundred is a false positive.
+        bits_per_entry: The filter's size; with 16 bits, about one probe in a thousand is a false positive.
         concentration: After a context seen ``c`` times, the next shorter context weighs as much as
             ``concentration * c ** growth`` observations.
         growth: How the number of different tokens after a context grows with its count.
+        max_broadcast_bytes: The size of the broadcast filter. Exact counts take a quarter as much again.
     """
 
     order: int = 2
     base: float = 1.5
-    bits_per_entry: int = 12
+    bits_per_entry: int = 16
     concentration: float = 12.0
     growth: float = 0.7
+    max_broadcast_bytes: int = 16 << 20
 
 
 def ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,31 +136,90 @@ def _counted(found: Iterable[np.ndarray]) -> Iterator[Counts]:
         yield runs(buffer[:used])
 
 
-def _by_shard(n_shards: int, keys: np.ndarray, **others: np.ndarray) -> pa.RecordBatch:
-    """A row for each ``shard`` with the lower halves of its sorted ``keys``, and its stretch of the ``others``."""
-    shards = shard_of(keys, n_shards)
-    offsets = np.flatnonzero(np.diff(shards, prepend=-1, append=-1))
-    runs = {name: packed_runs(values, offsets) for name, values in {"keys": keys.astype(np.uint32), **others}.items()}
-    return pa.record_batch({"shard": shards[offsets[:-1]], **runs})
+def _read_levels(content: bytes, keys: np.ndarray) -> np.ndarray:
+    return LogFrequencyFilter.of(1, [(0, content)] if content else []).levels(keys)
 
 
-def _text_bytes(docs: DataFrame) -> int:
-    return docs.agg(F.sum(F.octet_length(whole_text()) + 1)).first()[0] or 1
+def _read_counts(content: bytes, tokens: np.ndarray) -> np.ndarray:
+    """The content is the sorted keys of some tokens, and then their counts."""
+    known, counts = np.frombuffer(content or bytes(_BYTES_PER_TOKEN), np.uint64).reshape(2, -1)
+    place = np.searchsorted(known, tokens, side="right") - 1
+    return counts[place] * (known[place] == tokens)
 
 
-class Smoothing(NamedTuple):
-    """Turns count levels into probabilities. ``denominator`` is the total count of tokens, pseudo-counts included."""
+_STORES = (Store(np.uint32, np.int16, _read_levels), Store(np.uint64, np.int64, _read_counts))
 
-    settings: NgramSettings
-    denominator: float
 
-    def score(self, block: pa.RecordBatch, levels_of: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
-        """Score a block; ``levels_of`` is asked once, for its distinct keys in order."""
+def _broadcast_keys(shards: np.ndarray | int, keys: np.ndarray) -> np.ndarray:
+    """What n-grams are called in the broadcast filter: a mix of all that their own shards know of them."""
+    return scramble(np.uint64(shards) << 32 | keys.astype(np.uint32))
+
+
+def _build(shard: int, rows: Iterable[pa.RecordBatch], settings: NgramSettings, n_offered: int) -> pa.RecordBatch:
+    """One shard of each kind, with its ``n_offered`` most frequent keys as candidates for broadcasting."""
+
+    def parts() -> Iterator[Counts]:
+        for batch in rows:
+            for kind, key_type in ((_LEVELS, np.uint32), (_TOKENS, np.uint64)):
+                own = batch.filter(batch["kind"].to_numpy() == kind)
+                yield unpacked(own["keys"], key_type).astype(np.uint64), unpacked(own["counts"], np.int32)
+
+    (keys, counts), quantiser = _added_up(parts()), Quantiser(settings.base)
+    levels, is_token = quantiser.levels(counts), keys & 1 == 1
+
+    def row(kind: int, content: np.ndarray, held: np.ndarray, names: np.ndarray) -> dict:
+        top = held[np.argsort(-levels[held].astype(np.int16), kind="stable")[:n_offered]]
+        sums = {"n_keys": len(held), "total": int(counts[held].sum()), "mass": quantiser.counts(levels[held]).sum()}
+        offered = {"key": names[top].view(np.int64), "level": levels[top], "n": counts[top]}
+        return {"kind": kind, "shard": shard, "content": content.tobytes(), **sums, **offered}
+
+    words, exact = build_shard(keys, levels, settings.bits_per_entry), np.stack([keys, counts.view(np.uint64)])
+    of_levels = row(_LEVELS, words, np.arange(len(keys)), _broadcast_keys(shard, keys))
+    return pa.RecordBatch.from_pylist([of_levels, row(_TOKENS, exact[:, is_token], np.flatnonzero(is_token), keys)])
+
+
+class Scorer(NamedTuple):
+    """What is broadcast: the frequent n-grams from the level ``lowest`` on, and exact counts of frequent tokens.
+
+    ``mass`` and ``exact_mass`` are the total count of tokens in either, pseudo-counts included.
+    """
+
+    settings: NgramSettings
+    n_shards: int
+    lowest: int
+    frequent: tuple[np.ndarray, ...]
+    frequent_tokens: bytes
+    mass: float
+    exact_mass: float
+
+    def prepare(self, block: pa.RecordBatch) -> Prepared:
+        """Probe the broadcast filter, and list the n-grams and the tokens that are left open."""
         keys, offsets = ngram_keys(block["text"], self.settings.order)
         distinct, inverse = np.unique(keys, return_inverse=True)
-        levels = np.where(distinct == _NO_NGRAM, 0, levels_of(distinct))
-        count, *longer = Quantiser(self.settings.base).counts(levels)[inverse]
-        probability = np.minimum((count + PSEUDO_COUNT) / self.denominator, 1)
+        names = _broadcast_keys(shard_of(distinct, self.n_shards), distinct)
+        above = LogFrequencyFilter(*self.frequent).levels(names).astype(np.int16) - _GUARD_ENTRIES
+        levels = (np.where(above < 0, -1, above + self.lowest) * (distinct != _NO_NGRAM))[inverse]
+        counts = _read_counts(self.frequent_tokens, distinct)[inverse[0]]
+        sums = [np.add.reduceat(values, offsets[:-1]) for values in (counts > 0, np.log10(1 + counts / PSEUDO_COUNT))]
+        known = block.select(["doc_id", "text_hash"]).to_pydict(), offsets, levels, *sums
+        return known, (keys[levels < 0], keys[0, counts == 0])
+
+    def conclude(self, known: tuple, answers: Sequence[np.ndarray]) -> pa.RecordBatch:
+        """Score a block, given the levels and the counts of what was open."""
+        (names, offsets, levels, n_frequent, gain), (open_levels, rare_counts) = known, answers
+        n_tokens, levels = np.diff(offsets), levels.copy()
+        levels[levels < 0], text_of_rare = open_levels, owners(offsets_of(n_tokens - n_frequent))
+        n_known = n_frequent + np.bincount(text_of_rare[rare_counts > 0], minlength=len(n_tokens))
+        # Every token gets the score of an unknown one, and a known one its gain over that.
+        gain = gain + np.bincount(text_of_rare, np.log10(1 + rare_counts / PSEUDO_COUNT), len(n_tokens))
+        base_score = n_tokens * math.log10(PSEUDO_COUNT / self.exact_mass) + gain
+        figures = {"n_tokens": n_tokens, "n_known": n_known, "base_score": base_score}
+        figures["score"] = self._scores(levels, offsets)
+        return pa.record_batch({name: pa.array(values, pa.int64()) for name, values in names.items()} | figures)
+
+    def _scores(self, levels: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        count, *longer = Quantiser(self.settings.base).counts(levels)
+        probability = np.minimum((count + PSEUDO_COUNT) / self.mass, 1)
         for read in longer:
             # No n-gram occurs more often than its parts, which removes many false positives.
             context = np.roll(count, 1)
@@ -150,121 +227,114 @@ class Smoothing(NamedTuple):
             weight = self.settings.concentration * np.maximum(context, 1) ** self.settings.growth
             probability = (count + weight * probability) / (context + weight)
             count[offsets[1:] - 1] = 0
-        scores = np.add.reduceat(np.log10(probability), offsets[:-1])
-        keyed = block.select(["doc_id", "text_hash"])
-        return keyed.append_column("n_tokens", pa.array(np.diff(offsets))).append_column("score", pa.array(scores))
+        return np.add.reduceat(np.log10(probability), offsets[:-1])
+
+
+def _frequent_ngrams(offered: DataFrame, sizes: dict[int, int], settings: NgramSettings) -> tuple[int, tuple]:
+    """The lowest level from which on all offered n-grams fit in the broadcast filter, and that filter."""
+
+    def n_bytes(lowest: int) -> float:
+        entries = sum(n * (level - lowest + _GUARD_ENTRIES) for level, n in sizes.items() if level >= lowest)
+        return entries * settings.bits_per_entry / 8
+
+    levels = range(1, max(sizes, default=0) + 2)
+    lowest = next(level for level in levels if n_bytes(level) <= settings.max_broadcast_bytes)
+
+    def build(rows: pa.Table) -> pa.Table:
+        entries = rows["level"].to_numpy() - lowest + _GUARD_ENTRIES
+        words = build_shard(rows["key"].to_numpy().view(np.uint64), entries, settings.bits_per_entry)
+        return pa.table({"shard": rows["shard"][:1], "words": [words.tobytes()]})
+
+    n_shards = int(n_bytes(lowest)) // _BYTES_PER_BROADCAST_SHARD + 1
+    shard = F.shiftright(F.shiftrightunsigned("key", 32) * n_shards, 32)
+    held = offered.where(F.col("level") >= lowest).withColumn("shard", shard)
+    built = held.groupBy("shard").applyInArrow(build, "shard long, words binary").toArrow()
+    return lowest, tuple(LogFrequencyFilter.of(n_shards, zip(*built.to_pydict().values())))
+
+
+def _frequent_tokens(offered: DataFrame, sizes: dict[int, int], settings: NgramSettings) -> bytes:
+    """The exact counts of as many levels of tokens as fit."""
+    room = settings.max_broadcast_bytes // 4 // _BYTES_PER_TOKEN
+    fitting = [lowest for lowest in sizes if sum(n for level, n in sizes.items() if level >= lowest) <= room]
+    held = offered.where(F.col("level").isin(fitting)).select("key", "n").toArrow()
+    table = np.stack([column.to_numpy().view(np.uint64) for column in held.columns])
+    return table[:, table[0].argsort()].tobytes()
 
 
 class BloomLanguageModel(NamedTuple):
-    """A trained model: a stored table of the filter's ``shards``, and the few numbers needed to read it."""
+    """A trained model: what is broadcast, the ``shards`` unless that holds everything, and the size of its corpus."""
 
-    shards: DataFrame
-    n_shards: int
-    n_bytes: int
-    smoothing: Smoothing
+    scorer: Scorer
+    shards: ShardedStores | None
+    n_texts: int
+    n_tokens: int
 
     @classmethod
     def train(cls, docs: DataFrame, settings: NgramSettings = NgramSettings()) -> "BloomLanguageModel":
         """Count all n-grams. Tasks add up their own first, so a frequent one costs no more than a rare one."""
-        n_shards = math.ceil(_text_bytes(docs) * settings.order / _TEXT_BYTES_PER_SHARD)
-        quantiser = Quantiser(settings.base)
+        n_texts, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length(whole_text()) + 1)).first()
+        n_shards = math.ceil((n_bytes or 1) * settings.order / _TEXT_BYTES_PER_SHARD)
+        n_offered = 8 * settings.max_broadcast_bytes // (_GUARD_ENTRIES * settings.bits_per_entry * n_shards) + 16
 
         def count(batches: Batches) -> Batches:
             found = (ngram_keys(block["text"], settings.order)[0] for block in text_blocks(batches, _BLOCK_BYTES))
             for keys, counts in _counted(keys[keys != _NO_NGRAM] for keys in found):
-                yield _by_shard(n_shards, keys, counts=counts)
+                # The many keys seen once go in rows of their own, whose counts compress to nothing.
+                for (kind, store), is_single in product(enumerate(_STORES), (True, False)):
+                    own = (keys.astype(np.uint8) & 1 == kind) & ((counts == 1) == is_single)
+                    shards, *runs = by_shard(n_shards, keys[own], keys[own].astype(store.key_type), counts[own])
+                    kinds = np.full(len(shards), kind)
+                    yield pa.record_batch([kinds, shards, *runs], ["kind", "shard", "keys", "counts"])
 
         def build(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = ((unpacked(batch["keys"], np.uint32), unpacked(batch["counts"], np.int32)) for batch in batches)
-            keys, counts = _added_up(parts)
-            levels = quantiser.levels(counts)
-            words = build_shard(keys, levels, settings.bits_per_entry).tobytes()
-            mass = (quantiser.counts(levels[keys & 1 == 1]) + PSEUDO_COUNT).sum()
-            yield pa.record_batch({"shard": [shard[0].as_py()], "words": [words], "mass": [mass]})
-
-        counts = texts_of(docs).select("text").mapInArrow(count, "shard long, keys binary, counts binary")
-        shards = cut_lineage(counts.groupBy("shard").applyInArrow(build, "shard long, words binary, mass double"))
-        n_bytes, mass = shards.agg(F.sum(F.length("words")), F.sum("mass")).first()
-        return cls(shards, n_shards, n_bytes or 0, Smoothing(settings, (mass or 0) + PSEUDO_COUNT))
-
-    def score(self, docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-        """Per row: ``doc_id``, ``text_hash``, ``n_tokens`` and ``score``, the text's log10 probability.
-
-        A null or empty text is its end mark alone, and a model without training texts scores everything 0. The
-        filter is broadcast if it has at most ``max_broadcast_bytes``. A larger one stays where it is and the
-        probes travel to its shards instead, with the same result.
+            yield _build(shard[0].as_py(), batches, settings, n_offered)
+
+        counts = texts_of(docs).select("text").mapInArrow(count, "kind long, shard long, keys binary, counts binary")
+        shards = cut_lineage(counts.groupBy("shard").applyInArrow(build, _SHARDS))
+        scorer, n_tokens, is_whole = cls._publish(shards, n_shards, settings)
+        return cls(scorer, None if is_whole else ShardedStores(shards, _STORES, n_shards), n_texts, n_tokens)
+
+    @staticmethod
+    def _publish(shards: DataFrame, n_shards: int, settings: NgramSettings) -> tuple[Scorer, int, bool]:
+        """What is to be broadcast, the number of training tokens, and whether the shards hold nothing more."""
+        offered = shards.select("kind", F.inline(F.arrays_zip("key", "level", "n")))
+        of_tokens = [F.sum(F.when(F.col("kind") == _TOKENS, F.col(name))) for name in ("n_keys", "total", "mass")]
+        totals = shards.agg(*map(F.zeroifnull, [F.sum("n_keys"), *of_tokens]))
+        (n_keys, n_distinct, n_tokens, mass), tallied = concurrently(
+            shards.sparkSession, totals.first, offered.groupBy("kind", "level").count().collect
+        )
+
+        def choose(kind: int, function: Callable) -> Callable:
+            sizes = {level: n for own, level, n in tallied if own == kind}
+            return partial(function, offered.where(F.col("kind") == kind), sizes, settings)
+
+        (lowest, ngrams), tokens = concurrently(
+            shards.sparkSession, choose(_LEVELS, _frequent_ngrams), choose(_TOKENS, _frequent_tokens)
+        )
+        n_ngrams = sum(n for kind, level, n in tallied if kind == _LEVELS and level >= lowest)
+        added = PSEUDO_COUNT * (n_distinct + 1)
+        scorer = Scorer(settings, n_shards, lowest, ngrams, tokens, mass + added, n_tokens + added)
+        return scorer, n_tokens, n_ngrams + len(tokens) // _BYTES_PER_TOKEN == n_keys
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Per row: ``doc_id``, ``text_hash``, ``n_tokens``, and ``score``, the text's log10 probability.
+
+        ``n_known`` counts its tokens that occur in training, and ``base_score`` is its log10 probability under their
+        exact, smoothed counts. A null or empty text is its end mark alone, texts of any length are scored whole,
+        repeated rows each get their result, and a model without training texts scores everything 0.
         """
-        rows = texts_of(docs, text_hash())
-        if self.n_bytes > max_broadcast_bytes:
-            return self._score_at_shards(rows)
-
-        # The filter goes out in parts, so that the submitting process never holds it whole.
-        n_shards, n_parts, smoothing = self.n_shards, self.n_bytes // _BYTES_PER_PART + 1, self.smoothing
-
-        def publish(part_no: int) -> Broadcast:
-            stored = self.shards.where(f"shard * {n_parts} DIV {n_shards} = {part_no}").toArrow()
-            shards = zip(stored["shard"].to_pylist(), (words.as_buffer() for words in stored["words"]))
-            return docs.sparkSession.sparkContext.broadcast(tuple(LogFrequencyFilter.of(n_shards, shards)))
+        settings, *numbers = self.scorer
+        rows, published = texts_of(docs, text_hash()), docs.sparkSession.sparkContext.broadcast(numbers)
+        concluder = self.scorer._replace(frequent=(), frequent_tokens=b"")
 
-        parts = list(map(publish, range(n_parts)))
+        def prepare(batches: Batches) -> Iterator[Prepared]:
+            return map(Scorer(settings, *published.value).prepare, text_blocks(batches, _BLOCK_BYTES))
 
-        def levels(keys: np.ndarray) -> np.ndarray:
-            each = np.split(keys, np.searchsorted(shard_of(keys, n_shards) * n_parts // n_shards, range(1, n_parts)))
-            return np.concatenate([LogFrequencyFilter(*part.value).levels(own) for part, own in zip(parts, each)])
+        def score_in_place(batches: Batches) -> Batches:
+            return (concluder.conclude(known, [0 * keys for keys in unseen]) for known, unseen in prepare(batches))
 
-        def score(batches: Batches) -> Batches:
-            return (smoothing.score(block, levels) for block in text_blocks(batches, _BLOCK_BYTES))
-
-        return rows.mapInArrow(score, _SCORES)
-
-    def _score_at_shards(self, rows: DataFrame) -> DataFrame:
-        """Blocks of texts send their distinct keys to the shards, in so many turns that no task gets too many."""
-        n_shards, smoothing = self.n_shards, self.smoothing
-        n_blocks = math.ceil(_text_bytes(rows) / _BLOCK_BYTES)
-        n_turns = math.ceil(n_blocks / min(8 * n_shards, _MAX_BLOCKS_PER_TURN))
-
-        def ask(block: pa.Table) -> pa.Table:
-            keys = np.unique_counts(ngram_keys(block["text"], smoothing.settings.order)[0]).values
-            asked = pa.table(_by_shard(n_shards, keys))
-            return asked.append_column("block", pa.repeat(block["block"][0], len(asked)))
-
-        def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            stored = LogFrequencyFilter.of(1, enumerate(shard["words"].to_pylist()))
-            offsets = offsets_of(pc.binary_length(asked["keys"]).to_numpy()) // 4
-            levels = packed_runs(stored.levels(unpacked(asked["keys"], np.uint32)), offsets)
-            return asked.select(["block", "shard"]).append_column("levels", levels)
-
-        def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-            levels = unpacked(answers.sort_by("shard")["levels"], np.uint16)
-            return pa.table(smoothing.score(block.combine_chunks().to_batches()[0], lambda _: levels))
-
-        dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(n_blocks))).groupBy("block")
-        asked = dealt.applyInArrow(ask, "shard long, keys binary, block long")
-        asked = asked.withColumn("turn", (F.col("block") % n_turns).cast("int")).groupBy("shard", "turn")
-        shards = self.shards.selectExpr("shard", "words", f"explode(sequence(0, {n_turns - 1})) AS turn")
-        at_shards = asked.cogroup(shards.groupBy("shard", "turn"))
-        answers = at_shards.applyInArrow(answer, "block long, shard long, levels binary")
-        return dealt.cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
-
-
-def unigram_scores(train: DataFrame, docs: DataFrame) -> DataFrame:
-    """The yardstick for a model: each text's log10 probability under exact, smoothed counts of single tokens.
-
-    Returns one row per distinct id and text: ``doc_id``, ``text_hash``, ``n_known`` (its tokens that occur in
-    ``train``), ``train_tokens`` and ``base_score``.
-    """
-    counts = cut_lineage(count_terms(train, blocks.lowered_words))
-    n_words, n_distinct = counts.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
-    n_ends = train.count()
-    total = n_words + n_ends + PSEUDO_COUNT * (n_distinct + bool(n_ends) + 1)
-
-    # Every token gets the score of an unknown one, and a known one its gain over that.
-    table = counts.withColumns({"known": F.lit(1.0), "gain": F.log10(1 + F.col("n") / PSEUDO_COUNT)})
-    floor = (F.col("n_terms") + 1) * math.log10(PSEUDO_COUNT / total)
-    return sum_term_values(docs, blocks.lowered_words, table).select(
-        "doc_id",
-        "text_hash",
-        (F.col("known").cast("long") + min(n_ends, 1)).alias("n_known"),
-        F.lit(n_words + n_ends).cast("long").alias("train_tokens"),
-        (floor + F.col("gain") + math.log10(1 + n_ends / PSEUDO_COUNT)).alias("base_score"),
-    )
+        if self.shards is None:
+            return rows.mapInArrow(score_in_place, _SCORES)
+        n_turns = docs.count() // (_TEXTS_PER_TURN * self.n_texts) + 1
+        ordered = rows.sortWithinPartitions("doc_id", "text_hash")
+        return self.shards.look_up(ordered, prepare, concluder.conclude, _SCORES, n_turns)

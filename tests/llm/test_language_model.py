@@ -2,14 +2,16 @@
 
 import math
 import random
+import re
 import zlib
 from collections import Counter
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pytest
 
-from propensity.llm import jobs, language_model
+from propensity.llm import jobs, language_model, lookups
 from propensity.llm.bloom import LogFrequencyFilter, Quantiser, build_shard
 from propensity.llm.language_model import BloomLanguageModel, NgramSettings
 from tests.llm import brute_force
@@ -22,7 +24,11 @@ def tokens(text: str | None) -> list[str | None]:
     return [*brute_force.words(brute_force.lowered(text)), END]
 
 
-def test_scores_follow_exact_counts(spark, corpus, monkeypatch):
+@pytest.mark.parametrize("max_broadcast_bytes", [NgramSettings.max_broadcast_bytes, 20_000], ids=["whole", "frequent"])
+def test_scores_follow_exact_counts(spark, corpus, monkeypatch, max_broadcast_bytes):
+    bounded = NgramSettings(max_broadcast_bytes=max_broadcast_bytes)
+    train_within_bound = partial(BloomLanguageModel.train, settings=bounded)
+    monkeypatch.setattr(BloomLanguageModel, "train", train_within_bound)
     monkeypatch.setattr(language_model, "_KEYS_PER_SORT", 50_000)
     monkeypatch.setattr(language_model, "_KEYS_PER_MERGE", 50_000)
     held_out = [doc.doc_id is not None and zlib.crc32(str(doc.doc_id).encode()) % 10 == 0 for doc in corpus.docs]
@@ -68,15 +74,27 @@ def test_word_order_counts(spark, order):
     assert 0 > scores[0] > scores[1] + 50 > scores[2]
 
 
-def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, odd_corpus, monkeypatch):
-    monkeypatch.setattr(language_model, "_TEXT_BYTES_PER_SHARD", 4 << 20)
-    monkeypatch.setattr(language_model, "_BLOCK_BYTES", 100_000)
-    monkeypatch.setattr(language_model, "_BYTES_PER_PART", 200_000)
-    docs = odd_corpus.frame(spark)
-    model = BloomLanguageModel.train(docs)
-    assert model.n_shards > 1
-    columns = "doc_id", "n_tokens", "score"
-    assert tally(model.score(docs, max_broadcast_bytes=0), *columns) == tally(model.score(docs), *columns)
+def test_a_large_filter_moves_no_text_and_scores_alike_in_any_parcels(spark, odd_corpus, monkeypatch, capsys):
+    monkeypatch.setattr(language_model, "_TEXT_BYTES_PER_SHARD", 2_000)
+    docs = odd_corpus.frame(spark).where("doc_id IS NULL OR doc_id NOT IN (200, 201)")
+    settings = NgramSettings(order=3, max_broadcast_bytes=1_000)
+    model = BloomLanguageModel.train(docs.where("doc_id BETWEEN 50 AND 59"), settings)
+    assert model.shards.n_shards > 10 and model.scorer.lowest > 1 and model.scorer.frequent[0].nbytes <= 1_016
+    (scores := model.score(docs)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert len(shuffled) == 2 and not any("text" in columns for columns in shuffled)
+
+    expected = tally(scores, *scores.columns)
+    monkeypatch.setattr(language_model, "_BLOCK_BYTES", 5_000)
+    monkeypatch.setattr(lookups, "_KEYS_PER_PARCEL", 5_000)
+    assert tally(model.score(docs.union(docs)), *scores.columns) == expected + expected
+
+
+def test_documents_seen_twice_score_apart(spark):
+    texts = [prose(i, 300) for i in range(200)]
+    model = BloomLanguageModel.train(frame(spark, texts + texts[:20]), NgramSettings(max_broadcast_bytes=10_000))
+    likeliest = model.score(frame(spark, texts)).orderBy("score", ascending=False).limit(20)
+    assert {row.doc_id for row in likeliest.collect()} == set(range(20))
 
 
 def test_the_filter_never_lowers_a_level_and_seldom_raises_one():
@@ -85,6 +103,6 @@ def test_the_filter_never_lowers_a_level_and_seldom_raises_one():
     counts, quantiser = rng.zipf(1.7, len(keys)), Quantiser(1.5)
     levels = quantiser.levels(counts)
     assert np.all(np.abs(quantiser.counts(levels) / counts - 1) <= 0.26)
-    stored = LogFrequencyFilter.of(1, [(0, build_shard(keys, levels, 12).tobytes())])
+    stored = LogFrequencyFilter.of(1, [(0, build_shard(keys, levels, NgramSettings.bits_per_entry).tobytes())])
     assert np.all(stored.levels(keys) >= levels)
-    assert np.mean(stored.levels(keys) > levels) < 0.02 > np.mean(stored.levels(absent) > 0)
+    assert np.mean(stored.levels(keys) > levels) < 0.002 > np.mean(stored.levels(absent) > 0)
