@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from propensity.llm.tables import constant_table, whole_text
+from propensity.runtime import collect_bounded
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.02
 
 _LEVEL = 5
+_MIN_DICTIONARY_BYTES = 1_024
 
 # A long text would soon be its own best dictionary, so it is compressed in blocks, each from a fresh start.
 _BLOCK_BYTES = 4_096
@@ -38,18 +40,20 @@ def _plain(text: str) -> bytes:
 
 
 def train_dictionaries(
-    docs: DataFrame, docs_per_language: int = 512, dictionary_bytes: int = 128 << 10, max_languages: int = 256
+    docs: DataFrame, docs_per_language: int = 512, dictionary_bytes: int = 128 << 10, total_bytes: int = 32 << 20
 ) -> dict[str, bytes]:
     """Build a dictionary for each ``lang`` from a bounded sample; rows without a label or a letter teach nothing.
 
-    The sample is an excerpt from the middle of up to ``docs_per_language`` texts, drawn by their hash, of each of
-    the ``max_languages`` most frequent labels. So the result has at most ``max_languages * dictionary_bytes`` bytes.
-    It lists the most frequent language first.
+    The sample is an excerpt from the middle of up to ``docs_per_language`` texts of each label, drawn by their hash.
+    Every label is learnt: with many of them, the dictionaries shrink to share ``total_bytes``, and if that leaves
+    too little for each, ``ValueError`` is raised. The result lists the most frequent language first.
     """
     labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text"), F.xxhash64("text").alias("draw"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n_texts"))
-    frequent = sizes.orderBy(F.desc("n_texts"), "lang").limit(max_languages).collect()
+    labels = collect_bounded(sizes, total_bytes // _MIN_DICTIONARY_BYTES, f"languages to share {total_bytes} bytes")
+    frequent = sorted(labels, key=lambda label: (-label.n_texts, label.lang))
+    dictionary_bytes = min(dictionary_bytes, total_bytes // max(len(labels), 1))
     languages = F.broadcast(constant_table(docs.sparkSession, frequent, "lang string, n_texts long"))
 
     # Only about twice the wanted number of distinct texts leave the scan, however frequent a language or a text is.

@@ -1,7 +1,13 @@
 """Languages are told apart on held-out texts, and unclear texts are rejected."""
 
+import random
+import re
 import zlib
 from collections import Counter
+from string import ascii_lowercase
+
+import pytest
+import zstandard
 
 from propensity.llm import jobs
 from propensity.llm.language import drop_unidentified, identify_languages, train_dictionaries
@@ -43,8 +49,40 @@ def test_a_tie_goes_to_the_language_listed_first_and_is_rejected(spark):
 
 
 def test_dictionaries_keep_their_bounds(spark, sample_corpus):
-    dictionaries = train_dictionaries(sample_corpus.frame(spark), 16, dictionary_bytes=2_000, max_languages=2)
-    assert len(dictionaries) == 2 and all(1_000 < len(content) <= 2_000 for content in dictionaries.values())
+    docs = sample_corpus.frame(spark)
+    for bound in ({"dictionary_bytes": 2_000}, {"total_bytes": 8_000}):
+        dictionaries = train_dictionaries(docs, 16, **bound)
+        assert len(dictionaries) == 4 and all(1_000 < len(content) <= 2_000 for content in dictionaries.values())
+    with pytest.raises(ValueError, match="languages"):
+        train_dictionaries(docs, total_bytes=3_000)
+
+
+def test_hundreds_of_languages_are_all_learnt_and_kept(spark):
+    rng = random.Random(0)
+    vocabularies = {f"l{i}": ["".join(rng.choices(ascii_lowercase, k=7)) for _ in range(40)] for i in range(300)}
+    texts = [Doc(i, " ".join(rng.sample(words, 30)), lang) for lang, words in vocabularies.items() for i in (0, 1)]
+    docs = frame(spark, texts)
+    guesses = identify_languages(docs, train_dictionaries(docs.where("doc_id = 0")))
+    assert tally(guesses, "lang", "lang_pred", "rejected") == {(lang, lang, False): 2 for lang in vocabularies}
+
+
+def test_guesses_equal_those_of_compressing_each_text_with_each_dictionary(spark, odd_corpus):
+    dictionaries = train_dictionaries(odd_corpus.frame(spark))
+
+    def size(words: bytes, content: bytes) -> int:
+        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+        compressor = zstandard.ZstdCompressor(5, dictionary, write_content_size=False)
+        return sum(len(compressor.compress(words[start : start + 4_096])) for start in range(0, len(words), 4_096))
+
+    def expect(doc: Doc) -> tuple:
+        words = b" ".join(re.findall(rb"[a-z\x80-\xff]+", doc.text.lower().encode()))
+        sizes = [(size(words, content), place, name) for place, (name, content) in enumerate(dictionaries.items())]
+        (best, _, lang), (second, *_), _ = sorted(sizes)
+        return doc.doc_id, lang, 1 - best / second, 1 - best / second < 0.02
+
+    docs = [Doc(i, prose(-i, 1 + i * i, ("north", "south", "east")[i % 3])) for i in range(40)]
+    guesses = identify_languages(frame(spark, docs), dictionaries)
+    assert tally(guesses, "doc_id", "lang_pred", "score", "rejected") == Counter(map(expect, docs))
 
 
 def test_dropping_leaves_clear_texts_with_all_their_columns(spark, odd_corpus):
