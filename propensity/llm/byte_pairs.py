@@ -8,6 +8,7 @@ entries, and an edit changes only those of the pre-tokens that it touches.
 
 import base64
 import math
+import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import accumulate, pairwise
@@ -27,6 +28,18 @@ from propensity.llm.tables import texts_of
 # The pre-tokens that the rank files were made for: contractions, words, numbers, marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode has added since version 16.0, as hexadecimal code points. The tokenizers that
+# use these rank files take them for marks, although the ``regex`` package knows them.
+_ADDED_AFTER_UNICODE_16 = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_ADDED_RANGES = ["-".join(chr(int(end, 16)) for end in span.split("-")) for span in _ADDED_AFTER_UNICODE_16.split()]
+_TOO_NEW = re.compile(f"[{''.join(_ADDED_RANGES)}]")
+
 _N_BYTES = 256
 _REMEMBERED_PAIRS = 1 << 17
 _DECODED_ROWS = 256
@@ -73,12 +86,18 @@ class PrefixEncoder:
         self._fit = lru_cache(_REMEMBERED_PAIRS)(lambda left, right: _fit(left, right, halves, merges))
         self._sizes = list(map(len, tokens))
         self._longest = max(self._sizes)
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._matches = regex.compile(SPLIT_PATTERN).findall
         self._matcher = ahocorasick.Automaton()
         for token, spelling in enumerate(tokens):
             self._matcher.add_word(spelling.decode("latin-1"), token)
         self._matcher.make_automaton()
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or not _TOO_NEW.search(text):
+            return self._matches(text)
+        ends = accumulate(map(len, self._matches(_TOO_NEW.sub("!", text))), initial=0)
+        return [text[start:end] for start, end in pairwise(ends)]
+
     def extend(self, table: list[int], pre_token: bytes) -> list[int]:
         """Complete the table of a pre-token, of which the first entries may be known."""
         sizes, fit, known = self._sizes, self._fit, len(table)

@@ -74,3 +74,10 @@ def test_decoding_marks_unknown_ids(spark, codec):
     assert dict(codec.decode(encoded).collect()) == {0: "naïve ☃".encode(), 1: b""}
     rows = spark.createDataFrame([(0, None), (1, [-1]), (2, [5, 10**6]), (3, [None])], "doc_id long, ids array<int>")
     assert dict(codec.decode(rows).collect()) == {0: b"", 1: None, 2: None, 3: None}
+
+
+def test_every_code_point_is_classed_as_the_merging_tokenizer_does(encoder, by_merging):
+    """A letter ends before ``'s``, whereas a mark takes the apostrophe with it."""
+    code_points = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200), *range(0x40000, 0x110000, 97)]
+    text = "".join(f"{chr(code)}'s" for code in code_points)
+    assert encoder.ids(encoder.table(text.encode())) == by_merging(text)
