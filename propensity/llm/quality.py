@@ -87,9 +87,10 @@ class BetaPrior(NamedTuple):
 
 
 def host_of(source: Column) -> Column:
-    """The domain of a URL or a bare name, in lower case and without ``www.``; null if there is none."""
+    """The domain of a URL, with or without a scheme, or a bare name, in lower case and without ``www.``; else null."""
     name = F.trim(source.cast("string"))
-    domain = F.regexp_replace(F.lower(F.coalesce(F.try_parse_url(name, F.lit("HOST")), name)), r"^www\.", "")
+    without_path = F.regexp_replace(name, r"(?s)^([^\s/:?#.]++\.[^\s/:?#]++)[/:?#].*", "$1")
+    domain = F.regexp_replace(F.lower(F.coalesce(F.try_parse_url(name, F.lit("HOST")), without_path)), r"^www\.", "")
     return F.nullif(domain, F.lit(""))
 
 
