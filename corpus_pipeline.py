@@ -6,9 +6,13 @@ length are read whole, rows without an id are judged by their text, and repeated
 """
 
 import argparse
+import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from propensity.llm.exact_duplicates import drop_copies
 from propensity.llm.jobs import PACKING_TOKENIZER, limit_batches, tokenizer_path
@@ -20,20 +24,25 @@ from propensity.llm.quality import drop_low_quality
 from propensity.llm.tables import spread_small
 from propensity.runtime import build_session
 from propensity.sources.folders import output_folder
+from propensity.sources.progress import Progress
 from propensity.sources.tables import read_table
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts without letters or without a clear language.
 
-    Null texts and ties between languages go too. If no document has a label, no language is known and all go.
+    Null texts and ties between languages go too. If no document has a label, nothing can be judged and all stay.
     """
     limit_batches(spark)
-    return drop_unidentified(spread_small(docs), train_dictionaries(docs))
+    dictionaries = train_dictionaries(docs)
+    return drop_unidentified(spread_small(docs), dictionaries) if dictionaries else docs
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive documents, null texts among them, and all those of hosts that mostly fail."""
+    """Drop short and repetitive documents, null texts among them, and all those of hosts that mostly fail.
+
+    A document or a host exactly at a limit stays.
+    """
     return drop_low_quality(spread_small(docs))
 
 
@@ -43,7 +52,10 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by 80% of their five-word shingles; texts without words all stay."""
+    """Keep the smallest id of each group linked by 80% of their five-word shingles; texts without words all stay.
+
+    A similarity of exactly 80% links, and of rows with the same id and text one stays.
+    """
     limit_batches(spark)
     return drop_near_copies(spread_small(docs), MinHash(percent=80, shingle_words=5))
 
@@ -51,7 +63,8 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and place their pieces, with their ids and a checksum, in sequences of 1,024 tokens.
 
-    A null or empty text is its end token alone, and repeated rows are packed as often as they occur.
+    A null or empty text is its end token alone, and repeated rows are packed as often as they occur. Ties between
+    documents or places are settled by fixed rules, so the result does not depend on how the input is stored.
     """
     limit_batches(spark)
     return pack_documents(docs, tokenizer_path(PACKING_TOKENIZER)).withColumn("ids_crc32", F.crc32("ids"))
@@ -70,11 +83,22 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the folder's ``documents`` and return the packed pieces.
 
     Each stage's result is stored as Parquet under its name, in ``output`` or else in the shared scratch folder,
-    and read from there by the next.
+    and read from there by the next. A rerun into the same ``output`` skips the stages that it has finished, unless
+    the input files have changed.
     """
     folder, docs = output_folder(spark, output, "corpus"), read_table(spark, sf_dir, "documents")
+    files = docs.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    progress = Progress(folder.child("progress")) if output else Progress()
+    version = output and files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+
+    def store(name: str, stage: Callable, docs: DataFrame) -> dict:
+        schema = folder.write(name, stage(spark, docs, sf_dir)).schema
+        return {"schema": schema.jsonValue(), "version": uuid.uuid4().hex}
+
     for name, stage in STAGES:
-        docs = folder.write(name, stage(spark, docs, sf_dir))
+        stored = progress.within(name, version).once("stored", partial(store, name, stage, docs))
+        docs = spark.read.schema(StructType.fromJson(stored["schema"])).parquet(folder.path(name))
+        version = stored["version"]
     return docs
 
 

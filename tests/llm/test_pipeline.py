@@ -1,9 +1,12 @@
 """Each stage of the corpus pipeline removes what it is meant to, and nothing else."""
 
 from collections import Counter
+from functools import partial
+
+import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import Corpus, Doc, edited, prose
+from tests.llm.corpora import Corpus, Doc, edited, frame, prose
 
 
 def stage_results(spark, corpus: Corpus, folder) -> list[Counter]:
@@ -40,3 +43,27 @@ def test_odd_rows_pass_through_all_stages(spark, odd_corpus, tmp_path):
 
 def test_an_empty_corpus_stays_empty(spark, empty_corpus, tmp_path):
     assert not any(stage_results(spark, empty_corpus, tmp_path))
+
+
+def test_a_corpus_without_any_label_passes_the_language_stage_whole(spark):
+    docs = [Doc(0, prose(0)), Doc(1, None)]
+    assert corpus_pipeline.keep_identified(spark, frame(spark, docs), "").collect() == docs
+
+
+def test_a_stopped_pipeline_goes_on_after_its_last_stage_unless_the_input_has_changed(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def drop_first(spark, docs, source):
+        calls.append(docs.count())
+        if len(calls) == 3:
+            raise RuntimeError("stopped")
+        return docs.orderBy("doc_id").offset(1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, drop_first) for name in "abc"])
+    run = partial(corpus_pipeline.run, spark, str(tmp_path), str(tmp_path / "out"))
+    Corpus.write(tmp_path, [Doc(i, "text") for i in range(5)])
+    with pytest.raises(RuntimeError, match="stopped"):
+        run()
+    assert (run().count(), run().count(), calls) == (2, 2, [5, 4, 3, 3])
+    Corpus.write(tmp_path, [Doc(i, "text") for i in range(9)])
+    assert (run().count(), calls[4:]) == (6, [9, 8, 7])
