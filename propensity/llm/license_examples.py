@@ -1,9 +1,11 @@
 """The features of a paragraph, and the labelled examples that the licence classifier learns from."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from propensity.llm.license_texts import UNKNOWN
+from propensity.llm.license_texts import OTHER_NAMES, UNKNOWN
 from propensity.llm.tables import let, row_key, text_hash, texts_of
 from propensity.runtime import cut_lineage
 
@@ -13,16 +15,21 @@ MIN_SIMILARITY = 0.6
 # A line break ends a paragraph unless the line stops in the middle of a sentence.
 PARAGRAPH_BREAK = r"\n(?<![\p{Ll},]\r?\n)"
 
-_BACKGROUND_CHARS = 1_000
+# A paragraph that offers several licences is classified in parts, cut where one name ends and the next begins.
+NEXT_LICENSE = r" (?:OR (?<=SPDX-License-Identifier:.{1,200})|(?<=[Ll]icen[sc]e )(?:and|or) (?=the |under ))"
+
 _CONTEXTS = 256
 _HELD_OUT_ONE_IN = 5
 _DROP_ONE_WORD_IN = 16
 
 
 def paragraphs_of(docs: DataFrame) -> DataFrame:
-    """Each ``paragraph`` with its row's ``key`` and its ``paragraph_no`` from 0."""
+    """Each ``paragraph`` or part of one, with its row's ``key`` and its ``paragraph_no`` and ``part_no`` from 0."""
     numbered = F.posexplode(F.split("text", PARAGRAPH_BREAK)).alias("paragraph_no", "paragraph")
-    return texts_of(docs, text_hash()).select(row_key().alias("key"), numbered)
+    paragraphs = texts_of(docs, text_hash()).select(row_key().alias("key"), numbered)
+    may_offer_several = F.col("paragraph").contains("icen")
+    parts = F.when(may_offer_several, F.split("paragraph", NEXT_LICENSE)).otherwise(F.array("paragraph"))
+    return paragraphs.select("key", "paragraph_no", F.posexplode(parts).alias("part_no", "paragraph"))
 
 
 def words_of(text: Column) -> Column:
@@ -51,7 +58,7 @@ def template_shares(notices: DataFrame) -> DataFrame:
 def ordinary_paragraphs(docs: DataFrame, templates: DataFrame, size: int) -> DataFrame:
     """The ``grams`` of up to ``size`` distinct paragraphs, drawn by hash, that resemble no template."""
     drawn = docs.where(F.pmod(F.xxhash64("text"), F.lit(max(docs.count(), 1))) < size)
-    paragraphs = paragraphs_of(drawn).selectExpr(f"left(paragraph, {_BACKGROUND_CHARS}) AS paragraph").distinct()
+    paragraphs = paragraphs_of(drawn).select("paragraph").distinct()
     sample = paragraphs.withColumn("draw", F.xxhash64("paragraph")).orderBy("draw").limit(size)
     sample = cut_lineage(sample.select("draw", grams_of(words_of(F.col("paragraph"))).alias("grams")))
     matches = sample.select("draw", F.explode("grams").alias("gram")).join(F.broadcast(templates), "gram")
@@ -61,7 +68,10 @@ def ordinary_paragraphs(docs: DataFrame, templates: DataFrame, size: int) -> Dat
 
 
 def labelled_examples(notices: DataFrame, background: DataFrame, unknown: int) -> DataFrame:
-    """Labelled ``grams``: each notice as it is, with words left out and inside a paragraph, and the background."""
+    """Labelled ``grams``: each notice as it is, with words left out and inside a paragraph, and the background.
+
+    A fifth is marked ``held_out``: whole templates with all their variants, and whole licences outside the families.
+    """
     variants = notices.withColumn("variant", F.explode(F.sequence(F.lit(0), F.col("n_variants") - 1)))
     variants = variants.withColumn("draw", F.xxhash64("template", "variant"))
     stays = F.col("variant") % 3 != 2
@@ -70,7 +80,8 @@ def labelled_examples(notices: DataFrame, background: DataFrame, unknown: int) -
     contexts = F.broadcast(background.groupBy(slot).agg(F.min_by("grams", "draw").alias("context")))
     placed = variants.withColumn("slot", F.when(F.col("variant") % 2 == 1, slot)).join(contexts, "slot", "left")
     grams = F.array_union(grams_of(words), F.coalesce("context", F.array().cast("array<string>")))
-    held_out = F.pmod("draw", F.lit(_HELD_OUT_ONE_IN)) == 0
-    return placed.select("label", grams.alias("grams"), (held_out & (F.col("variant") > 0)).alias("held_out")).union(
-        background.select(F.lit(unknown), "grams", held_out)
-    )
+    other_license = F.nullif(F.regexp_extract("template", "|".join(map(re.escape, OTHER_NAMES)), 0), F.lit(""))
+    draw = F.xxhash64(F.coalesce(other_license, "template"))
+    drawn = placed.select("label", grams.alias("grams"), draw.alias("draw"))
+    examples = drawn.union(background.select(F.lit(unknown), "grams", "draw"))
+    return examples.select("label", "grams", (F.pmod("draw", F.lit(_HELD_OUT_ONE_IN)) == 0).alias("held_out"))

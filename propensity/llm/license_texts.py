@@ -9,6 +9,7 @@ NAMES = {
     "MPL": ("the Mozilla Public License, v. 2.0", "the Mozilla Public License", "MPL-2.0"),
     "EPL": ("the Eclipse Public License 2.0", "the Eclipse Public License", "EPL-2.0"),
     "GPL": (
+        "the GNU General Public License",
         "the GNU General Public License, version 2",
         "the GNU General Public License, version 3",
         "the GNU GPL",
@@ -17,8 +18,16 @@ NAMES = {
         "GPLv2",
         "GPLv3",
     ),
-    "LGPL": ("the GNU Lesser General Public License", "the GNU LGPL", "LGPL-2.1", "LGPL-3.0"),
+    "LGPL": (
+        "the GNU Lesser General Public License",
+        "the GNU Lesser General Public License, version 3",
+        "the GNU Library General Public License",
+        "the GNU LGPL",
+        "LGPL-2.1",
+        "LGPL-3.0",
+    ),
     "AGPL": ("the GNU Affero General Public License", "the GNU AGPL", "AGPL-3.0"),
+    "GFDL": ("the GNU Free Documentation License", "the GNU FDL", "GFDL-1.2", "GFDL-1.3"),
     "CC-BY": ("CC BY 4.0", "CC BY 3.0", "a Creative Commons Attribution 4.0 International License"),
     "CC-BY-SA": ("CC BY-SA 4.0", "CC BY-SA 3.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
     "CC-BY-ND": ("CC BY-ND 4.0", "CC BY-ND 3.0", "a Creative Commons Attribution-NoDerivatives 4.0 License"),
@@ -41,10 +50,23 @@ LEADS = (
     "This project is distributed under the terms of {}.",
     "Content is available under {} unless otherwise noted.",
     "Use of this source code is governed by {}.",
+    "This package is dual licensed under {}",
     "License: {}",
     "SPDX-License-Identifier: {}",
 )
 
+# Phrases that name a licence and do not grant it.
+MENTIONS = (
+    "Not licensed under {}.",
+    "Not released under {}.",
+    "This work is not licensed under {}.",
+    "This project is not distributed under the terms of {}.",
+    "No longer available under {}.",
+    "Unlike {}, this is",
+    "compatible with {}",
+    "a license such as {}",
+)
+
 # Standard sentences of the licences themselves, and of notices that name none.
 CLAUSES = {
     "MIT": (
@@ -125,11 +147,18 @@ LOOKALIKES = (
     "Copyright law is applicable to any person who distributes a copy of a file in this domain.",
 )
 
-UNKNOWN = "unknown"
+UNKNOWN, PROPRIETARY = "unknown", "proprietary"
 
 
 def labelled_notices() -> list[tuple[str, str]]:
     """Pairs of a family and a template, or of ``UNKNOWN`` and a text that is no notice of any family."""
-    names = {**NAMES, UNKNOWN: OTHER_NAMES}
-    named = [(family, lead.format(name)) for family in names for name in names[family] for lead in LEADS]
-    return named + [(family, text) for family, texts in {**CLAUSES, UNKNOWN: LOOKALIKES}.items() for text in texts]
+    names = [(family, name) for family, own in {**NAMES, UNKNOWN: OTHER_NAMES}.items() for name in own]
+    granted = [(family, lead.format(name)) for family, name in names for lead in LEADS]
+    mentioned = [(UNKNOWN, mention.format(name)) for _, name in names for mention in MENTIONS]
+    clauses = [(family, text) for family, texts in {**CLAUSES, UNKNOWN: LOOKALIKES}.items() for text in texts]
+    return granted + [(family, _standing_alone(name)) for family, name in names] + mentioned + clauses
+
+
+def _standing_alone(name: str) -> str:
+    """A name as a heading or a badge: ``MIT License``, or ``GPLv3 licensed``."""
+    return name.removeprefix("the ").removeprefix("a ") + ("" if "icense" in name else " licensed")

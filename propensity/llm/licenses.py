@@ -8,6 +8,7 @@ if the paragraph also contains most of one of that family's templates.
 import math
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -26,15 +27,15 @@ from propensity.llm.license_examples import (
     template_shares,
     words_of,
 )
-from propensity.llm.license_texts import UNKNOWN, labelled_notices
+from propensity.llm.license_texts import PROPRIETARY, UNKNOWN, labelled_notices
 from propensity.llm.tables import constant_table, let, row_key, text_hash, texts_of
-from propensity.runtime import cut_lineage
+from propensity.runtime import concurrently, cut_lineage
 
 MAX_NOTICE_CHARS = 4 << 20
 
 _EXAMPLES_PER_FAMILY = 240
 
-_PARAGRAPH = ["key", "paragraph_no"]
+_PARAGRAPH = ["key", "paragraph_no", "part_no"]
 
 
 def _log_sum_exp(logits: Sequence[Column]) -> Column:
@@ -69,15 +70,15 @@ class LicenseModel(NamedTuple):
     ) -> "LicenseModel":
         """Fit on variants of ``notices`` (see ``labelled_notices``) and a bounded sample of ordinary paragraphs.
 
-        That sample, at most ``background_paragraphs`` from ``docs``, joins the unknown class. A fifth of the
-        examples is held out of the fit and calibrates the probability of that class by Platt scaling.
+        That sample, at most ``background_paragraphs`` from ``docs``, joins the unknown class. A second fit
+        lacks a fifth of the templates, whose odds under it calibrate the probability of that class by Platt scaling.
         """
         spark, notices = docs.sparkSession, sorted(set(notices or labelled_notices()))
         sizes = Counter(family for family, _ in notices)
         if UNKNOWN not in sizes or len(sizes) < 2 or sum(len(text) for _, text in notices) > MAX_NOTICE_CHARS:
             raise ValueError(f"notices need a family and the class {UNKNOWN}, in at most {MAX_NOTICE_CHARS} characters")
         classes = [*sorted(set(sizes) - {UNKNOWN}), UNKNOWN]
-        rows = [(f, classes.index(f), text, max(math.ceil(_EXAMPLES_PER_FAMILY / sizes[f]), 6)) for f, text in notices]
+        rows = [(f, classes.index(f), text, max(math.ceil(_EXAMPLES_PER_FAMILY / sizes[f]), 2)) for f, text in notices]
         known = constant_table(spark, rows, "family string, label int, template string, n_variants int")
         known = known.withColumn("words", words_of(F.col("template"))).withColumn("grams", grams_of(F.col("words")))
         templates = template_shares(known)
@@ -88,9 +89,10 @@ class LicenseModel(NamedTuple):
         examples = labelled_examples(known, background, len(classes) - 1)
         examples = cut_lineage(vectoriser.transform(examples).drop("grams").coalesce(1))
         learner = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40, tol=1e-4)
-        fitted = learner.fit(examples.where("NOT held_out"))
+        fits = [partial(learner.copy().fit, rows) for rows in (examples, examples.where("NOT held_out"))]
+        fitted, blind = concurrently(spark, *fits)
 
-        held_out = fitted.transform(examples.where("held_out")).withColumn("logits", vector_to_array("rawPrediction"))
+        held_out = blind.transform(examples.where("held_out")).withColumn("logits", vector_to_array("rawPrediction"))
         *logits, unknown = [F.col("logits")[k] for k in range(len(classes))]
         odds = held_out.select((F.col("label") < len(logits)).alias("is_notice"), _log_sum_exp(logits) - unknown)
         calibration, intercepts = _platt(odds.collect()), list(map(float, fitted.interceptVector))
@@ -143,18 +145,30 @@ class LicenseModel(NamedTuple):
         return nearest.select(*prediction, "nearest.*").withColumn("confirmed", F.col("similarity") >= min_similarity)
 
     def scan(self, docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-        """Per row: ``doc_id``, its likeliest confirmed ``license`` and that notice's ``probability``.
+        """Per row: ``doc_id``, the ``license`` with the most evidence, and the ``probability`` of its best notice.
 
-        ``families`` lists all confirmed ones and ``notices`` every predicted paragraph, numbered from 0. Without a
-        confirmed notice, as for a null or empty text, the licence is ``unknown`` and the probability null.
+        Each confirmed notice adds its probability, the n-th of a text divided by the square of n: a text states its
+        own licence first and names others later. Any grant outranks a reservation of rights, which often heads
+        one, and ties go to the last family by name. ``families`` lists all confirmed ones and ``notices`` every
+        predicted paragraph, numbered from 0, however long the text. Without a confirmed notice, as for a null or
+        empty text, the licence is ``unknown`` and the probability null.
         Repeated rows, and rows that share an id or have none, each get the result of their own text.
         """
         found = self.find_notices(docs, min_similarity)
-        confirmed = F.col("confirmed")
-        per_text = found.groupBy("key").agg(
-            F.max(F.when(confirmed, F.struct("probability", "family"))).alias("best"),
-            F.sort_array(F.collect_set(F.when(confirmed, F.col("family")))).alias("families"),
-            F.sort_array(F.collect_list(F.struct(*found.columns[1:]))).alias("notices"),
+
+        def standing(family: Column) -> Column:
+            own = F.transform("confirmed", lambda notice: F.when(notice["family"] == family, notice["probability"]))
+            weighted = F.array_compact(F.transform(own, lambda probability, n: probability / (n + 1) ** 2))
+            evidence = F.aggregate(weighted, F.lit(0.0), lambda total, weight: total + weight)
+            rank = F.struct((family != PROPRIETARY).alias("grants"), evidence.alias("evidence")).alias("rank")
+            return F.struct(rank, family.alias("family"), F.array_max(own).alias("probability"))
+
+        per_text = (
+            found.groupBy("key")
+            .agg(F.sort_array(F.collect_list(F.struct(*found.columns[1:]))).alias("notices"))
+            .withColumn("confirmed", F.filter("notices", lambda notice: notice["confirmed"]))
+            .withColumn("families", F.sort_array(F.array_distinct("confirmed.family")))
+            .withColumn("best", F.array_max(F.transform("families", standing)))
         )
         rows = texts_of(docs, text_hash()).select("doc_id", row_key().alias("key")).join(per_text, "key", "left")
         lists = [F.coalesce(name, F.array()).alias(name) for name in ("families", "notices")]

@@ -1,14 +1,18 @@
 """Licence notices are found in wordings that the classifier was not trained on, and prose is left alone."""
 
 import random
+import re
 from collections import Counter
+from itertools import pairwise
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 from propensity.llm import jobs
 from propensity.llm.license_texts import labelled_notices
 from propensity.llm.licenses import LicenseModel
-from tests.llm.corpora import frame, prose, tally
+from tests.llm.corpora import Doc, frame, prose, tally
 
 # Notices and their owners are made up for the test.
 NOTICES = {
@@ -77,3 +81,46 @@ def test_exactly_the_sample_documents_with_a_notice_get_a_licence(spark, sample_
 
 def test_an_empty_corpus_gives_no_rows(spark, empty_corpus):
     assert jobs.license_findings(spark, empty_corpus.source).collect() == []
+
+
+def test_denials_and_mentions_grant_nothing_but_badges_and_dual_notices_do(spark, model):
+    cases = {
+        "This project is not licensed under the MIT License.": [],
+        "Our tool is not available under the Apache License.": [],
+        "Unlike the GNU GPL, this agreement is short.": [],
+        "MIT licensed.": ["MIT"],
+        "Dual licensed under the MIT License and the GNU General Public License, version 3.": ["GPL", "MIT"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+    }
+    found = model.scan(frame(spark, cases)).orderBy("doc_id").collect()
+    assert {text: row.families for text, row in zip(cases, found)} == cases
+
+
+def test_whole_licence_texts_get_their_own_family_and_not_one_that_they_mention(spark, model):
+    families = {"Artistic": "unknown", "CC0": "public-domain"} | {name: name for name in model.families}
+    files = [file for file in Path("/usr/share/common-licenses").glob("*") if file.name.split("-")[0] in families]
+    if not files:
+        pytest.skip("this system keeps no standard licence texts")
+    found = model.scan(frame(spark, [file.read_text() for file in files])).orderBy("doc_id").collect()
+    expected = {file.name: families[file.name.split("-")[0]] for file in files}
+    assert {file.name: row.license for file, row in zip(files, found)} == expected
+
+
+def test_the_first_of_two_notices_wins_also_in_very_long_and_repeated_rows(spark, model):
+    one, other = "\n\nLicense: MPL-2.0\n\n", "\n\nLicense: EPL-2.0\n\n"
+    docs = [Doc(1, one + other), Doc(2, other + one), *[Doc(None, prose("long", 200_000) + one)] * 2]
+    found = tally(model.scan(frame(spark, docs)), "doc_id", "license")
+    assert found == {(1, "MPL"): 1, (2, "EPL"): 1, (None, "MPL"): 2}
+
+
+def test_predictions_equal_those_of_adding_up_the_weights(spark, model):
+    weights, (slope, offset) = dict(model.weights.select("gram", "weights").collect()), model.calibration
+    texts, expected = [text.replace("\n", " ") for text in (*NOTICES, *NO_NOTICES)], {}
+    for doc_id, text in enumerate(texts):
+        words = re.findall(r"[a-z0-9]+", text.lower().replace("licence", "license"))
+        grams = {*words, *map(" ".join, pairwise(words))} & weights.keys()
+        *odds, unknown = np.exp(np.sum([model.intercepts, *map(weights.get, grams)], axis=0))
+        if (p_notice := 1 / (1 + (unknown / sum(odds)) ** slope / np.exp(offset))) > 0.5:
+            expected[doc_id, model.families[np.argmax(odds)]] = p_notice * max(odds) / sum(odds)
+    found = model.classify_paragraphs(frame(spark, texts)).collect()
+    assert {(row.key.doc_id, row.family): row.probability for row in found} == pytest.approx(expected)
