@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from propensity.llm.blocks import Batches, as_bytes, offsets_of, packed_runs, text_blocks
+from propensity.llm.blocks import as_bytes, offsets_of, packed_runs, text_blocks
 from propensity.llm.tables import texts_of
 
 PLAIN, PSM, SPM = "plain", "psm", "spm"

@@ -125,7 +125,8 @@ def _blocks_worth_matching(recurrence: np.ndarray, covered_to: np.ndarray, size:
 def _chains(codes: np.ndarray, blocks: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
     """For neighbouring blocks that recur at one distance: their start, the end of their copy, and that distance."""
     places, per_step = np.arange(3 * size)[:, None], max(_WORDS_PER_STEP // size, 1)
-    steps = (codes.take(step + places, mode="clip") for step in np.split(blocks, range(per_step, len(blocks), per_step)))
+    parts = np.split(blocks, range(per_step, len(blocks), per_step))
+    steps = (codes.take(part + places, mode="clip") for part in parts)
     offset, block = np.nonzero(np.hstack([occurrences(words[:size], words[size:]) for words in steps]))
     starts, is_border = blocks[block], np.ones(len(block) + 1, bool)
     is_border[1:-1] = (np.diff(offset) != 0) | (np.diff(starts) != size)

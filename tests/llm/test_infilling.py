@@ -28,7 +28,8 @@ def expect(doc: Doc, settings: Infilling) -> tuple:
         return doc.doc_id, len(units), "plain", None, None, text, text
     low, high = sorted(cut % (len(units) + 1) for cut in cuts)
     prefix, middle, suffix = "".join(units[:low]), "".join(units[low:high]), "".join(units[high:])
-    form, outer = ("spm", s + suffix + p + prefix) if order % 100 < settings.spm_percent else ("psm", p + prefix + s + suffix)
+    form = "spm" if order % 100 < settings.spm_percent else "psm"
+    outer = s + suffix + p + prefix if form == "spm" else p + prefix + s + suffix
     return doc.doc_id, len(units), form, len(prefix), len(middle), outer + m + middle, text
 
 

@@ -74,7 +74,8 @@ def test_counts_near_the_limit_hold_across_ranges_and_batches(spark, short_range
 
 def test_only_ascii_case_and_space_are_ignored(spark):
     docs = frame(spark, ["Menu\nÉté\n\xa0x", " MENU\r\nété\nx"])
-    assert dict(drop_shared_lines(docs, LineRule(2)).select("doc_id", "text").collect()) == {0: "Été\n\xa0x", 1: "été\nx"}
+    kept = dict(drop_shared_lines(docs, LineRule(2)).select("doc_id", "text").collect())
+    assert kept == {0: "Été\n\xa0x", 1: "été\nx"}
 
 
 def test_dropping_lines_keeps_all_rows_and_other_columns(spark, odd_corpus):

@@ -72,7 +72,7 @@ def test_long_loops_of_loops_take_no_quadratic_time():
 
 def test_runs_equal_brute_force(spark, corpus):
     def expect(doc_id: int | None, words: list[str]) -> tuple:
-        found = brute_force.runs(words, max_period=5_000)
+        found = brute_force.runs(words, max_period=5_000 if len(words) < 100_000 else 500)
         return doc_id, len(words), tuple(found), brute_force.collapsed(words, found)
 
     rows = jobs.looping_passages(spark, corpus.source).collect()

@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter
+from itertools import groupby
 
 import pyarrow.parquet as pq
 
@@ -44,3 +45,15 @@ def test_written_shards_hold_the_documents_in_slot_order(spark, odd_corpus, tmp_
         files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
         slots = [slot for file in files for slot in pq.ParquetFile(file).read(["slot"])["slot"].to_pylist()]
         assert slots == list(range(len(slots))) != []
+
+
+def test_places_equal_those_of_sorting_by_fractional_rank(spark):
+    docs = frame(spark, [Doc(i, None, None, f"source{(i * i) % 7}") for i in range(500)])
+    draws = "xxhash64(0, doc_id)", "shiftrightunsigned(xxhash64(0, source), 32)"
+    rows = docs.selectExpr("source", *draws, "doc_id").collect()
+    ranked = []
+    for source, (*members,) in groupby(sorted(rows), lambda row: row.source):
+        ranked += [((rank - row[2] / 2**32) / len(members), source, row.doc_id) for rank, row in enumerate(members, 1)]
+    shards = groupby(enumerate(sorted(ranked)), lambda placed: placed[0] * 7 // len(rows))
+    expected = [(row[-1], shard, slot) for shard, members in shards for slot, (_, row) in enumerate(members)]
+    assert tally(assign_shards(docs, 7), "doc_id", "shard", "slot") == Counter(expected)
