@@ -7,7 +7,7 @@ from propensity.functions.values import finite, stack
 from propensity.operators import cleaning, distributions, profiling, quantiles
 from propensity.operators.cross_products import blocked_correlations
 from propensity.operators.encoding import Design, level_counts, level_table, number_levels
-from propensity.runtime import concurrently, cut_lineage, local_table
+from propensity.runtime import cut_lineage, local_table, shared_result
 from propensity.schema import LOGGED_COLUMN, LONG_TAILED, SESSIONS, THRESHOLD_FLAGS
 from propensity.sources.folders import output_folder
 from propensity.sources.tables import read_sessions
@@ -194,34 +194,41 @@ def explore_sessions(spark: SparkSession, source: str, output: str | None = None
     """Write the table behind every exploratory chart, and return a summary of each column.
 
     The sessions are scanned six times: for value counts, level counts and extents, from which seven tables follow,
-    and once each for the three tables that relate columns to one another.
+    and once each for the three tables that relate columns to one another. A table waits only for what it needs.
     """
     sessions, label, column = read_sessions(spark, source), SESSIONS.label, F.col("column_name")
     extents = sessions.agg(
-        F.count("*"),
-        profiling.correlation_extents(SESSIONS.measurements),
-        distributions.scatter_extents(SESSIONS, SCATTER_PAIRS),
+        F.count("*").alias("n_rows"),
+        profiling.correlation_extents(SESSIONS.measurements).alias("spans"),
+        distributions.scatter_extents(SESSIONS, SCATTER_PAIRS).alias("axes"),
     )
-    by_class, all_levels, (n_rows, spans, axes) = concurrently(
-        spark,
-        lambda: cut_lineage(quantiles.value_counts(sessions, SESSIONS.measurements, [label])),
-        lambda: cut_lineage(level_counts(sessions, SESSIONS, (*SESSIONS.categorical, label))),
-        extents.first,
-    )
-    values = quantiles.SortedValues(by_class.groupBy(column, "value").agg(F.sum("n").alias("n")), ["column_name"])
-    caps, levels = _long_tail_caps(values), all_levels.where(column != label)
-    weekends = profiling.class_shares(levels.where(column == "weekend"), SESSIONS)
-    weekends = weekends.withColumn("weekend", F.col("level") == "1")
+    by_class = shared_result(lambda: cut_lineage(quantiles.value_counts(sessions, SESSIONS.measurements, [label])))
+    all_levels = shared_result(lambda: cut_lineage(level_counts(sessions, SESSIONS, (*SESSIONS.categorical, label))))
+    measured = shared_result(extents.first)
+
+    @shared_result
+    def values() -> quantiles.SortedValues:
+        return quantiles.SortedValues(by_class().groupBy(column, "value").agg(F.sum("n").alias("n")), ["column_name"])
+
+    caps = shared_result(lambda: _long_tail_caps(values()))
+
+    def weekends() -> DataFrame:
+        shares = profiling.class_shares(all_levels().where(column == "weekend"), SESSIONS)
+        return shares.withColumn("weekend", F.col("level") == "1")
+
+    def scatter() -> DataFrame:
+        return distributions.scatter_counts(sessions, SESSIONS, SCATTER_PAIRS, caps=caps(), found=measured().axes)
+
     tables = {
-        "column_summary": lambda: profiling.column_summary(SESSIONS, values, all_levels, n_rows),
-        "frequency_table": lambda: number_levels(levels, SESSIONS),
-        "class_share_by_level": lambda: profiling.class_shares(levels, SESSIONS),
-        "crosstab_weekend_revenue": lambda: profiling.crosstab(weekends, "weekend", label, copies=F.col("n")),
-        "correlation_matrix": lambda: profiling.correlations(sessions, SESSIONS.measurements, spans),
-        "density_by_class": lambda: distributions.densities_of_counts(by_class[column.isin(*DENSITY_COLUMNS)], label),
-        "histogram_bins": lambda: _capped_histograms(values, caps),
-        "boxplot_stats": lambda: values.boxes().where(column != SESSIONS.weight),
+        "column_summary": lambda: profiling.column_summary(SESSIONS, values(), all_levels(), measured().n_rows),
+        "frequency_table": lambda: number_levels(all_levels().where(column != label), SESSIONS),
+        "class_share_by_level": lambda: profiling.class_shares(all_levels().where(column != label), SESSIONS),
+        "crosstab_weekend_revenue": lambda: profiling.crosstab(weekends(), "weekend", label, copies=F.col("n")),
+        "correlation_matrix": lambda: profiling.correlations(sessions, SESSIONS.measurements, measured().spans),
+        "density_by_class": lambda: distributions.densities_of_counts(by_class()[column.isin(*DENSITY_COLUMNS)], label),
+        "histogram_bins": lambda: _capped_histograms(values(), caps()),
+        "boxplot_stats": lambda: values().boxes().where(column != SESSIONS.weight),
         "boxplot_by_group": lambda: distributions.grouped_boxes(sessions, SESSIONS, BOX_PAIRS),
-        "scatter_grid": lambda: distributions.scatter_counts(sessions, SESSIONS, SCATTER_PAIRS, caps=caps, found=axes),
+        "scatter_grid": scatter,
     }
     return output_folder(spark, output, "explore_sessions").write_all(tables)["column_summary"]

@@ -1,10 +1,12 @@
 """Sessions, shared scratch space, caching and other plumbing that all jobs use."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
@@ -100,3 +102,14 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def shared_result[Result](action: Callable[[], Result]) -> Callable[[], Result]:
+    """For concurrent actions with a common step: the first that asks runs it, and the others wait for that."""
+    lock, remembered = threading.Lock(), cache(action)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result
