@@ -84,6 +84,7 @@ def test_an_empty_corpus_gives_no_rows(spark, empty_corpus):
 
 
 def test_denials_and_mentions_grant_nothing_but_badges_and_dual_notices_do(spark, model):
+    # Made up for the test, like the notices above.
     cases = {
         "This project is not licensed under the MIT License.": [],
         "Our tool is not available under the Apache License.": [],
