@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from propensity.functions.values import sql_name
 from propensity.layout import Layout
 from propensity.models.linear import MISSING, UNKNOWN_LEVEL
 from propensity.operators.encoding import Design, encode_levels, level_table
@@ -155,7 +156,7 @@ class LevelEncoderModel(_FittedLevels):
             for name, (source, size) in codes.items()
         ]
         coded = self._coded(dataset, listed, layout.categorical)
-        return coded.select(*coded.drop(*codes).columns, *nominal)
+        return coded.select(*map(sql_name, coded.drop(*codes).columns), *nominal)
 
 
 class DesignVectorizer(Estimator, _Settings, HasFeaturesCol, DefaultParamsWritable):
@@ -186,7 +187,7 @@ class DesignVectorizerModel(_FittedLevels, HasFeaturesCol):
         kinds = {"numeric": attributes[:numeric], "binary": attributes[numeric:]}
         group = {"num_attrs": len(attributes), "attrs": kinds}
         vector = F.when(F.col("status") == ENCODED, _sparse_vector(len(attributes), entries))
-        rows = dataset.select(*layout.predictors, F.struct(*dataset.drop(name).columns).alias("_row"))
+        rows = dataset.drop(name).select(*layout.predictors, F.struct("*").alias("_row"))
         coded = self._coded(rows, layout.categorical, layout.predictors)
         return coded.select("_row.*", vector.alias(name, metadata={"ml_attr": group}))
 

@@ -1,6 +1,7 @@
 """The end-to-end studies: their figures follow from the saved models, and finished work is not repeated."""
 
 import json
+import shutil
 from collections import Counter
 from functools import partial
 from pathlib import Path
@@ -260,7 +261,9 @@ def test_weighted_families_equal_independent_weighted_fits(spark, awkward, compa
 
 def test_saved_models_reproduce_the_comparison_and_need_no_outcome(spark, awkward, compared, tmp_path):
     (folder, table), sessions = compared, load_sessions(awkward)
-    decisions = comparisons.saved_model_decisions(spark, awkward, str(tmp_path), str(folder / "unit")).toPandas()
+    # Without models the job runs its own study, which here finds itself finished.
+    shutil.copytree(folder / "unit", tmp_path / "study")
+    decisions = comparisons.saved_model_decisions(spark, awkward, str(tmp_path)).toPandas()
     scorable = {*sessions.complete.index, *sessions.unlabelled.index}
     for name, rows in decisions.set_index("session_id").groupby("model_name"):
         test, expected = rows[rows.split_name == "test"], table[name, "unit"]
