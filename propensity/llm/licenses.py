@@ -11,10 +11,9 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from propensity.functions.values import sql_text
@@ -92,11 +91,8 @@ class LicenseModel(NamedTuple):
         fits = [partial(learner.copy().fit, rows) for rows in (examples, examples.where("NOT held_out"))]
         fitted, blind = concurrently(spark, *fits)
 
-        held_out = blind.transform(examples.where("held_out")).withColumn("logits", vector_to_array("rawPrediction"))
-        *logits, unknown = [F.col("logits")[k] for k in range(len(classes))]
-        odds = held_out.select((F.col("label") < len(logits)).alias("is_notice"), _log_sum_exp(logits) - unknown)
-        calibration, intercepts = _platt(odds.collect()), list(map(float, fitted.interceptVector))
-
+        calibration = _platt(_log_odds(blind, examples.where("held_out").collect()))
+        intercepts = list(map(float, fitted.interceptVector))
         weights = dict(zip(vectoriser.vocabulary, fitted.coefficientMatrix.toArray().T.tolist()))
         numbered = ((gram, feature, weights[gram]) for feature, gram in enumerate(weights))
         table = constant_table(spark, numbered, "gram string, feature int, weights array<double>")
@@ -197,6 +193,18 @@ def _cues(
     return sorted(grams_with.keys() - harmless)
 
 
+def _log_odds(model: LogisticRegressionModel, examples: Sequence[Row]) -> list[tuple[bool, float]]:
+    """For a bounded number of examples: whether each is a notice, and the model's log-odds that it is."""
+    weights, intercepts = model.coefficientMatrix.toArray().T.tolist(), list(model.interceptVector)
+
+    def judged(example: Row) -> tuple[bool, float]:
+        *logits, unknown = map(sum, zip(intercepts, *[weights[feature] for feature in example.features.indices]))
+        total = max(logits) + math.log(sum(math.exp(logit - max(logits)) for logit in logits))
+        return example.label < len(logits), float(total - unknown)
+
+    return list(map(judged, examples))
+
+
 def _platt(examples: Sequence[tuple[bool, float]], steps: int = 30) -> tuple[float, float]:
     """The slope and offset of a logistic fit by Newton steps; Platt's softened targets keep it finite."""
     positives = sum(is_notice for is_notice, _ in examples)
