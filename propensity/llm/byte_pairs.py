@@ -156,7 +156,10 @@ class BytePairCodec:
         self._vocabulary = spark.sparkContext.broadcast(read_ranks(ranks_path))
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and the ``ids`` of the text."""
+        """Per row, repeated or not: ``doc_id`` and the ``ids`` of the text, of which a null or empty one has none.
+
+        Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
+        """
         return self._spell(docs, "ids", lambda encoder, term: encoder.ids(encoder.table(term)))
 
     def round_trip(self, docs: DataFrame) -> DataFrame:

@@ -73,6 +73,7 @@ def group_copies(docs: DataFrame, mean_bytes: int = MEAN_CHUNK_BYTES, fingerprin
     Texts are equal if they are identical once A to Z are lower-cased; null equals empty. Of each group exactly one
     row is kept, even if rows repeat: one with the largest id, a null id being the smallest. Chunk size and
     fingerprint length change the cost and never the result.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     recipes = cut_lineage(chunk_recipes(docs, mean_bytes, fingerprint_bits))
     identity = F.struct("doc_id", "text_hash")

@@ -101,6 +101,7 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     Only the text is read. The score is the margin over the second-best dictionary or, if there is only one, over
     compressing without any; below ``min_margin`` the row is rejected. Ties go to the language listed first, with a
     score of 0. A text that is null or has no letter is ``und`` and rejected, and so is any without dictionaries.
+    Texts of any length are read whole, repeated rows each get their guess, and an empty table stays empty.
     """
     contents = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
 

@@ -321,7 +321,8 @@ class BloomLanguageModel(NamedTuple):
 
         ``n_known`` counts its tokens that occur in training, and ``base_score`` is its log10 probability under their
         exact, smoothed counts. A null or empty text is its end mark alone, texts of any length are scored whole,
-        repeated rows each get their result, and a model without training texts scores everything 0.
+        repeated rows each get their result, and a model without training texts scores everything 0. Other columns are
+        ignored, and an empty table gives no rows.
         """
         settings, *numbers = self.scorer
         rows, published = texts_of(docs, text_hash()), docs.sparkSession.sparkContext.broadcast(numbers)

@@ -30,6 +30,7 @@ def group_near_copies(docs: DataFrame, minhash: MinHash = MinHash(), block_docs:
     threshold links. A text without words, null included, is linked with nothing; so is a row without an id, which
     is kept with a null ``component_id``. Rows that share an id, repeated or not, share their links and their fate.
     ``block_docs`` bounds the texts that a task compares at once, and changes only the cost.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     signed = cut_lineage(minhash.sign(docs))
     sets = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")

@@ -102,7 +102,8 @@ def pack_documents(
 
     Returns per piece ``doc_id``, ``start`` and ``length`` among the ``doc_tokens`` of its document, ``sequence_id``,
     ``offset`` there, and ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is just ``end_id``.
-    Repeated rows are packed as often as they occur.
+    Repeated rows are packed as often as they occur, a long text fills as many sequences as it needs, and of equally
+    good places the fullest is taken. Other columns are ignored, and an empty table gives no rows.
 
     Streams of about ``docs_per_stream`` documents are packed side by side; longer ones need less padding. A task
     that is run again sees the same documents in the same order and so repeats its placements.

@@ -154,6 +154,7 @@ def judge_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     value exactly at a limit passes. ``host_rate`` is the shrunk share of the ``host_docs`` that break a rule.
     Null and empty texts are too short. Rows with a null or blank ``source`` belong to no host, have null host
     figures and are judged alone. Repeated rows count as often as they occur.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     flags = {"base_failed": rules.rejects(), "breaks_rule": rules.any_broken()}
     measured = cut_lineage(measure(docs)).withColumns(flags)

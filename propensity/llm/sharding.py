@@ -17,7 +17,8 @@ def assign_shards(rows: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
 
     Shards differ by at most one row. The draw is a hash of ``doc_id``, and rows that share an id or have none are
     ordered by a hash of all their columns, so the result does not depend on how rows are stored. Null is a source
-    like any other. Repeated rows and equal texts each get their own slot, not necessarily in one shard.
+    like any other. Repeated rows and equal texts each get their own slot, not necessarily in one shard. An empty
+    table stays empty.
 
     All columns of ``rows`` are moved along, so pass narrow rows; ``write_shards`` does that for whole documents.
     """

@@ -37,6 +37,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_broadcast_bytes: int
     Nothing is added, truncated or padded, and a special string in a text counts as its one token. Null and empty
     texts have no tokens. Repeated rows, and rows that share an id or have none, each get their own count. Of the
     pre-token table at most ``max_broadcast_bytes`` are broadcast, which changes no result.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     file = TokenizerFile.read(docs.sparkSession, tokenizer_path)
     pieces = cut_lineage(count_pieces(count_terms(docs, file.split), file))

@@ -80,6 +80,22 @@ def test_runs_equal_brute_force(spark, corpus):
     assert actual == Counter(expect(doc.doc_id, brute_force.words(doc.text)) for doc in corpus.docs)
 
 
+def test_overlapping_runs_in_many_texts_are_placed_and_collapsed(spark):
+    def nested(times: int, length: int) -> list[str]:
+        """Each stage is the one before it several times over, and then the one before that."""
+        earlier, words = ["é"], ["a"]
+        while len(words) < length:
+            earlier, words = words, words * times + earlier
+        return words[:length]
+
+    texts = [nested(1 + i % 5, 7 * i) for i in range(200)]
+    rows = find_runs(frame(spark, [" \n".join(words) for words in texts])).orderBy("doc_id").collect()
+    for row, words in zip(rows, texts, strict=True):
+        found = brute_force.runs(words)
+        assert (row.runs, row.collapsed) == (found, brute_force.collapsed(words, found))
+    assert len({run.period for row in rows for run in row.runs}) > 8
+
+
 def test_no_run_reaches_from_one_text_into_the_next(spark):
     texts = ["a a a", "a a a", None, "a a a", *[prose(0, 9)] * 8, "A a a a a a"]
     assert find_runs(frame(spark, texts).coalesce(1)).where("size(runs) > 0").isEmpty()
