@@ -13,6 +13,9 @@ from propensity.runtime import cut_lineage, shuffle_width
 MAX_BROADCAST_KEYS = 1_000_000
 MAX_SPREAD_ROWS = 100_000
 
+# The bits of a long without its sign.
+_SALTS_PER_MASK = 63
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -73,14 +76,26 @@ def with_group_totals(
 ) -> DataFrame:
     """Attach its group's ``totals`` to each row of the groups that meet ``having``. Keys must not be null.
 
-    Rows are salted both for adding up and for joining back, so a group of any size spreads over all tasks,
-    and only one partial result per salt meets in one place. ``rows`` is read twice.
+    Rows are salted, so a group of any size spreads over all tasks. A partial result covers 63 salts and marks those
+    in use in a mask: only these few results meet in one place, and the totals go back only to the marked salts.
+    ``rows`` is read twice.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(shuffle_width(rows.sparkSession))))
-    parts = salted.groupBy(*keys, "_salt").agg(*[total(value).alias(name) for name, (total, value) in totals.items()])
+    parts = salted.groupBy(*keys, F.expr(f"_salt - _salt % {_SALTS_PER_MASK} AS _first_salt")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int(_salt % {_SALTS_PER_MASK}))) AS _mask"),
+        *[total(value).alias(name) for name, (total, value) in totals.items()],
+    )
     group = Window.partitionBy(*keys)
-    merged = parts.withColumns({name: total(name).over(group) for name, (total, _) in totals.items()})
-    return salted.join(merged.where(having), [*keys, "_salt"]).drop("_salt")
+    merged = parts.withColumns({name: total(name).over(group) for name, (total, _) in totals.items()}).where(having)
+    marked = merged.withColumn("_bit", F.explode(_set_bits(F.col("_mask"))))
+    per_salt = marked.select(*keys, *totals, F.expr("_first_salt + _bit AS _salt"))
+    return salted.join(per_salt, [*keys, "_salt"]).drop("_salt")
+
+
+def _set_bits(mask: Column) -> Column:
+    """The positions of the set bits. Most masks have a single one, which needs no search."""
+    searched = F.filter(F.sequence(F.lit(0), F.lit(_SALTS_PER_MASK - 1)), lambda bit: F.getbit(mask, bit) == 1)
+    return F.when(F.bit_count(mask) == 1, F.array(F.bit_count(mask - 1))).otherwise(searched)
 
 
 def join_side(keys: DataFrame) -> DataFrame:
