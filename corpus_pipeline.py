@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from propensity.llm.exact_duplicates import drop_copies
+from propensity.llm.id_buckets import IdBuckets
 from propensity.llm.jobs import PACKING_TOKENIZER, limit_batches, tokenizer_path
 from propensity.llm.language import drop_unidentified, train_dictionaries
 from propensity.llm.minhash import MinHash
@@ -84,21 +85,32 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Each stage's result is stored as Parquet under its name, in ``output`` or else in the shared scratch folder,
     and read from there by the next. A rerun into the same ``output`` skips the stages that it has finished, unless
-    the input files have changed.
+    the input files have changed. A corpus with too many ids to broadcast is dealt into ``IdBuckets`` by the first
+    stage, and no later filter moves it again.
     """
     folder, docs = output_folder(spark, output, "corpus"), read_table(spark, sf_dir, "documents")
     files = docs.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
     progress = Progress(folder.child("progress")) if output else Progress()
-    version = output and files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+    version, n_bytes = files.agg(F.bit_xor(F.xxhash64(*files.columns)), F.sum("file_size")).first()
+    buckets = IdBuckets.suited_to(docs, n_bytes or 0)
 
     def store(name: str, stage: Callable, docs: DataFrame) -> dict:
-        schema = folder.write(name, stage(spark, docs, sf_dir)).schema
-        return {"schema": schema.jsonValue(), "version": uuid.uuid4().hex}
+        result, layout = stage(spark, docs, sf_dir), None if name == STAGES[-1][0] else buckets
+        if layout:
+            layout.write(folder, name, layout.deal(result) if name == STAGES[0][0] else result)
+        else:
+            folder.write(name, result)
+        return {"schema": result.schema.jsonValue(), "buckets": layout and layout.count, "version": uuid.uuid4().hex}
+
+    def load(name: str, stored: dict) -> DataFrame:
+        schema = StructType.fromJson(stored["schema"])
+        if stored.get("buckets"):
+            return IdBuckets(stored["buckets"]).read(folder, name, schema)
+        return spark.read.schema(schema).parquet(folder.path(name))
 
     for name, stage in STAGES:
         stored = progress.within(name, version).once("stored", partial(store, name, stage, docs))
-        docs = spark.read.schema(StructType.fromJson(stored["schema"])).parquet(folder.path(name))
-        version = stored["version"]
+        docs, version = load(name, stored), stored["version"]
     return docs
 
 

@@ -99,8 +99,11 @@ def _set_bits(mask: Column) -> Column:
 
 
 def join_side(keys: DataFrame) -> DataFrame:
-    """A stored table of a few numbers per row, marked for broadcast if it is short enough; else it is shuffled."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    """A stored table of distinct keys, marked for broadcast if it is short enough.
+
+    A longer one is shuffled and hashed partition by partition, so that the texts that it meets are not sorted.
+    """
+    return keys.hint("broadcast" if keys.count() <= MAX_BROADCAST_KEYS else "shuffle_hash")
 
 
 def kept_rows(docs: DataFrame, verdicts: DataFrame, *hashed: Column, repeats: bool = True) -> DataFrame:
@@ -108,10 +111,28 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame, *hashed: Column, repeats: bo
 
     ``verdicts`` has ``doc_id``, ``text_hash(*hashed)`` and ``kept`` for every row. Where it keeps some but not all
     of the rows with one id and hash, or if ``repeats`` are not wanted, exactly one of them stays.
+
+    Rows are removed by their id alone where that settles it, so documents that are stored in ``IdBuckets`` stay
+    where they are and only the ids travel. Texts are hashed only if null or shared ids have to be told apart.
     """
+    verdicts = cut_lineage(verdicts.select(F.col("doc_id").cast("long"), "text_hash", "kept"))
     all_stay = F.every("kept") & (F.lit(repeats) | (F.count("*") == 1))
-    fates = verdicts.groupBy(row_key().alias("key")).agg(F.bool_or("kept").alias("some"), all_stay.alias("all"))
-    losers = cut_lineage(fates.where(~F.col("all")).drop("all"))
+
+    def losers(among: DataFrame, key: Column) -> DataFrame:
+        fates = among.groupBy(key.alias("key")).agg(F.bool_or("kept").alias("some"), all_stay.alias("all"))
+        return cut_lineage(fates.where(~F.col("all")).drop("all"))
+
+    ids, is_open = losers(verdicts, F.col("doc_id")), F.col("some") | F.col("key").isNull()
+    gone, open_ids = join_side(ids.where(~is_open).select(F.col("key").alias("doc_id"))), ids.where(is_open)
+    rest = docs.join(gone, docs["doc_id"].cast("long") == gone["doc_id"], "left_anti")
+    if not open_ids.count():
+        return rest
+    disputed = verdicts.join(open_ids, F.col("doc_id").eqNullSafe(F.col("key")), "left_semi")
+    return _without_texts(rest, losers(disputed, row_key()), hashed)
+
+
+def _without_texts(docs: DataFrame, losers: DataFrame, hashed: Sequence[Column]) -> DataFrame:
+    """Remove the rows whose ``row_key`` is a ``key`` of the losers, but for one of each of which ``some`` stay."""
     rows = docs.select("doc_id", text_hash(*hashed), F.struct("*").alias("row")).select(row_key().alias("key"), "row")
     kept = rows.join(join_side(losers), "key", "left_anti")
     thinned = losers.where(F.col("some"))

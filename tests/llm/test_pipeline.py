@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 
 import corpus_pipeline
+from propensity.llm import tables
 from tests.llm.corpora import Corpus, Doc, edited, frame, prose
 
 
@@ -18,7 +19,9 @@ def stage_results(spark, corpus: Corpus, folder) -> list[Counter]:
     return [Counter(row.doc_id for row in rows) for rows in stored]
 
 
-def test_each_stage_removes_its_own_cases(spark, tmp_path):
+@pytest.mark.parametrize("max_broadcast", [tables.MAX_BROADCAST_KEYS, 0], ids=["broadcast ids", "id buckets"])
+def test_each_stage_removes_its_own_cases(spark, tmp_path, monkeypatch, max_broadcast):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", max_broadcast)
     clean = [Doc(i, prose(i, 200, lang), lang) for i, lang in enumerate(["north", "south"] * 20)]
     planted = [
         Doc(50, "1 2 3 " * 40),
