@@ -5,6 +5,7 @@ Candidates meet in *tiles* of bounded size, and a tile reports only enough links
 1. A document's *home* is the best-connected of its bucket mates. The documents of a home are dealt into blocks,
    each verified together with the home. This settles a family of near copies in linear time, however large.
 2. Bucket mates that have not met, and are not both linked to one home, meet in a tile for their two blocks.
+   They meet as ``sketches`` first, and only those that may have a link there are followed by their texts.
 """
 
 import numpy as np
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from propensity.llm.blocks import as_bytes
 from propensity.llm.minhash import MinHash
+from propensity.llm.sketches import may_link, promising_seats, sketch
 from propensity.llm.tables import with_group_totals
 from propensity.runtime import cut_lineage
 
@@ -26,13 +28,6 @@ _GUESTS_PER_HOME_TILE = 48
 _MEMBERS_PER_SALT = 64
 
 
-def _parities(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of bits for each set, in which each shingle flips one. Rows differ in no more bits than sets do."""
-    width = 64 * (sum(map(len, sets)) // (16 * len(sets)) + 1)
-    flips = (np.bincount((shingles % width).astype(np.intp), minlength=width) & 1 for shingles in sets)
-    return np.stack([np.packbits(bits).view(np.uint64) for bits in flips])
-
-
 def _spelled_shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
     words = text.lower().split()
     return set(zip(*(words[shift:] for shift in range(min(width, len(words))))))
@@ -41,10 +36,11 @@ def _spelled_shingles(text: bytes, width: int) -> set[tuple[bytes, ...]]:
 def link_tile(texts: list[bytes], known: np.ndarray, minhash: MinHash) -> np.ndarray:
     """The first row that each row is connected to, given that rows with equal ``known`` values are.
 
-    Parity bits rule out most pairs and shingle hashes the rest. A link is confirmed on the words themselves.
+    Sketches rule out most pairs and shingle hashes the rest. A link is confirmed on the words themselves.
     """
     sets, percent = list(map(minhash.shingles, texts)), minhash.percent
-    sizes, parities = np.array(list(map(len, sets))), _parities(sets)
+    sizes = np.array(list(map(len, sets)))
+    possible = may_link(list(map(sketch, sets)), sizes, percent)
     _, first, inverse = np.unique(known, return_index=True, return_inverse=True)
     roots = first[inverse]
 
@@ -56,9 +52,7 @@ def link_tile(texts: list[bytes], known: np.ndarray, minhash: MinHash) -> np.nda
         return 100 * len(a & b) >= percent * len(a | b)
 
     for row in range(1, len(texts)):
-        others = np.flatnonzero(roots[:row] != roots[row])
-        apart = np.bitwise_count(parities[others] ^ parities[row]).sum(axis=1, dtype=np.int64)
-        others = others[(100 + percent) * apart <= (100 - percent) * (sizes[others] + sizes[row])]
+        others = np.flatnonzero(possible[row, :row] & (roots[:row] != roots[row]))
         while len(others):
             if are_linked(row, others[0]):
                 earlier, later = sorted(roots[[row, others[0]]])
@@ -83,7 +77,8 @@ def verified_links(members: DataFrame, texts: DataFrame, minhash: MinHash, block
         "doc_id", "n_shingles", "home", "parts = 1 AS have_met", "coalesce(attached, doc_id = home) AS attached"
     )
     placed = members.drop("n_shingles", "weight").join(_dealt(standing, ["home", "attached"], block_docs), "doc_id")
-    return at_home.union(_verify(_remaining_seats(cut_lineage(placed), block_docs), texts, minhash))
+    remaining = promising_seats(_remaining_seats(cut_lineage(placed), block_docs), texts, minhash)
+    return at_home.union(_verify(remaining, texts, minhash))
 
 
 def _join_to_members(members: DataFrame, per_bucket: DataFrame) -> DataFrame:
