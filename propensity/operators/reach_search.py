@@ -47,7 +47,7 @@ class AuditedReach:
         whether that reach ``is_used`` for the answers. Without points, both tables are empty.
         """
         table, audit = partial(local_table, points.sparkSession), []
-        with join.in_cells(points, design, self.cell_size) as cells:
+        with join.in_cells(points, design, k, self.cell_size) as cells:
             if cells is None:
                 return table([], join.ANSWER_SCHEMA), table(audit, _AUDIT_SCHEMA)
             with cached(join.with_cell(queries, cells.tree)) as asking:
