@@ -39,3 +39,17 @@ def test_models_that_all_subsets_share_are_summed_by_fold():
     models = random.normal(size=(6, 5)) * (random.random((6, 5)) < 0.7)
     for shared, apart in zip(block.fold_sums(models, held_out), block.sums(models[:, None].repeat(16, axis=1))):
         assert shared == pytest.approx(apart, rel=1e-9)
+
+
+def test_crowded_bins_are_counted_in_steps_rather_than_shuffled(rows, monkeypatch):
+    fits, auc_of_counts, shuffled = fit_penalties(rows, PENALTIES), fold_auc.auc_of_counts, []
+
+    def counted(counts, by):
+        shuffled.append(counts.count())
+        return auc_of_counts(counts, by)
+
+    monkeypatch.setattr(fold_auc, "auc_of_counts", counted)
+    ranked = fold_auc.held_out_auc(rows, fits)
+    monkeypatch.setattr(fold_auc, "_MIN_ROWS_FOR_STEPS", 0, raising=False)
+    assert fold_auc.held_out_auc(rows, fits) == pytest.approx(ranked, abs=1e-4)
+    assert sum(shuffled[1:]) < shuffled[0] / 10
